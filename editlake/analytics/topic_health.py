@@ -53,7 +53,7 @@ def partition_skew(records: DataFrame) -> DataFrame:
         F.sum("records").alias("records"),
         F.coalesce(F.sum("bytes"), F.lit(0)).alias("total_bytes"),
         F.count("key_bytes").alias("distinct_keys"),
-        F.min(candidate)["key_bytes"].cast("string").alias("top_key"),
+        F.make_valid_utf8(F.min(candidate)["key_bytes"].cast("string")).alias("top_key"),
         F.coalesce(-F.min(candidate)["minus_records"], F.lit(0)).alias("top_key_records"),
     )
     mean_records = F.avg("records").over(Window.partitionBy("kafka_topic"))

@@ -10,10 +10,13 @@ from editlake.schemas import COORDINATES, EVENT, LINEAGE, columns
 
 
 def decode(records: DataFrame) -> DataFrame:
-    """Topic records as Bronze rows: key and value decoded as UTF-8, and otherwise untouched."""
+    """Topic records as Bronze rows: key and value decoded as UTF-8, and otherwise untouched.
+
+    Invalid bytes become U+FFFD, since one of them would make a Parquet file unreadable for other tools.
+    """
     return records.select(
-        F.col("key_bytes").cast("string").alias("kafka_key"),
-        F.col("value_bytes").cast("string").alias("raw_json"),
+        F.make_valid_utf8(F.col("key_bytes").cast("string")).alias("kafka_key"),
+        F.make_valid_utf8(F.col("value_bytes").cast("string")).alias("raw_json"),
         *LINEAGE.names,
     )
 

@@ -4,7 +4,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from editlake.operators import skew
 from editlake.sources.lake import Lake
+from tests.builders import CrowdedData
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +30,22 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def crowded() -> CrowdedData:
+    return CrowdedData(seed=1)
+
+
+@pytest.fixture(scope="session")
+def crowded_dir(crowded, tmp_path_factory) -> Path:
+    return crowded.write(tmp_path_factory.mktemp("crowded"))
+
+
+@pytest.fixture
+def small_hot_keys(monkeypatch):
+    """Makes ten rows a hot key, so that small inputs take both the split and the plain path."""
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake.under(spark, str(tmp_path / "lake"))

@@ -1,15 +1,44 @@
-"""Every plan whose result can be stated in SQL returns the rows of that statement."""
+"""Every plan returns the rows of its SQL statement, where it has one, and copes with empty tables."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from editlake.plans.catalog import PLANS
 from editlake.plans.statements import has_statement, statement
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, rows_of, run_sql
 
 STATED = [name for name in PLANS if has_statement(name)]
+ONE_ROW_WHEN_EMPTY = {
+    "feed_to_dashboard": (0, 0, 0, 0, 0, 0, 0, None, None),
+    "approx_unique_articles": (None, 0, 0, 0),
+}
+
+
+@pytest.fixture(scope="module")
+def empty_dir(crowded_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for path in crowded_dir.iterdir():
+        pq.write_table(pq.read_table(path).slice(0, 0), folder / path.name)
+    return folder
 
 
 @pytest.mark.parametrize("name", STATED)
 def test_plan_matches_its_statement(spark, data_root, name):
     data_dir = data_root / "sf0.01"
     assert_same_rows(PLANS[name](spark, str(data_dir)), run_sql(data_dir, statement(name)))
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_plan_matches_its_statement_on_ties_nulls_and_copies(spark, crowded_dir, small_hot_keys, name):
+    expected = run_sql(crowded_dir, statement(name))
+    assert expected.num_rows > 0
+    assert_same_rows(PLANS[name](spark, str(crowded_dir)), expected)
+
+
+@pytest.mark.parametrize("name", PLANS)
+def test_plan_on_empty_tables(spark, empty_dir, name):
+    result = PLANS[name](spark, str(empty_dir))
+    if has_statement(name):
+        assert_same_rows(result, run_sql(empty_dir, statement(name)))
+    else:
+        assert rows_of(result) == ([ONE_ROW_WHEN_EMPTY[name]] if name in ONE_ROW_WHEN_EMPTY else [])
