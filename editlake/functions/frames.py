@@ -1,7 +1,7 @@
 """The text format of server-sent events: ``name: value`` lines, grouped into frames by empty lines.
 
-Only CRLF, LF and CR end a line. The patterns use ``(?d)`` so that characters such as U+2028, which do occur
-in edit summaries, stay inside their line.
+Only CRLF, LF and CR end a line. Everything here is a plain search or a split at one character, since a single
+pass of a regular expression over the feed costs as much as parsing all its JSON.
 """
 
 from pyspark.sql import Column
@@ -9,15 +9,27 @@ from pyspark.sql import functions as F
 
 
 def split_frames(body: Column) -> Column:
-    """The frames of ``body`` in order, with LF between lines. The last one needs no closing empty line."""
-    return F.array_remove(F.split(F.regexp_replace(body, r"\r\n?", "\n"), r"\n(?:\n+|\z|(?<=\A\n))"), "")
+    """The frames of ``body`` in order, each an array of its lines. The last one needs no closing empty line."""
+    with_line_feeds = F.when(body.contains("\r"), _replace(_replace(body, "\r\n", "\n"), "\r", "\n")).otherwise(body)
+    # No CR is left in the text, so one can stand for the empty line between two frames.
+    pieces = F.split(_replace(with_line_feeds, "\n\n", "\r"), "\r")
+    frames = F.transform(pieces, lambda piece: F.array_remove(F.split(piece, "\n"), ""))
+    return F.filter(frames, lambda lines: F.size(lines) > 0)
 
 
-def field_values(frame: Column, name: str) -> Column:
+def field_values(lines: Column, name: str) -> Column:
     """The values of all lines of field ``name``, each less one leading space. A bare name has an empty value."""
-    return F.regexp_extract_all(frame, F.lit(rf"(?dm)^{name}(?:: ?(.*))?$"), 1)
 
+    def value(line: Column) -> Column:
+        return F.substr(line, F.when(line.startswith(f"{name}: "), len(name) + 3).otherwise(len(name) + 2))
 
-def last_field_value(frame: Column, name: str) -> Column:
+    return F.transform(F.filter(lines, lambda line: line.startswith(f"{name}:") | (line == name)), value)
+
+
+def last_field_value(lines: Column, name: str) -> Column:
     """The value of the last line of field ``name``, or null."""
-    return F.try_element_at(field_values(frame, name), F.lit(-1))
+    return F.try_element_at(field_values(lines, name), F.lit(-1))
+
+
+def _replace(text: Column, old: str, new: str) -> Column:
+    return F.replace(text, F.lit(old), F.lit(new))

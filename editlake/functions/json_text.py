@@ -10,10 +10,10 @@ text is read as a map of strings, the first character of each value reveals its
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType, VariantType
 
 from editlake.functions.binding import bind
-from editlake.schemas import TEXT, columns
+from editlake.schemas import LONG, TEXT, columns
 
 DEFECT = "defect"
 EMPTY = "empty"
@@ -21,6 +21,7 @@ MALFORMED = "malformed"
 WRONG_TYPE = "wrong_type"
 
 _STANDARD_SYNTAX = {"allowSingleQuotes": "false"}
+_REPORT_DEFECT = {**_STANDARD_SYNTAX, "columnNameOfCorruptRecord": DEFECT}
 _MARK = "~"
 # What follows the opening quote of a string. The closing quote is optional so that cut text is scanned once.
 _STRING_REST = r'((?:[^"\\]++|\\.)*+"?)'
@@ -33,7 +34,6 @@ def read_object(text: Column, schema: StructType) -> Column:
     object gives all nulls; text after a complete object is ignored. Clean documents cost one parse. Only
     those that the parser complains about are checked and read a second time.
     """
-    options = {**_STANDARD_SYNTAX, "columnNameOfCorruptRecord": DEFECT}
     with_defect = columns(schema, **{DEFECT: TEXT})
 
     def settle(first_reading: Column) -> Column:
@@ -41,9 +41,9 @@ def read_object(text: Column, schema: StructType) -> Column:
         cleaned = _unmark(_without_repeats(_mark(text), _depth(schema)))
         retry = F.when(first_reading.isNull(), EMPTY).otherwise(F.coalesce(cleaned, F.lit(MALFORMED)))
         is_clean = first_reading.isNotNull() & first_reading[DEFECT].isNull()
-        return F.when(is_clean, first_reading).otherwise(F.from_json(retry, with_defect, options))
+        return F.when(is_clean, first_reading).otherwise(F.from_json(retry, with_defect, _REPORT_DEFECT))
 
-    return bind(F.from_json(text, with_defect, options), settle)
+    return bind(F.from_json(text, with_defect, _REPORT_DEFECT), settle)
 
 
 def defect(field: Column) -> Column:
@@ -67,6 +67,26 @@ def is_single_value(text: Column) -> Column:
     return F.slice(F.from_json(wrapped, "array<string>", _STANDARD_SYNTAX), 2, 2).eqNullSafe(F.array(seal))
 
 
+def peek(text: Column, *names: str) -> Column:
+    """The named members of a text that is exactly one JSON object, as variants; an absent one is null.
+
+    This answers in one parse what :func:`is_single_value` and :func:`members` answer in three passes. The result
+    is null for all other text, and also where a variant cannot hold a member because it repeats a name.
+    """
+    seal = F.xxhash64(text)
+    sealing = F.concat(F.lit('{"seal":'), seal.cast("string"), F.lit("}"))
+    wrapped = F.concat(F.lit('{"items":['), sealing, F.lit(","), text, F.lit(","), sealing, F.lit("]}"))
+    item = columns(seal=LONG, **dict.fromkeys(names, VariantType()))
+
+    def between_seals(parsed: Column) -> Column:
+        items = parsed["items"]
+        is_sealed = (F.size(items) == 3) & (F.get(items, 0)["seal"] == seal) & (F.get(items, 2)["seal"] == seal)
+        return F.when(parsed[DEFECT].isNull() & is_sealed, items[1])
+
+    schema = columns(items=ArrayType(item), **{DEFECT: TEXT})
+    return bind(F.from_json(wrapped, schema, _REPORT_DEFECT), between_seals)
+
+
 def members(text: Column) -> Column:
     """The top-level members of a JSON object, keeping the last of a repeated name; null for other text.
 
@@ -103,21 +123,20 @@ def member_string(member: Column) -> Column:
     return F.when(member["value"].startswith(_MARK), F.substr(member["value"], F.lit(2)))
 
 
-def with_member(text: Column, name: str, value: Column) -> Column:
-    """The JSON object ``text`` with member ``name`` set to ``value``.
+def without_member(text: Column, name: str) -> Column:
+    """The JSON object ``text``, taken apart and written anew without the members called ``name``."""
+    return _unmark(_render(F.filter(members(text), lambda member: member["key"] != _MARK + name)))
 
-    The member is spliced in before the closing brace, so the others keep their exact spelling. Only an
-    object that already has the name is taken apart and written anew.
-    """
-    others = F.filter(members(text), lambda member: member["key"] != _MARK + name)
-    has_name = F.array_contains(F.json_object_keys(text), name)
+
+def append_member(text: Column, name: str, value: Column) -> Column:
+    """The JSON object ``text`` with one more member before its closing brace. The others keep their spelling."""
     addition = F.substr(F.to_json(F.struct(value.alias(name))), F.lit(2))
 
     def splice(closed: Column) -> Column:
         comma = F.when(closed.contains('"'), ",").otherwise("")
         return F.concat(F.left(closed, F.length(closed) - 1), comma, addition)
 
-    return bind(F.btrim(F.when(has_name, _unmark(_render(others))).otherwise(text), F.lit(" \t\r\n")), splice)
+    return bind(F.btrim(text, F.lit(" \t\r\n")), splice)
 
 
 def _mark(text: Column) -> Column:

@@ -14,9 +14,14 @@ def decode(records: DataFrame) -> DataFrame:
 
     Invalid bytes become U+FFFD, since one of them would make a Parquet file unreadable for other tools.
     """
+    return as_text(records).withColumns({name: F.make_valid_utf8(name) for name in ("kafka_key", "raw_json")})
+
+
+def as_text(records: DataFrame) -> DataFrame:
+    """Like :func:`decode`, for text that is only parsed. The parser replaces invalid bytes as it reads."""
     return records.select(
-        F.make_valid_utf8(F.col("key_bytes").cast("string")).alias("kafka_key"),
-        F.make_valid_utf8(F.col("value_bytes").cast("string")).alias("raw_json"),
+        F.col("key_bytes").cast("string").alias("kafka_key"),
+        F.col("value_bytes").cast("string").alias("raw_json"),
         *LINEAGE.names,
     )
 

@@ -20,6 +20,8 @@ BAD_TITLE = "bad_title"
 # The order in which frames were read, over all connections.
 READ_ORDER = ("received_at", "capture_id", "frame_no")
 
+_STAMP = "ingestion_timestamp"
+
 
 def frames(captures: DataFrame, *, keep_empty_reads: bool = False) -> DataFrame:
     """One row per frame, numbered from 1 within its capture, with its event name, id and joined data lines.
@@ -41,31 +43,22 @@ def frames(captures: DataFrame, *, keep_empty_reads: bool = False) -> DataFrame:
 
 
 def classify(feed_frames: DataFrame) -> DataFrame:
-    """Add each frame's ``outcome`` and, if it is accepted, its ``title``.
+    """Add each frame's ``outcome`` and, if it is accepted, its ``title`` and whether it ``has_stamp`` already.
 
     Heartbeats and frames without data are BLANK, which is no error. A frame is ACCEPTED if its data is one
     JSON object whose title, if it has any, is a string, for the title becomes the record key. Otherwise the
-    outcome is the first that applies of BAD_JSON, NON_OBJECT and BAD_TITLE.
+    outcome is the first that applies of BAD_JSON, NON_OBJECT and BAD_TITLE. A good frame costs one parse.
     """
     data = F.col("data")
 
-    def result(outcome: str, title: Column | None = None) -> Column:
-        return F.struct(F.lit(outcome).alias("outcome"), F.lit(title).cast("string").alias("title"))
-
-    def by_title(member: Column) -> Column:
-        title = json_text.member_string(member)
-        return F.when(member.isNotNull() & title.isNull(), result(BAD_TITLE)).otherwise(result(ACCEPTED, title))
-
-    def by_members(members: Column) -> Column:
-        titled = bind(json_text.find_member(members, "title"), by_title)
-        return F.when(members.isNull(), result(NON_OBJECT)).otherwise(titled)
+    def unless_doubtful(event: Column) -> Column:
+        title = event["title"]
+        is_good = event.isNotNull() & (title.isNull() | (F.schema_of_variant(title) == "STRING"))
+        return F.when(is_good, _verdict(ACCEPTED, title, event[_STAMP].isNotNull())).otherwise(_examine(data))
 
-    outcome = (
-        F.when(json_text.is_blank(data), result(BLANK))
-        .when(~json_text.is_single_value(data), result(BAD_JSON))
-        .otherwise(bind(json_text.members(data), by_members))
-    )
-    return feed_frames.select("*", F.inline(F.array(outcome)))
+    verdict = bind(json_text.peek(data, "title", _STAMP), unless_doubtful)
+    verdict = F.when(json_text.is_blank(data), _verdict(BLANK)).otherwise(verdict)
+    return feed_frames.select("*", F.inline(F.array(verdict)))
 
 
 def is_accepted() -> Column:
@@ -84,7 +77,9 @@ def outgoing_records(classified: DataFrame) -> DataFrame:
     The key is the title, so that the changes of a page stay in order on one partition. The value is the
     event with ``ingestion_timestamp`` set to the time of the read, which a replay reproduces exactly.
     """
-    stamped = json_text.with_member(F.col("data"), "ingestion_timestamp", format_stamp("received_at"))
+    data = F.col("data")
+    unstamped = F.when(F.col("has_stamp"), json_text.without_member(data, _STAMP)).otherwise(data)
+    stamped = json_text.append_member(unstamped, _STAMP, format_stamp("received_at"))
     return classified.filter(is_accepted()).select(
         *READ_ORDER,
         F.coalesce("title", F.lit("")).cast("binary").alias("key_bytes"),
@@ -131,3 +126,24 @@ def progress_reports(classified: DataFrame, every: int = 100) -> DataFrame:
     return counted.filter(is_accepted() & (F.col("sent") % every == 0)).select(
         "sent", "errors", "received_at", F.coalesce("title", F.lit("?")).alias("last_title")
     )
+
+
+def _examine(data: Column) -> Column:
+    """The verdict on data that is not plainly good, from a look at its syntax and at all its members."""
+
+    def by_members(members: Column) -> Column:
+        title, stamp = json_text.find_member(members, "title"), json_text.find_member(members, _STAMP)
+        return (
+            F.when(members.isNull(), _verdict(NON_OBJECT))
+            .when(title.isNotNull() & json_text.member_string(title).isNull(), _verdict(BAD_TITLE))
+            .otherwise(_verdict(ACCEPTED, json_text.member_string(title), stamp.isNotNull()))
+        )
+
+    is_json = json_text.is_single_value(data)
+    return F.when(is_json, bind(json_text.members(data), by_members)).otherwise(_verdict(BAD_JSON))
+
+
+def _verdict(outcome: str, title: Column | None = None, has_stamp: Column | bool = False) -> Column:
+    return F.struct(
+        F.lit(outcome).alias("outcome"), F.lit(title).cast("string").alias("title"), F.lit(has_stamp).alias("has_stamp")
+    )

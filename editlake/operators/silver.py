@@ -55,7 +55,7 @@ def split_strictly(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     rejected = parsed.filter(F.col(DEFECT).isNotNull())
     return (
         flatten(parsed.filter(F.col(DEFECT).isNull())),
-        rejected.select(*LINEAGE.names, F.col(DEFECT).alias("reason"), "raw_json"),
+        rejected.select(*LINEAGE.names, F.col(DEFECT).alias("reason"), F.make_valid_utf8("raw_json").alias("raw_json")),
     )
 
 

@@ -1,11 +1,13 @@
 """A data folder: exports of the feed, the topic and each stored layer, as ``<name>.parquet`` files or folders."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from editlake import schemas
 from editlake.operators import gold
-from editlake.operators.bronze import decode
+from editlake.operators.bronze import as_text
 from editlake.operators.gold import Aggregate
+from editlake.schemas import COORDINATES
 from editlake.sources.lake import gold_table
 from editlake.sources.storage import child
 from editlake.sources.topic import stream_files
@@ -16,16 +18,17 @@ _PARTIALS = {
     gold.SERVERS: "server_partials",
     gold.MINUTES: "minute_partials",
 }
+_TASKS_PER_SPLIT = 8
 
 
 def feed_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The captured feed, one row per read."""
-    return spark.read.schema(schemas.FEED_CAPTURE).parquet(_path(data_dir, "feed_captures"))
+    return _for_parsing(spark, _path(data_dir, "feed_captures"), schemas.FEED_CAPTURE, "capture_id")
 
 
 def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The captured feed as a stream."""
-    return stream_files(spark, _path(data_dir, "feed_captures"), schemas.FEED_CAPTURE)
+    return _for_parsing(spark, _path(data_dir, "feed_captures"), schemas.FEED_CAPTURE, "capture_id", stream=True)
 
 
 def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,12 +38,12 @@ def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the topic in the shape of Bronze rows."""
-    return decode(topic_records(spark, data_dir))
+    return as_text(_for_parsing(spark, _path(data_dir, "topic_records"), schemas.TOPIC_RECORD, *COORDINATES))
 
 
 def topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the topic as a stream."""
-    return stream_files(spark, _path(data_dir, "topic_records"), schemas.TOPIC_RECORD)
+    return _for_parsing(spark, _path(data_dir, "topic_records"), schemas.TOPIC_RECORD, *COORDINATES, stream=True)
 
 
 def bronze_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,5 +71,17 @@ def all_partials(spark: SparkSession, data_dir: str) -> dict[Aggregate, DataFram
     return {aggregate: partials(spark, data_dir, aggregate) for aggregate in gold.AGGREGATES}
 
 
+def _for_parsing(spark: SparkSession, path: str, schema: StructType, *row_key: str, stream: bool = False) -> DataFrame:
+    """A table whose rows cost far more to parse than to move.
+
+    A small export is a single row group, which only one task can read. If it would leave most cores idle, its
+    rows are dealt out first. A larger one is never shuffled.
+    """
+    table = spark.read.schema(schema).parquet(path)
+    splits, cores = table.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
+    rows = stream_files(spark, path, schema) if stream else table
+    return rows.repartition(min(cores, _TASKS_PER_SPLIT * splits), *row_key) if 0 < splits <= cores / 2 else rows
+
+
 def _path(data_dir: str, name: str) -> str:
     return child(data_dir, f"{name}.parquet")

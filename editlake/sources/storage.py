@@ -50,8 +50,10 @@ def numbered_folders(spark: SparkSession, parent: str, name: str) -> list[int]:
     file_system, location = _locate(spark, parent)
     if not file_system.exists(location):
         return []
-    entries = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(int(found[1]) for entry in entries if (found := re.fullmatch(rf"{name}=(-?\d+)", entry)))
+    # The listing comes over as one text. A call to the JVM for each entry would take seconds for a day of batches.
+    entries = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(entries)
+    return sorted(map(int, re.findall(rf"/{name}=(-?\d+)[,}}]", listing)))
 
 
 def plain_files(spark: SparkSession, path: str) -> str | None:
@@ -64,5 +66,9 @@ def plain_files(spark: SparkSession, path: str) -> str | None:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)

@@ -8,7 +8,6 @@ unfinished one anew, and readers only look at finished ones. The result is ordin
 import json
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from itertools import islice
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -103,11 +102,11 @@ class BatchTable:
 
     def read(self, after: int | None = None) -> DataFrame:
         """The rows, with their ``batch_id``, of all batches finished by now, or of those above ``after``."""
-        begun = storage.numbered_folders(self.spark, self.path, BATCH_ID)
-        rows = self.read_batches(n for n in begun if (after is None or n > after) and self._is_finished(n))
+        batch_ids = [n for n in self._finished_batches() if after is None or n > after]
         if (inherited := self._inherited_rows()) is None:
-            return rows
-        return rows.unionByName(inherited if after is None else inherited.filter(F.col(BATCH_ID) > after))
+            return self.read_batches(batch_ids)
+        inherited = inherited if after is None else inherited.filter(F.col(BATCH_ID) > after)
+        return self.read_batches(batch_ids).unionByName(inherited) if batch_ids else inherited
 
     def read_batches(self, batch_ids: Iterable[int]) -> DataFrame:
         """The rows of the given batches. The rest of the table is not even listed."""
@@ -115,8 +114,12 @@ class BatchTable:
 
     def read_previous(self, batch_id: int) -> DataFrame:
         """The rows of the last finished batch before the given one."""
-        begun = reversed(storage.numbered_folders(self.spark, self.path, BATCH_ID))
-        return self.read_batches(islice((n for n in begun if n < batch_id and self._is_finished(n)), 1))
+        return self.read_batches([n for n in self._finished_batches() if n < batch_id][-1:])
+
+    def _finished_batches(self) -> list[int]:
+        """A job begins no batch before the one ahead of it is done, so only the newest needs a look."""
+        begun = storage.numbered_folders(self.spark, self.path, BATCH_ID)
+        return begun if begun and self._is_finished(begun[-1]) else begun[:-1]
 
     def _inherited_rows(self) -> DataFrame | None:
         if (files := storage.plain_files(self.spark, self.path)) is None:

@@ -29,7 +29,7 @@ class FeedIngest(StreamJob):
         self.topic = topic
 
     def plan(self, source: DataFrame) -> DataFrame:
-        return feed.classify(feed.frames(source)).select(*feed.READ_ORDER, "outcome", "title", "data")
+        return feed.classify(feed.frames(source)).drop("connection_id", "event_name", "frame_id")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as frames:

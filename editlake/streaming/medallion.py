@@ -108,7 +108,7 @@ class SilverLoad(StreamJob):
     name = "load_silver"
 
     def plan(self, source: DataFrame) -> DataFrame:
-        return silver.edits(bronze.decode(source))
+        return silver.edits(bronze.as_text(source))
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         self.lake.silver.append(batch, batch_id)
@@ -123,7 +123,7 @@ class StrictSilverLoad(StreamJob):
     name = "load_strict_silver"
 
     def plan(self, source: DataFrame) -> DataFrame:
-        return _without_clean_text(bronze.with_event(bronze.decode(source)))
+        return _without_clean_text(bronze.with_event(bronze.as_text(source)))
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as parsed:
@@ -145,7 +145,7 @@ class GoldLoad(StreamJob):
         self.aggregate = aggregate
 
     def plan(self, source: DataFrame) -> DataFrame:
-        return silver.edits(bronze.decode(source), self.aggregate.silver_columns)
+        return silver.edits(bronze.as_text(source), self.aggregate.silver_columns)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         self.lake.gold(self.aggregate).append(self.aggregate.compute(batch), batch_id)

@@ -37,7 +37,7 @@ class LiveView(StreamJob):
         """The stream that :meth:`write` gets its batches from."""
 
     def plan(self, source: DataFrame) -> DataFrame:
-        return self.transform(silver.edits(bronze.decode(source), self.reads))
+        return self.transform(silver.edits(bronze.as_text(source), self.reads))
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         append_evaluated(self.table, batch, batch_id)
