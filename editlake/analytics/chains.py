@@ -4,16 +4,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from editlake.functions.edits import has
+from editlake.functions.json_text import may_hold_word
 from editlake.operators.bronze import events
 from editlake.operators.graph import follow_links
 from editlake.operators.ordered import Running, running
-from editlake.operators.skew import hot_keys, lookup
+from editlake.operators.skew import even_chunks, hot_keys, lookup
 from editlake.schemas import TEXT, columns
 from editlake.sources.scratch import materialize
 
-# A very busy page is cut into blocks of 2**18 revision numbers, and a title's moves into spans of 2**10 seconds.
+# A very busy page is cut into blocks of 2**18 revision numbers.
 _REVISION_BLOCK_BITS = 18
-_MOVE_SPAN_BITS = 10
 
 
 def revision_chains(stored_silver: DataFrame) -> DataFrame:
@@ -50,7 +50,8 @@ def page_move_chains(bronze: DataFrame) -> DataFrame:
     A rename is continued by the earliest later one away from its new title. Arrivals at a title and departures
     from it are put on one timeline, so that finding it takes a sweep and no join of all with all.
     """
-    parsed = events(bronze, "server_name", "title", "timestamp", log_type=TEXT, log_params=columns(target=TEXT))
+    candidates = bronze.filter(may_hold_word(F.col("raw_json"), "move"))
+    parsed = events(candidates, "server_name", "title", "timestamp", log_type=TEXT, log_params=columns(target=TEXT))
     fields = ("server_name", "title", "log_params.target", "timestamp")
     moves = parsed.filter((F.col("log_type") == "move") & has(*fields)).select(*fields).distinct()
     moves = materialize(moves.toDF("server_name", "old_title", "new_title", "moved_at"), "moves")
@@ -58,11 +59,12 @@ def page_move_chains(bronze: DataFrame) -> DataFrame:
     # The order of these fields makes the smallest departure the earliest one, and then the first by title.
     moves = moves.withColumn("node", F.struct("moved_at", "new_title", "old_title", "server_name"))
     timeline = moves.select("*", F.posexplode(F.array("old_title", "new_title")).alias("is_arrival", "title"))
+    keys, order = ["server_name", "title"], ["moved_at", "is_arrival"]
     swept = running(
         timeline,
-        keys=["server_name", "title"],
-        order=["moved_at", "is_arrival"],
-        chunk=F.shiftright("moved_at", _MOVE_SPAN_BITS),
+        keys=keys,
+        order=order,
+        chunk=even_chunks(timeline, keys, [*order, "node"]),
         descending=True,
         target=Running(F.min, F.when(F.col("is_arrival") == 0, F.col("node"))),
     )

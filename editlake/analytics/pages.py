@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from editlake.functions.clock import MINUTE, slot_number
 from editlake.functions.edits import has, net_size_change
 from editlake.operators.bronze import once_per_record
 from editlake.operators.ordered import with_neighbours
-from editlake.operators.skew import hot_keys, salted_join
+from editlake.operators.skew import even_chunks, hot_keys, salted_join
 from editlake.schemas import COORDINATES, PAGE, SEND_ORDER
 
 
@@ -22,7 +21,7 @@ def size_history(stored_silver: DataFrame) -> DataFrame:
         once_per_record(sized, *PAGE, "kafka_timestamp", "text_size_after", "revision_before", "revision_after"),
         keys=PAGE,
         order=SEND_ORDER,
-        chunk=F.when(hot_keys(sized, PAGE), slot_number("kafka_timestamp", MINUTE)),
+        chunk=even_chunks(sized, PAGE, SEND_ORDER),
         carry=["kafka_timestamp", "revision_after"],
     )
     return versions.select(

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from editlake.functions.clock import MINUTE, slot_number, utc_date
+from editlake.functions.clock import utc_date
 from editlake.functions.edits import has, is_article_change, is_in_articles, language_code
 from editlake.operators.bronze import once_per_record
 from editlake.operators.graph import page_rank
 from editlake.operators.ordered import with_neighbours
 from editlake.operators.ranking import top_per_group
-from editlake.operators.skew import hot_keys
+from editlake.operators.skew import even_chunks
 from editlake.schemas import PAGE, SEND_ORDER
-from editlake.sources.scratch import materialize_measuring
+from editlake.sources.scratch import materialize, materialize_measuring
 
 
 def top_articles_per_language(stored_silver: DataFrame, k: int = 10) -> DataFrame:
@@ -66,13 +66,10 @@ def page_centrality(stored_silver: DataFrame, iterations: int = 10, damping: flo
         once_per_record(visits, "editor_name", "kafka_timestamp", "page"),
         keys=["editor_name"],
         order=SEND_ORDER,
-        chunk=F.when(hot_keys(visits, ["editor_name"]), slot_number("kafka_timestamp", MINUTE)),
+        chunk=even_chunks(visits, ["editor_name"], SEND_ORDER),
         carry=["page"],
     )
-    links = (
-        steps.filter(F.col("before.page") != F.col("page"))
-        .groupBy(F.col("before.page").alias("node"), F.col("page").alias("target"))
-        .agg(F.count("*").alias("weight"))
-    )
-    pages = visits.select(F.col("page").alias("node")).distinct()
+    moves = materialize(steps.groupBy("before.page", "page").count().toDF("node", "target", "weight"), "moves")
+    pages = moves.select(F.col("target").alias("node"))
+    links = moves.filter(F.col("node") != F.col("target"))
     return page_rank(pages, links, iterations, damping).select("node.*", "score")

@@ -42,7 +42,8 @@ def bot_share_by_server(bronze: DataFrame) -> DataFrame:
 def log_actions(stored_bronze: DataFrame) -> DataFrame:
     """Uploads, deletions, blocks, moves and other log actions for each wiki."""
     action = ("server_name", "log_type", "log_action")
-    parsed = events(stored_bronze, "type", "server_name", "user", "bot", log_type=TEXT, log_action=TEXT)
+    candidates = stored_bronze.filter(json_text.may_hold_word(F.col("raw_json"), "log"))
+    parsed = events(candidates, "type", "server_name", "user", "bot", log_type=TEXT, log_action=TEXT)
     return (
         once_per_record(parsed.filter(F.col("type") == "log"), *action, "user", "bot")
         .groupBy(*action)
@@ -74,8 +75,10 @@ def schema_drift(stored_bronze: DataFrame) -> DataFrame:
             F.max("kafka_timestamp").alias("last_seen"),
         )
     )
+    # From a plain inline, Spark infers a filter on the shape and pushes it to the scan, where it parses anew.
     return (
-        shapes.select("*", F.inline("shape"))
+        shapes.select("*", F.inline_outer("shape"))
+        .filter(has("field_name"))
         .groupBy("field_name", "json_type")
         .agg(
             F.sum("records").alias("records"),

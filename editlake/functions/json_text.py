@@ -56,6 +56,14 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | ~text.rlike(r"(?U)\S")
 
 
+def may_hold_word(text: Column, word: str) -> Column:
+    """Whether JSON text can have a string equal to ``word``, which is made of the letters a to z.
+
+    A search for rare events can skip all other text unparsed. Text with an escaped letter is never skipped.
+    """
+    return text.contains(f'"{word}"') | text.contains(r"\u006") | text.contains(r"\u007")
+
+
 def is_single_value(text: Column) -> Column:
     """Whether ``text`` is exactly one JSON value, with at most white space around it.
 

@@ -38,7 +38,7 @@ def score_events(bronze: DataFrame, test_hours: int = 12) -> DataFrame:
         "user",
         looks.alias("traits"),
     )
-    examples = _with_account_record(materialize(examples, "bot-examples"))
+    examples = materialize(_with_account_record(materialize(examples, "bot-events")), "bot-examples")
     return examples.select(*COORDINATES, "split", "is_bot", fit(examples, "is_bot").score().alias("bot_score"))
 
 
@@ -51,5 +51,6 @@ def _with_account_record(examples: DataFrame) -> DataFrame:
     )
     others = F.col("flagged") - in_training.cast("long")
     others_bot = F.col("flagged_bot") - (in_training & F.col("is_bot")).cast("long")
-    record = traits(bot_quarters=F.round(4 * F.try_divide(others_bot, others)))
-    return lookup(examples, accounts, ["user"], "left").withColumn("traits", F.concat("traits", record))
+    with_record = F.col("traits").withField("bot_quarters", F.rint(4 * F.try_divide(others_bot, others)).cast("int"))
+    recorded = lookup(examples, accounts, ["user"], "left").withColumn("traits", with_record)
+    return recorded.drop(*accounts.columns)

@@ -3,6 +3,7 @@
 import json
 import logging
 import math
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -35,17 +36,17 @@ def split_by_time(table: DataFrame, test_hours: int) -> Column:
 
 @dataclass(frozen=True)
 class TraitModel:
-    """Log-odds that start at ``intercept`` and move by the weight of each trait. Unknown traits weigh nothing."""
+    """Log-odds that start at ``intercept`` and move by ``weights[trait][value]``. Unknown values weigh nothing."""
 
     intercept: float
-    weights: Mapping[str, float]
+    weights: Mapping[str, Mapping[str, float]]
 
     def score(self) -> Column:
         """The probability, given a ``traits`` column. It is a plain expression, and works on streams as well."""
-        weights = F.from_json(F.lit(json.dumps(self.weights)), "map<string,double>")
-        log_odds = F.aggregate(
-            "traits", F.lit(self.intercept), lambda total, trait: total + F.coalesce(weights[trait], F.lit(0.0))
-        )
+        log_odds = F.lit(self.intercept)
+        for trait, by_value in self.weights.items():
+            table = F.from_json(F.lit(json.dumps(by_value)), "map<string,double>")
+            log_odds += F.zeroifnull(table[_value_of(trait)])
         return F.round(1 / (1 + F.exp(-log_odds)), _DECIMALS)
 
 
@@ -65,9 +66,15 @@ def fit(examples: DataFrame, label: str) -> TraitModel:
     if not positives or not negatives:
         return TraitModel(math.log((positives + 1) / (negatives + 1)), {})
 
-    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_WEIGHTS).fit(merged)
+    words = [F.concat(F.lit(f"{trait}="), _value_of(trait)) for trait in merged.schema["traits"].dataType.names]
+    merged = merged.withColumn("words", F.array(*words))
+    encoder = CountVectorizer(inputCol="words", outputCol="features", vocabSize=_MAX_WEIGHTS).fit(merged)
     fitted = LogisticRegression(weightCol="count", regParam=0.005, maxIter=15).fit(encoder.transform(merged))
-    return TraitModel(fitted.intercept, dict(zip(encoder.vocabulary, fitted.coefficients.toArray().tolist())))
+    weights = defaultdict(dict)
+    for word, weight in sorted(zip(encoder.vocabulary, fitted.coefficients.toArray().tolist())):
+        trait, _, value = word.partition("=")
+        weights[trait][value] = weight
+    return TraitModel(fitted.intercept, weights)
 
 
 def quality(scored: DataFrame, label: str, score: str) -> DataFrame:
@@ -91,3 +98,7 @@ def quality(scored: DataFrame, label: str, score: str) -> DataFrame:
 def log_quality(scored: DataFrame, label: str, score: str) -> None:
     """Write :func:`quality` to the log."""
     _log.info("Quality of %s on held-out rows: %s", score, quality(scored, label, score).first().asDict())
+
+
+def _value_of(trait: str) -> Column:
+    return F.coalesce(F.col("traits")[trait].cast("string"), F.lit(""))

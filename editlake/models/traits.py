@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 
 def traits(**values: Column) -> Column:
-    """An array of ``name=value`` words. A null value is a trait of its own."""
-    return F.array(*(F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in values.items()))
+    """A struct of the named traits, each of which should have few distinct values. Null is a value too."""
+    return F.struct(*(value.alias(name) for name, value in values.items()))
 
 
 def magnitude(number: Column) -> Column:

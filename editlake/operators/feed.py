@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from editlake.functions import json_text
 from editlake.functions.binding import bind
-from editlake.functions.clock import MINUTE, format_stamp, slot_number
+from editlake.functions.clock import format_stamp
 from editlake.functions.frames import field_values, last_field_value, split_frames
 from editlake.operators.ordered import Running, running
+from editlake.operators.skew import even_chunks
 from editlake.schemas import FEED_QUARANTINE
 from editlake.sources.scratch import materialize
 
@@ -119,7 +120,7 @@ def progress_reports(classified: DataFrame, every: int = 100) -> DataFrame:
         outcomes,
         keys=[],
         order=READ_ORDER,
-        chunk=slot_number("received_at", MINUTE),
+        chunk=even_chunks(outcomes, [], READ_ORDER),
         sent=Running(F.sum, is_accepted().cast("long")),
         errors=Running(F.sum, is_rejected().cast("long")),
     )

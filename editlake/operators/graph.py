@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editlake.operators.combine import stack
-from editlake.operators.skew import hot_keys, salted_join
-from editlake.sources.scratch import materialize, materialize_measuring
+from editlake.operators.skew import SALT, hot_keys, replicate, scatter
+from editlake.sources.scratch import cached, materialize, materialize_measuring
 
 
 def follow_links(links: DataFrame) -> DataFrame:
@@ -68,29 +68,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """The ``(node, score)`` of distinct ``nodes`` after some iterations over ``(node, target, weight)`` links.
+    """The ``(node, score)`` of ``nodes`` after some iterations over ``(node, target, weight)`` links between them.
 
     A score is what the node receives over links plus a base that is the same for all. The scores add up to 1,
     so the base, which includes the share of nodes without links, follows from the sum received. An iteration
-    is thus one join and one sum, and never touches nodes that nothing links to.
+    is thus one join and one sum. It runs on numbers in place of the nodes, and the links, which are read twice
+    to set that up, stay partitioned throughout.
     """
-    nodes, counted = materialize_measuring(nodes, "nodes", rows=F.count("*"))
+    outgoing = stack([nodes.withColumn("weight", F.lit(0)), links.drop("target")]).groupBy("node").sum("weight")
+    numbered = outgoing.toDF("node", "outgoing").withColumn("id", F.monotonically_increasing_id())
+    numbered, counted = materialize_measuring(numbered, "nodes", rows=F.count("*"))
     node_count = max(counted["rows"], 1)
-    links = materialize(links, "links")
-    is_hub = hot_keys(links, ["node"])
-    weighed = salted_join(links, links.groupBy("node").agg(F.sum("weight").alias("total")), ["node"], is_hub)
-    shares = weighed.select("node", "target", (damping * F.col("weight") / F.col("total")).alias("share"))
-    shares = materialize(shares, "shares")
 
-    received = nodes.select("node", F.lit(0.0).alias("received")).limit(0)
+    ends = links.join(numbered, "node").join(numbered.select("node", "id").toDF("target", "target_id"), "target")
+    share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
+    shares = materialize(ends.select("id", "target_id", share), "shares")
+    is_hub = hot_keys(shares, ["id"])
+
+    received = numbered.select("id", F.lit(0.0).alias("received")).limit(0)
     score = F.lit(1 / node_count)
-    for _ in range(iterations):
-        flows = salted_join(shares, received, ["node"], is_hub, "left").groupBy(F.col("target").alias("node"))
-        received, flow = materialize_measuring(
-            flows.agg(F.sum(score * F.col("share")).alias("received")), "scores", total=F.sum("received")
-        )
-        score = F.coalesce("received", F.lit(0.0)) + (1 - (flow["total"] or 0)) / node_count
-    return nodes.join(received, "node", "left").select("node", score.alias("score"))
+    with cached(scatter(shares, is_hub).repartition("id", SALT).sortWithinPartitions("id", SALT)) as placed:
+        for _ in range(iterations):
+            flows = placed.join(replicate(received, is_hub), ["id", SALT], "left")
+            totals = flows.groupBy("target_id").agg(F.sum(score * F.col("share"))).toDF("id", "received")
+            received, flow = materialize_measuring(totals, "scores", total=F.sum("received"))
+            score = F.zeroifnull("received") + (1 - (flow["total"] or 0)) / node_count
+    return numbered.join(received, "id", "left").select("node", score.alias("score"))
 
 
 def _proper_edges(edges: DataFrame) -> DataFrame:

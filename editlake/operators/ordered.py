@@ -5,9 +5,10 @@ rows. The operators here cut groups into consecutive chunks instead. Each chunk
 shuffle, a window over the summaries works out what each chunk must know about the others, and that is put
 into the chunk as an extra row. The results are exactly those of the plain window.
 
-All take the ``keys`` of a group, the ``order`` within it, and a ``chunk`` that never falls as the order rises,
-like the minute of a timestamp. The chunk may be null throughout a group that is known to be small; such a group
-is sorted whole and costs no summary. The input is read twice, so materialize one that is costly to compute.
+All take the ``keys`` of a group, the ``order`` within it, and a ``chunk`` that never falls as the order rises: a
+block of offsets, or :func:`editlake.operators.skew.even_chunks` where no such block has a bounded size. The chunk
+may be null throughout a small group, which is then sorted whole and costs no summary. The input is read twice,
+so materialize one that is costly to compute.
 """
 
 from collections.abc import Callable, Sequence

@@ -1,4 +1,4 @@
-"""Finding the keys that would overload a task, and joining on them without doing so.
+"""Finding the keys that would overload a task, and joining or sorting them without doing so.
 
 Which keys count as hot only decides how rows are spread over tasks. It never changes a result.
 """
@@ -12,16 +12,42 @@ from pyspark.sql import functions as F
 HEAVIEST_KEYS = 1000
 MIN_HOT_ROWS = 1000
 
-_SALT = "_salt"
+SALT = "_salt"
+
+# Salts and chunks land on shuffle partitions at random; several for each partition even that out.
+_SALTS_PER_PARTITION = 4
+_CHUNKS_PER_PARTITION = 16
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
     """Count ``rows`` per key now, and return a condition on ``keys`` that holds for the heaviest ones."""
-    fingerprint = f"xxhash64({', '.join(keys)})"
-    counts = rows.groupBy(F.expr(fingerprint).alias("fingerprint")).count()
+    counts = rows.groupBy(F.expr(_fingerprint(keys)).alias("fingerprint")).count()
     heaviest = counts.filter(F.col("count") >= MIN_HOT_ROWS).orderBy(F.desc("count")).take(HEAVIEST_KEYS)
-    listed = ", ".join(f"{row.fingerprint}L" for row in heaviest)
-    return F.expr(f"{fingerprint} IN ({listed})") if heaviest else F.lit(False)
+    return _is_among(keys, {row.fingerprint for row in heaviest})
+
+
+def even_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
+    """Look at ``rows`` now, and return a ``chunk`` for :mod:`editlake.operators.ordered` that cuts up large groups.
+
+    Groups are cut at randomly drawn rows, so the chunks stay small even where one key has most of its rows in
+    one instant. The number of cuts depends on the cluster, not on the data. Groups without a cut get null.
+    """
+    size = rows.count()
+    wanted = min(size // MIN_HOT_ROWS, _CHUNKS_PER_PARTITION * _shuffle_partitions(rows))
+    if not wanted:
+        return F.lit(None).cast("int")
+
+    place = F.struct(F.expr(_fingerprint(keys)).alias("fingerprint"), *order)
+    drawn = rows.sample(wanted / size, seed=0).agg(F.sort_array(F.collect_set(place)).alias("cuts"))
+    fingerprints, written = drawn.select("cuts.fingerprint", F.to_json("cuts", _EXACT_TIMES)).first()
+    cuts = F.from_json(F.lit(written), drawn.schema["cuts"].dataType, _EXACT_TIMES)
+
+    def bisect(passed: Column, step: Column) -> Column:
+        return F.when(F.try_element_at(cuts, passed + step) <= place, passed + step).otherwise(passed)
+
+    steps = [2**bit for bit in range(len(fingerprints).bit_length(), -1, -1)]
+    return F.when(_is_among(keys, set(fingerprints)), F.aggregate(F.lit(steps), F.lit(0), bisect))
 
 
 def salted_join(
@@ -31,11 +57,17 @@ def salted_join(
 
     ``is_hot`` is a condition on the keys. Only the ``per_key`` rows for which it holds are copied.
     """
-    # Salts land on partitions at random; several per partition even that out.
-    salts = F.when(is_hot, 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).otherwise(1)
-    scattered = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), salts))
-    copies = per_key.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return scattered.join(copies, [*keys, _SALT], how).drop(_SALT)
+    return scatter(rows, is_hot).join(replicate(per_key, is_hot), [*keys, SALT], how).drop(SALT)
+
+
+def scatter(rows: DataFrame, is_hot: Column) -> DataFrame:
+    """The large side of a salted join. The salt depends on the row alone, so a rerun task gives the same."""
+    return rows.withColumn(SALT, F.pmod(F.hash(*rows.columns), _salt_count(rows, is_hot)))
+
+
+def replicate(per_key: DataFrame, is_hot: Column) -> DataFrame:
+    """The small side of a salted join, with a copy of each hot row for every salt."""
+    return per_key.withColumn(SALT, F.explode(F.sequence(F.lit(0), _salt_count(per_key, is_hot) - 1)))
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -45,3 +77,20 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     an aggregate follows. That is the usual shape of "compare each row with its group", so it is salted here.
     """
     return salted_join(rows, per_key, keys, hot_keys(rows, keys), how)
+
+
+def _salt_count(rows: DataFrame, is_hot: Column) -> Column:
+    return F.when(is_hot, _SALTS_PER_PARTITION * _shuffle_partitions(rows)).otherwise(1)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _fingerprint(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})" if keys else "0L"
+
+
+def _is_among(keys: Sequence[str], fingerprints: set[int]) -> Column:
+    listed = ", ".join(f"{fingerprint}L" for fingerprint in sorted(fingerprints))
+    return F.expr(f"{_fingerprint(keys)} IN ({listed})") if fingerprints else F.lit(False)

@@ -18,6 +18,8 @@ _PARTIALS = {
     gold.SERVERS: "server_partials",
     gold.MINUTES: "minute_partials",
 }
+# An export of at most this many splits is shared among this many tasks for each of them.
+_FEW_SPLITS = 4
 _TASKS_PER_SPLIT = 8
 
 
@@ -48,7 +50,7 @@ def topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored Bronze rows, among them copies from replayed batches."""
-    return spark.read.schema(schemas.BRONZE).parquet(_path(data_dir, "bronze_history"))
+    return _for_parsing(spark, _path(data_dir, "bronze_history"), schemas.BRONZE, *COORDINATES)
 
 
 def silver_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +82,9 @@ def _for_parsing(spark: SparkSession, path: str, schema: StructType, *row_key: s
     table = spark.read.schema(schema).parquet(path)
     splits, cores = table.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
     rows = stream_files(spark, path, schema) if stream else table
-    return rows.repartition(min(cores, _TASKS_PER_SPLIT * splits), *row_key) if 0 < splits <= cores / 2 else rows
+    if not 0 < splits <= min(_FEW_SPLITS, cores / 2):
+        return rows
+    return rows.repartition(min(cores, _TASKS_PER_SPLIT * splits), *row_key)
 
 
 def _path(data_dir: str, name: str) -> str:

@@ -5,6 +5,8 @@ executor, cuts the lineage of a loop, and tells the optimizer its true size.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -43,3 +45,24 @@ def materialize_measuring(rows: DataFrame, label: str, /, **aggregates: Column)
     observation = Observation()
     measured = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
     return materialize(measured, label), observation.get
+
+
+@contextmanager
+def cached(rows: DataFrame, *, eager: bool = False) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the actions of a block. Lost parts are computed again.
+
+    This leaves no files behind, so it suits the batches of a job that runs for months. With ``eager`` the rows
+    are computed at once. The planner then knows their true size, and broadcasts them only if they are few.
+    """
+    rows.persist()
+    try:
+        if eager:
+            evaluate(rows.select())
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def evaluate(rows: DataFrame) -> None:
+    """Compute all of ``rows`` and keep nothing."""
+    rows.write.format("noop").mode("append").save()

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from editlake.functions.clock import utc_date
+from editlake.functions.clock import HOUR, slot_number, utc_date
 from editlake.schemas import DATE, LONG, columns
 from editlake.sources import storage
 
@@ -210,27 +210,32 @@ class KeyedTable(BatchTable):
 class HourlyLog:
     """Rows filed under their ``hour`` (counted from the epoch), for jobs that must look back at old rows.
 
-    A batch reads only the hours that it touches, however long the log is. A replayed batch is appended
-    again, so rows must carry what tells them apart, and readers take them ``distinct``.
+    A batch reads only the hours that it touches, however long the log is. A replay replaces its own rows.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
+    time_column: str
 
-    def append(self, rows: DataFrame) -> set[int]:
+    def append(self, rows: DataFrame, batch_id: int) -> set[int]:
         """File ``rows`` and return their hours. A quiet hour gets one file; a busy one is split over tasks."""
         touched = Observation()
-        arranged = rows.select(*self.schema.names).hint("rebalance", "hour")
-        observed = arranged.observe(touched, F.to_json(F.collect_set("hour")).alias("hours"))
-        observed.write.mode("append").partitionBy("hour").parquet(self.path)
+        (
+            rows.select(*self.schema.names, slot_number(self.time_column, HOUR).alias("hour"))
+            .hint("rebalance", "hour")
+            .observe(touched, F.to_json(F.collect_set("hour")).alias("hours"))
+            .withColumn(BATCH_ID, F.lit(batch_id))
+            .write.option("partitionOverwriteMode", "dynamic")
+            .parquet(self.path, mode="overwrite", partitionBy=["hour", BATCH_ID])
+        )
         return set(json.loads(touched.get["hours"]))
 
     def read_hours(self, hours: Iterable[int]) -> DataFrame:
-        """The rows of the given hours."""
-        folders = (storage.child(self.path, f"hour={hour}") for hour in sorted(hours))
-        present = (folder for folder in folders if storage.exists(self.spark, folder))
-        return _read_folders(self.spark, self.path, present, self.schema)
+        """The rows of the given hours, with their ``batch_id``."""
+        present = set(hours).intersection(storage.numbered_folders(self.spark, self.path, "hour"))
+        folders = (storage.child(self.path, f"hour={hour}") for hour in sorted(present))
+        return _read_folders(self.spark, self.path, folders, columns(self.schema, hour=LONG, batch_id=LONG)).drop("hour")
 
 
 def _finish(writer: DataFrameWriter, folder: str) -> None:

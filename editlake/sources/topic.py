@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from editlake.functions.clock import MINUTE, slot_number
 from editlake.operators.feed import READ_ORDER
 from editlake.operators.ordered import Running, running
+from editlake.operators.skew import even_chunks
 from editlake.schemas import INT, LONG, TOPIC_RECORD, columns
 from editlake.sources import storage
 from editlake.sources.tables import BatchTable
@@ -106,7 +106,7 @@ class FolderTopic:
             placed,
             keys=["kafka_partition"],
             order=READ_ORDER,
-            chunk=slot_number("received_at", MINUTE),
+            chunk=even_chunks(placed, ["kafka_partition"], READ_ORDER),
             number=Running(F.sum, F.lit(1)),
         )
         # One row for each of the fixed number of partitions.

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from editlake.functions.clock import HOUR, MINUTE, round_down, slot_number
+from editlake.functions.clock import MINUTE, round_down
 from editlake.functions.edits import has, is_text_change
 from editlake.operators import gold
 from editlake.operators.ranking import top_per_group
 from editlake.schemas import FLAG, INT, LONG, PAGE, SEND_ORDER, TEXT, TIME, columns
 from editlake.sources.lake import Lake
+from editlake.sources.scratch import cached
 from editlake.sources.tables import BATCH_ID, HourlyLog
-from editlake.streaming.job import cached
 from editlake.streaming.view import LiveView, WindowedView
 
 
@@ -35,14 +35,16 @@ class ArticleTotals(LiveView):
         return edits.select("article_title")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        added = gold.edits_by_article(batch).toDF("title", "edits")
-        matched = added.join(self.table.current(), F.col("title").eqNullSafe(F.col("article_title")), "left")
-        upserted = matched.select(
-            F.col("title").alias("article_title"),
-            *((F.coalesce(name, F.lit(0)) + F.col("edits")).alias(name) for name in ("total_edits", "added_edits")),
-            F.coalesce("seeded", F.lit(False)).alias("seeded"),
-        )
-        self.table.append(upserted, batch_id)
+        same_title = F.col("title").eqNullSafe(F.col("article_title"))
+        with cached(gold.edits_by_article(batch).toDF("title", "edits"), eager=True) as added:
+            known = self.table.merge(self.table.unmerged().join(added, same_title, "left_semi"))
+            upserted = added.join(known, same_title, "left").select(
+                F.col("title").alias("article_title"),
+                (F.zeroifnull("total_edits") + F.col("edits")).alias("total_edits"),
+                (F.zeroifnull("added_edits") + F.col("edits")).alias("added_edits"),
+                F.coalesce("seeded", F.lit(False)).alias("seeded"),
+            )
+            self.table.append(upserted, batch_id)
 
     def result(self) -> DataFrame:
         """The totals, with whether each title was inserted, updated or left unchanged since the start."""
@@ -106,10 +108,8 @@ class HourlyTopArticles(WindowedView):
         return counts.select("window.start", "article_title", "count").toDF("hour_start", "article_title", "total_edits")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self._rank(batch)) as challengers:
-            # Counting runs the whole batch, and with it the update of the state, whether or not it is a replay.
-            if not challengers.count():
-                return
+        # The eager cache runs the whole batch, and with it the update of the state, even if it is a replay.
+        with cached(self._rank(batch), eager=True) as challengers:
             holders = self.table.unmerged().join(challengers, "hour_start", "left_semi").select(*self.schema.names)
             contenders = holders.unionByName(challengers).groupBy("hour_start", "article_title")
             self.table.append(self._rank(contenders.agg(F.max("total_edits").alias("total_edits"))), batch_id)
@@ -134,10 +134,8 @@ class ArticleBursts(LiveView):
         super().__init__(lake)
         self.min_edits = min_edits
         self.min_editors = min_editors
-        logged = columns(
-            server_name=TEXT, article_title=TEXT, window_start=TIME, editor_name=TEXT, edits=LONG, batch_id=LONG, hour=LONG
-        )
-        self.log = HourlyLog(self.spark, lake.view_path(self.name, "log"), logged)
+        logged = columns(server_name=TEXT, article_title=TEXT, window_start=TIME, editor_name=TEXT, edits=LONG)
+        self.log = HourlyLog(self.spark, lake.view_path(self.name, "log"), logged, "window_start")
 
     def transform(self, edits: DataFrame) -> DataFrame:
         window_start = round_down("kafka_timestamp", 10 * MINUTE).alias("window_start")
@@ -145,9 +143,8 @@ class ArticleBursts(LiveView):
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         per_editor = batch.groupBy(*self.keys, "editor_name").agg(F.count("*").alias("edits"))
-        entries = per_editor.withColumns({BATCH_ID: F.lit(batch_id).cast(LONG), "hour": slot_number("window_start", HOUR)})
-        logged = self.log.read_hours(self.log.append(entries))
-        windows = logged.distinct().groupBy(*self.keys).agg(
+        logged = self.log.read_hours(self.log.append(per_editor, batch_id))
+        windows = logged.groupBy(*self.keys).agg(
             F.sum("edits").alias("edits"),
             F.count_distinct("editor_name").alias("editors"),
             F.max(BATCH_ID).alias("changed_in"),

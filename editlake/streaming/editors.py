@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from editlake.functions.edits import has, net_size_change
 from editlake.schemas import LONG, PAGE, SEND_ORDER, TEXT, TIME, columns
 from editlake.sources.lake import Lake
+from editlake.sources.scratch import cached
 from editlake.sources.tables import BatchTable
 from editlake.streaming.view import LiveView, WindowedView
 
@@ -60,7 +61,8 @@ class FirstTimeEditors(LiveView):
     """The editors on the topic who are not in the stored history, each with their first edit.
 
     The history is reduced once to its distinct names. Editors are compared with those after their edits have
-    been aggregated, so the join sees one row per name on either side.
+    been aggregated, so the join sees one row per name on either side. For a small batch, the stored names are
+    only scanned and never shuffled.
     """
 
     name = "first_time_editors"
@@ -86,4 +88,6 @@ class FirstTimeEditors(LiveView):
         )
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        super().write(batch.join(self.known.read(), "editor_name", "left_anti"), batch_id)
+        with cached(batch, eager=True) as editors:
+            returning = self.known.current().join(editors, "editor_name", "left_semi")
+            self.table.append(editors.join(returning, "editor_name", "left_anti"), batch_id)

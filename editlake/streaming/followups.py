@@ -1,76 +1,33 @@
-"""What happens to a new page in its first hour."""
+"""What happens to a new page in its first hour.
+
+Joining creations to edits would pair them all on a page that has many of both. Instead, the start and end of each
+first hour become marks on the timeline of the page's edits, and a sweep tells each mark how many edits follow it.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from editlake.functions.clock import HOUR, MINUTE, slot_number
 from editlake.functions.edits import has, is_text_change
 from editlake.operators.ordered import Running, running
-from editlake.operators.skew import hot_keys, salted_join
+from editlake.operators.skew import even_chunks, lookup
 from editlake.schemas import COORDINATES, INT, LINEAGE, LONG, PAGE, TEXT, TIME, columns
 from editlake.sources.lake import Lake
-from editlake.sources.tables import BATCH_ID, HourlyLog
+from editlake.sources.scratch import cached
+from editlake.sources.tables import BATCH_ID, HourlyLog, KeyedTable
 from editlake.streaming.view import LiveView
 
-# The kinds of marks on a page's timeline, numbered in the order that they take at one and the same instant.
+# The kinds of marks on a timeline, numbered in the order that they take at one and the same instant.
 _HOUR_BEGINS, _EDIT, _HOUR_ENDS = 0, 1, 2
-
-
-def count_followups(creations: DataFrame, edits: DataFrame, is_hot: Column) -> DataFrame:
-    """For each creation: how often others edited the page within an hour, and when they first did.
-
-    Joining creations to edits would pair them all on a page that has many of both. Instead, the start and end
-    of each hour become marks among the page's edits, and one sweep tells each mark how many edits follow it.
-    A second lane per editor does the same for the creator's own edits, which are subtracted. The timeline of a
-    page for which ``is_hot`` holds is swept minute by minute.
-    """
-    mark, in_page_lane = F.col("mark"), F.col("lane").isNull()
-    created_at = F.col("kafka_timestamp")
-    creation = F.struct(*COORDINATES, *PAGE, F.col("editor_name").alias("creator"), created_at.alias("created_at"))
-    bounds = creations.withColumn("mark", F.explode(F.lit([_HOUR_BEGINS, _HOUR_ENDS]))).select(
-        *PAGE,
-        "editor_name",
-        F.when(mark == _HOUR_ENDS, created_at + F.expr("INTERVAL 1 HOUR")).otherwise(created_at).alias("time"),
-        "mark",
-        creation.alias("creation"),
-    )
-    named_edits = edits.filter(has("editor_name")).select(
-        *PAGE, "editor_name", F.col("kafka_timestamp").alias("time"), F.lit(_EDIT).alias("mark")
-    )
-    lanes = F.array_distinct(F.array(F.lit(None), "editor_name"))
-    timeline = bounds.unionByName(named_edits, allowMissingColumns=True).withColumn("lane", F.explode(lanes))
-
-    def sweep_backwards(rows: DataFrame, **totals: Running) -> DataFrame:
-        chunk = F.when(is_hot, slot_number("time", MINUTE))
-        order = ["time", "mark", "editor_name"]
-        return running(rows, keys=[*PAGE, "lane"], order=order, chunk=chunk, descending=True, **totals)
-
-    swept = sweep_backwards(
-        timeline,
-        edits_after=Running(F.sum, (mark == _EDIT).cast("long")),
-        next_edit=Running(F.min, F.when(mark == _EDIT, F.struct("time", "editor_name")), include_current=False),
-    )
-    # From the creator's mark on, the first edit by someone else is the first one that follows another's row.
-    next_is_by_another = ~F.col("next_edit.editor_name").eqNullSafe(F.col("editor_name"))
-    handover = F.when(next_is_by_another, F.col("next_edit.time"))
-    swept = sweep_backwards(swept, next_handover=Running(F.min, F.when(mark == _EDIT, handover)))
-
-    sign = F.when((mark == _HOUR_BEGINS) == in_page_lane, 1).otherwise(-1)
-    first_by_another = F.when((mark == _HOUR_BEGINS) & in_page_lane, F.coalesce(handover, "next_handover"))
-    counted = (
-        swept.filter(mark != _EDIT)
-        .groupBy("creation")
-        .agg(F.sum(sign * F.col("edits_after")).alias("followups"), F.min(first_by_another).alias("first"))
-    )
-    first_in_time = F.when(F.col("followups") > 0, F.col("first"))
-    return counted.select("creation.*", "followups", first_in_time.alias("first_followup_at"))
+# A page has one timeline for the ``fresh`` creations of the current batch, and one for earlier ones.
+_TIMELINE = (*PAGE, "fresh")
 
 
 class NewPageFollowups(LiveView):
     """Each new page with the edits that other people made to it in its first hour.
 
-    An edit may arrive long before or after the creation that it follows. Both are therefore logged by hour,
-    and each batch recounts the creations on those pages and in those hours that it can have changed.
+    An edit may arrive long before or after the creation that it follows, so both are logged by hour. A batch
+    counts all logged edits for its own creations, and only its own edits for earlier ones. The table adds
+    these counts up.
     """
 
     name = "new_page_followups"
@@ -90,29 +47,82 @@ class NewPageFollowups(LiveView):
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        logged = columns(
-            LINEAGE, server_name=TEXT, article_title=TEXT, change_type=TEXT, editor_name=TEXT, batch_id=LONG, hour=LONG
-        )
-        self.log = HourlyLog(self.spark, lake.view_path(self.name, "log"), logged)
+        logged = columns(LINEAGE, server_name=TEXT, article_title=TEXT, change_type=TEXT, editor_name=TEXT)
+        self.log = HourlyLog(self.spark, lake.view_path(self.name, "log"), logged, "kafka_timestamp")
+
+    def open_table(self, path: str) -> KeyedTable:
+        return KeyedTable(self.spark, path, self.schema, keys=self.keys, fold=_add_up)
 
     def transform(self, edits: DataFrame) -> DataFrame:
-        return edits.filter(is_text_change() & has(*PAGE)).withColumn("hour", slot_number("kafka_timestamp", HOUR))
+        return edits.filter(is_text_change() & has(*PAGE))
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        hours = self.log.append(batch.withColumn(BATCH_ID, F.lit(batch_id).cast(LONG)))
-        logged = self.log.read_hours({hour + step for hour in hours for step in (-1, 0, 1)})
-        is_creation = F.col("change_type") == "new"
-        is_hot = hot_keys(logged, PAGE)
+        hours = self.log.append(batch, batch_id)
+        logged = self.log.read_hours(hour + step for hour in hours for step in (-1, 0, 1))
+        in_batch, is_creation = F.col(BATCH_ID) == batch_id, F.col("change_type") == "new"
+        creations = logged.filter(is_creation).select(
+            *COORDINATES,
+            *PAGE,
+            F.col("editor_name").alias("creator"),
+            F.col("kafka_timestamp").alias("created_at"),
+            in_batch.alias("fresh"),
+        )
+
+        # At most two rows per page, which pick out the few edits that can count at all.
+        spans = creations.groupBy(*_TIMELINE).agg(
+            F.min("created_at").alias("opens"), _an_hour_after(F.max("created_at")).alias("closes")
+        )
+        can_count = F.col("kafka_timestamp").between(F.col("opens"), F.col("closes")) & (F.col("fresh") | in_batch)
+        edits = logged.filter(~is_creation & has("editor_name")).join(spans, list(PAGE)).filter(can_count)
+        edits = edits.select(*_TIMELINE, *COORDINATES, "editor_name", F.col("kafka_timestamp").alias("time"))
+
+        with cached(spans, eager=True), cached(edits):
+            edited = lookup(creations, edits.select(*_TIMELINE).distinct(), _TIMELINE, "left_semi")
+            with cached(_timelines(edited, edits)) as marks:
+                opened = creations.filter("fresh").withColumn("followups", F.lit(0))
+                self.table.append(_count_followups(marks).unionByName(opened, allowMissingColumns=True), batch_id)
+
+
+def _timelines(creations: DataFrame, edits: DataFrame) -> DataFrame:
+    """The marks of all timelines. Each is in the null ``lane`` of the whole page and in that of its editor."""
+    created_at = F.col("created_at")
+    hour = F.create_map(F.lit(_HOUR_BEGINS), created_at, F.lit(_HOUR_ENDS), _an_hour_after(created_at))
+    bounds = creations.withColumnRenamed("creator", "editor_name").select("*", F.explode(hour).alias("mark", "time"))
+    marks = bounds.unionByName(edits.withColumn("mark", F.lit(_EDIT)), allowMissingColumns=True)
+    return marks.withColumn("lane", F.explode(F.array_distinct(F.array(F.lit(None), "editor_name"))))
+
+
+def _count_followups(marks: DataFrame) -> DataFrame:
+    """The creations that have follow-ups: the edits between their marks, less those in the creator's own lane."""
+    lane, order = [*_TIMELINE, "lane"], ["time", "mark", *COORDINATES]
+    backwards = {"keys": lane, "order": order, "chunk": even_chunks(marks, lane, order), "descending": True}
+    is_edit, begins, in_page_lane = F.col("mark") == _EDIT, F.col("mark") == _HOUR_BEGINS, F.col("lane").isNull()
+
+    swept = running(
+        marks,
+        **backwards,
+        edits_after=Running(F.sum, is_edit.cast("long")),
+        next_edit=Running(F.min, F.when(is_edit, F.struct(*order, "editor_name")), include_current=False),
+    )
+    # From the creator's mark on, the first edit by someone else is the first one that follows another's row.
+    handover = F.when(~F.col("next_edit.editor_name").eqNullSafe(F.col("editor_name")), F.col("next_edit.time"))
+    swept = swept.withColumn("handover", handover).drop("next_edit")
+    swept = running(swept, **backwards, next_handover=Running(F.min, F.when(is_edit, F.col("handover"))))
+
+    return (
+        swept.filter(~is_edit)
+        .groupBy(*COORDINATES, *PAGE, F.col("editor_name").alias("creator"), "created_at")
+        .agg(
+            F.sum(F.when(begins == in_page_lane, 1).otherwise(-1) * F.col("edits_after")).alias("followups"),
+            F.min(F.when(begins & in_page_lane, F.coalesce("handover", "next_handover"))).alias("first_followup_at"),
+        )
+        .filter(F.col("followups") > 0)
+    )
 
-        def within(page_hours: DataFrame, rows: DataFrame) -> DataFrame:
-            return salted_join(rows.drop(BATCH_ID), page_hours, [*PAGE, "hour"], is_hot, "left_semi").distinct()
 
-        touched = _page_hours(logged.filter(F.col(BATCH_ID) == batch_id), also=-1)
-        creations = within(touched, logged.filter(is_creation))
-        edits = within(_page_hours(creations, also=1), logged.filter(~is_creation))
-        self.table.append(count_followups(creations, edits, is_hot), batch_id)
+def _an_hour_after(time: Column) -> Column:
+    return time + F.expr("INTERVAL 1 HOUR")
 
 
-def _page_hours(rows: DataFrame, also: int) -> DataFrame:
-    """The pages of ``rows``, each with the hours of its rows and the hours ``also`` away from those."""
-    return rows.select(*PAGE, F.explode(F.array("hour", F.col("hour") + also)).alias("hour")).distinct()
+def _add_up(name: str) -> Column:
+    return F.sum(name) if name == "followups" else F.min(name)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from editlake.operators import feed
 from editlake.sources.lake import Lake
+from editlake.sources.scratch import cached
 from editlake.sources.tables import BatchTable
 from editlake.sources.topic import Topic
-from editlake.streaming.job import StreamJob, cached
+from editlake.streaming.job import StreamJob
 
 _log = logging.getLogger(__name__)
 

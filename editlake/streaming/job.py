@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from editlake.sources import storage
 from editlake.sources.lake import Lake
+from editlake.sources.scratch import evaluate
 from editlake.sources.tables import BatchTable
 
 # State lives on the executors' disks, not in their heaps, and each batch uploads only what it changed.
@@ -76,17 +77,7 @@ class StreamJob(ABC):
 def append_evaluated(table: BatchTable, rows: DataFrame, batch_id: int) -> None:
     """Append a batch whose plan must run even if a replay finds it stored, to advance its state or metrics."""
     if not table.append(rows, batch_id):
-        rows.write.format("noop").mode("append").save()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the several actions of one batch. Lost parts are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+        evaluate(rows)
 
 
 @contextmanager
