@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from editlake.functions.edits import has
 from editlake.functions.json_text import may_hold_word
+from editlake.operators import silver
 from editlake.operators.bronze import events
 from editlake.operators.graph import follow_links
 from editlake.operators.ordered import Running, running
 from editlake.operators.skew import even_chunks, hot_keys, lookup
-from editlake.schemas import TEXT, columns
+from editlake.schemas import PAGE, TEXT, columns
 from editlake.sources.scratch import materialize
 
 # A very busy page is cut into blocks of 2**18 revision numbers.
@@ -80,6 +81,40 @@ def page_move_chains(bronze: DataFrame) -> DataFrame:
     )
 
 
+def edits_by_final_title(bronze: DataFrame) -> DataFrame:
+    """The edits of each page under the title that it ended up with, and how many it brought from other titles.
+
+    An edit goes with the next rename away from its title, if there is one from that second on. A page that is
+    later created under a title that became free thus keeps its own edits. Edits without a time stay put.
+    """
+    edits = silver.edits(bronze, [*PAGE, "event_timestamp"]).filter(has(*PAGE))
+    per_second = edits.groupBy(*PAGE, F.col("event_timestamp").alias("time")).count()
+    departures = page_move_chains(bronze).select(
+        "server_name",
+        F.col("old_title").alias("article_title"),
+        F.col("moved_at").alias("time"),
+        F.struct("moved_at", "new_title", "final_title").alias("move"),
+    )
+    timeline = per_second.unionByName(departures, allowMissingColumns=True).withColumn("is_move", has("move"))
+    timeline, order = materialize(timeline, "title-timelines"), ["time", "is_move"]
+    swept = running(
+        timeline,
+        keys=PAGE,
+        order=order,
+        chunk=even_chunks(timeline, PAGE, order),
+        descending=True,
+        next_move=Running(F.min, F.col("move")),
+    )
+    final_title = F.coalesce(F.when(has("time"), F.col("next_move.final_title")), "article_title")
+    carried = F.when(F.col("final_title") != F.col("article_title"), F.col("count")).otherwise(0)
+    return (
+        swept.filter(~F.col("is_move"))
+        .withColumn("final_title", final_title)
+        .groupBy("server_name", "final_title")
+        .agg(F.sum("count").alias("total_edits"), F.sum(carried).alias("carried_edits"))
+    )
+
+
 def _revision_runs(stored_silver: DataFrame) -> DataFrame:
     """Each revision with its parent, the ``head`` and size of its run, and its ``step`` from that head.
 
@@ -94,6 +129,7 @@ def _revision_runs(stored_silver: DataFrame) -> DataFrame:
     lane = ("server_name", "lane", "block")
     in_lane = Window.partitionBy(*lane).orderBy("revision")
     in_run = Window.partitionBy(*lane, "head").orderBy("revision")
+    whole_run = in_run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     continues = F.coalesce(F.col("parent") == F.lag("revision").over(in_lane), F.lit(False))
     return (
         revisions.withColumn("block", block)
@@ -105,7 +141,7 @@ def _revision_runs(stored_silver: DataFrame) -> DataFrame:
             "parent",
             "head",
             (F.count("*").over(in_run) - 1).alias("step"),
-            F.count("*").over(in_run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("run_size"),
+            F.count("*").over(whole_run).alias("run_size"),
         )
     )
 

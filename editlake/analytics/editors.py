@@ -154,9 +154,9 @@ def _shared_editors(server_sets: DataFrame, tile_rows: int = 1024) -> DataFrame:
                 rows = np.repeat(np.arange(tile.num_rows), tile["servers"].value_lengths().to_numpy())
                 x = np.zeros((tile.num_rows, len(servers.dictionary)))
                 x[rows, servers.indices.to_numpy()] = 1
-                product = np.triu((x.T * tile["editors"].to_numpy()) @ x, k=1)
+                product = np.triu((x.T * tile["editors"].to_numpy()) @ x, k=1).astype("int64")
                 one, other = np.nonzero(product)
-                cells = [servers.dictionary.take(one), servers.dictionary.take(other), product[one, other].astype("int64")]
+                cells = [servers.dictionary.take(one), servers.dictionary.take(other), product[one, other]]
                 yield pa.record_batch(cells, names=["one", "other", "editors"])
 
     return (

@@ -7,7 +7,8 @@ from editlake.functions.edits import has
 from editlake.schemas import PAGE, SEND_ORDER
 
 REVISION = ("server_name", "revision_after")
-_COMPARED = ("article_title", "editor_name", "revision_before", "text_size_before", "text_size_after", "event_timestamp")
+_SIZES = ("text_size_before", "text_size_after")
+_COMPARED = ("article_title", "editor_name", "revision_before", *_SIZES, "event_timestamp")
 
 
 def revisions(stored_silver: DataFrame, *extra: Column | str) -> DataFrame:
@@ -53,12 +54,17 @@ def reverts(all_revisions: DataFrame) -> DataFrame:
     )
 
 
-def edit_wars(all_reverts: DataFrame, min_reverts: int = 3) -> DataFrame:
+def reverted_edits(stored_silver: DataFrame) -> DataFrame:
+    """The :func:`reverts` among all stored revisions."""
+    return reverts(revisions(stored_silver))
+
+
+def edit_wars(stored_silver: DataFrame, min_reverts: int = 3) -> DataFrame:
     """Pairs of editors who reverted each other on one page, each at least once and ``min_reverts`` times in all."""
-    editor_a = F.least("reverting_editor", "reverted_editor")
-    editor_b = F.greatest("reverting_editor", "reverted_editor")
+    editor_a = F.least("reverting_editor", "reverted_editor").alias("editor_a")
+    editor_b = F.greatest("reverting_editor", "reverted_editor").alias("editor_b")
     is_by_a = F.col("reverting_editor") < F.col("reverted_editor")
-    pairs = all_reverts.groupBy(*PAGE, editor_a.alias("editor_a"), editor_b.alias("editor_b")).agg(
+    pairs = reverted_edits(stored_silver).groupBy(*PAGE, editor_a, editor_b).agg(
         F.count_if(is_by_a).alias("reverts_by_a"),
         F.count_if(~is_by_a).alias("reverts_by_b"),
         F.min("reverted_at").alias("first_revert"),

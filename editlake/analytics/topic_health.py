@@ -8,10 +8,9 @@ from editlake.functions.edits import has
 from editlake.operators.bronze import events
 from editlake.operators.ordered import Running, running, with_neighbours
 from editlake.operators.quantiles import exact_percentiles
-from editlake.schemas import COORDINATES
+from editlake.schemas import COORDINATES, PARTITION
 from editlake.sources.scratch import materialize
 
-_PARTITION = ("kafka_topic", "kafka_partition")
 # A partition is scanned in chunks of 2**20 offsets.
 _CHUNK_BITS = 20
 _LATENESS_CLASSES = {
@@ -27,14 +26,14 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     """The ranges of offsets missing inside each partition: the loss that consumers silently skip over."""
     steps = with_neighbours(
         records.select(*COORDINATES, "kafka_timestamp"),
-        keys=_PARTITION,
+        keys=PARTITION,
         order=["kafka_offset"],
         chunk=F.shiftright("kafka_offset", _CHUNK_BITS),
         carry=["kafka_offset", "kafka_timestamp"],
     )
     lower, higher = F.col("before.kafka_offset"), F.col("kafka_offset")
     return steps.filter(higher > lower + 1).select(
-        *_PARTITION,
+        *PARTITION,
         (lower + 1).alias("first_missing"),
         (higher - 1).alias("last_missing"),
         (higher - lower - 1).alias("missing_records"),
@@ -43,18 +42,37 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     )
 
 
-def partition_skew(records: DataFrame) -> DataFrame:
+def missed_events(bronze: DataFrame) -> DataFrame:
+    """For each wiki, how many of its events never arrived and how many came again.
+
+    A wiki numbers its events consecutively. Holes in those numbers also reveal what was lost before it had an
+    offset, such as all that happened while the feed was disconnected.
+    """
+    numbered = events(bronze, "server_name", "id").filter(has("server_name") & F.col("id").rlike(r"\A\d{1,18}\z"))
+    per_event = numbered.groupBy("server_name", F.col("id").cast("long").alias("id")).count()
+    issued = F.max("id") - F.min("id") + 1
+    return per_event.groupBy("server_name").agg(
+        F.min("id").alias("first_id"),
+        F.max("id").alias("last_id"),
+        F.count("*").alias("received_events"),
+        (F.sum("count") - F.count("*")).alias("resent_events"),
+        (issued - F.count("*")).alias("missed_events"),
+        ((issued - F.count("*")) / issued).alias("missed_share"),
+    )
+
+
+def partition_skew(bronze: DataFrame) -> DataFrame:
     """The load of each partition relative to the mean of its topic, and the key that dominates it."""
-    per_key = records.groupBy(*_PARTITION, "key_bytes").agg(
-        F.count("*").alias("records"), F.sum(F.octet_length("value_bytes")).alias("bytes")
+    per_key = bronze.groupBy(*PARTITION, "kafka_key").agg(
+        F.count("*").alias("records"), F.sum(F.octet_length("raw_json")).alias("bytes")
     )
-    candidate = F.when(has("key_bytes"), F.struct((-F.col("records")).alias("minus_records"), "key_bytes"))
-    per_partition = per_key.groupBy(*_PARTITION).agg(
+    top = F.min(F.when(has("kafka_key"), F.struct((-F.col("records")).alias("minus_records"), "kafka_key")))
+    per_partition = per_key.groupBy(*PARTITION).agg(
         F.sum("records").alias("records"),
         F.coalesce(F.sum("bytes"), F.lit(0)).alias("total_bytes"),
-        F.count("key_bytes").alias("distinct_keys"),
-        F.make_valid_utf8(F.min(candidate)["key_bytes"].cast("string")).alias("top_key"),
-        F.coalesce(-F.min(candidate)["minus_records"], F.lit(0)).alias("top_key_records"),
+        F.count("kafka_key").alias("distinct_keys"),
+        F.make_valid_utf8(top["kafka_key"]).alias("top_key"),
+        F.coalesce(-top["minus_records"], F.lit(0)).alias("top_key_records"),
     )
     mean_records = F.avg("records").over(Window.partitionBy("kafka_topic"))
     return per_partition.withColumn("load_ratio", F.col("records") / mean_records)
@@ -93,13 +111,13 @@ def event_lateness(bronze: DataFrame) -> DataFrame:
     times = events(bronze, "timestamp").filter(is_plausible_epoch("timestamp")).select(*COORDINATES, "timestamp")
     steps = running(
         materialize(times, "event-times"),
-        keys=_PARTITION,
+        keys=PARTITION,
         order=["kafka_offset"],
         chunk=F.shiftright("kafka_offset", _CHUNK_BITS),
         newest=Running(F.max, F.col("timestamp")),
     )
     lateness = F.col("newest") - F.col("timestamp")
-    return steps.groupBy(*_PARTITION).agg(
+    return steps.groupBy(*PARTITION).agg(
         F.count("*").alias("events"),
         *(F.count_if(lateness > seconds).alias(name) for name, seconds in _LATENESS_CLASSES.items()),
         F.max(lateness).alias("max_lateness_seconds"),

@@ -10,14 +10,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from editlake import maintenance, schemas
+from editlake import maintenance, reports
+from editlake.analytics.editors import weekly_editors
 from editlake.config import Settings
-from editlake.operators import gold, serving
+from editlake.operators import gold, repair, serving
 from editlake.plans.catalog import PLANS
 from editlake.session import build_session
+from editlake.sources.captures import CaptureFolder
 from editlake.sources.lake import Lake
-from editlake.sources.tables import KeyedTable
-from editlake.sources.topic import FolderTopic, KafkaTopic, Topic, stream_files
+from editlake.sources.scratch import cached
+from editlake.sources.tables import KeyedTable, on_days
+from editlake.sources.topic import FolderTopic, KafkaTopic, Topic
 from editlake.streaming import system
 from editlake.streaming.articles import ArticleTotals
 from editlake.streaming.catalog import VIEWS
@@ -28,7 +31,7 @@ from editlake.streaming.medallion import MedallionLoad
 from editlake.streaming.view import WindowedView
 
 # The console shows this many rows of a result. All of it is written with --output.
-_CONSOLE_ROWS = 100
+_CONSOLE_ROWS = 60
 
 
 @dataclass(frozen=True)
@@ -40,7 +43,7 @@ class Commands:
 
     def ingest(self, once: bool) -> None:
         """Publish the captured feed to the topic."""
-        self._run(FeedIngest(self._lake, self._topic), self._captures(), once)
+        self._run(FeedIngest(self._lake, self._topic), self._captures.stream(), once)
 
     def load(self, once: bool, strict: bool, keep_progress: bool) -> None:
         """Fill Bronze, Silver and the four Gold tables from the topic."""
@@ -56,10 +59,10 @@ class Commands:
     def run_all(self, once: bool) -> None:
         """Run ingest, load and dashboard in one application."""
         if once:
-            system.catch_up(self._lake, self._topic, self._captures())
+            system.catch_up(self._lake, self._topic, self._captures.stream())
             self._refresh_dashboard()
             return
-        with system.running(self._lake, self._topic, self._captures(), self.settings.trigger_seconds):
+        with system.running(self._lake, self._topic, self._captures.stream(), self.settings.trigger_seconds):
             while not self.spark.streams.awaitAnyTermination(self.settings.refresh_seconds):
                 self._refresh_dashboard()
 
@@ -84,10 +87,20 @@ class Commands:
         tables = [*map(lake.gold, gold.AGGREGATES), *(view(lake).table for view in VIEWS.values())]
         maintenance.compact([table for table in tables if isinstance(table, KeyedTable)])
 
+    def audit(self) -> None:
+        """Show the batches on which the Gold tables disagree, the hours that Silver lacks, and the outages."""
+        lake = self._lake
+        _deliver(repair.audit_batches(self._gold_batches()).filter("NOT consistent"))
+        _deliver(repair.reconcile_layers(lake.bronze.read(), lake.silver.read()).filter("missing_from_silver > 0"))
+        _deliver(serving.outages(lake.gold(gold.MINUTES).unmerged()))
+
     def repair_gold(self, target: str) -> None:
         """Write the Gold tables to a new folder without replayed rows, and show the overcount."""
-        stored = {aggregate: self._lake.gold(aggregate).read() for aggregate in gold.AGGREGATES}
-        maintenance.repair_gold(stored, target).show()
+        _deliver(maintenance.repair_gold(self._gold_batches(), target))
+
+    def rebuild_gold(self, target: str) -> None:
+        """Compute the Gold tables anew from Silver, in a new folder."""
+        maintenance.rebuild_gold(self._lake.silver.read(), target)
 
     def repair_bronze(self, target: str) -> None:
         """Write Bronze to another folder, by day and with each record once."""
@@ -101,6 +114,18 @@ class Commands:
         """Rebuild the daily figures of each wiki from Silver."""
         maintenance.rebuild_daily_metrics(self._lake.silver.read(), target, days)
 
+    def weekly_editors(self, target: str, days: list[date], output: str | None) -> None:
+        """Rebuild the daily summaries of each wiki's editors, and estimate daily and seven-day editors."""
+        _deliver(weekly_editors(maintenance.store_editor_sketches(self._lake.silver.read(), target, days)), output)
+
+    def report(self, name: str, days: list[date], output: str | None) -> None:
+        """Run a report on the captured feed, Bronze or Silver."""
+        if name in reports.ON_FEED:
+            rows = on_days(self._captures.read(), days, "received_at")
+        else:
+            rows = on_days((self._lake.bronze if name in reports.ON_BRONZE else self._lake.silver).read(), days)
+        _deliver(reports.REPORTS[name](rows), output)
+
     def query(self, name: str, data_dir: str, output: str | None) -> None:
         """Run a job or report on a data folder."""
         _deliver(PLANS[name](self.spark, data_dir), output)
@@ -111,12 +136,17 @@ class Commands:
 
     @property
     def _topic(self) -> Topic:
-        if self.settings.brokers:
-            return KafkaTopic(self.spark, self.settings.brokers, self.settings.topic)
-        return FolderTopic(self.spark, self.settings.paths.topic, self.settings.topic)
+        settings = self.settings
+        if settings.brokers:
+            return KafkaTopic(self.spark, settings.brokers, settings.topic, settings.starting_offsets)
+        return FolderTopic(self.spark, settings.paths.topic, settings.topic)
+
+    @property
+    def _captures(self) -> CaptureFolder:
+        return CaptureFolder(self.spark, self.settings.paths.feed, as_text=self.settings.feed_format == "text")
 
-    def _captures(self) -> DataFrame:
-        return stream_files(self.spark, self.settings.paths.feed, schemas.FEED_CAPTURE)
+    def _gold_batches(self) -> gold.Partials:
+        return {aggregate: self._lake.gold(aggregate).read() for aggregate in gold.AGGREGATES}
 
     def _run(self, job: StreamJob, source: DataFrame, once: bool) -> None:
         if once:
@@ -129,10 +159,13 @@ class Commands:
         if not refresh.has_data:
             print("No data yet: all four Gold tables are empty.")
             return
-        refresh.figures.show(_CONSOLE_ROWS, truncate=False)
+        with cached(refresh.figures) as figures:
+            in_series = figures.section == "minute_series"
+            _deliver(figures.filter(~in_series).orderBy("section", "position"))
+            _deliver(figures.filter(in_series).orderBy("position", ascending=False))
         for name, rows in refresh.previews.items():
             print(name)
-            rows.show(serving.PREVIEW_ROWS, truncate=False)
+            _deliver(rows)
 
 
 def main(arguments: Sequence[str] | None = None, environment: Mapping[str, str] = os.environ) -> None:
@@ -160,10 +193,11 @@ def _parser() -> argparse.ArgumentParser:
         subcommand.set_defaults(command=method)
         return subcommand
 
-    once, output, target = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    once, output, target, days = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     once.add_argument("--once", action="store_true", help="process what is there now and stop")
     output.add_argument("--output", help="write all rows as Parquet to this new folder instead of showing some")
     target.add_argument("target", help="the folder to write to")
+    days.add_argument("--days", nargs="+", default=[], type=date.fromisoformat, help="UTC dates; all by default")
 
     add(Commands.ingest, once)
     load = add(Commands.load, once)
@@ -176,19 +210,22 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--lateness", help='bound the state by ignoring records later than this, such as "2 days"')
     add(Commands.show, output).add_argument("name", choices=VIEWS)
     add(Commands.compact)
+    add(Commands.audit)
     add(Commands.repair_gold, target)
+    add(Commands.rebuild_gold, target)
     add(Commands.repair_bronze, target)
     add(Commands.backfill_silver, target)
-    add(Commands.daily_metrics, target).add_argument(
-        "days", nargs="*", type=date.fromisoformat, help="UTC dates such as 2025-03-21; all by default"
-    )
+    add(Commands.daily_metrics, target, days)
+    add(Commands.weekly_editors, target, days, output)
+    report = add(Commands.report, days, output)
+    report.add_argument("name", choices=reports.REPORTS, metavar="name", help=f"one of: {', '.join(reports.REPORTS)}")
     query = add(Commands.query, output)
     query.add_argument("name", choices=PLANS, metavar="name", help=f"one of: {', '.join(PLANS)}")
     query.add_argument("data_dir", help="the folder with the <table>.parquet inputs")
     return parser
 
 
-def _deliver(rows: DataFrame, output: str | None) -> None:
+def _deliver(rows: DataFrame, output: str | None = None) -> None:
     if output:
         rows.write.parquet(output)
     else:

@@ -75,9 +75,16 @@ class Settings:
     paths: Paths
     topic: str = "changes"
     brokers: str | None = None
+    starting_offsets: str = "latest"
+    feed_format: str = "parquet"
     object_store: ObjectStore | None = None
     trigger_seconds: int = 10
     refresh_seconds: int = 15
+    spark_ui: bool = False
+
+    def __post_init__(self):
+        if self.feed_format not in ("parquet", "text"):
+            raise ValueError(f"FEED_FORMAT must be parquet or text, not {self.feed_format}")
 
     @classmethod
     def from_environment(cls, environment: Mapping[str, str]) -> "Settings":
@@ -91,7 +98,10 @@ class Settings:
             paths=Paths.under(root, environment),
             topic=environment.get("KAFKA_TOPIC") or cls.topic,
             brokers=environment.get("KAFKA_BROKERS") or None,
+            starting_offsets=environment.get("KAFKA_STARTING_OFFSETS") or cls.starting_offsets,
+            feed_format=environment.get("FEED_FORMAT") or cls.feed_format,
             object_store=ObjectStore(endpoint, *keys) if endpoint else None,
             trigger_seconds=int(environment.get("TRIGGER_SECONDS") or cls.trigger_seconds),
             refresh_seconds=int(environment.get("REFRESH_SECONDS") or cls.refresh_seconds),
+            spark_ui=environment.get("SPARK_UI") == "true",
         )

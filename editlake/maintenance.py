@@ -4,15 +4,18 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from editlake.analytics.activity import daily_metrics
 from editlake.analytics.editors import daily_editor_sketches
 from editlake.operators import repair
+from editlake.operators.bronze import once_per_record
 from editlake.operators.combine import side_by_side, stack
-from editlake.operators.gold import Aggregate, Partials
+from editlake.operators.gold import AGGREGATES, Aggregate, Partials
+from editlake.schemas import COORDINATES
+from editlake.sources.lake import gold_table
+from editlake.sources.scratch import materialize
 from editlake.sources.storage import child
-from editlake.sources.tables import KeyedTable, replace_days, with_day, write_once
+from editlake.sources.tables import KeyedTable, on_days, replace_days, with_day, write_once
 
 
 def compact(tables: Sequence[KeyedTable]) -> None:
@@ -35,6 +38,24 @@ def repair_gold(partials: Partials, target: str) -> DataFrame:
     return stack(side_by_side(spark, rewrite, partials))
 
 
+def rebuild_gold(stored_silver: DataFrame, target: str) -> Partials:
+    """Compute the four Gold tables anew from Silver, write them below ``target``, and return them.
+
+    Unlike :func:`repair_gold`, this also restores batches that never reached a table. Tables that an earlier
+    attempt finished there are kept.
+    """
+    spark = stored_silver.sparkSession
+    needed = [name for aggregate in AGGREGATES for name in aggregate.silver_columns]
+    edits = materialize(once_per_record(stored_silver, "kafka_timestamp", *needed).drop(*COORDINATES), "edits")
+
+    def rebuild(aggregate: Aggregate) -> DataFrame:
+        path = child(target, aggregate.name)
+        write_once(aggregate.compute(edits), path)
+        return gold_table(spark, aggregate, path).unmerged()
+
+    return dict(zip(AGGREGATES, side_by_side(spark, rebuild, AGGREGATES)))
+
+
 def repair_bronze(stored_bronze: DataFrame, target: str) -> DataFrame:
     """Write Bronze to ``target`` with each record once and one folder per day, and return that table."""
     return replace_days(with_day(repair.bronze_without_replays(stored_bronze)), target)
@@ -47,16 +68,9 @@ def backfill_silver(stored_bronze: DataFrame, stored_silver: DataFrame, target:
 
 def rebuild_daily_metrics(stored_silver: DataFrame, target: str, days: Sequence[date] = ()) -> DataFrame:
     """Rebuild the given days (all by default) of the daily figures at ``target``, and return the whole table."""
-    return replace_days(daily_metrics(_on_days(stored_silver, days)), target)
+    return replace_days(daily_metrics(on_days(stored_silver, days)), target)
 
 
 def store_editor_sketches(stored_silver: DataFrame, target: str, days: Sequence[date] = ()) -> DataFrame:
     """Rebuild the given days (all by default) of the editor summaries at ``target``, and return the whole table."""
-    return replace_days(daily_editor_sketches(_on_days(stored_silver, days)), target)
-
-
-def _on_days(stored: DataFrame, days: Sequence[date]) -> DataFrame:
-    if not days:
-        return stored
-    dated = stored if "dt" in stored.columns else with_day(stored)
-    return dated.filter(F.col("dt").isin(*(day.isoformat() for day in days)))
+    return replace_days(daily_editor_sketches(on_days(stored_silver, days)), target)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editlake.functions.edits import has
-from editlake.models.classifier import TRAIN, fit, split_by_time
+from editlake.models.classifier import TRAIN, fit_and_score, split_by_time
 from editlake.models.traits import is_anonymous, magnitude, summary_style, traits
 from editlake.operators.bronze import events
 from editlake.operators.skew import lookup
@@ -39,7 +39,7 @@ def score_events(bronze: DataFrame, test_hours: int = 12) -> DataFrame:
         looks.alias("traits"),
     )
     examples = materialize(_with_account_record(materialize(examples, "bot-events")), "bot-examples")
-    return examples.select(*COORDINATES, "split", "is_bot", fit(examples, "is_bot").score().alias("bot_score"))
+    return fit_and_score(examples, "is_bot", "bot_score")
 
 
 def _with_account_record(examples: DataFrame) -> DataFrame:

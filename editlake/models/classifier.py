@@ -86,18 +86,21 @@ def quality(scored: DataFrame, label: str, score: str) -> DataFrame:
     )
     positives, negatives, value = F.col("positives"), F.col("negatives"), F.col("score")
     outscored = F.sum(negatives).over(Window.orderBy("score")) - negatives / 2
+    mean_outscored = F.try_divide(F.sum(positives * F.col("outscored")), F.sum(positives))
     squared_errors = positives * (1 - value) ** 2 + negatives * value**2
     return per_score.withColumn("outscored", outscored).agg(
         F.coalesce(F.sum(positives + negatives), F.lit(0)).alias("test_rows"),
         F.coalesce(F.sum(positives), F.lit(0)).alias("positives"),
-        F.try_divide(F.try_divide(F.sum(positives * F.col("outscored")), F.sum(positives)), F.sum(negatives)).alias("auc"),
+        F.try_divide(mean_outscored, F.sum(negatives)).alias("auc"),
         F.try_divide(F.sum(squared_errors), F.sum(positives + negatives)).alias("brier_score"),
     )
 
 
-def log_quality(scored: DataFrame, label: str, score: str) -> None:
-    """Write :func:`quality` to the log."""
+def fit_and_score(examples: DataFrame, label: str, score: str) -> DataFrame:
+    """Replace the ``traits`` of all examples by a fitted model's ``score``, and log its :func:`quality`."""
+    scored = examples.withColumn(score, fit(examples, label).score()).drop("traits")
     _log.info("Quality of %s on held-out rows: %s", score, quality(scored, label, score).first().asDict())
+    return scored
 
 
 def _value_of(trait: str) -> Column:

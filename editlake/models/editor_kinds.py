@@ -39,7 +39,9 @@ def cluster_editors(stored_silver: DataFrame, kinds: int = 5, seed: int = 1) ->
     )
     # An axis on which all editors agree tells none apart, and cannot be scaled.
     scaled = [
-        (axis - moments[f"{name}_mean"]) / spread for name, axis in axes.items() if (spread := moments[f"{name}_spread"])
+        (axis - moments[f"{name}_mean"]) / spread
+        for name, axis in axes.items()
+        if (spread := moments[f"{name}_spread"])
     ]
     if not scaled:
         return habits.withColumn("cluster", F.lit(0))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editlake.analytics.reverts import REVISION, reverts, revisions
-from editlake.models.classifier import fit, split_by_time
+from editlake.models.classifier import fit_and_score, split_by_time
 from editlake.models.traits import is_anonymous, magnitude, summary_style, traits
 from editlake.sources.scratch import materialize
 
@@ -42,5 +42,4 @@ def score_revisions(stored_silver: DataFrame, test_hours: int = 120) -> DataFram
             summary=F.col("summary"),
         ).alias("traits"),
     )
-    examples = materialize(examples, "revert-examples")
-    return examples.withColumn("risk", fit(examples, "reverted").score()).drop("traits")
+    return fit_and_score(materialize(examples, "revert-examples"), "reverted", "risk")

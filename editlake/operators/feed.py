@@ -75,7 +75,7 @@ def is_rejected() -> Column:
 def outgoing_records(classified: DataFrame) -> DataFrame:
     """The accepted frames as UTF-8 ``key_bytes`` and ``value_bytes``, with their place in the read order.
 
-    The key is the title, so that the changes of a page stay in order on one partition. The value is the
+    The key is the title, so that the changes of a page stay together on one partition. The value is the
     event with ``ingestion_timestamp`` set to the time of the read, which a replay reproduces exactly.
     """
     data = F.col("data")
@@ -111,6 +111,31 @@ def connection_stats(captures: DataFrame) -> DataFrame:
     )
 
 
+def disconnections(captures: DataFrame) -> DataFrame:
+    """The stretches of time in which no connection was open. What the wikis sent then is lost for good.
+
+    Connections may overlap, so each one's first read is held against the last read of all that began before it.
+    """
+    connections = captures.groupBy("connection_id").agg(
+        F.min("received_at").alias("first_read"), F.max("received_at").alias("last_read")
+    )
+    connections = materialize(connections, "connections")
+    order = ["first_read", "connection_id"]
+    covered = running(
+        connections,
+        keys=[],
+        order=order,
+        chunk=even_chunks(connections, [], order),
+        lost_at=Running(F.max, F.col("last_read"), include_current=False),
+    )
+    return covered.filter(F.col("first_read") > F.col("lost_at")).select(
+        "lost_at",
+        F.col("first_read").alias("regained_at"),
+        ((F.unix_micros("first_read") - F.unix_micros("lost_at")) / 1_000_000).alias("seconds"),
+        F.col("connection_id").alias("next_connection_id"),
+    )
+
+
 def progress_reports(classified: DataFrame, every: int = 100) -> DataFrame:
     """The running totals of sent and rejected frames at each ``every``-th sent one, with that frame's title."""
     outcomes = materialize(

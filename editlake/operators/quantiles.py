@@ -27,8 +27,5 @@ def exact_percentiles(rows: DataFrame, key: str, value: str, **percents: int) ->
 
     rows_so_far = F.sum("rows").over(Window.partitionBy(key, "bin", "percent").orderBy(value))
     candidates = values.join(wanted, [key, "bin"]).withColumn("reached", rows_so_far >= F.col("position_in_bin"))
-    return (
-        candidates.filter("reached")
-        .groupBy(key)
-        .agg(*(F.min(F.when(F.col("percent") == percent, F.col(value))).alias(name) for name, percent in percents.items()))
-    )
+    lowest = [F.min(F.when(F.col("percent") == n, F.col(value))).alias(name) for name, n in percents.items()]
+    return candidates.filter("reached").groupBy(key).agg(*lowest)

@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 from editlake.sources.lake import Lake
 from editlake.sources.scratch import output_folder
 
+# The number of micro-batches for the plans whose result is about batches or about the order of arrival.
+REPLAY_STEPS = 3
+
 
 def new_lake(spark: SparkSession, label: str) -> Lake:
     """An empty lake for the tables and checkpoints of one run."""

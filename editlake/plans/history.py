@@ -70,12 +70,12 @@ def revision_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reverted_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edits that another editor undid in the next revision."""
-    return reverts.reverts(reverts.revisions(silver_history(spark, data_dir)))
+    return reverts.reverted_edits(silver_history(spark, data_dir))
 
 
 def edit_wars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of editors who keep undoing each other."""
-    return reverts.edit_wars(reverted_edits(spark, data_dir))
+    return reverts.edit_wars(silver_history(spark, data_dir))
 
 
 def editor_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,6 +43,11 @@ def feed_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.connection_stats(datasets.feed_captures(spark, data_dir))
 
 
+def feed_disconnections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of time in which no connection to the feed was open."""
+    return feed.disconnections(datasets.feed_captures(spark, data_dir))
+
+
 def feed_progress_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals of sent and rejected frames after every hundred sent ones."""
     return feed.progress_reports(_classified_frames(spark, data_dir))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from editlake import schemas
 from editlake.operators import bronze, gold, repair, silver
-from editlake.plans import new_lake
+from editlake.plans import REPLAY_STEPS, new_lake
 from editlake.sources import datasets
 from editlake.sources.lake import Lake
 from editlake.sources.tables import BATCH_ID
@@ -21,7 +21,8 @@ def medallion_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_batch_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the load job, and return its log: what each micro-batch read, dropped and wrote, and how long it took."""
     lake = new_lake(spark, "batch-progress")
-    MedallionLoad(lake, keep_progress=True).catch_up(datasets.topic_stream(spark, data_dir))
+    for arrived in datasets.topic_replay(spark, data_dir, REPLAY_STEPS):
+        MedallionLoad(lake, keep_progress=True).catch_up(arrived)
     return lake.load_progress.read().select(BATCH_ID, *schemas.LOAD_PROGRESS.names)
 
 

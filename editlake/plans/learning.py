@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from editlake.models import classifier
 from editlake.models.bots import score_events
 from editlake.models.editor_kinds import cluster_editors
 from editlake.models.forecast import backtest
@@ -12,16 +11,12 @@ from editlake.sources import datasets
 
 def bot_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each event on the topic is a bot's. The quality on held-out events is logged."""
-    scored = score_events(datasets.topic_text(spark, data_dir))
-    classifier.log_quality(scored, "is_bot", "bot_score")
-    return scored
+    return score_events(datasets.topic_text(spark, data_dir))
 
 
 def revert_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each stored revision is to be undone. The quality on held-out revisions is logged."""
-    scored = score_revisions(datasets.silver_history(spark, data_dir))
-    classifier.log_quality(scored, "reverted", "risk")
-    return scored
+    return score_revisions(datasets.silver_history(spark, data_dir))
 
 
 def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from editlake.operators import gold
-from editlake.plans import new_lake
+from editlake.plans import REPLAY_STEPS, new_lake
 from editlake.sources import datasets
 from editlake.streaming.articles import ArticleBursts, ArticleTotals, HourlyTopArticles, PageState
 from editlake.streaming.dedup import UniqueEdits
@@ -25,7 +25,10 @@ def live_event_time_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_closed_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each minute's count as it was closed after ten minutes, and the edits that came too late for it."""
-    return _caught_up(ClosedMinutes, spark, data_dir)
+    view = ClosedMinutes(new_lake(spark, ClosedMinutes.name))
+    for arrived in datasets.topic_replay(spark, data_dir, REPLAY_STEPS):
+        view.catch_up(arrived)
+    return view.result()
 
 
 def live_sliding_server_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from editlake.analytics import chains, rankings, raw_events, topic_health
-from editlake.operators import silver
+from editlake.operators import bronze, silver
 from editlake.sources import datasets
 
 
@@ -12,9 +12,14 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_health.offset_gaps(datasets.topic_records(spark, data_dir))
 
 
+def missed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many events of each wiki never reached the topic, and how many reached it twice."""
+    return topic_health.missed_events(datasets.topic_text(spark, data_dir))
+
+
 def partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unevenly the partitions of the topic are loaded."""
-    return topic_health.partition_skew(datasets.topic_records(spark, data_dir))
+    return topic_health.partition_skew(bronze.as_text(datasets.topic_records(spark, data_dir)))
 
 
 def ingestion_latency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +47,11 @@ def page_move_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return chains.page_move_chains(datasets.topic_text(spark, data_dir))
 
 
+def edits_by_final_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edits on the topic for each page, with those made under its former titles."""
+    return chains.edits_by_final_title(datasets.topic_text(spark, data_dir))
+
+
 def bronze_log_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log actions in Bronze, for each wiki."""
     return raw_events.log_actions(datasets.bronze_history(spark, data_dir))

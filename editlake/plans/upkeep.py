@@ -9,13 +9,16 @@ from editlake.sources import datasets
 from editlake.sources.lake import gold_table
 from editlake.sources.scratch import output_folder
 from editlake.sources.storage import child
+from editlake.sources.tables import FOLDED_ROWS
 
 
 def gold_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the four Gold tables, and return the rows that readers see afterwards."""
     target = output_folder(spark, "compacted-gold")
     tables = {
-        aggregate: gold_table(spark, aggregate, datasets.partials_path(data_dir, aggregate), child(target, aggregate.name))
+        aggregate: gold_table(
+            spark, aggregate, datasets.partials_path(data_dir, aggregate), snapshot_path=child(target, aggregate.name)
+        )
         for aggregate in gold.AGGREGATES
     }
     maintenance.compact(list(tables.values()))
@@ -32,6 +35,12 @@ def gold_replay_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.repair_gold(datasets.all_partials(spark, data_dir), output_folder(spark, "repaired-gold"))
 
 
+def gold_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute the four Gold tables anew from stored Silver, and return their rows."""
+    rebuilt = maintenance.rebuild_gold(datasets.silver_history(spark, data_dir), output_folder(spark, "rebuilt-gold"))
+    return serving.contents(rebuilt).drop(FOLDED_ROWS)
+
+
 def bronze_replay_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite Bronze by day with each record once, and return the new table."""
     return maintenance.repair_bronze(datasets.bronze_history(spark, data_dir), output_folder(spark, "repaired-bronze"))

@@ -28,8 +28,10 @@ def columns(*parts: StructType, **types: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in types.items()])
 
 
+# Offsets count up within each of these.
+PARTITION = ("kafka_topic", "kafka_partition")
 # Together these name one broker record.
-COORDINATES = ("kafka_topic", "kafka_partition", "kafka_offset")
+COORDINATES = (*PARTITION, "kafka_offset")
 # A total order of records: by the time they were sent, with the coordinates breaking ties.
 SEND_ORDER = ("kafka_timestamp", *COORDINATES)
 # Titles recur across wikis, so it takes both columns to name a page.

@@ -7,10 +7,17 @@ from editlake.config import Settings
 
 def build_session(settings: Settings, app_name: str) -> SparkSession:
     """A session that can reach the object store. Master, memory and jars are left to ``spark-submit``."""
-    options = {
+    return SparkSession.builder.appName(app_name).config(map=session_options(settings)).getOrCreate()
+
+
+def session_options(settings: Settings) -> dict[str, str]:
+    """The Spark settings that follow from ``settings``."""
+    return {
         "spark.sql.session.timeZone": "UTC",
         # The default, INT96, has no statistics, so that filters on time could not skip files.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # Raw JSON takes about half the space that it does with the default codec.
+        "spark.sql.parquet.compression.codec": "zstd",
+        "spark.ui.enabled": str(settings.spark_ui).lower(),
         **(settings.object_store.spark_settings() if settings.object_store else {}),
     }
-    return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()

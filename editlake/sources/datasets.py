@@ -1,14 +1,16 @@
 """A data folder: exports of the feed, the topic and each stored layer, as ``<name>.parquet`` files or folders."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from editlake import schemas
 from editlake.operators import gold
 from editlake.operators.bronze import as_text
 from editlake.operators.gold import Aggregate
-from editlake.schemas import COORDINATES
+from editlake.schemas import COORDINATES, PARTITION
 from editlake.sources.lake import gold_table
+from editlake.sources.scratch import materialize, temporary_path
 from editlake.sources.storage import child
 from editlake.sources.topic import stream_files
 
@@ -48,6 +50,28 @@ def topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_parsing(spark, _path(data_dir, "topic_records"), schemas.TOPIC_RECORD, *COORDINATES, stream=True)
 
 
+def topic_replay(spark: SparkSession, data_dir: str, steps: int) -> list[DataFrame]:
+    """The topic as it stood at ``steps`` moments, as streams. The last of them holds all records.
+
+    A job that catches up with each in turn gets every record once, in its order of arrival and in several
+    micro-batches, whereas :func:`topic_stream` hands it a small export in one. At each moment, a partition
+    reaches up to its first record that was sent later.
+    """
+    records = topic_records(spark, data_dir)
+    sent, offset = F.unix_micros("kafka_timestamp"), F.col("kafka_offset")
+    moments = records.select(sent.alias("sent")).approxQuantile("sent", [n / steps for n in range(1, steps)], 0.01)
+    ends = records.groupBy(*PARTITION).agg(
+        F.array(*(F.min(F.when(sent > moment, offset)) for moment in moments)).alias("ends")
+    )
+    step = F.size(F.filter("ends", lambda end: end <= offset)).alias("step")
+    staged = records.join(materialize(ends, "end-offsets"), list(PARTITION)).select(*records.columns, step)
+
+    path = temporary_path(spark, "replay")
+    staged.write.partitionBy("step").parquet(path)
+    reached = (",".join(map(str, range(last + 1))) for last in range(steps))
+    return [stream_files(spark, child(path, f"step={{{numbers}}}"), schemas.TOPIC_RECORD) for numbers in reached]
+
+
 def bronze_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored Bronze rows, among them copies from replayed batches."""
     return _for_parsing(spark, _path(data_dir, "bronze_history"), schemas.BRONZE, *COORDINATES)

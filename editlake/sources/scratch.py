@@ -32,10 +32,15 @@ def output_folder(spark: SparkSession, label: str) -> str:
     return storage.make_unique_folder(spark, shared_folder(spark), label, temporary=False)
 
 
+def temporary_path(spark: SparkSession, label: str) -> str:
+    """A new path for a table that is removed when the application ends."""
+    return storage.child(storage.make_unique_folder(spark, shared_folder(spark), label, temporary=True), "rows")
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once, into a table that lasts until the application ends."""
     spark = rows.sparkSession
-    path = storage.child(storage.make_unique_folder(spark, shared_folder(spark), label, temporary=True), "rows")
+    path = temporary_path(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -29,9 +29,9 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    """Create ``path`` and its parents unless they exist."""
+    """Create the folder ``path`` and its parents, unless something is there already."""
     file_system, location = _locate(spark, path)
-    if not file_system.mkdirs(location):
+    if not file_system.exists(location) and not file_system.mkdirs(location):
         raise OSError(f"cannot create the folder {path}")
 
 

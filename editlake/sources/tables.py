@@ -8,6 +8,7 @@ unfinished one anew, and readers only look at finished ones. The result is ordin
 import json
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,14 @@ def with_day(rows: DataFrame) -> DataFrame:
     return rows.withColumn("dt", utc_date("kafka_timestamp"))
 
 
+def on_days(stored: DataFrame, days: Sequence[date], time_column: str = "kafka_timestamp") -> DataFrame:
+    """The rows of the given UTC days, or all if none is given. Folders of other days are not read."""
+    if not days:
+        return stored
+    day = F.col("dt") if "dt" in stored.columns else utc_date(time_column)
+    return stored.filter(day.isin(*(F.lit(wanted.isoformat()).cast(DATE) for wanted in days)))
+
+
 def replace_days(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` with one folder per ``dt``, leaving all other days alone, and return the whole table.
 
@@ -235,7 +244,8 @@ class HourlyLog:
         """The rows of the given hours, with their ``batch_id``."""
         present = set(hours).intersection(storage.numbered_folders(self.spark, self.path, "hour"))
         folders = (storage.child(self.path, f"hour={hour}") for hour in sorted(present))
-        return _read_folders(self.spark, self.path, folders, columns(self.schema, hour=LONG, batch_id=LONG)).drop("hour")
+        stored_schema = columns(self.schema, hour=LONG, batch_id=LONG)
+        return _read_folders(self.spark, self.path, folders, stored_schema).drop("hour")
 
 
 def _finish(writer: DataFrameWriter, folder: str) -> None:

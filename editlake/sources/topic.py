@@ -20,6 +20,8 @@ from editlake.sources.tables import BatchTable
 # A backlog is worked off in batches of at most this size, so that a failure never costs more than one of them.
 MAX_BYTES_PER_BATCH = 64 * 2**30
 MAX_RECORDS_PER_BATCH = 50_000_000
+# About three seconds of parsing.
+MAX_RECORDS_PER_TASK = 100_000
 
 
 def stream_files(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -51,11 +53,10 @@ class KafkaTopic:
             "failOnDataLoss": self.fail_on_data_loss,
             "maxOffsetsPerTrigger": MAX_RECORDS_PER_BATCH,
             # Keying by title loads partitions unevenly; this lets several tasks share the busiest one.
-            "minPartitions": self.spark.sparkContext.defaultParallelism,
+            "maxRecordsPerPartition": MAX_RECORDS_PER_TASK,
         }
-        return self.spark.readStream.load(format="kafka", **options).select(
-            "topic", "partition", "offset", "timestamp", "key", "value"
-        ).toDF(*TOPIC_RECORD.names)
+        messages = self.spark.readStream.load(format="kafka", **options)
+        return messages.select("topic", "partition", "offset", "timestamp", "key", "value").toDF(*TOPIC_RECORD.names)
 
     def publish(self, records: DataFrame, batch_id: int) -> None:
         """Send ``records`` at least once: a batch that is replayed after a crash is sent again."""
@@ -95,8 +96,7 @@ class FolderTopic:
 
     def stream(self) -> DataFrame:
         """The records, from the first on."""
-        if not storage.exists(self.spark, self.path):
-            storage.make_folder(self.spark, self.path)
+        storage.make_folder(self.spark, self.path)
         return stream_files(self.spark, self.path, TOPIC_RECORD)
 
     def publish(self, records: DataFrame, batch_id: int) -> None:

@@ -104,8 +104,9 @@ class HourlyTopArticles(WindowedView):
 
     def transform(self, edits: DataFrame) -> DataFrame:
         titled = edits.filter(has("article_title"))
-        counts = titled.groupBy(F.window("kafka_timestamp", "1 hour"), "article_title").count()
-        return counts.select("window.start", "article_title", "count").toDF("hour_start", "article_title", "total_edits")
+        per_hour = titled.groupBy(F.window("kafka_timestamp", "1 hour"), "article_title")
+        counts = per_hour.agg(F.count("*").alias("total_edits"))
+        return counts.withColumn("hour_start", F.col("window.start")).drop("window")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         # The eager cache runs the whole batch, and with it the update of the state, even if it is a replay.

@@ -76,9 +76,11 @@ class MedallionLoad(StreamJob):
 
     def _write_gold(self, batch_id: int) -> None:
         edits = self.lake.silver.read_batches([batch_id])
-        side_by_side(
-            self.spark, lambda aggregate: self.lake.gold(aggregate).append(aggregate.compute(edits), batch_id), AGGREGATES
-        )
+
+        def write_partials(aggregate: Aggregate) -> None:
+            self.lake.gold(aggregate).append(aggregate.compute(edits), batch_id)
+
+        side_by_side(self.spark, write_partials, AGGREGATES)
 
     def _write_progress(self, batch_id: int, progress: dict[str, int]) -> None:
         gold = stack(self.lake.gold(aggregate).read_batches([batch_id]).select(BATCH_ID) for aggregate in AGGREGATES)

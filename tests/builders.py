@@ -189,7 +189,8 @@ class CrowdedData:
 
     def _partials(self, schema: StructType, **choices: list) -> tuple[list[dict], StructType]:
         rows = [
-            {"batch_id": self._random.randrange(60), **{name: self._pick(choices.get(name, [1, 2])) for name in schema.names}}
+            {"batch_id": self._random.randrange(60)}
+            | {name: self._pick(choices.get(name, [1, 2])) for name in schema.names}
             for _ in range(100)
         ]
         return self._with_copies(rows), columns(schema, batch_id=LONG)

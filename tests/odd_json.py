@@ -30,6 +30,12 @@ HAND_PICKED = [
     '{"id":1},{"id":2}',
     '{"id":1}]',
     '{"id":1},0]',
+    '{}],"items":[{},{}',
+    '{},{}]}',
+    '{"title":"a\\q,"id":1}',
+    '{"seal":"wax","title":"S"}',
+    '{"title":{"a":1,"a":2},"title":"kept","ingestion_timestamp":"old"}',
+    '{"ingestion_timestamp":{"a":1,"a":2}}',
     '{"ID":1,"Title":"D"}',
     '{"\\u0074itle":5}',
     '{"defect":"empty","title":"~mark"}',

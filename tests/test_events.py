@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from editlake import schemas
+from editlake.analytics.raw_events import log_actions
 from editlake.operators import bronze, gold, silver
 from editlake.operators.combine import stack
 from tests import by_hand, odd_json
@@ -27,6 +28,20 @@ def test_decoding_keeps_every_record_as_it_is(spark):
     ]
 
 
+def test_invalid_bytes_reach_neither_silver_nor_its_quarantine(spark):
+    # The damaged bytes are made up.
+    records = [{**lineage(n), "value_bytes": value} for n, value in enumerate([b'{"title":"a\xff"}', b"\xff"])]
+    parsed = bronze.with_event(bronze.as_text(table(spark, records, schemas.TOPIC_RECORD)))
+    accepted, rejected = silver.split_strictly(parsed)
+    assert rows_of(accepted.select("article_title")) == [("a�",)]
+    assert rows_of(rejected.select("raw_json")) == [("�",)]
+
+
+def test_skipping_text_unparsed_misses_no_spelling_of_a_word(spark):
+    texts = ['{"type":"log"}', '{"type":"\\u006Cog"}', '{"type" : "lo\\u0067"}', '{"type":"edit","comment":"log"}']
+    assert rows_of(log_actions(bronze_rows(spark, texts)).select("events")) == [(3,)]
+
+
 def test_events_are_read_by_the_rules(spark):
     parsed = bronze.with_event(bronze_rows(spark, TEXTS)).select("kafka_offset", *schemas.EVENT.names, "defect")
     for (_, *fields), text in zip(rows_of(parsed), TEXTS, strict=True):

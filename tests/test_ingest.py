@@ -78,7 +78,8 @@ def test_ingest_resumes_after_a_crash_with_every_frame_once(spark, lake, crowded
         job.catch_up(arrive(1))
     job.catch_up(arrive(2))
 
-    records = rows_of(topic.records.read().select("kafka_partition", "kafka_offset", "key_bytes", "capture_id", "frame_no"))
+    published = topic.records.read()
+    records = rows_of(published.select("kafka_partition", "kafka_offset", "key_bytes", "capture_id", "frame_no"))
     assert sorted(record[3:] for record in records) == sorted(by_hand.published(crowded.feed_captures))
     offsets, partitions = defaultdict(list), defaultdict(set)
     for partition, offset, key, *_ in records:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from editlake.operators.ordered import Running, running, with_neighbours
 from editlake.operators.quantiles import exact_percentiles
-from editlake.operators.skew import hot_keys, lookup
+from editlake.operators.skew import even_chunks, hot_keys, lookup
 from editlake.schemas import LONG, TEXT, columns
 from tests.builders import table
 from tests.compare import assert_same_rows, rows_of
@@ -21,7 +21,11 @@ CHUNKS = ["step", "floor(step / 7)", "0 * step", "CASE WHEN key = 'hot' THEN flo
 def rows(spark):
     chance = random.Random(4)
     made = [
-        {"key": chance.choice(["hot"] * 9 + [None, f"k{step % 9}"]), "step": step, "value": chance.choice([None, step % 11])}
+        {
+            "key": chance.choice(["hot"] * 9 + [None, f"k{step % 9}"]),
+            "step": step,
+            "value": chance.choice([None, step % 11]),
+        }
         for step in chance.sample(range(-300, 300), 250)
     ]
     return table(spark, made, columns(key=TEXT, step=LONG, value=LONG))
@@ -58,6 +62,23 @@ def test_neighbours(rows, chunk):
     assert_same_rows(with_neighbours(rows, keys=["key"], order=["step"], chunk=F.expr(chunk), carry=["value"]), plain)
 
 
+@pytest.mark.parametrize("keys", [[], ["key"]])
+def test_even_chunks_keep_the_order(rows, small_hot_keys, keys):
+    timed = rows.withColumn("time", F.timestamp_micros(F.col("value") * 700))
+    order = ["time", "step"]
+    chunk = even_chunks(timed, keys, order)
+    numbered = running(timed, keys=keys, order=order, chunk=chunk, n=Running(F.sum, F.lit(1)))
+    assert timed.select(chunk).distinct().count() > 10
+    assert_same_rows(numbered, timed.withColumn("n", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))))
+
+
+def test_even_chunks_cut_a_key_whose_rows_all_fall_in_one_instant(spark):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
+    crowd = spark.range(300_000).select("id", key.alias("key"), F.timestamp_seconds(F.lit(0)).alias("time"))
+    sizes = crowd.groupBy("key", even_chunks(crowd, ["key"], ["time", "id"])).count()
+    assert sizes.agg(F.max("count")).first()[0] < 20_000
+
+
 def test_hot_keys_are_those_with_many_rows(rows, small_hot_keys):
     assert rows_of(rows.filter(hot_keys(rows, ["key"])).select("key").distinct()) == [(None,), ("hot",)]
 

@@ -93,7 +93,8 @@ def test_fewer_than_two_classes_still_give_scores(spark, flags, score):
 
 def test_quality_counts_ties_as_half(spark):
     cases = [("test", True, 9), ("test", True, 5), ("test", False, 5), ("test", False, 1), ("train", True, 0)]
-    scored = table(spark, [dict(zip(("split", "label", "tenths"), case)) for case in cases], columns(split=TEXT, label=FLAG, tenths=LONG))
+    schema = columns(split=TEXT, label=FLAG, tenths=LONG)
+    scored = table(spark, [dict(zip(schema.names, case)) for case in cases], schema)
     result = classifier.quality(scored.withColumn("p", scored.tenths / 10), "label", "p")
     assert_same_rows(result, [(4, 2, 3.5 / 4, (0.01 + 0.25 + 0.25 + 0.01) / 4)])
 

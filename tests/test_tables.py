@@ -10,6 +10,7 @@ from editlake.operators import gold, serving
 from editlake.plans import dashboard
 from editlake.schemas import LONG, columns
 from editlake.sources import datasets
+from editlake.sources.lake import gold_table
 from editlake.sources.tables import write_once
 from tests.builders import at, deliver, silver_rows, table
 from tests.compare import assert_same_rows, rows_of
@@ -146,6 +147,17 @@ def test_repaired_gold_keeps_its_schemas_and_needs_no_second_repair(spark, crowd
     ]
 
 
+def test_rebuilt_gold_has_every_measure_and_can_be_loaded_into(spark, crowded_dir, tmp_path):
+    stored = datasets.silver_history(spark, str(crowded_dir))
+    rebuilt = maintenance.rebuild_gold(stored, str(tmp_path))
+    for aggregate, rows in rebuilt.items():
+        assert_same_rows(rows.select(*aggregate.schema.names), aggregate.compute(stored.distinct()))
+
+    articles = gold_table(spark, gold.ARTICLES, str(tmp_path / gold.ARTICLES.name))
+    add(articles, articles.next_batch_id(), Unseen=1)
+    assert articles.current().count() == rebuilt[gold.ARTICLES].count() + 1
+
+
 def test_a_new_table_is_not_written_over_foreign_files(spark, tmp_path):
     deliver(tmp_path, counts(A=1), schemas.GOLD_ARTICLES)
     with pytest.raises(FileExistsError):
