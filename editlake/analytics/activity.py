@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from editlake.functions.clock import HOUR, MINUTE, hour_of_week, slot_number, utc_date
+from editlake.functions.clock import HOUR, MINUTE, day_sent, hour_of_week, slot_number
 from editlake.functions.edits import bytes_added, bytes_removed, has, language_code
-from editlake.operators.bronze import once_per_record
+from editlake.operators.copies import count_edits, once_per_record
 
 _HOURS_PER_WEEK = 7 * 24
 _QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -15,7 +15,7 @@ def daily_metrics(stored_silver: DataFrame) -> DataFrame:
     """Edits, editors, pages, flags and bytes for each day and wiki."""
     edits = once_per_record(
         stored_silver,
-        utc_date("kafka_timestamp").alias("dt"),
+        day_sent(),
         "server_name",
         "editor_name",
         "article_title",
@@ -42,11 +42,9 @@ def traffic_spikes(stored_silver: DataFrame, min_edits: int = 4, deviations: flo
     The window runs over counts per minute, so its size depends on the calendar and not on the traffic.
     """
     minute_number = slot_number("kafka_timestamp", MINUTE).alias("minute_number")
-    edits = once_per_record(stored_silver.filter(has("server_name")), "server_name", minute_number)
     hour_before = Window.partitionBy("server_name").orderBy("minute_number").rangeBetween(-60, -1)
     minutes = (
-        edits.groupBy("server_name", "minute_number")
-        .agg(F.count("*").alias("edits"))
+        count_edits(stored_silver.filter(has("server_name")), "server_name", minute_number)
         .select(
             "server_name",
             F.timestamp_seconds(F.col("minute_number") * MINUTE).alias("minute"),
@@ -61,32 +59,22 @@ def traffic_spikes(stored_silver: DataFrame, min_edits: int = 4, deviations: flo
 
 def language_share_daily(stored_silver: DataFrame) -> DataFrame:
     """Each language's share and rank of the day's edits, with its total up to that day."""
-    edits = once_per_record(
-        stored_silver.filter(has("server_name")), utc_date("kafka_timestamp").alias("dt"), language_code()
-    )
+    counts = count_edits(stored_silver.filter(has("server_name")), day_sent(), language_code())
     of_day = Window.partitionBy("dt")
-    return (
-        edits.groupBy("dt", "language_code")
-        .agg(F.count("*").alias("edits"))
-        .select(
-            "*",
-            (F.col("edits") / F.sum("edits").over(of_day)).alias("share"),
-            F.rank().over(of_day.orderBy(F.desc("edits"))).alias("day_rank"),
-            F.sum("edits").over(Window.partitionBy("language_code").orderBy("dt")).alias("cumulative_edits"),
-        )
+    return counts.select(
+        "*",
+        (F.col("edits") / F.sum("edits").over(of_day)).alias("share"),
+        F.rank().over(of_day.orderBy(F.desc("edits"))).alias("day_rank"),
+        F.sum("edits").over(Window.partitionBy("language_code").orderBy("dt")).alias("cumulative_edits"),
     )
 
 
 def weekly_profile(stored_silver: DataFrame) -> DataFrame:
     """For each wiki, its edits in all 168 combinations of weekday (1 is Monday) and hour."""
     cell = hour_of_week(slot_number("kafka_timestamp", HOUR)).alias("cell")
-    counts = (
-        once_per_record(stored_silver.filter(has("server_name")), "server_name", cell)
-        .groupBy("server_name", "cell")
-        .count()
-    )
+    counts = count_edits(stored_silver.filter(has("server_name")), "server_name", cell)
     weeks = counts.groupBy("server_name").agg(
-        F.map_from_entries(F.collect_list(F.struct("cell", "count"))).alias("week"), F.sum("count").alias("total")
+        F.map_from_entries(F.collect_list(F.struct("cell", "edits"))).alias("week"), F.sum("edits").alias("total")
     )
     edits = F.coalesce(F.try_element_at("week", F.col("cell")), F.lit(0))
     return weeks.withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(_HOURS_PER_WEEK - 1)))).select(

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from editlake.functions import sketches
-from editlake.functions.clock import utc_date
+from editlake.functions.clock import day_sent
 from editlake.functions.edits import bytes_added, bytes_removed, has, is_article_change
-from editlake.operators.bronze import once_per_record
+from editlake.operators.copies import once_per_record
 from editlake.operators.graph import connected_components
 from editlake.operators.skew import lookup
 from editlake.schemas import PAGE
@@ -73,7 +73,7 @@ def daily_editor_sketches(stored_silver: DataFrame) -> DataFrame:
     """A mergeable summary of the editors of each wiki and day. Replayed rows do not change it."""
     return (
         stored_silver.filter(has("server_name", "editor_name"))
-        .groupBy("server_name", utc_date("kafka_timestamp").alias("dt"))
+        .groupBy("server_name", day_sent())
         .agg(sketches.of_names("editor_name").alias("editors"))
     )
 
@@ -136,7 +136,7 @@ def communities(stored_silver: DataFrame) -> DataFrame:
 
 
 def _active_days(edits: DataFrame) -> DataFrame:
-    return edits.select("editor_name", utc_date("kafka_timestamp").alias("dt")).distinct()
+    return edits.select("editor_name", day_sent()).distinct()
 
 
 def _shared_editors(server_sets: DataFrame, tile_rows: int = 1024) -> DataFrame:

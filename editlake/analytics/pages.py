@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editlake.functions.edits import has, net_size_change
-from editlake.operators.bronze import once_per_record
+from editlake.operators.copies import once_per_record
 from editlake.operators.ordered import with_neighbours
 from editlake.operators.skew import even_chunks, hot_keys, salted_join
 from editlake.schemas import COORDINATES, PAGE, SEND_ORDER

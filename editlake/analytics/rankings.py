@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from editlake.functions.clock import utc_date
+from editlake.functions.clock import day_sent
 from editlake.functions.edits import has, is_article_change, is_in_articles, language_code
-from editlake.operators.bronze import once_per_record
+from editlake.operators.copies import count_edits, once_per_record
 from editlake.operators.graph import page_rank
 from editlake.operators.ordered import with_neighbours
 from editlake.operators.ranking import top_per_group
@@ -27,13 +27,9 @@ def top_articles_per_language(stored_silver: DataFrame, k: int = 10) -> DataFram
 
 def trending_articles(stored_silver: DataFrame, k: int = 10) -> DataFrame:
     """For each day, the ``k`` articles whose edit count rose most over the calendar day before."""
-    edits = once_per_record(
-        stored_silver.filter(is_in_articles() & has(*PAGE)), utc_date("kafka_timestamp").alias("dt"), *PAGE
-    )
     day_before = Window.partitionBy(*PAGE).orderBy(F.unix_date("dt")).rangeBetween(-1, -1)
     gains = (
-        edits.groupBy("dt", *PAGE)
-        .agg(F.count("*").alias("edits"))
+        count_edits(stored_silver.filter(is_in_articles() & has(*PAGE)), day_sent(), *PAGE)
         .withColumn("previous_edits", F.coalesce(F.sum("edits").over(day_before), F.lit(0)))
         .withColumn("gain", F.col("edits") - F.col("previous_edits"))
     )

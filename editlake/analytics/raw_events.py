@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from editlake.functions import json_text
 from editlake.functions.edits import has
-from editlake.operators.bronze import events, is_bot, once_per_record
+from editlake.operators.bronze import events, is_bot
+from editlake.operators.copies import BLOCK, offset_bits, once_per_record, with_block
 from editlake.schemas import EVENT, TEXT
 
 
@@ -66,18 +67,14 @@ def schema_drift(stored_bronze: DataFrame) -> DataFrame:
             json_text.member_name(member).alias("field_name"), json_text.member_type(member).alias("json_type")
         ),
     )
-    shapes = (
-        once_per_record(stored_bronze, "kafka_timestamp", shape.alias("shape"))
-        .groupBy("shape")
-        .agg(
-            F.count("*").alias("records"),
-            F.min("kafka_timestamp").alias("first_seen"),
-            F.max("kafka_timestamp").alias("last_seen"),
-        )
+    blocks = with_block(stored_bronze).groupBy(shape.alias("shape"), *BLOCK).agg(
+        F.bit_count(offset_bits()).alias("records"),
+        F.min("kafka_timestamp").alias("first_seen"),
+        F.max("kafka_timestamp").alias("last_seen"),
     )
     # From a plain inline, Spark infers a filter on the shape and pushes it to the scan, where it parses anew.
     return (
-        shapes.select("*", F.inline_outer("shape"))
+        blocks.select("*", F.inline_outer("shape"))
         .filter(has("field_name"))
         .groupBy("field_name", "json_type")
         .agg(

@@ -66,15 +66,18 @@ class Commands:
             while not self.spark.streams.awaitAnyTermination(self.settings.refresh_seconds):
                 self._refresh_dashboard()
 
-    def live(self, name: str, once: bool, lateness: str | None) -> None:
+    def live(self, name: str, once: bool, lateness: str | None, seed: bool) -> None:
         """Keep a live view current from the topic."""
-        if lateness and not issubclass(VIEWS[name], WindowedView):
+        lake, kind = self._lake, VIEWS[name]
+        if lateness and not issubclass(kind, WindowedView):
             raise SystemExit(f"{name} takes no --lateness")
-        view = VIEWS[name](self._lake, lateness) if lateness else VIEWS[name](self._lake)
-        if isinstance(view, ArticleTotals):
-            view.seed(self._lake.gold(gold.ARTICLES).unmerged())
-        if isinstance(view, FirstTimeEditors):
-            view.seed(self._lake.silver.read())
+        view = kind(lake, lateness) if lateness else kind(lake)
+        if seed and kind is ArticleTotals:
+            view.seed(lake.gold(gold.ARTICLES).unmerged())
+        elif seed and kind is FirstTimeEditors:
+            view.seed(lake.silver.read())
+        elif seed:
+            raise SystemExit(f"{name} takes no --seed")
         self._run(view, self._topic.stream(), once)
 
     def show(self, name: str, output: str | None) -> None:
@@ -187,10 +190,18 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="editlake", description=__doc__)
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(method, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        name = method.__name__.replace("_", "-")
-        subcommand = subcommands.add_parser(name, help=method.__doc__, description=method.__doc__, parents=shared)
+    def add(method, *shared: argparse.ArgumentParser, one_of: Mapping | None = None) -> argparse.ArgumentParser:
+        subcommand = subcommands.add_parser(
+            method.__name__.replace("_", "-"),
+            help=method.__doc__,
+            description=method.__doc__,
+            parents=shared,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         subcommand.set_defaults(command=method)
+        if one_of:
+            subcommand.add_argument("name", choices=one_of, metavar="name", help="one of the names below")
+            subcommand.epilog = "\n".join(f"{name:28}{item.__doc__.splitlines()[0]}" for name, item in one_of.items())
         return subcommand
 
     once, output, target, days = (argparse.ArgumentParser(add_help=False) for _ in range(4))
@@ -205,10 +216,10 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--keep-progress", action="store_true", help="store each batch's figures in a table")
     add(Commands.dashboard, once)
     add(Commands.run_all, once)
-    live = add(Commands.live, once)
-    live.add_argument("name", choices=VIEWS)
+    live = add(Commands.live, once, one_of=VIEWS)
+    live.add_argument("--seed", action="store_true", help="start from the lake, if the topic is read from its end")
     live.add_argument("--lateness", help='bound the state by ignoring records later than this, such as "2 days"')
-    add(Commands.show, output).add_argument("name", choices=VIEWS)
+    add(Commands.show, output, one_of=VIEWS)
     add(Commands.compact)
     add(Commands.audit)
     add(Commands.repair_gold, target)
@@ -217,10 +228,8 @@ def _parser() -> argparse.ArgumentParser:
     add(Commands.backfill_silver, target)
     add(Commands.daily_metrics, target, days)
     add(Commands.weekly_editors, target, days, output)
-    report = add(Commands.report, days, output)
-    report.add_argument("name", choices=reports.REPORTS, metavar="name", help=f"one of: {', '.join(reports.REPORTS)}")
-    query = add(Commands.query, output)
-    query.add_argument("name", choices=PLANS, metavar="name", help=f"one of: {', '.join(PLANS)}")
+    add(Commands.report, days, output, one_of=reports.REPORTS)
+    query = add(Commands.query, output, one_of=PLANS)
     query.add_argument("data_dir", help="the folder with the <table>.parquet inputs")
     return parser
 

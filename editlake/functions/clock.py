@@ -29,6 +29,11 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(slot_number(time, DAY).cast("int"))
 
 
+def day_sent() -> Column:
+    """``dt``, the UTC date on which a record was sent."""
+    return utc_date("kafka_timestamp").alias("dt")
+
+
 def hour_of_week(hour_number: Column) -> Column:
     """The hours since Monday 00:00 (0 to 167) of an hour counted from the epoch, which was a Thursday."""
     return F.pmod(hour_number + 3 * 24, F.lit(7 * 24)).cast("int")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from editlake.analytics.activity import daily_metrics
 from editlake.analytics.editors import daily_editor_sketches
 from editlake.operators import repair
-from editlake.operators.bronze import once_per_record
 from editlake.operators.combine import side_by_side, stack
+from editlake.operators.copies import once_per_record
 from editlake.operators.gold import AGGREGATES, Aggregate, Partials
 from editlake.schemas import COORDINATES
 from editlake.sources.lake import gold_table
@@ -58,12 +58,13 @@ def rebuild_gold(stored_silver: DataFrame, target: str) -> Partials:
 
 def repair_bronze(stored_bronze: DataFrame, target: str) -> DataFrame:
     """Write Bronze to ``target`` with each record once and one folder per day, and return that table."""
-    return replace_days(with_day(repair.bronze_without_replays(stored_bronze)), target)
+    return replace_days(with_day(repair.bronze_without_replays(stored_bronze)), target, "kafka_timestamp")
 
 
 def backfill_silver(stored_bronze: DataFrame, stored_silver: DataFrame, target: str) -> DataFrame:
     """Write Silver to ``target`` with the edits that only Bronze had, one folder per day, and return that table."""
-    return replace_days(with_day(repair.backfill_silver(stored_bronze, stored_silver)), target).drop("dt")
+    merged = repair.backfill_silver(stored_bronze, stored_silver)
+    return replace_days(with_day(merged), target, "kafka_timestamp").drop("dt")
 
 
 def rebuild_daily_metrics(stored_silver: DataFrame, target: str, days: Sequence[date] = ()) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editlake.functions.edits import has
-from editlake.operators.bronze import once_per_record
+from editlake.operators.copies import once_per_record
 from editlake.sources.scratch import materialize_measuring
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from editlake.functions.clock import HOUR, hour_of_week, slot_number
 from editlake.functions.edits import has
-from editlake.operators.bronze import once_per_record
+from editlake.operators.copies import count_edits
 from editlake.sources.scratch import materialize_measuring
 
 # A seasonal factor stays close to 1 until it rests on about this many edits.
@@ -20,9 +20,8 @@ def backtest(stored_silver: DataFrame, horizon_hours: int = 48, training_hours:
     the wiki's own level and its own hour of day. Seasonal factors are shrunk towards 1, so a small wiki follows
     the common rhythm instead of its own noise. No window or broadcast here has more rows than there are hours.
     """
-    edits = once_per_record(stored_silver, "server_name", slot_number("kafka_timestamp", HOUR).alias("hour"))
     counts, span = materialize_measuring(
-        edits.groupBy("server_name", "hour").agg(F.count("*").alias("edits")),
+        count_edits(stored_silver, "server_name", slot_number("kafka_timestamp", HOUR).alias("hour")),
         "hourly-edits",
         first=F.min("hour"),
         last=F.max("hour"),

@@ -6,7 +6,7 @@ from pyspark.sql.types import DataType
 
 from editlake.functions import json_text
 from editlake.functions.json_text import DEFECT, EMPTY
-from editlake.schemas import COORDINATES, EVENT, LINEAGE, columns
+from editlake.schemas import EVENT, LINEAGE, columns
 
 
 def decode(records: DataFrame) -> DataFrame:
@@ -50,12 +50,3 @@ def is_blank_record() -> Column:
 def is_bot() -> Column:
     """Whether an event is flagged as a bot's. An absent or mistyped flag counts as human."""
     return F.col("bot").eqNullSafe(True)
-
-
-def once_per_record(stored: DataFrame, *kept: Column | str) -> DataFrame:
-    """The coordinates and ``kept`` columns of stored Bronze or Silver rows, without replayed copies.
-
-    Rows with equal coordinates are equal. Narrowing them first keeps the shuffle small, and copies that
-    meet in one task are merged before it.
-    """
-    return stored.select(*COORDINATES, *kept).distinct()

@@ -11,9 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editlake.operators.combine import stack
-from editlake.operators.skew import SALT, hot_keys, replicate, scatter
+from editlake.operators.skew import SALT, hot_keys, replicate, scatter, shuffle_partitions
 from editlake.sources.scratch import cached, materialize, materialize_measuring
 
+# Fewer links are not worth a task of their own.
+_LINKS_PER_TASK = 20_000
+
 
 def follow_links(links: DataFrame) -> DataFrame:
     """Follow ``(node, target, distance)`` links to their end, adding up the distances.
@@ -72,8 +75,8 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
 
     A score is what the node receives over links plus a base that is the same for all. The scores add up to 1,
     so the base, which includes the share of nodes without links, follows from the sum received. An iteration
-    is thus one join and one sum. It runs on numbers in place of the nodes, and the links, which are read twice
-    to set that up, stay partitioned throughout.
+    is thus one join and one sum. It runs on numbers in place of the nodes, and never shuffles the links, which
+    are partitioned once. ``links`` is read twice, so materialize it if it is costly to compute.
     """
     outgoing = stack([nodes.withColumn("weight", F.lit(0)), links.drop("target")]).groupBy("node").sum("weight")
     numbered = outgoing.toDF("node", "outgoing").withColumn("id", F.monotonically_increasing_id())
@@ -82,12 +85,14 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
 
     ends = links.join(numbered, "node").join(numbered.select("node", "id").toDF("target", "target_id"), "target")
     share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
-    shares = materialize(ends.select("id", "target_id", share), "shares")
+    shares, size = materialize_measuring(ends.select("id", "target_id", share), "shares", links=F.count("*"))
     is_hub = hot_keys(shares, ["id"])
+    tasks = min(1 + size["links"] // _LINKS_PER_TASK, shuffle_partitions(shares))
+    placed = scatter(shares, is_hub).repartition(tasks, "id", SALT).sortWithinPartitions("id", SALT)
 
     received = numbered.select("id", F.lit(0.0).alias("received")).limit(0)
     score = F.lit(1 / node_count)
-    with cached(scatter(shares, is_hub).repartition("id", SALT).sortWithinPartitions("id", SALT)) as placed:
+    with cached(placed, keep_partitioning=True):
         for _ in range(iterations):
             flows = placed.join(replicate(received, is_hub), ["id", SALT], "left")
             totals = flows.groupBy("target_id").agg(F.sum(score * F.col("share"))).toDF("id", "received")

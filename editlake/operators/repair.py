@@ -1,13 +1,12 @@
 """Audits and repairs for tables that a writer without replay protection left doubled or incomplete."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editlake.functions.clock import HOUR, round_down
 from editlake.operators import bronze, silver
 from editlake.operators.combine import stack
+from editlake.operators.copies import BLOCK, offset_bits, with_block
 from editlake.operators.gold import ARTICLES, METRICS, MINUTES, SERVERS, Aggregate, Partials
 from editlake.schemas import COORDINATES, LINEAGE, SILVER
 from editlake.sources.tables import BATCH_ID
@@ -70,42 +69,43 @@ def bronze_without_replays(stored: DataFrame) -> DataFrame:
 def backfill_silver(stored_bronze: DataFrame, stored_silver: DataFrame) -> DataFrame:
     """Silver with each record once, plus the edits that only Bronze has, which are marked ``backfilled``.
 
-    Both sides lose their copies before they are matched, so the join has one row per key on either side.
+    One aggregation both drops the copies and prefers the stored row, so each side is shuffled only once.
     """
-    known = stored_silver.select(*SILVER.names).distinct()
-    known_coordinates = stored_silver.select(*COORDINATES).distinct()
-    missing = silver.edits(stored_bronze).distinct().join(known_coordinates, list(COORDINATES), "left_anti")
-    return known.withColumn("backfilled", F.lit(False)).unionByName(missing.withColumn("backfilled", F.lit(True)))
+    candidates = stack(
+        rows.select(*SILVER.names, F.lit(from_bronze).alias("backfilled"))
+        for rows, from_bronze in ((stored_silver, False), (silver.edits(stored_bronze), True))
+    )
+    content = F.struct(*(name for name in candidates.columns if name not in COORDINATES))
+    # This aggregation sorts by its keys, which is quickest with the most telling one in front.
+    chosen = candidates.groupBy(*reversed(COORDINATES)).agg(F.min_by(content, "backfilled").alias("content"))
+    return chosen.select(*COORDINATES, "content.*").select(*candidates.columns)
 
 
 def reconcile_layers(stored_bronze: DataFrame, stored_silver: DataFrame) -> DataFrame:
     """Account, hour by hour, for every Bronze record: blank, a bot's, in Silver, or missing from it.
 
-    Records are reduced to two flags before they are shuffled, so their JSON never leaves the task that read it.
+    On both sides a record is reduced to a bit before the shuffle, so its JSON never leaves the task that read it.
     """
-    records = (
-        bronze.with_event(stored_bronze, "bot")
-        .groupBy(*COORDINATES)
+    hour_start = round_down("kafka_timestamp", HOUR).alias("hour_start")
+    in_bronze = (
+        with_block(bronze.with_event(stored_bronze, "bot"))
+        .groupBy(hour_start, *BLOCK)
         .agg(
-            F.count("*").alias("copies"),
-            F.min(round_down("kafka_timestamp", HOUR)).alias("hour_start"),
-            F.bool_or(bronze.is_blank_record()).alias("blank"),
-            F.bool_or(bronze.is_bot()).alias("bot"),
+            F.count("*").alias("rows"),
+            offset_bits().alias("records"),
+            offset_bits(bronze.is_blank_record()).alias("blank_records"),
+            offset_bits(bronze.is_bot()).alias("bot_records"),
         )
     )
-    in_silver = stored_silver.select(*COORDINATES).distinct().withColumn("found", F.lit(True))
-    is_edit = ~F.col("blank") & ~F.col("bot")
+    in_silver = with_block(stored_silver).groupBy(*BLOCK).agg(offset_bits().alias("stored"))
+    edits = F.expr("records & ~blank_records & ~bot_records")
+    found = edits.bitwiseAND(F.zeroifnull("stored"))
+    classes = ("records", "blank_records", "bot_records", "in_silver", "missing_from_silver")
     return (
-        records.join(in_silver, list(COORDINATES), "left")
+        in_bronze.join(in_silver, list(BLOCK), "left")
+        .withColumns({"in_silver": found, "missing_from_silver": edits.bitwiseXOR(found)})
         .groupBy("hour_start")
-        .agg(
-            F.sum("copies").alias("bronze_rows"),
-            F.count("*").alias("records"),
-            F.count_if("blank").alias("blank_records"),
-            F.count_if("bot").alias("bot_records"),
-            F.count_if(is_edit & F.col("found").isNotNull()).alias("in_silver"),
-            F.count_if(is_edit & F.col("found").isNull()).alias("missing_from_silver"),
-        )
+        .agg(F.sum("rows").alias("bronze_rows"), *(F.sum(F.bit_count(name)).alias(name) for name in classes))
     )
 
 
@@ -116,15 +116,16 @@ def table_sizes(stored_bronze: DataFrame, stored_silver: DataFrame, partials: Pa
     tables account for as many edits as Silver.
     """
 
-    def size(name: str, rows: DataFrame, keys: Sequence[str], weight: Column) -> DataFrame:
-        per_key = rows.groupBy(*keys).agg(F.sum(weight).alias("weight"))
-        return per_key.agg(
-            F.lit(name).alias("table_name"), F.sum("weight").alias("record_count"), F.count("*").alias("key_count")
-        )
+    def size(name: str, rows: DataFrame, records: Column, keys: Column) -> DataFrame:
+        return rows.agg(F.lit(name).alias("table_name"), records.alias("record_count"), keys.alias("key_count"))
 
-    layers = {"bronze": stored_bronze, "silver": stored_silver}
-    sizes = [size(name, rows, COORDINATES, F.lit(1)) for name, rows in layers.items()]
-    sizes += [size(table.name, rows, table.keys, F.col(table.edit_count)) for table, rows in partials.items()]
+    def layer_size(name: str, rows: DataFrame) -> DataFrame:
+        blocks = with_block(rows).groupBy(*BLOCK).agg(F.count("*").alias("rows"), offset_bits().alias("bits"))
+        return size(name, blocks, F.sum("rows"), F.sum(F.bit_count("bits")))
+
+    sizes = [layer_size("bronze", stored_bronze), layer_size("silver", stored_silver)]
+    for table, rows in partials.items():
+        sizes.append(size(table.name, table.merge(rows), F.sum(table.edit_count), F.count("*")))
     return stack(sizes).fillna(0)
 
 

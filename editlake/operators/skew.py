@@ -16,7 +16,9 @@ SALT = "_salt"
 
 # Salts and chunks land on shuffle partitions at random; several for each partition even that out.
 _SALTS_PER_PARTITION = 4
-_CHUNKS_PER_PARTITION = 16
+_CHUNKS_PER_PARTITION = 8
+# Drawing more rows than are needed as cuts makes the chunks alike in size.
+_DRAWS_PER_CUT = 8
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
 
@@ -34,12 +36,13 @@ def even_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> C
     one instant. The number of cuts depends on the cluster, not on the data. Groups without a cut get null.
     """
     size = rows.count()
-    wanted = min(size // MIN_HOT_ROWS, _CHUNKS_PER_PARTITION * _shuffle_partitions(rows))
+    wanted = min(size // MIN_HOT_ROWS, _CHUNKS_PER_PARTITION * shuffle_partitions(rows))
     if not wanted:
         return F.lit(None).cast("int")
 
     place = F.struct(F.expr(_fingerprint(keys)).alias("fingerprint"), *order)
-    drawn = rows.sample(wanted / size, seed=0).agg(F.sort_array(F.collect_set(place)).alias("cuts"))
+    thinned = F.filter(F.sort_array(F.collect_set(place)), lambda _, index: index % _DRAWS_PER_CUT == 0)
+    drawn = rows.sample(_DRAWS_PER_CUT * wanted / size, seed=0).agg(thinned.alias("cuts"))
     fingerprints, written = drawn.select("cuts.fingerprint", F.to_json("cuts", _EXACT_TIMES)).first()
     cuts = F.from_json(F.lit(written), drawn.schema["cuts"].dataType, _EXACT_TIMES)
 
@@ -79,12 +82,13 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return salted_join(rows, per_key, keys, hot_keys(rows, keys), how)
 
 
-def _salt_count(rows: DataFrame, is_hot: Column) -> Column:
-    return F.when(is_hot, _SALTS_PER_PARTITION * _shuffle_partitions(rows)).otherwise(1)
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session shuffles to."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _salt_count(rows: DataFrame, is_hot: Column) -> Column:
+    return F.when(is_hot, _SALTS_PER_PARTITION * shuffle_partitions(rows)).otherwise(1)
 
 
 def _fingerprint(keys: Sequence[str]) -> str:

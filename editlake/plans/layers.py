@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from editlake import schemas
-from editlake.operators import bronze, gold, repair, silver
+from editlake.operators import bronze, gold, repair, serving, silver
 from editlake.plans import REPLAY_STEPS, new_lake
 from editlake.sources import datasets
 from editlake.sources.lake import Lake
-from editlake.sources.tables import BATCH_ID
+from editlake.sources.scratch import output_folder
+from editlake.sources.tables import BATCH_ID, write_once
 from editlake.streaming.medallion import BronzeLoad, GoldLoad, MedallionLoad, SilverLoad, StrictSilverLoad
 
 
@@ -29,7 +30,7 @@ def live_batch_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every record of the topic in Bronze, and return that table."""
     lake = new_lake(spark, "bronze")
-    BronzeLoad(lake).catch_up(datasets.topic_stream(spark, data_dir))
+    BronzeLoad(lake).catch_up(datasets.topic_stream(spark, data_dir, for_parsing=False))
     return lake.bronze.current()
 
 
@@ -61,23 +62,25 @@ def silver_articles_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def edits_by_article(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the Gold article table, and return its totals."""
-    return _load_gold(spark, data_dir, gold.ARTICLES)
+    """Write the Gold article table from the whole topic, and return it."""
+    return _write_gold(spark, data_dir, gold.ARTICLES)
 
 
 def namespace_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the Gold metric table, and return its totals."""
-    return _load_gold(spark, data_dir, gold.METRICS)
+    """Write the Gold metric table from the whole topic, and return it."""
+    return _write_gold(spark, data_dir, gold.METRICS)
 
 
 def edits_by_server(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the Gold server table, and return its totals."""
-    return _load_gold(spark, data_dir, gold.SERVERS)
+    """Write the Gold server table from the whole topic, and return it."""
+    return _write_gold(spark, data_dir, gold.SERVERS)
 
 
 def edits_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the Gold minute table, and return its totals."""
-    return _load_gold(spark, data_dir, gold.MINUTES).withColumnRenamed("minute_start", "minute")
+    """Keep the Gold minute table current from the topic, and return its totals."""
+    lake = new_lake(spark, gold.MINUTES.name)
+    GoldLoad(lake, gold.MINUTES).catch_up(datasets.topic_stream(spark, data_dir))
+    return serving.minute_totals(lake.gold(gold.MINUTES).unmerged())
 
 
 def edits_by_language_code(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +94,6 @@ def _load_strictly(spark: SparkSession, data_dir: str) -> Lake:
     return lake
 
 
-def _load_gold(spark: SparkSession, data_dir: str, aggregate: gold.Aggregate) -> DataFrame:
-    lake = new_lake(spark, aggregate.name)
-    GoldLoad(lake, aggregate).catch_up(datasets.topic_stream(spark, data_dir))
-    return lake.gold(aggregate).current()
+def _write_gold(spark: SparkSession, data_dir: str, aggregate: gold.Aggregate) -> DataFrame:
+    edits = silver.edits(datasets.topic_text(spark, data_dir), aggregate.silver_columns)
+    return write_once(aggregate.compute(edits), output_folder(spark, aggregate.name))

@@ -43,7 +43,8 @@ def gold_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_replay_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite Bronze by day with each record once, and return the new table."""
-    return maintenance.repair_bronze(datasets.bronze_history(spark, data_dir), output_folder(spark, "repaired-bronze"))
+    stored = datasets.bronze_history(spark, data_dir, for_parsing=False)
+    return maintenance.repair_bronze(stored, output_folder(spark, "repaired-bronze"))
 
 
 def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

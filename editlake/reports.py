@@ -10,11 +10,27 @@ from editlake.operators import feed, gold, silver
 
 Report = Callable[[DataFrame], DataFrame]
 
+
+def _progress_reports(captures: DataFrame) -> DataFrame:
+    """The totals of sent and rejected frames after every hundred sent ones."""
+    return feed.progress_reports(feed.classify(feed.frames(captures)))
+
+
+def _edits_by_language_code(bronze: DataFrame) -> DataFrame:
+    """The edits and servers of each language, so that sister wikis count together."""
+    return gold.edits_by_language_code(silver.edits(bronze, ["server_name"]))
+
+
+def _heavy_articles(bronze: DataFrame) -> DataFrame:
+    """The titles that take at least a five-hundredth of all edits."""
+    return rankings.heavy_articles(silver.edits(bronze, ["article_title"]))
+
+
 ON_FEED: dict[str, Report] = {
     "feed_frames": feed.frames,
     "feed_stats": feed.connection_stats,
     "feed_disconnections": feed.disconnections,
-    "feed_progress_reports": lambda captures: feed.progress_reports(feed.classify(feed.frames(captures))),
+    "feed_progress_reports": _progress_reports,
 }
 
 # These take each row for a record of its own. Repair a Bronze table that another writer left with copies first.
@@ -29,8 +45,8 @@ ON_BRONZE: dict[str, Report] = {
     "bronze_schema_drift": raw_events.schema_drift,
     "page_move_chains": chains.page_move_chains,
     "edits_by_final_title": chains.edits_by_final_title,
-    "edits_by_language_code": lambda bronze: gold.edits_by_language_code(silver.edits(bronze, ["server_name"])),
-    "approx_heavy_articles": lambda bronze: rankings.heavy_articles(silver.edits(bronze, ["article_title"])),
+    "edits_by_language_code": _edits_by_language_code,
+    "approx_heavy_articles": _heavy_articles,
     "bot_classifier": bots.score_events,
 }
 

@@ -57,6 +57,7 @@ EVENT = columns(
     ingestion_timestamp=TEXT,
 )
 
+# One row for each read of the feed, and one for each frame that was rejected.
 FEED_CAPTURE = columns(capture_id=LONG, connection_id=LONG, received_at=TIME, body=TEXT)
 FEED_QUARANTINE = columns(capture_id=LONG, frame_no=INT, received_at=TIME, reason=TEXT, data=TEXT)
 
@@ -64,6 +65,7 @@ TOPIC_RECORD = columns(LINEAGE, key_bytes=BYTES, value_bytes=BYTES)
 
 BRONZE = columns(columns(kafka_key=TEXT, raw_json=TEXT), LINEAGE)
 
+# The members of an event as Silver names them, flattened and with the change in size.
 EDIT = columns(
     event_id=TEXT,
     change_type=TEXT,
@@ -85,6 +87,7 @@ EDIT = columns(
 SILVER = columns(EDIT, LINEAGE)
 SILVER_QUARANTINE = columns(LINEAGE, reason=TEXT, raw_json=TEXT)
 
+# The keys and measures of the four Gold tables.
 GOLD_ARTICLES = columns(article_title=TEXT, total_edits=LONG)
 GOLD_METRICS = columns(
     namespace_id=LONG,

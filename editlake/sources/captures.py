@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from editlake.schemas import FEED_CAPTURE
 from editlake.sources import storage
-from editlake.sources.topic import MAX_BYTES_PER_BATCH, stream_files
+from editlake.sources.topic import file_stream_reader, stream_files
 
 
 @dataclass(frozen=True)
@@ -32,10 +32,9 @@ class CaptureFolder:
     def stream(self) -> DataFrame:
         """The captures that are there, and those that appear later."""
         storage.make_folder(self.spark, self.path)
-        if not self.as_text:
-            return stream_files(self.spark, self.path, FEED_CAPTURE)
-        reader = self.spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BYTES_PER_BATCH)
-        return _from_text(reader.text(self.path, wholetext=True))
+        if self.as_text:
+            return _from_text(file_stream_reader(self.spark).text(self.path, wholetext=True))
+        return stream_files(self.spark, self.path, FEED_CAPTURE)
 
 
 def _from_text(files: DataFrame) -> DataFrame:

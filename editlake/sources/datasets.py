@@ -2,52 +2,57 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from editlake import schemas
 from editlake.operators import gold
 from editlake.operators.bronze import as_text
 from editlake.operators.gold import Aggregate
-from editlake.schemas import COORDINATES, PARTITION
+from editlake.schemas import PARTITION
 from editlake.sources.lake import gold_table
 from editlake.sources.scratch import materialize, temporary_path
-from editlake.sources.storage import child
+from editlake.sources.storage import child, file_size, is_file
 from editlake.sources.topic import stream_files
 
+_SCHEMAS = {
+    "feed_captures": schemas.FEED_CAPTURE,
+    "topic_records": schemas.TOPIC_RECORD,
+    "bronze_history": schemas.BRONZE,
+    "silver_history": schemas.SILVER,
+}
 _PARTIALS = {
     gold.ARTICLES: "article_partials",
     gold.METRICS: "metric_partials",
     gold.SERVERS: "server_partials",
     gold.MINUTES: "minute_partials",
 }
-# An export of at most this many splits is shared among this many tasks for each of them.
-_FEW_SPLITS = 4
-_TASKS_PER_SPLIT = 8
+# Below this size, a file is too small to keep several tasks busy unless its rows are dealt out to them.
+_SMALL_FILE_BYTES = 16 * 2**20
+_BYTES_PER_PARSING_TASK = 100_000
 
 
 def feed_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The captured feed, one row per read."""
-    return _for_parsing(spark, _path(data_dir, "feed_captures"), schemas.FEED_CAPTURE, "capture_id")
+    return _read(spark, data_dir, "feed_captures", spread=True)
 
 
 def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The captured feed as a stream."""
-    return _for_parsing(spark, _path(data_dir, "feed_captures"), schemas.FEED_CAPTURE, "capture_id", stream=True)
+    return _read(spark, data_dir, "feed_captures", spread=True, stream=True)
 
 
 def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the topic."""
-    return spark.read.schema(schemas.TOPIC_RECORD).parquet(_path(data_dir, "topic_records"))
+    return _read(spark, data_dir, "topic_records")
 
 
 def topic_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of the topic in the shape of Bronze rows."""
-    return as_text(_for_parsing(spark, _path(data_dir, "topic_records"), schemas.TOPIC_RECORD, *COORDINATES))
+    """The records of the topic in the shape of Bronze rows, ready to be parsed."""
+    return as_text(_read(spark, data_dir, "topic_records", spread=True))
 
 
-def topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_stream(spark: SparkSession, data_dir: str, *, for_parsing: bool = True) -> DataFrame:
     """The records of the topic as a stream."""
-    return _for_parsing(spark, _path(data_dir, "topic_records"), schemas.TOPIC_RECORD, *COORDINATES, stream=True)
+    return _read(spark, data_dir, "topic_records", spread=for_parsing, stream=True)
 
 
 def topic_replay(spark: SparkSession, data_dir: str, steps: int) -> list[DataFrame]:
@@ -72,14 +77,14 @@ def topic_replay(spark: SparkSession, data_dir: str, steps: int) -> list[DataFra
     return [stream_files(spark, child(path, f"step={{{numbers}}}"), schemas.TOPIC_RECORD) for numbers in reached]
 
 
-def bronze_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_history(spark: SparkSession, data_dir: str, *, for_parsing: bool = True) -> DataFrame:
     """Stored Bronze rows, among them copies from replayed batches."""
-    return _for_parsing(spark, _path(data_dir, "bronze_history"), schemas.BRONZE, *COORDINATES)
+    return _read(spark, data_dir, "bronze_history", spread=for_parsing)
 
 
 def silver_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored Silver rows, among them copies from replayed batches."""
-    return spark.read.schema(schemas.SILVER).parquet(_path(data_dir, "silver_history"))
+    return _read(spark, data_dir, "silver_history")
 
 
 def partials_path(data_dir: str, aggregate: Aggregate) -> str:
@@ -97,18 +102,19 @@ def all_partials(spark: SparkSession, data_dir: str) -> dict[Aggregate, DataFram
     return {aggregate: partials(spark, data_dir, aggregate) for aggregate in gold.AGGREGATES}
 
 
-def _for_parsing(spark: SparkSession, path: str, schema: StructType, *row_key: str, stream: bool = False) -> DataFrame:
-    """A table whose rows cost far more to parse than to move.
+def _read(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False, stream: bool = False) -> DataFrame:
+    """One table of a data folder. Set ``spread`` where its rows will cost far more to parse than to move.
 
-    A small export is a single row group, which only one task can read. If it would leave most cores idle, its
-    rows are dealt out first. A larger one is never shuffled.
+    A small file is a single row group, which only one task can read, so its rows are then dealt out first.
+    A larger table is never shuffled.
     """
-    table = spark.read.schema(schema).parquet(path)
-    splits, cores = table.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
-    rows = stream_files(spark, path, schema) if stream else table
-    if not 0 < splits <= min(_FEW_SPLITS, cores / 2):
+    path, schema = _path(data_dir, name), _SCHEMAS[name]
+    rows = stream_files(spark, path, schema) if stream else spark.read.schema(schema).parquet(path)
+    if not spread or not is_file(spark, path):
         return rows
-    return rows.repartition(min(cores, _TASKS_PER_SPLIT * splits), *row_key)
+    size = file_size(spark, path)
+    tasks = min(size // _BYTES_PER_PARSING_TASK, spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, "_metadata.row_index") if tasks > 1 and size < _SMALL_FILE_BYTES else rows
 
 
 def _path(data_dir: str, name: str) -> str:

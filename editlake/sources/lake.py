@@ -1,13 +1,13 @@
 """The tables of one deployment."""
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from editlake import schemas
 from editlake.config import Paths
 from editlake.operators.gold import AGGREGATES, Aggregate, add_up
-from editlake.sources.storage import child
+from editlake.sources.storage import child, make_folder
 from editlake.sources.tables import BatchTable, KeyedTable
 
 
@@ -18,7 +18,7 @@ def gold_table(spark: SparkSession, aggregate: Aggregate, path: str, snapshot_pa
 
 @dataclass(frozen=True)
 class Lake:
-    """Access to all tables at the given paths. A table comes into being with its first batch."""
+    """Access to all tables at the given paths. A table that was never written is empty."""
 
     spark: SparkSession
     paths: Paths
@@ -28,6 +28,11 @@ class Lake:
         """A lake with the default layout below ``root``."""
         return cls(spark, Paths.under(root))
 
+    def create_folders(self) -> None:
+        """Create the folders of all tables and checkpoints, so that a wrong path or permission shows at once."""
+        for path in astuple(self.paths):
+            make_folder(self.spark, path)
+
     @property
     def bronze(self) -> BatchTable:
         """Every broker record, as text."""

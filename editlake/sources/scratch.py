@@ -4,14 +4,18 @@ Results that are used more than once are written there as Parquet. Unlike a cach
 executor, cuts the lineage of a loop, and tells the optimizer its true size.
 """
 
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from editlake.session import is_local, unless_set
 from editlake.sources import storage
 
+_log = logging.getLogger(__name__)
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -21,15 +25,17 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {_SETTING} to a folder that all executors can read and write")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="editlake-"))
+    context.setCheckpointDir(storage.make_unique_folder(spark, tempfile.gettempdir(), "editlake", temporary=True))
     return context.getCheckpointDir()
 
 
 def output_folder(spark: SparkSession, label: str) -> str:
-    """A new folder for the tables and checkpoints of one job. It is kept after the application ends."""
-    return storage.make_unique_folder(spark, shared_folder(spark), label, temporary=False)
+    """A new folder for the tables and checkpoints of one job. It lasts as long as the shared folder does."""
+    folder = storage.make_unique_folder(spark, shared_folder(spark), label, temporary=False)
+    _log.info("Writing to %s", folder)
+    return folder
 
 
 def temporary_path(spark: SparkSession, label: str) -> str:
@@ -53,13 +59,16 @@ def materialize_measuring(rows: DataFrame, label: str, /, **aggregates: Column)
 
 
 @contextmanager
-def cached(rows: DataFrame, *, eager: bool = False) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, *, eager: bool = False, keep_partitioning: bool = False) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the actions of a block. Lost parts are computed again.
 
     This leaves no files behind, so it suits the batches of a job that runs for months. With ``eager`` the rows
     are computed at once. The planner then knows their true size, and broadcasts them only if they are few.
+    Small shuffle partitions are merged as usual, unless later joins are to build on them.
     """
-    rows.persist()
+    may_merge = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": str(not keep_partitioning)}
+    with unless_set(rows.sparkSession, may_merge):
+        rows.persist()
     try:
         if eager:
             evaluate(rows.select())

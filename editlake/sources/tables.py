@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from editlake.functions.clock import HOUR, slot_number, utc_date
+from editlake.functions.clock import HOUR, day_sent, slot_number, utc_date
 from editlake.schemas import DATE, LONG, columns
 from editlake.sources import storage
 
@@ -38,7 +38,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 def with_day(rows: DataFrame) -> DataFrame:
     """Add ``dt``, the UTC date on which each record was sent."""
-    return rows.withColumn("dt", utc_date("kafka_timestamp"))
+    return rows.withColumn("dt", day_sent())
 
 
 def on_days(stored: DataFrame, days: Sequence[date], time_column: str = "kafka_timestamp") -> DataFrame:
@@ -49,12 +49,13 @@ def on_days(stored: DataFrame, days: Sequence[date], time_column: str = "kafka_t
     return stored.filter(day.isin(*(F.lit(wanted.isoformat()).cast(DATE) for wanted in days)))
 
 
-def replace_days(rows: DataFrame, path: str) -> DataFrame:
+def replace_days(rows: DataFrame, path: str, *order: str) -> DataFrame:
     """Write ``rows`` with one folder per ``dt``, leaving all other days alone, and return the whole table.
 
-    Rebalancing keeps every task from writing a small file for every day, and still splits a large day.
+    Rebalancing keeps every task from writing a small file for every day, and still splits a large day. Each
+    file is sorted by ``order``, so that filters on those columns can skip most of it.
     """
-    writer = rows.hint("rebalance", "dt").write.partitionBy("dt")
+    writer = rows.hint("rebalance", "dt").sortWithinPartitions("dt", *order).write.partitionBy("dt")
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
     return read_or_empty(rows.sparkSession, path, rows.schema).select(*rows.columns)
 

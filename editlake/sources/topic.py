@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from editlake.operators.feed import READ_ORDER
@@ -24,14 +25,20 @@ MAX_RECORDS_PER_BATCH = 50_000_000
 MAX_RECORDS_PER_TASK = 100_000
 
 
+def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of all files that are, or later appear, below a folder."""
+    pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BYTES_PER_BATCH}
+    # By default, a file that is a week older than the newest one would be passed over in silence.
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d", **pace)
+
+
 def stream_files(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet files that are, or later appear, below ``path``, which may also be one file."""
+    """A stream of the Parquet files below ``path``, which may also be one file."""
     if storage.is_file(spark, path):
         # The file source takes folders and patterns only, so the file is given as a pattern with one choice.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
-    pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BYTES_PER_BATCH}
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **pace).parquet(path)
+    return file_stream_reader(spark, files_per_batch).schema(schema).parquet(path)
 
 
 @dataclass(frozen=True)

@@ -1,12 +1,12 @@
 """What all streaming jobs share: checkpoints, triggers, batch numbering and the state store."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from editlake.session import is_local, unless_set
 from editlake.sources import storage
 from editlake.sources.lake import Lake
 from editlake.sources.scratch import evaluate
@@ -50,7 +50,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
         writer = self.plan(source).writeStream.trigger(**trigger)
         writer = writer.foreachBatch(lambda batch, number: self.write(batch, first_batch_id + number))
-        with _unless_set(self.spark, _STATE_DEFAULTS):
+        with unless_set(self.spark, _stream_defaults(self.spark)):
             return writer.start(outputMode=self.output_mode, checkpointLocation=checkpoint)
 
     def catch_up(self, source: DataFrame) -> None:
@@ -80,14 +80,9 @@ def append_evaluated(table: BatchTable, rows: DataFrame, batch_id: int) -> None:
         evaluate(rows)
 
 
-@contextmanager
-def _unless_set(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Fill in settings while a query starts and copies them, and leave the caller's session as it was."""
-    missing = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)
+def _stream_defaults(spark: SparkSession) -> dict[str, str]:
+    """The settings that a query copies when it starts, unless the session has its own."""
+    if not is_local(spark):
+        return _STATE_DEFAULTS
+    # Spark never merges partitions of state, and 200 stores would keep one machine busy for a whole trigger.
+    return {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}

@@ -16,6 +16,7 @@ from editlake.streaming.medallion import MedallionLoad
 
 def catch_up(lake: Lake, topic: Topic, captures: DataFrame) -> None:
     """Carry all that the stream of ``captures`` holds through the topic into Bronze, Silver and Gold."""
+    lake.create_folders()
     FeedIngest(lake, topic).catch_up(captures)
     MedallionLoad(lake).catch_up(topic.stream())
 
@@ -23,6 +24,7 @@ def catch_up(lake: Lake, topic: Topic, captures: DataFrame) -> None:
 @contextmanager
 def running(lake: Lake, topic: Topic, captures: DataFrame, every_seconds: int) -> Iterator[None]:
     """Keep both jobs running until the block ends. The consumer starts first, so that it misses no record."""
+    lake.create_folders()
     with ExitStack() as jobs:
         jobs.callback(MedallionLoad(lake).start(topic.stream(), every_seconds).stop)
         jobs.callback(FeedIngest(lake, topic).start(captures, every_seconds).stop)

@@ -76,7 +76,7 @@ class CrowdedData:
         self._random = random.Random(seed)
         self._pick = self._random.choice
         self.topic_records = [self._record(place) for place in self._places(900)]
-        self.feed_captures = [self._capture(number) for number in range(150)]
+        self.feed_captures = [self._capture(number) for number in range(150)] + self._short_connections()
         stored_places = self._places(900)
         self.silver_history = self._with_copies([{**place, **self._edit()} for place in stored_places[:700]])
         self.bronze_history = self._with_copies([{**place, "raw_json": self._text()} for place in stored_places[600:]])
@@ -161,6 +161,12 @@ class CrowdedData:
         body = "\n\n".join(frames).replace("\n", self._pick(["\n", "\r\n", "\r"]))
         return capture(number, self._pick([body] * 9 + [None]), self._time(), connection_id=number % 70)
 
+    def _short_connections(self) -> list[dict]:
+        """Connections that begin together, lie within one another, touch, and leave gaps."""
+        spans = [(0, 50), (0, 5), (10, 20), (30, 30), (50, 60), (60.000001, 70), (90, 90), (90, 90)]
+        reads = [(connection, second) for connection, span in enumerate(spans, start=100) for second in span]
+        return [capture(n, ":beat", at(days=12, seconds=second), c) for n, (c, second) in enumerate(reads, start=200)]
+
     def _edit(self) -> dict:
         if self._random.random() < 0.03:
             return {}

@@ -6,6 +6,7 @@ import time
 import pytest
 
 from editlake import cli, schemas
+from editlake.operators import gold
 from editlake.reports import REPORTS
 from editlake.sources.captures import CaptureFolder
 from editlake.sources.lake import Lake
@@ -49,7 +50,7 @@ def written(spark, run, tmp_path):
 def test_an_empty_lake_is_set_up_and_says_that_it_has_no_data(run, tmp_path, capsys):
     cli.main(["run-all", "--once"], {"LAKE_PATH": str(tmp_path)})
     assert "No data yet" in capsys.readouterr().out
-    assert {"feed", "topic", "checkpoints"} <= {path.name for path in tmp_path.iterdir()}
+    assert {"feed", "topic", "bronze", "silver", "gold", "checkpoints"} <= {path.name for path in tmp_path.iterdir()}
 
 
 def test_a_missing_lake_is_a_usage_error(capsys):
@@ -79,6 +80,17 @@ def test_a_live_view_can_be_kept_and_shown(run, filled, written):
         run("live", "page_state", "--once", "--lateness", "1 day")
 
 
+def test_article_totals_do_not_count_again_what_the_topic_still_holds(run, filled, written):
+    run("live", "article_totals", "--once")
+    totals = written("show", "article_totals").select("article_title", "total_edits")
+    assert_same_rows(totals, filled.gold(gold.ARTICLES).current())
+
+
+def test_a_seeded_view_knows_the_stored_editors(run, filled, written):
+    run("live", "first_time_editors", "--once", "--seed")
+    assert written("show", "first_time_editors").isEmpty()
+
+
 @pytest.mark.parametrize("command", ["repair-gold", "rebuild-gold"])
 def test_rewriting_sound_gold_changes_no_total(spark, run, root, filled, tmp_path, command):
     run(command, tmp_path)

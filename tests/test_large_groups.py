@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from editlake.operators.copies import count_edits
 from editlake.operators.ordered import Running, running, with_neighbours
 from editlake.operators.quantiles import exact_percentiles
 from editlake.operators.skew import even_chunks, hot_keys, lookup
 from editlake.schemas import LONG, TEXT, columns
-from tests.builders import table
+from tests.builders import silver_rows, table
 from tests.compare import assert_same_rows, rows_of
 
 CHUNKS = ["step", "floor(step / 7)", "0 * step", "CASE WHEN key = 'hot' THEN floor(step / 20) END"]
@@ -101,3 +102,10 @@ def test_exact_percentiles(spark):
         (n, *(sorted(group)[math.ceil(n * percent / 100) - 1] for percent in percents.values()))
         for n, group in groups.items()
     ]
+
+
+def test_edits_are_counted_once_at_every_place_in_a_block(spark):
+    offsets = [*range(-70, 200), 2**63 - 1, -(2**63)]
+    edits = [{"kafka_offset": n, "kafka_partition": p, "namespace_id": n % 2} for n in offsets for p in (0, 1)]
+    stored = silver_rows(spark, edits + edits[::3])
+    assert rows_of(count_edits(stored, "namespace_id")) == [(0, len(offsets)), (1, len(offsets))]

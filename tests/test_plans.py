@@ -1,8 +1,11 @@
 """Every plan returns the rows of its SQL statement, where it has one, and copes with empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow.parquet as pq
 import pytest
 
+from editlake.operators import skew
 from editlake.plans.catalog import PLANS
 from editlake.plans.statements import has_statement, statement
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -14,31 +17,51 @@ ONE_ROW_WHEN_EMPTY = {
 }
 
 
-@pytest.fixture(scope="module")
-def empty_dir(crowded_dir, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
-    for path in crowded_dir.iterdir():
-        pq.write_table(pq.read_table(path).slice(0, 0), folder / path.name)
-    return folder
+@pytest.fixture(scope="class")
+def result_of(request, spark, data_dir):
+    """Runs the plans that were selected for a class several at a time, as one alone leaves most cores idle."""
+    names = [test.callspec.params["name"] for test in request.session.items if test.cls is request.cls]
+    pool = ThreadPoolExecutor(max_workers=5)
+    results = {name: pool.submit(lambda plan: plan(spark, str(data_dir)).toArrow(), PLANS[name]) for name in names}
+    yield lambda name: results[name].result()
+    pool.shutdown(cancel_futures=True)
+
+
+class TestSuppliedTables:
+    @pytest.fixture(scope="class")
+    def data_dir(self, data_root):
+        return data_root / "sf0.01"
+
+    @pytest.mark.parametrize("name", STATED)
+    def test_plan_matches_its_statement(self, result_of, data_dir, name):
+        assert_same_rows(result_of(name), run_sql(data_dir, statement(name)))
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_plan_matches_its_statement(spark, data_root, name):
-    data_dir = data_root / "sf0.01"
-    assert_same_rows(PLANS[name](spark, str(data_dir)), run_sql(data_dir, statement(name)))
+class TestTiesNullsAndCopies:
+    @pytest.fixture(scope="class")
+    def data_dir(self, crowded_dir):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(skew, "MIN_HOT_ROWS", 10)
+            yield crowded_dir
 
+    @pytest.mark.parametrize("name", STATED)
+    def test_plan_matches_its_statement(self, result_of, data_dir, name):
+        expected = run_sql(data_dir, statement(name))
+        assert expected.num_rows > 0
+        assert_same_rows(result_of(name), expected)
 
-@pytest.mark.parametrize("name", STATED)
-def test_plan_matches_its_statement_on_ties_nulls_and_copies(spark, crowded_dir, small_hot_keys, name):
-    expected = run_sql(crowded_dir, statement(name))
-    assert expected.num_rows > 0
-    assert_same_rows(PLANS[name](spark, str(crowded_dir)), expected)
 
+class TestEmptyTables:
+    @pytest.fixture(scope="class")
+    def data_dir(self, crowded_dir, tmp_path_factory):
+        folder = tmp_path_factory.mktemp("empty")
+        for path in crowded_dir.iterdir():
+            pq.write_table(pq.read_table(path).slice(0, 0), folder / path.name)
+        return folder
 
-@pytest.mark.parametrize("name", PLANS)
-def test_plan_on_empty_tables(spark, empty_dir, name):
-    result = PLANS[name](spark, str(empty_dir))
-    if has_statement(name):
-        assert_same_rows(result, run_sql(empty_dir, statement(name)))
-    else:
-        assert rows_of(result) == ([ONE_ROW_WHEN_EMPTY[name]] if name in ONE_ROW_WHEN_EMPTY else [])
+    @pytest.mark.parametrize("name", PLANS)
+    def test_plan_copes(self, result_of, data_dir, name):
+        if has_statement(name):
+            assert_same_rows(result_of(name), run_sql(data_dir, statement(name)))
+        else:
+            assert rows_of(result_of(name)) == ([ONE_ROW_WHEN_EMPTY[name]] if name in ONE_ROW_WHEN_EMPTY else [])
