@@ -29,7 +29,8 @@ def result_of(request, spark, data_dir):
 
 class TestSuppliedTables:
     @pytest.fixture(scope="class")
-    def data_dir(self, data_root):
+    @classmethod
+    def data_dir(cls, data_root):
         return data_root / "sf0.01"
 
     @pytest.mark.parametrize("name", STATED)
@@ -39,7 +40,8 @@ class TestSuppliedTables:
 
 class TestTiesNullsAndCopies:
     @pytest.fixture(scope="class")
-    def data_dir(self, crowded_dir):
+    @classmethod
+    def data_dir(cls, crowded_dir):
         with pytest.MonkeyPatch.context() as patch:
             patch.setattr(skew, "MIN_HOT_ROWS", 10)
             yield crowded_dir
@@ -53,7 +55,8 @@ class TestTiesNullsAndCopies:
 
 class TestEmptyTables:
     @pytest.fixture(scope="class")
-    def data_dir(self, crowded_dir, tmp_path_factory):
+    @classmethod
+    def data_dir(cls, crowded_dir, tmp_path_factory):
         folder = tmp_path_factory.mktemp("empty")
         for path in crowded_dir.iterdir():
             pq.write_table(pq.read_table(path).slice(0, 0), folder / path.name)
