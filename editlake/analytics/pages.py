@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from editlake.functions.edits import has, net_size_change
 from editlake.operators.copies import once_per_record
 from editlake.operators.ordered import with_neighbours
-from editlake.operators.skew import even_chunks, hot_keys, salted_join
+from editlake.operators.skew import even_chunks, lookup, salt_counts
 from editlake.schemas import COORDINATES, PAGE, SEND_ORDER
 
 
@@ -42,7 +42,7 @@ def patrol_backlog(stored_silver: DataFrame) -> DataFrame:
     moment = F.struct(*SEND_ORDER)
     last_patrols = on_pages.filter("is_patrolled").groupBy(*PAGE).agg(F.max(moment).alias("last_patrol"))
     unpatrolled = on_pages.filter(~F.col("is_patrolled")).select(*PAGE, *SEND_ORDER, "editor_name", "size_change")
-    compared = salted_join(unpatrolled.distinct(), last_patrols, PAGE, hot_keys(unpatrolled, PAGE), "left")
+    compared = lookup(unpatrolled.distinct(), last_patrols, PAGE, "left", salts=salt_counts(unpatrolled, PAGE))
     pending = compared.filter(F.col("last_patrol").isNull() | (moment > F.col("last_patrol")))
     return pending.groupBy(*PAGE).agg(
         F.count("*").alias("pending_edits"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editlake.operators.combine import stack
-from editlake.operators.skew import SALT, hot_keys, replicate, scatter, shuffle_partitions
+from editlake.operators.skew import SALT, replicate, salt_counts, scatter, shuffle_partitions
 from editlake.sources.scratch import cached, materialize, materialize_measuring
 
 # Fewer links are not worth a task of their own.
@@ -86,15 +86,15 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
     ends = links.join(numbered, "node").join(numbered.select("node", "id").toDF("target", "target_id"), "target")
     share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
     shares, size = materialize_measuring(ends.select("id", "target_id", share), "shares", links=F.count("*"))
-    is_hub = hot_keys(shares, ["id"])
+    salts = salt_counts(shares, ["id"])
     tasks = min(1 + size["links"] // _LINKS_PER_TASK, shuffle_partitions(shares))
-    placed = scatter(shares, is_hub).repartition(tasks, "id", SALT).sortWithinPartitions("id", SALT)
+    placed = scatter(shares, salts).repartition(tasks, "id", SALT).sortWithinPartitions("id", SALT)
 
     received = numbered.select("id", F.lit(0.0).alias("received")).limit(0)
     score = F.lit(1 / node_count)
     with cached(placed, keep_partitioning=True):
         for _ in range(iterations):
-            flows = placed.join(replicate(received, is_hub), ["id", SALT], "left")
+            flows = placed.join(replicate(received, salts), ["id", SALT], "left")
             totals = flows.groupBy("target_id").agg(F.sum(score * F.col("share"))).toDF("id", "received")
             received, flow = materialize_measuring(totals, "scores", total=F.sum("received"))
             score = F.zeroifnull("received") + (1 - (flow["total"] or 0)) / node_count

@@ -3,6 +3,7 @@
 Which keys count as hot only decides how rows are spread over tasks. It never changes a result.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -22,11 +23,26 @@ _DRAWS_PER_CUT = 8
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
 
+def salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Count ``rows`` per key now, and return into how many parts a join should split each key: 1 for most.
+
+    The heaviest keys share a budget of salts by weight, so the copies that they cost are bounded by the size of
+    the cluster, however large the data is.
+    """
+    counts = rows.groupBy(F.expr(_fingerprint(keys))).count()
+    heaviest = dict(counts.filter(F.col("count") >= MIN_HOT_ROWS).orderBy(F.desc("count")).take(HEAVIEST_KEYS))
+    budget, hot_rows = _SALTS_PER_PARTITION * shuffle_partitions(rows), sum(heaviest.values())
+
+    # Powers of two keep the number of cases small.
+    by_salts = defaultdict(set)
+    for fingerprint, count in heaviest.items():
+        by_salts[2 ** (budget * count // hot_rows).bit_length()].add(fingerprint)
+    return F.coalesce(*(F.when(_is_among(keys, among), salts) for salts, among in by_salts.items()), F.lit(1))
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Count ``rows`` per key now, and return a condition on ``keys`` that holds for the heaviest ones."""
-    counts = rows.groupBy(F.expr(_fingerprint(keys)).alias("fingerprint")).count()
-    heaviest = counts.filter(F.col("count") >= MIN_HOT_ROWS).orderBy(F.desc("count")).take(HEAVIEST_KEYS)
-    return _is_among(keys, {row.fingerprint for row in heaviest})
+    """Count ``rows`` per key now, and return a condition on ``keys`` that holds for those worth splitting."""
+    return salt_counts(rows, keys) > 1
 
 
 def even_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
@@ -53,33 +69,27 @@ def even_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> C
     return F.when(_is_among(keys, set(fingerprints)), F.aggregate(F.lit(steps), F.lit(0), bisect))
 
 
-def salted_join(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], is_hot: Column, how: str = "inner"
+def lookup(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner", *, salts: Column | None = None
 ) -> DataFrame:
-    """Join (inner, left, semi or anti) ``rows`` to a table of one row per key, spreading hot keys over all tasks.
+    """Join (inner, left, semi or anti) ``rows`` to a table of one row per key, spreading hot keys over many tasks.
 
-    ``is_hot`` is a condition on the keys. Only the ``per_key`` rows for which it holds are copied.
+    Adaptive execution cannot split a skewed join when one side is an aggregate on the join keys, or when such
+    an aggregate follows. That is the usual shape of "compare each row with its group", so it is salted here.
+    ``rows`` are read twice, unless their :func:`salt_counts` are given from something cheaper to count.
     """
-    return scatter(rows, is_hot).join(replicate(per_key, is_hot), [*keys, SALT], how).drop(SALT)
+    salts = salt_counts(rows, keys) if salts is None else salts
+    return scatter(rows, salts).join(replicate(per_key, salts), [*keys, SALT], how).drop(SALT)
 
 
-def scatter(rows: DataFrame, is_hot: Column) -> DataFrame:
+def scatter(rows: DataFrame, salts: Column) -> DataFrame:
     """The large side of a salted join. The salt depends on the row alone, so a rerun task gives the same."""
-    return rows.withColumn(SALT, F.pmod(F.hash(*rows.columns), _salt_count(rows, is_hot)))
-
+    return rows.withColumn(SALT, F.pmod(F.hash(*rows.columns), salts))
 
-def replicate(per_key: DataFrame, is_hot: Column) -> DataFrame:
-    """The small side of a salted join, with a copy of each hot row for every salt."""
-    return per_key.withColumn(SALT, F.explode(F.sequence(F.lit(0), _salt_count(per_key, is_hot) - 1)))
 
-
-def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """:func:`salted_join` with the hot keys of ``rows``, which are read twice.
-
-    Adaptive execution cannot split a skewed join when one side is an aggregate on the join keys, or when such
-    an aggregate follows. That is the usual shape of "compare each row with its group", so it is salted here.
-    """
-    return salted_join(rows, per_key, keys, hot_keys(rows, keys), how)
+def replicate(per_key: DataFrame, salts: Column) -> DataFrame:
+    """The small side of a salted join, with a copy of each row for every salt of its key."""
+    return per_key.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -87,10 +97,6 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _salt_count(rows: DataFrame, is_hot: Column) -> Column:
-    return F.when(is_hot, _SALTS_PER_PARTITION * shuffle_partitions(rows)).otherwise(1)
-
-
 def _fingerprint(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})" if keys else "0L"
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from editlake.operators.copies import count_edits
 from editlake.operators.ordered import Running, running, with_neighbours
 from editlake.operators.quantiles import exact_percentiles
-from editlake.operators.skew import even_chunks, hot_keys, lookup
+from editlake.operators.skew import even_chunks, hot_keys, lookup, replicate, salt_counts, scatter
 from editlake.schemas import LONG, TEXT, columns
 from tests.builders import silver_rows, table
 from tests.compare import assert_same_rows, rows_of
@@ -84,6 +84,14 @@ def test_hot_keys_are_those_with_many_rows(rows, small_hot_keys):
     assert rows_of(rows.filter(hot_keys(rows, ["key"])).select("key").distinct()) == [(None,), ("hot",)]
 
 
+def test_salts_split_a_hot_key_finely_and_cost_few_copies(spark):
+    crowd = spark.range(600_000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 301))
+    salts = salt_counts(crowd, ["key"])
+    parts = scatter(crowd, salts).drop("id")
+    assert parts.groupBy(*parts.columns).count().agg(F.max("count")).first()[0] < 15_000
+    assert replicate(crowd.select("key").distinct(), salts).count() < 302 + 64
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookup(rows, small_hot_keys, how):
     per_key = rows.filter("key != 'k1'").groupBy("key").count()

@@ -1,6 +1,7 @@
 """The topic, the capture folder and the shared scratch folder."""
 
 import os
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -16,7 +17,7 @@ from editlake.sources.captures import CaptureFolder
 from editlake.sources.topic import FolderTopic, KafkaTopic
 from editlake.streaming.ingest import FeedIngest
 from editlake.streaming.medallion import BronzeLoad
-from tests.builders import START, table
+from tests.builders import START, deliver, record, table
 from tests.compare import rows_of, run_sql
 
 # No broker takes part in these tests. They check what is handed to Spark's Kafka connector and taken from it.
@@ -72,6 +73,16 @@ def test_text_files_are_captures_and_their_folders_connections(spark, lake):
     assert rows_of(topic.records.read().select("key_bytes", "kafka_timestamp")) == [(b"", START), ("é".encode(), START)]
 
 
+def test_a_file_counts_however_old_it_is_when_it_appears(spark, lake):
+    topic = FolderTopic(spark, lake.paths.topic)
+    deliver(topic.path, [record(0)])
+    BronzeLoad(lake).catch_up(topic.stream())
+    deliver(topic.path, [record(1)])
+    os.utime(max(Path(topic.path).iterdir()), (0, 0))
+    BronzeLoad(lake).catch_up(topic.stream())
+    assert rows_of(lake.bronze.read().select("kafka_offset")) == [(0,), (1,)]
+
+
 def test_a_replay_delivers_each_record_once_and_each_partition_in_order(spark, lake, data_root):
     data_dir = str(data_root / "sf0.001")
     for arrived in datasets.topic_replay(spark, data_dir, steps=4):
@@ -104,6 +115,16 @@ def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
     assert files and all(file.startswith(f"file://{folder}/numbers-") for file in files)
 
 
+def test_a_local_session_without_a_shared_folder_gets_a_temporary_one(spark, monkeypatch):
+    chosen = [None]
+    monkeypatch.setattr(scratch, "_SETTING", "spark.never.set")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: chosen[-1])
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", chosen.append)
+    assert scratch.shared_folder(spark) == scratch.shared_folder(spark)
+    assert Path(chosen[-1]).parent == Path(tempfile.gettempdir())
+    assert scratch.materialize(spark.range(3), "numbers").count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://master.example:7077"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
