@@ -19,6 +19,7 @@ from editlake.session import build_session
 from editlake.sources.captures import CaptureFolder
 from editlake.sources.lake import Lake
 from editlake.sources.scratch import cached
+from editlake.sources.storage import child
 from editlake.sources.tables import KeyedTable, on_days
 from editlake.sources.topic import FolderTopic, KafkaTopic, Topic
 from editlake.streaming import system
@@ -49,12 +50,12 @@ class Commands:
         """Fill Bronze, Silver and the four Gold tables from the topic."""
         self._run(MedallionLoad(self._lake, strict=strict, keep_progress=keep_progress), self._topic.stream(), once)
 
-    def dashboard(self, once: bool) -> None:
+    def dashboard(self, once: bool, output: str | None) -> None:
         """Show the dashboard's figures and previews, afresh from the Gold tables at every refresh."""
-        self._refresh_dashboard()
+        self._refresh_dashboard(output)
         while not once:
             time.sleep(self.settings.refresh_seconds)
-            self._refresh_dashboard()
+            self._refresh_dashboard(output)
 
     def run_all(self, once: bool) -> None:
         """Run ingest, load and dashboard in one application."""
@@ -105,13 +106,14 @@ class Commands:
         """Compute the Gold tables anew from Silver, in a new folder."""
         maintenance.rebuild_gold(self._lake.silver.read(), target)
 
-    def repair_bronze(self, target: str) -> None:
+    def repair_bronze(self, target: str, days: list[date]) -> None:
         """Write Bronze to another folder, by day and with each record once."""
-        maintenance.repair_bronze(self._lake.bronze.read(), target)
+        maintenance.repair_bronze(on_days(self._lake.bronze.read(), days), target)
 
-    def backfill_silver(self, target: str) -> None:
-        """Write Silver to another folder, with the edits that only Bronze has."""
-        maintenance.backfill_silver(self._lake.bronze.read(), self._lake.silver.read(), target)
+    def backfill_silver(self, target: str, days: list[date]) -> None:
+        """Write Silver to another folder, by day and with the edits that only Bronze has."""
+        lake = self._lake
+        maintenance.backfill_silver(on_days(lake.bronze.read(), days), on_days(lake.silver.read(), days), target)
 
     def daily_metrics(self, target: str, days: list[date]) -> None:
         """Rebuild the daily figures of each wiki from Silver."""
@@ -157,18 +159,16 @@ class Commands:
         else:
             job.start(source, self.settings.trigger_seconds).awaitTermination()
 
-    def _refresh_dashboard(self) -> None:
+    def _refresh_dashboard(self, output: str | None = None) -> None:
         refresh = serving.refresh(self._lake.gold_partials())
         if not refresh.has_data:
             print("No data yet: all four Gold tables are empty.")
-            return
-        with cached(refresh.figures) as figures:
-            in_series = figures.section == "minute_series"
-            _deliver(figures.filter(~in_series).orderBy("section", "position"))
-            _deliver(figures.filter(in_series).orderBy("position", ascending=False))
-        for name, rows in refresh.previews.items():
-            print(name)
-            _deliver(rows)
+        elif output:
+            moment = f"refreshed_at={int(time.time())}"
+            for name, rows in {"figures": refresh.figures, **refresh.previews}.items():
+                _deliver(rows, child(output, name, moment))
+        else:
+            _print_dashboard(refresh)
 
 
 def main(arguments: Sequence[str] | None = None, environment: Mapping[str, str] = os.environ) -> None:
@@ -214,7 +214,7 @@ def _parser() -> argparse.ArgumentParser:
     load = add(Commands.load, once)
     load.add_argument("--strict", action="store_true", help="quarantine records that do not fit the event schema")
     load.add_argument("--keep-progress", action="store_true", help="store each batch's figures in a table")
-    add(Commands.dashboard, once)
+    add(Commands.dashboard, once, output)
     add(Commands.run_all, once)
     live = add(Commands.live, once, one_of=VIEWS)
     live.add_argument("--seed", action="store_true", help="start from the lake, if the topic is read from its end")
@@ -224,8 +224,8 @@ def _parser() -> argparse.ArgumentParser:
     add(Commands.audit)
     add(Commands.repair_gold, target)
     add(Commands.rebuild_gold, target)
-    add(Commands.repair_bronze, target)
-    add(Commands.backfill_silver, target)
+    add(Commands.repair_bronze, target, days)
+    add(Commands.backfill_silver, target, days)
     add(Commands.daily_metrics, target, days)
     add(Commands.weekly_editors, target, days, output)
     add(Commands.report, days, output, one_of=reports.REPORTS)
@@ -234,6 +234,16 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _print_dashboard(refresh: serving.Refresh) -> None:
+    with cached(refresh.figures) as figures:
+        in_series = figures.section == "minute_series"
+        _deliver(figures.filter(~in_series).orderBy("section", "position"))
+        _deliver(figures.filter(in_series).orderBy("position", ascending=False))
+    for name, rows in refresh.previews.items():
+        print(name)
+        _deliver(rows)
+
+
 def _deliver(rows: DataFrame, output: str | None = None) -> None:
     if output:
         rows.write.parquet(output)

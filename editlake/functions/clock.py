@@ -53,7 +53,8 @@ def format_stamp(time: Column | str) -> Column:
     """``time`` written like ``2025-03-28T09:05:07.250000+00:00``, without the fraction when it is zero."""
     micros = F.pmod(F.unix_micros(time), F.lit(1_000_000))
     fraction = F.when(micros > 0, F.lpad(micros.cast("string"), 6, "0"))
-    return F.concat(F.concat_ws(".", F.translate(_to_the_second(time), " ", "T"), fraction), F.lit("+00:00"))
+    whole = F.replace(_to_the_second(time), F.lit(" "), F.lit("T"))
+    return F.concat(F.concat_ws(".", whole, fraction), F.lit("+00:00"))
 
 
 def parse_stamp(stamp: Column) -> Column:

@@ -137,14 +137,14 @@ def without_member(text: Column, name: str) -> Column:
 
 
 def append_member(text: Column, name: str, value: Column) -> Column:
-    """The JSON object ``text`` with one more member before its closing brace. The others keep their spelling."""
-    addition = F.substr(F.to_json(F.struct(value.alias(name))), F.lit(2))
+    """The JSON object ``text`` with one more member, a string that needs no escaping, before its closing brace.
 
-    def splice(closed: Column) -> Column:
-        comma = F.when(closed.contains('"'), ",").otherwise("")
-        return F.concat(F.left(closed, F.length(closed) - 1), comma, addition)
-
-    return bind(F.btrim(text, F.lit(" \t\r\n")), splice)
+    The other members keep their exact spelling. The text is cut as bytes, which spares counting its characters.
+    """
+    before_brace = F.octet_length(text) - F.octet_length(F.substring_index(text, "}", -1)) - 1
+    opened = F.substr(text.cast("binary"), F.lit(1), before_brace).cast("string")
+    comma = F.when(text.contains('"'), ",").otherwise("")
+    return F.concat(opened, comma, F.lit(f'"{name}":"'), value, F.lit('"}'))
 
 
 def _mark(text: Column) -> Column:

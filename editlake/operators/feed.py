@@ -80,11 +80,11 @@ def outgoing_records(classified: DataFrame) -> DataFrame:
     """
     data = F.col("data")
     unstamped = F.when(F.col("has_stamp"), json_text.without_member(data, _STAMP)).otherwise(data)
-    stamped = json_text.append_member(unstamped, _STAMP, format_stamp("received_at"))
-    return classified.filter(is_accepted()).select(
+    accepted = classified.filter(is_accepted()).withColumn("data", unstamped)
+    return accepted.select(
         *READ_ORDER,
         F.coalesce("title", F.lit("")).cast("binary").alias("key_bytes"),
-        stamped.cast("binary").alias("value_bytes"),
+        json_text.append_member(data, _STAMP, format_stamp("received_at")).cast("binary").alias("value_bytes"),
     )
 
 

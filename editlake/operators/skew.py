@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from editlake.functions.binding import bind
+
 # Every key outside the heaviest thousand holds less than a thousandth of the rows.
 HEAVIEST_KEYS = 1000
 MIN_HOT_ROWS = 1000
@@ -61,12 +63,8 @@ def even_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> C
     drawn = rows.sample(_DRAWS_PER_CUT * wanted / size, seed=0).agg(thinned.alias("cuts"))
     fingerprints, written = drawn.select("cuts.fingerprint", F.to_json("cuts", _EXACT_TIMES)).first()
     cuts = F.from_json(F.lit(written), drawn.schema["cuts"].dataType, _EXACT_TIMES)
-
-    def bisect(passed: Column, step: Column) -> Column:
-        return F.when(F.try_element_at(cuts, passed + step) <= place, passed + step).otherwise(passed)
-
-    steps = [2**bit for bit in range(len(fingerprints).bit_length(), -1, -1)]
-    return F.when(_is_among(keys, set(fingerprints)), F.aggregate(F.lit(steps), F.lit(0), bisect))
+    chunk = bind(place, lambda value: _count_up_to(cuts, len(fingerprints), value))
+    return F.when(_is_among(keys, set(fingerprints)), chunk)
 
 
 def lookup(
@@ -97,6 +95,15 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _count_up_to(ascending: Column, length: int, value: Column) -> Column:
+    """How many elements of a sorted array are at most ``value``, by binary search."""
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.try_element_at(ascending, passed + step) <= value, passed + step).otherwise(passed)
+
+    return F.aggregate(F.lit([2**bit for bit in range(length.bit_length(), -1, -1)]), F.lit(0), advance)
+
+
 def _fingerprint(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})" if keys else "0L"
 

@@ -110,13 +110,21 @@ class BatchTable:
         """The content of the table, without the columns of its layout."""
         return self.read().select(*self.schema.names)
 
-    def read(self, after: int | None = None) -> DataFrame:
-        """The rows, with their ``batch_id``, of all batches finished by now, or of those above ``after``."""
-        batch_ids = [n for n in self._finished_batches() if after is None or n > after]
-        if (inherited := self._inherited_rows()) is None:
-            return self.read_batches(batch_ids)
-        inherited = inherited if after is None else inherited.filter(F.col(BATCH_ID) > after)
-        return self.read_batches(batch_ids).unionByName(inherited) if batch_ids else inherited
+    def read(self) -> DataFrame:
+        """The rows, with their ``batch_id``, of all batches finished by now."""
+        inherited, finished = self._inherited_rows(), self._finished_batches()
+        if not finished:
+            return self.read_batches([]) if inherited is None else inherited
+        # Given one pattern rather than a path for each batch, Spark leaves the listing to the executors.
+        begun = _read_folders(self.spark, self.path, [self._folder("*")], self._stored_schema())
+        rows = begun.filter(F.col(BATCH_ID) <= finished[-1])
+        return rows if inherited is None else rows.unionByName(inherited)
+
+    def read_after(self, batch_id: int) -> DataFrame:
+        """The rows of the finished batches above the given one."""
+        rows = self.read_batches(n for n in self._finished_batches() if n > batch_id)
+        inherited = self._inherited_rows()
+        return rows if inherited is None else rows.unionByName(inherited.filter(F.col(BATCH_ID) > batch_id))
 
     def read_batches(self, batch_ids: Iterable[int]) -> DataFrame:
         """The rows of the given batches. The rest of the table is not even listed."""
@@ -140,7 +148,7 @@ class BatchTable:
     def _is_finished(self, batch_id: int) -> bool:
         return storage.is_finished(self.spark, self._folder(batch_id))
 
-    def _folder(self, batch_id: int) -> str:
+    def _folder(self, batch_id: int | str) -> str:
         return storage.child(self.path, f"{BATCH_ID}={batch_id}")
 
     def _stored_schema(self) -> StructType:
@@ -173,9 +181,10 @@ class KeyedTable(BatchTable):
     def unmerged(self) -> DataFrame:
         """The newest snapshot and all later batches. ``folded_rows`` tells how many rows each stands for."""
         through = self.compacted_through()
-        recent = self.read(after=through).withColumn(FOLDED_ROWS, F.lit(1).cast(LONG))
+        unfolded = {FOLDED_ROWS: F.lit(1).cast(LONG)}
         if through is None:
-            return recent
+            return self.read().withColumns(unfolded)
+        recent = self.read_after(through).withColumns(unfolded)
         return recent.unionByName(self.spark.read.schema(recent.schema).parquet(self._snapshot(through)))
 
     def merge(self, unmerged: DataFrame) -> DataFrame:

@@ -36,6 +36,7 @@ HAND_PICKED = [
     '{"seal":"wax","title":"S"}',
     '{"title":{"a":1,"a":2},"title":"kept","ingestion_timestamp":"old"}',
     '{"ingestion_timestamp":{"a":1,"a":2}}',
+    ' {"title":"é}～","meta":{"é":"}"}} \t',
     '{"ID":1,"Title":"D"}',
     '{"\\u0074itle":5}',
     '{"defect":"empty","title":"~mark"}',

@@ -6,7 +6,7 @@ import time
 import pytest
 
 from editlake import cli, schemas
-from editlake.operators import gold
+from editlake.operators import gold, serving
 from editlake.reports import REPORTS
 from editlake.sources.captures import CaptureFolder
 from editlake.sources.lake import Lake
@@ -67,6 +67,13 @@ def test_the_dashboard_counts_each_edit_once_after_a_rerun_and_a_compaction(run,
     assert all(name in shown for name in ("minute_series", "gold_articles", "gold_metrics", "gold_servers"))
 
 
+def test_a_refresh_can_be_written_for_a_front_end(spark, run, filled, tmp_path):
+    run("dashboard", "--once", "--output", tmp_path)
+    assert {path.name for path in tmp_path.iterdir()} == {"figures", "gold_articles", "gold_metrics", "gold_servers"}
+    figures = spark.read.parquet(str(tmp_path / "figures")).drop("refreshed_at")
+    assert_same_rows(figures, serving.figures(filled.gold_partials()))
+
+
 def test_the_audit_finds_no_fault_in_tables_that_the_job_wrote(run, filled, capsys):
     run("audit")
     batches, hours, _ = capsys.readouterr().out.strip().split("\n\n")

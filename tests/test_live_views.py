@@ -15,7 +15,7 @@ from editlake.streaming.dedup import UniqueEdits
 from editlake.streaming.editors import EditorSessions, FirstTimeEditors
 from editlake.streaming.followups import NewPageFollowups
 from editlake.streaming.traffic import ClosedMinutes, EventTimeMinutes, MinuteCounts, SlidingServerCounts, UniqueCounts
-from editlake.streaming.view import LiveView
+from editlake.streaming.view import LiveView, WindowedView
 from tests.builders import at, deliver, record
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.crashes import crash_after_batch, crash_at_table
@@ -154,6 +154,13 @@ def test_a_view_with_a_lateness_ignores_records_beyond_it(lake):
     assert rows_of(view.result()) == [(at(), 1), (at(hours=2.5), 1), (at(hours=3), 1)]
 
 
+@pytest.mark.parametrize("name", [name for name, kind in STATED_VIEWS.items() if issubclass(kind, WindowedView)])
+def test_a_lateness_that_no_record_exceeds_changes_nothing(lake, crowded, crowded_dir, name):
+    view = STATED_VIEWS[name](lake, lateness="30 days")
+    feed(view, crowded.topic_records[0::2], crowded.topic_records[1::2])
+    assert_same_rows(view.result(), run_sql(crowded_dir, statement(name)))
+
+
 def test_starting_a_view_leaves_the_session_settings_alone(spark, lake):
     before = spark.conf.getAll
     feed(MinuteCounts(lake), [record(0)])
