@@ -22,7 +22,7 @@ def score_events(bronze: DataFrame, test_hours: int = 12) -> DataFrame:
     """
     parsed = events(bronze, "user", "bot", "type", "namespace", "comment", "minor", "patrolled", "length")
     looks = traits(
-        named_bot=F.lower("user").endswith("bot"),
+        named_bot=F.col("user").rlike(r"(?i)bot\z"),
         anonymous=is_anonymous("user"),
         type=F.col("type"),
         namespace=F.col("namespace"),

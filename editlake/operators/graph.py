@@ -5,8 +5,6 @@ executor costs at most one pass, and only single numbers come back to steer the
 sides from those tables, which lets adaptive execution split the partition of a hub.
 """
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,18 +48,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns ``(node, label)`` for the nodes with an edge to another; the label is some node of the component.
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): each node takes the name of its
     lowest-ranked neighbour and the edges are renamed to match, which shrinks the graph by a constant factor.
-    Each random ranking serves two passes, so that a star collapses at once.
+    A ranking is kept while it halves the edges, since a large component then absorbs all its neighbours at once.
     """
-    edges = materialize(_proper_edges(edges), "edges")
+    edges, size = materialize_measuring(_proper_edges(edges), "edges", rows=F.count("*"))
     levels: list[DataFrame] = []
-    for step in count():
-        labels = materialize(_lowest_neighbours(edges, seed=step // 2), "labels")
+    seed = 0
+    while size["rows"] or not levels:
+        labels = materialize(_lowest_neighbours(edges, seed), "labels")
         levels.append(labels)
         renamed = edges.join(labels.toDF("a", "label_a"), "a").join(labels.toDF("b", "label_b"), "b")
         contracted = _proper_edges(renamed.select("label_a", "label_b").toDF("a", "b"))
-        edges, left = materialize_measuring(contracted, "edges", rows=F.count("*"))
-        if not left["rows"]:
-            break
+        edges_before = size["rows"]
+        edges, size = materialize_measuring(contracted, "edges", rows=F.count("*"))
+        if size["rows"] > edges_before / 2:
+            seed += 1
 
     final = levels.pop()
     for labels in reversed(levels):

@@ -1,6 +1,8 @@
 """Every plan returns the rows of its SQL statement, where it has one, and copes with empty tables."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -27,6 +29,11 @@ def result_of(request, spark, data_dir):
     pool.shutdown(cancel_futures=True)
 
 
+def test_every_plan_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"\*\*`(\w+)`\*\*", catalogue)) == set(PLANS)
+
+
 class TestSuppliedTables:
     @pytest.fixture(scope="class")
     @classmethod
