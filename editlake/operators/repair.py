@@ -8,8 +8,7 @@ from editlake.operators import bronze, silver
 from editlake.operators.combine import stack
 from editlake.operators.copies import BLOCK, offset_bits, with_block
 from editlake.operators.gold import ARTICLES, METRICS, MINUTES, SERVERS, Aggregate, Partials
-from editlake.schemas import COORDINATES, LINEAGE, SILVER
-from editlake.sources.tables import BATCH_ID
+from editlake.schemas import BATCH_ID, COORDINATES, LINEAGE, SILVER
 
 _AUDIT_COLUMNS = {ARTICLES: "article_edits", METRICS: "metric_edits", SERVERS: "server_edits", MINUTES: "minute_edits"}
 

@@ -16,7 +16,7 @@ from editlake.operators.combine import one_row, stack
 from editlake.operators.gold import ARTICLES, METRICS, MINUTES, SERVERS, Aggregate, Partials
 from editlake.operators.ordered import Running, running, with_neighbours
 from editlake.operators.ranking import top
-from editlake.sources.tables import BATCH_ID, FOLDED_ROWS
+from editlake.schemas import BATCH_ID, FOLDED_ROWS
 
 _log = logging.getLogger(__name__)
 

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from editlake import schemas
 from editlake.operators import bronze, gold, repair, serving, silver
 from editlake.plans import REPLAY_STEPS, new_lake
+from editlake.schemas import BATCH_ID
 from editlake.sources import datasets
 from editlake.sources.lake import Lake
 from editlake.sources.scratch import output_folder
-from editlake.sources.tables import BATCH_ID, write_once
+from editlake.sources.tables import write_once
 from editlake.streaming.medallion import BronzeLoad, GoldLoad, MedallionLoad, SilverLoad, StrictSilverLoad
 
 

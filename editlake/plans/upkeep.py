@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from editlake import maintenance
 from editlake.analytics import quality
 from editlake.operators import gold, repair, serving
+from editlake.schemas import FOLDED_ROWS
 from editlake.sources import datasets
 from editlake.sources.lake import gold_table
 from editlake.sources.scratch import output_folder
 from editlake.sources.storage import child
-from editlake.sources.tables import FOLDED_ROWS
 
 
 def gold_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,9 @@ COORDINATES = (*PARTITION, "kafka_offset")
 SEND_ORDER = ("kafka_timestamp", *COORDINATES)
 # Titles recur across wikis, so it takes both columns to name a page.
 PAGE = ("server_name", "article_title")
+# The micro-batch that wrote a stored row, and the number of such rows that a compacted one stands for.
+BATCH_ID = "batch_id"
+FOLDED_ROWS = "folded_rows"
 
 LINEAGE = columns(kafka_topic=TEXT, kafka_partition=INT, kafka_offset=LONG, kafka_timestamp=TIME)
 

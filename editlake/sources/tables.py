@@ -15,12 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from editlake.functions.clock import HOUR, day_sent, slot_number, utc_date
-from editlake.schemas import DATE, LONG, columns
+from editlake.schemas import BATCH_ID, DATE, FOLDED_ROWS, LONG, columns
 from editlake.sources import storage
 
-BATCH_ID = "batch_id"
-FOLDED_ROWS = "folded_rows"
-
 # Some clusters turn the success marker off, and these tables depend on it.
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 

@@ -7,10 +7,10 @@ from editlake.functions.clock import MINUTE, round_down
 from editlake.functions.edits import has, is_text_change
 from editlake.operators import gold
 from editlake.operators.ranking import top_per_group
-from editlake.schemas import FLAG, INT, LONG, PAGE, SEND_ORDER, TEXT, TIME, columns
+from editlake.schemas import BATCH_ID, FLAG, INT, LONG, PAGE, SEND_ORDER, TEXT, TIME, columns
 from editlake.sources.lake import Lake
 from editlake.sources.scratch import cached
-from editlake.sources.tables import BATCH_ID, HourlyLog
+from editlake.sources.tables import HourlyLog
 from editlake.streaming.view import LiveView, WindowedView
 
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from editlake.functions.edits import has, is_text_change
 from editlake.operators.ordered import Running, running
 from editlake.operators.skew import even_chunks, lookup
-from editlake.schemas import COORDINATES, INT, LINEAGE, LONG, PAGE, TEXT, TIME, columns
+from editlake.schemas import BATCH_ID, COORDINATES, INT, LINEAGE, LONG, PAGE, TEXT, TIME, columns
 from editlake.sources.lake import Lake
 from editlake.sources.scratch import cached
-from editlake.sources.tables import BATCH_ID, HourlyLog, KeyedTable
+from editlake.sources.tables import HourlyLog, KeyedTable
 from editlake.streaming.view import LiveView
 
 # The kinds of marks on a timeline, numbered in the order that they take at one and the same instant.

@@ -11,9 +11,10 @@ from editlake.functions.json_text import DEFECT, MALFORMED
 from editlake.operators import bronze, silver
 from editlake.operators.combine import side_by_side, stack
 from editlake.operators.gold import AGGREGATES, Aggregate
+from editlake.schemas import BATCH_ID
 from editlake.sources.lake import Lake
 from editlake.sources.scratch import cached
-from editlake.sources.tables import BATCH_ID, BatchTable
+from editlake.sources.tables import BatchTable
 from editlake.streaming.job import StreamJob, append_evaluated
 
 _log = logging.getLogger(__name__)
