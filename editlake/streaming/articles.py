@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from editlake.functions.clock import MINUTE, round_down
 from editlake.functions.edits import has, is_text_change
 from editlake.operators import gold
+from editlake.operators.narrowing import narrow_to
 from editlake.operators.ranking import top_per_group
 from editlake.schemas import BATCH_ID, FLAG, INT, LONG, PAGE, SEND_ORDER, TEXT, TIME, columns
 from editlake.sources.lake import Lake
@@ -35,10 +36,10 @@ class ArticleTotals(LiveView):
         return edits.select("article_title")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        same_title = F.col("title").eqNullSafe(F.col("article_title"))
-        with cached(gold.edits_by_article(batch).toDF("title", "edits"), eager=True) as added:
-            known = self.table.merge(self.table.unmerged().join(added, same_title, "left_semi"))
-            upserted = added.join(known, same_title, "left").select(
+        with cached(gold.edits_by_article(batch)) as added:
+            known = self.table.merge(narrow_to(self.table.unmerged(), added, self.keys))
+            same_title = F.col("title").eqNullSafe(F.col("article_title"))
+            upserted = added.toDF("title", "edits").join(known, same_title, "left").select(
                 F.col("title").alias("article_title"),
                 (F.zeroifnull("total_edits") + F.col("edits")).alias("total_edits"),
                 (F.zeroifnull("added_edits") + F.col("edits")).alias("added_edits"),
@@ -145,7 +146,8 @@ class ArticleBursts(LiveView):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         per_editor = batch.groupBy(*self.keys, "editor_name").agg(F.count("*").alias("edits"))
         logged = self.log.read_hours(self.log.append(per_editor, batch_id))
-        windows = logged.groupBy(*self.keys).agg(
+        touched = narrow_to(logged, logged.filter(F.col(BATCH_ID) == batch_id), self.keys)
+        windows = touched.groupBy(*self.keys).agg(
             F.sum("edits").alias("edits"),
             F.count_distinct("editor_name").alias("editors"),
             F.max(BATCH_ID).alias("changed_in"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from editlake.functions.edits import has, net_size_change
+from editlake.operators.narrowing import narrow_to
 from editlake.schemas import LONG, PAGE, SEND_ORDER, TEXT, TIME, columns
 from editlake.sources.lake import Lake
 from editlake.sources.scratch import cached
@@ -88,6 +89,7 @@ class FirstTimeEditors(LiveView):
         )
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch, eager=True) as editors:
-            returning = self.known.current().join(editors, "editor_name", "left_semi")
-            self.table.append(editors.join(returning, "editor_name", "left_anti"), batch_id)
+        # Narrowing counts the batch, and so updates the state even if a replay finds the table written.
+        with cached(batch) as editors:
+            known = narrow_to(self.known.current(), editors, self.keys)
+            self.table.append(editors.join(known, "editor_name", "left_anti"), batch_id)

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editlake.functions.edits import has, is_text_change
+from editlake.operators.narrowing import narrow_to
 from editlake.operators.ordered import Running, running
-from editlake.operators.skew import even_chunks, lookup
+from editlake.operators.skew import even_chunks
 from editlake.schemas import BATCH_ID, COORDINATES, INT, LINEAGE, LONG, PAGE, TEXT, TIME, columns
 from editlake.sources.lake import Lake
 from editlake.sources.scratch import cached
@@ -77,7 +78,7 @@ class NewPageFollowups(LiveView):
         edits = edits.select(*_TIMELINE, *COORDINATES, "editor_name", F.col("kafka_timestamp").alias("time"))
 
         with cached(spans, eager=True), cached(edits):
-            edited = lookup(creations, edits.select(*_TIMELINE).distinct(), _TIMELINE, "left_semi")
+            edited = narrow_to(creations, edits, _TIMELINE)
             with cached(_timelines(edited, edits)) as marks:
                 opened = creations.filter("fresh").withColumn("followups", F.lit(0))
                 self.table.append(_count_followups(marks).unionByName(opened, allowMissingColumns=True), batch_id)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from editlake.operators import narrowing
 from editlake.operators.copies import count_edits
 from editlake.operators.ordered import Running, running, with_neighbours
 from editlake.operators.quantiles import exact_percentiles
@@ -117,3 +118,10 @@ def test_edits_are_counted_once_at_every_place_in_a_block(spark):
     edits = [{"kafka_offset": n, "kafka_partition": p, "namespace_id": n % 2} for n in offsets for p in (0, 1)]
     stored = silver_rows(spark, edits + edits[::3])
     assert rows_of(count_edits(stored, "namespace_id")) == [(0, len(offsets)), (1, len(offsets))]
+
+
+def test_narrowing_broadcasts_only_up_to_its_limit(rows, monkeypatch):
+    wanted = rows.filter("key IS NULL OR key = 'k1'")
+    monkeypatch.setattr(narrowing, "MAX_BROADCAST_KEYS", wanted.count())
+    assert_same_rows(narrowing.narrow_to(rows, wanted, ["key"]), wanted)
+    assert narrowing.narrow_to(rows, wanted.union(wanted), ["key"]) is rows

@@ -5,7 +5,8 @@ from collections import Counter
 import pytest
 
 from editlake import schemas
-from editlake.operators import gold
+from editlake.operators import gold, narrowing
+from editlake.plans.catalog import PLANS
 from editlake.plans.statements import statement
 from editlake.sources import datasets
 from editlake.sources.tables import KeyedTable
@@ -74,6 +75,14 @@ def test_first_time_editors_are_those_that_the_history_lacks(spark, lake, crowde
     assert_same_rows(view.result(), run_sql(crowded_dir, statement("live_first_time_editors")))
 
 
+@pytest.mark.parametrize(
+    "name", ["gold_article_upsert", "live_first_time_editors", "live_article_bursts", "live_new_page_followups"]
+)
+def test_a_batch_too_large_to_broadcast_gives_the_same_view(spark, crowded_dir, monkeypatch, name):
+    monkeypatch.setattr(narrowing, "MAX_BROADCAST_KEYS", 1)
+    assert_same_rows(PLANS[name](spark, str(crowded_dir)), run_sql(crowded_dir, statement(name)))
+
+
 @pytest.mark.parametrize("lateness", [None, "30 days"])
 def test_each_change_is_kept_once_and_unmatchable_edits_all_stay(lake, crowded, crowded_dir, lateness):
     view = UniqueEdits(lake, lateness)
