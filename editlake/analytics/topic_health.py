@@ -11,8 +11,8 @@ from editlake.operators.quantiles import exact_percentiles
 from editlake.schemas import COORDINATES, PARTITION
 from editlake.sources.scratch import materialize
 
-# A partition is scanned in chunks of 2**16 offsets.
-_CHUNK_BITS = 16
+# A partition is sorted in chunks of 2**14 offsets, so that many tasks share even a moderately busy one.
+_CHUNK_BITS = 14
 _LATENESS_CLASSES = {
     "out_of_order": 0,
     "over_10_seconds": 10,

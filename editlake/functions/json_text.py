@@ -78,8 +78,9 @@ def is_single_value(text: Column) -> Column:
 def peek(text: Column, *names: str) -> Column:
     """The named members of a text that is exactly one JSON object, as variants; an absent one is null.
 
-    This answers in one parse what :func:`is_single_value` and :func:`members` answer in three passes. The result
-    is null for all other text, and also where a variant cannot hold a member because it repeats a name.
+    This answers in one parse what :func:`is_single_value` and :func:`members` answer in three passes. The text
+    is put in an array between two seals that hold its hash, and both survive only if it was one whole value. The
+    result is null for all other text, and also where a variant cannot hold a member because it repeats a name.
     """
     seal = F.xxhash64(text)
     sealing = F.concat(F.lit('{"seal":'), seal.cast("string"), F.lit("}"))

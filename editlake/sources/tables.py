@@ -132,7 +132,10 @@ class BatchTable:
         return self.read_batches([n for n in self._finished_batches() if n < batch_id][-1:])
 
     def _finished_batches(self) -> list[int]:
-        """A job begins no batch before the one ahead of it is done, so only the newest needs a look."""
+        """A job begins no batch before the one ahead of it is done, so only the newest needs a look.
+
+        If a checkpoint is given up after a crash, its last batch counts with whatever it had committed.
+        """
         begun = storage.numbered_folders(self.spark, self.path, BATCH_ID)
         return begun if begun and self._is_finished(begun[-1]) else begun[:-1]
 

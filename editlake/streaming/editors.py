@@ -61,7 +61,7 @@ class EditorSessions(WindowedView):
 class FirstTimeEditors(LiveView):
     """The editors on the topic who are not in the stored history, each with their first edit.
 
-    The history is reduced once to its distinct names. Editors are compared with those after their edits have
+    :meth:`seed` reduces the history to its distinct names. Editors are compared with those after their edits have
     been aggregated, so the join sees one row per name on either side. For a small batch, the stored names are
     only scanned and never shuffled.
     """
