@@ -17,6 +17,8 @@ from editlake.sources import storage
 _log = logging.getLogger(__name__)
 
 _SETTING = "spark.checkpoint.dir"
+# Once a table is written, the shuffles behind it are not read again. Spark would keep them until a garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,10 +47,7 @@ def temporary_path(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once, into a table that lasts until the application ends."""
-    spark = rows.sparkSession
-    path = temporary_path(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, temporary_path(rows.sparkSession, label))
 
 
 def materialize_measuring(rows: DataFrame, label: str, /, **aggregates: Column) -> tuple[DataFrame, dict]:
@@ -58,6 +57,13 @@ def materialize_measuring(rows: DataFrame, label: str, /, **aggregates: Column)
     return materialize(measured, label), observation.get
 
 
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for a large table that is needed only within a block and is removed after it."""
+    with storage.working_folder(rows.sparkSession, shared_folder(rows.sparkSession), label) as folder:
+        yield _store(rows, storage.child(folder, "rows"))
+
+
 @contextmanager
 def cached(rows: DataFrame, *, eager: bool = False, keep_partitioning: bool = False) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the actions of a block. Lost parts are computed again.
@@ -80,3 +86,9 @@ def cached(rows: DataFrame, *, eager: bool = False, keep_partitioning: bool = Fa
 def evaluate(rows: DataFrame) -> None:
     """Compute all of ``rows`` and keep nothing."""
     rows.write.format("noop").mode("append").save()
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    with unless_set(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

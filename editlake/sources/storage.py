@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -51,6 +53,17 @@ def make_unique_folder(spark: SparkSession, parent: str, label: str, *, temporar
     return path
 
 
+@contextmanager
+def working_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Create a new folder in ``parent`` for the time of a block."""
+    path = make_unique_folder(spark, parent, label, temporary=False)
+    try:
+        yield path
+    finally:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
+
+
 def numbered_folders(spark: SparkSession, parent: str, name: str) -> list[int]:
     """The numbers, ascending, of the folders ``parent/<name>=<number>``; none if ``parent`` is missing."""
     file_system, location = _locate(spark, parent)
