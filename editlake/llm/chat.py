@@ -3,9 +3,10 @@
 An event has a ``conv_id``, its place ``seq`` in that conversation's log, the number ``turn`` of the message that it
 concerns, a ``kind``, and optionally a ``role`` and a ``text``:
 
-- ``message`` opens the message with the text, and ``delta`` appends the text, as when an answer is streamed.
+- ``message`` opens the message with the text.
 - ``edit`` replaces the text, and leaves the other messages alone.
 - ``regenerate`` replaces the text too, and discards all that the conversation had after that message.
+- ``delta`` appends the text, as when an answer is streamed.
 - ``delete`` removes the message, until one of the three kinds that set a text brings it back.
 
 Folding and rendering are built-in DataFrame functions. Long logs are sorted in blocks, and long conversations are
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from editlake.llm.columns import text_or_empty
 from editlake.operators.ordered import Running, running
 
-MESSAGE, DELTA, EDIT, REGENERATE, DELETE = KINDS = ("message", "delta", "edit", "regenerate", "delete")
+MESSAGE, EDIT, REGENERATE, DELTA, DELETE = KINDS = ("message", "edit", "regenerate", "delta", "delete")
 
 _EVENTS_PER_BLOCK = 4096
 
