@@ -9,6 +9,7 @@ tables. All but the last return the columns that they were given.
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from editlake.llm import boilerplate, decontamination, mixing, near_duplicates, toxicity
 from editlake.llm.queries import SOURCE_WEIGHTS, held_out, table
@@ -22,7 +23,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources share, and the documents that had no other. Null and empty texts stay."""
-    return boilerplate.strip_boilerplate(docs)
+    return _recounted(boilerplate.strip_boilerplate(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have a twentieth of their words from the benchmark, and cut such words from the rest."""
-    return decontamination.decontaminate(docs, table(spark, sf_dir, "benchmark"))
+    return _recounted(decontamination.decontaminate(docs, table(spark, sf_dir, "benchmark")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,6 +41,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.plan_mixture(docs, SOURCE_WEIGHTS).documents()
 
 
+def _recounted(docs: DataFrame) -> DataFrame:
+    """Bring ``n_chars`` up to date after texts were cut."""
+    return docs.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+
+
 STAGES = [
     ("toxicity", drop_toxic),
     ("line_dedup", strip_boilerplate),
