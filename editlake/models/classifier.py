@@ -23,8 +23,8 @@ TEST = "test"
 # Scores are rounded to this many decimals, which hides the order of floating-point sums and bounds the number
 # of distinct scores that the quality measure has to sort.
 _DECIMALS = 5
-# The size of a model. Traits are coarse by design, and about a hundred of them occur.
-_MAX_WEIGHTS = 2000
+# The values of each trait are hashed into this many buckets. All of them count, and a model still has a bounded size.
+_BUCKETS = 2**16
 
 
 def split_by_time(table: DataFrame, test_hours: int) -> Column:
@@ -36,7 +36,7 @@ def split_by_time(table: DataFrame, test_hours: int) -> Column:
 
 @dataclass(frozen=True)
 class TraitModel:
-    """Log-odds that start at ``intercept`` and move by ``weights[trait][value]``. Unknown values weigh nothing."""
+    """Log-odds that start at ``intercept`` and move by ``weights[trait][bucket]``. Unseen buckets weigh nothing."""
 
     intercept: float
     weights: Mapping[str, Mapping[str, float]]
@@ -44,9 +44,9 @@ class TraitModel:
     def score(self) -> Column:
         """The probability, given a ``traits`` column. It is a plain expression, and works on streams as well."""
         log_odds = F.lit(self.intercept)
-        for trait, by_value in self.weights.items():
-            table = F.from_json(F.lit(json.dumps(by_value)), "map<string,double>")
-            log_odds += F.zeroifnull(table[_value_of(trait)])
+        for trait, by_bucket in self.weights.items():
+            table = F.from_json(F.lit(json.dumps(by_bucket)), "map<string,double>")
+            log_odds += F.zeroifnull(table[_bucket_of(trait)])
         return F.round(1 / (1 + F.exp(-log_odds)), _DECIMALS)
 
 
@@ -66,14 +66,14 @@ def fit(examples: DataFrame, label: str) -> TraitModel:
     if not positives or not negatives:
         return TraitModel(math.log((positives + 1) / (negatives + 1)), {})
 
-    words = [F.concat(F.lit(f"{trait}="), _value_of(trait)) for trait in merged.schema["traits"].dataType.names]
+    words = [F.concat(F.lit(f"{trait}="), _bucket_of(trait)) for trait in merged.schema["traits"].dataType.names]
     merged = merged.withColumn("words", F.array(*words))
-    encoder = CountVectorizer(inputCol="words", outputCol="features", vocabSize=_MAX_WEIGHTS).fit(merged)
+    encoder = CountVectorizer(inputCol="words", outputCol="features", vocabSize=len(words) * _BUCKETS).fit(merged)
     fitted = LogisticRegression(weightCol="count", regParam=0.005, maxIter=15).fit(encoder.transform(merged))
     weights = defaultdict(dict)
     for word, weight in sorted(zip(encoder.vocabulary, fitted.coefficients.toArray().tolist())):
-        trait, _, value = word.partition("=")
-        weights[trait][value] = weight
+        trait, _, bucket = word.partition("=")
+        weights[trait][bucket] = weight
     return TraitModel(fitted.intercept, weights)
 
 
@@ -103,5 +103,5 @@ def fit_and_score(examples: DataFrame, label: str, score: str) -> DataFrame:
     return scored
 
 
-def _value_of(trait: str) -> Column:
-    return F.coalesce(F.col("traits")[trait].cast("string"), F.lit(""))
+def _bucket_of(trait: str) -> Column:
+    return F.pmod(F.xxhash64(F.col("traits")[trait]), F.lit(_BUCKETS)).cast("string")

@@ -1,6 +1,6 @@
 """A forecast of each wiki's hourly edits from its level and the rhythm of the day and the week."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from editlake.functions.clock import HOUR, hour_of_week, slot_number
@@ -10,15 +10,16 @@ from editlake.sources.scratch import materialize_measuring
 
 # A seasonal factor stays close to 1 until it rests on about this many edits.
 _PRIOR_EDITS = 20
-_FIRST_WEEKEND_HOUR = 5 * 24
+_FIRST_WEEKEND_HOUR, _WEEK_HOURS = 5 * 24, 7 * 24
 
 
-def backtest(stored_silver: DataFrame, horizon_hours: int = 48, training_hours: int = 28 * 24) -> DataFrame:
-    """Forecast the last ``horizon_hours`` from the hours before them, and set what happened beside it.
+def backtest(stored_silver: DataFrame, horizon_hours: int = 48) -> DataFrame:
+    """Forecast the last ``horizon_hours`` from all hours before them, and set what happened beside it.
 
     The forecast is a product of factors: for the hour of day and the weekend, which all wikis share, and for
     the wiki's own level and its own hour of day. Seasonal factors are shrunk towards 1, so a small wiki follows
-    the common rhythm instead of its own noise. No window or broadcast here has more rows than there are hours.
+    the common rhythm instead of its own noise. They are fitted to sums for each hour of the week, so a history of
+    any length gives a rhythm of 168 rows, and 24 sums for each wiki.
     """
     counts, span = materialize_measuring(
         count_edits(stored_silver, "server_name", slot_number("kafka_timestamp", HOUR).alias("hour")),
@@ -28,44 +29,55 @@ def backtest(stored_silver: DataFrame, horizon_hours: int = 48, training_hours:
     )
     last_hour = span["last"] or 0
     test_start = last_hour - horizon_hours + 1
-    first_hour = min(max(span["first"] or 0, test_start - training_hours), test_start)
-    hour = F.col("hour")
-    is_past = hour < test_start
+    hour, hour_of_day = F.col("hour"), (F.col("slot") % 24).alias("hour_of_day")
     counts = counts.filter(has("server_name"))
+    past = counts.filter(hour < test_start).withColumn("slot", hour_of_week(hour))
+    rhythm = _weekly_rhythm(past, min(span["first"] or 0, test_start), test_start)
 
-    rhythm = (
-        stored_silver.sparkSession.range(first_hour, last_hour + 1, numPartitions=1)
-        .toDF("hour")
-        .join(counts.groupBy("hour").agg(F.sum("edits").alias("edits")), "hour", "left")
-        .withColumns({"hour_of_day": hour_of_week(hour) % 24, "weekend": hour_of_week(hour) >= _FIRST_WEEKEND_HOUR})
-        .withColumn("rate", F.lit(1.0))
+    servers = (
+        past.groupBy("server_name", hour_of_day)
+        .agg(F.sum("edits").alias("edits"))
+        .groupBy("server_name")
+        .agg(
+            F.sum("edits").alias("own_edits"),
+            F.map_from_entries(F.collect_list(F.struct("hour_of_day", "edits"))).alias("own_by_hour"),
+        )
     )
-    rhythm = _fit_factor(rhythm, is_past, [], prior=0)
-    rhythm = _fit_factor(rhythm, is_past, ["hour_of_day"], prior=_PRIOR_EDITS)
-    rhythm = _fit_factor(rhythm, is_past, ["weekend"], prior=_PRIOR_EDITS)
-
     grid = (
-        counts.filter(is_past)
-        .select("server_name")
-        .distinct()
-        .withColumn("hour", F.explode(F.sequence(F.lit(first_hour).cast("long"), F.lit(last_hour))))
-        .join(F.broadcast(rhythm.drop("edits")), "hour")
-        .join(counts, ["server_name", "hour"], "left")
+        servers.withColumn("hour", F.explode(F.sequence(F.lit(test_start).cast("long"), F.lit(last_hour))))
+        .withColumn("slot", hour_of_week(hour))
+        .join(F.broadcast(rhythm), "slot")
+        .join(counts.filter(hour >= test_start), ["server_name", "hour"], "left")
     )
-    grid = _fit_factor(grid, is_past, ["server_name"], prior=0)
-    grid = _fit_factor(grid, is_past, ["server_name", "hour_of_day"], prior=_PRIOR_EDITS)
-    return grid.filter(~is_past).select(
+    level = F.col("own_edits") / F.col("expected")
+    observed_at_hour = F.zeroifnull(F.try_element_at("own_by_hour", "hour_of_day"))
+    own_rhythm = (observed_at_hour + _PRIOR_EDITS) / (level * F.col("expected_at_hour") + _PRIOR_EDITS)
+    return grid.select(
         "server_name",
         F.timestamp_seconds(hour * HOUR).alias("hour_start"),
         F.coalesce("edits", F.lit(0)).alias("actual_edits"),
-        F.col("rate").alias("forecast_edits"),
+        (F.col("rate") * level * own_rhythm).alias("forecast_edits"),
     )
 
 
-def _fit_factor(hours: DataFrame, is_past: Column, cells: list[str], prior: float) -> DataFrame:
-    """Scale ``rate`` in each cell by the ratio of past edits to those it predicts, with ``prior`` added to both."""
-    observed, expected = (
-        F.coalesce(F.sum(F.when(is_past, F.col(name))).over(Window.partitionBy(*cells)), F.lit(0)) + prior
-        for name in ("edits", "rate")
+def _weekly_rhythm(past: DataFrame, first_hour: int, end_hour: int) -> DataFrame:
+    """For each ``slot`` of the week: the hourly ``rate`` of all wikis, and the past edits that the rates predict."""
+    week = past.sparkSession.range(first_hour, first_hour + _WEEK_HOURS, numPartitions=1)
+    times_passed = F.ceil((end_hour - F.col("id")) / _WEEK_HOURS)
+    rhythm = (
+        week.select(hour_of_week(F.col("id")).alias("slot"), times_passed.alias("hours"), F.lit(1.0).alias("rate"))
+        .join(past.groupBy("slot").agg(F.sum("edits").alias("edits")), "slot", "left")
+        .withColumns({"hour_of_day": F.col("slot") % 24, "weekend": F.col("slot") >= _FIRST_WEEKEND_HOUR})
+    )
+    predicted = F.sum(F.col("rate") * F.col("hours"))
+    for cells, prior in ([], 0), (["hour_of_day"], _PRIOR_EDITS), (["weekend"], _PRIOR_EDITS):
+        cell = Window.partitionBy(*cells)
+        factor = F.try_divide(F.zeroifnull(F.sum("edits").over(cell)) + prior, predicted.over(cell) + prior)
+        rhythm = rhythm.withColumn("rate", F.col("rate") * F.zeroifnull(factor))
+    return rhythm.select(
+        "slot",
+        "hour_of_day",
+        "rate",
+        predicted.over(Window.partitionBy()).alias("expected"),
+        predicted.over(Window.partitionBy("hour_of_day")).alias("expected_at_hour"),
     )
-    return hours.withColumn("rate", F.col("rate") * F.coalesce(F.try_divide(observed, expected), F.lit(0.0)))

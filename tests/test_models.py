@@ -127,6 +127,21 @@ def test_forecast_learns_nothing_from_the_hours_that_it_predicts(spark):
     assert rows_of(busy.groupBy("server_name").count()) == [("long gone", 48), ("steady", 48)]
 
 
+def test_edits_of_two_months_ago_count_for_the_forecast(spark):
+    old = [{"server_name": "quiet", "kafka_timestamp": at(hours=hour)} for hour in range(168)] * 3
+    forecast = backtest(silver_rows(spark, [*old, {"kafka_timestamp": at(days=72, hours=-1)}]))
+    assert rows_of(forecast.groupBy().sum("forecast_edits")) == [(pytest.approx(len(old) * 2 / 70),)]
+
+
+def test_a_rare_value_counts_among_thousands_of_others(spark):
+    examples = spark.range(7502).selectExpr(
+        "'train' AS split", "id >= 7500 AS rare", "named_struct('namespace', id div 3) AS traits"
+    )
+    scored = examples.withColumn("score", classifier.fit(examples, "rare").score())
+    (_, common), (_, rare) = rows_of(scored.groupBy("rare").avg("score"))
+    assert rare > 100 * common
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_editor_clusters_are_tight(spark, data_root, scale):
     result = learning.editor_clusters(spark, str(data_root / scale))
