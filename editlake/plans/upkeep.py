@@ -43,7 +43,7 @@ def gold_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_replay_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite Bronze by day with each record once, and return the new table."""
-    stored = datasets.bronze_history(spark, data_dir, for_parsing=False)
+    stored = datasets.bronze_history(spark, data_dir)
     return maintenance.repair_bronze(stored, output_folder(spark, "repaired-bronze"))
 
 

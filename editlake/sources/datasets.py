@@ -10,7 +10,7 @@ from editlake.operators.gold import Aggregate
 from editlake.schemas import PARTITION
 from editlake.sources.lake import gold_table
 from editlake.sources.scratch import materialize, temporary_path
-from editlake.sources.storage import child, file_size, is_file
+from editlake.sources.storage import child
 from editlake.sources.topic import stream_files
 
 _SCHEMAS = {
@@ -25,19 +25,16 @@ _PARTIALS = {
     gold.SERVERS: "server_partials",
     gold.MINUTES: "minute_partials",
 }
-# Below this size, a file is too small to keep several tasks busy unless its rows are dealt out to them.
-_SMALL_FILE_BYTES = 16 * 2**20
-_BYTES_PER_PARSING_TASK = 100_000
 
 
 def feed_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The captured feed, one row per read."""
-    return _read(spark, data_dir, "feed_captures", spread=True)
+    return _read(spark, data_dir, "feed_captures")
 
 
 def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The captured feed as a stream."""
-    return _read(spark, data_dir, "feed_captures", spread=True, stream=True)
+    return _read(spark, data_dir, "feed_captures", stream=True)
 
 
 def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,12 +44,12 @@ def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the topic in the shape of Bronze rows, ready to be parsed."""
-    return as_text(_read(spark, data_dir, "topic_records", spread=True))
+    return as_text(_read(spark, data_dir, "topic_records"))
 
 
-def topic_stream(spark: SparkSession, data_dir: str, *, for_parsing: bool = True) -> DataFrame:
+def topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the topic as a stream."""
-    return _read(spark, data_dir, "topic_records", spread=for_parsing, stream=True)
+    return _read(spark, data_dir, "topic_records", stream=True)
 
 
 def topic_replay(spark: SparkSession, data_dir: str, steps: int) -> list[DataFrame]:
@@ -77,9 +74,9 @@ def topic_replay(spark: SparkSession, data_dir: str, steps: int) -> list[DataFra
     return [stream_files(spark, child(path, f"step={{{numbers}}}"), schemas.TOPIC_RECORD) for numbers in reached]
 
 
-def bronze_history(spark: SparkSession, data_dir: str, *, for_parsing: bool = True) -> DataFrame:
+def bronze_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored Bronze rows, among them copies from replayed batches."""
-    return _read(spark, data_dir, "bronze_history", spread=for_parsing)
+    return _read(spark, data_dir, "bronze_history")
 
 
 def silver_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,19 +99,9 @@ def all_partials(spark: SparkSession, data_dir: str) -> dict[Aggregate, DataFram
     return {aggregate: partials(spark, data_dir, aggregate) for aggregate in gold.AGGREGATES}
 
 
-def _read(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False, stream: bool = False) -> DataFrame:
-    """One table of a data folder. Set ``spread`` where its rows will cost far more to parse than to move.
-
-    A small file is a single row group, which only one task can read, so its rows are then dealt out first.
-    A larger table is never shuffled.
-    """
+def _read(spark: SparkSession, data_dir: str, name: str, *, stream: bool = False) -> DataFrame:
     path, schema = _path(data_dir, name), _SCHEMAS[name]
-    rows = stream_files(spark, path, schema) if stream else spark.read.schema(schema).parquet(path)
-    if not spread or not is_file(spark, path):
-        return rows
-    size = file_size(spark, path)
-    tasks = min(size // _BYTES_PER_PARSING_TASK, spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, "_metadata.row_index") if tasks > 1 and size < _SMALL_FILE_BYTES else rows
+    return stream_files(spark, path, schema) if stream else spark.read.schema(schema).parquet(path)
 
 
 def _path(data_dir: str, name: str) -> str:
