@@ -43,8 +43,12 @@ def audit_batches(partials: Partials) -> DataFrame:
 
 
 def gold_without_replays(aggregate: Aggregate, rows: DataFrame) -> DataFrame:
-    """Gold partials with each row once. Equal rows of different batches are no copies, and all stay."""
-    return rows.select(BATCH_ID, *aggregate.schema.names).distinct()
+    """Gold partials with each row once. Equal rows of different batches are no copies, and all stay.
+
+    So do all rows without a batch id, as nothing tells their copies from the equal rows of other batches.
+    """
+    rows = rows.select(BATCH_ID, *aggregate.schema.names)
+    return rows.filter(F.col(BATCH_ID).isNotNull()).distinct().unionByName(rows.filter(F.col(BATCH_ID).isNull()))
 
 
 def overcount(aggregate: Aggregate, before: DataFrame, after: DataFrame) -> DataFrame:

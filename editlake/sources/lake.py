@@ -6,14 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from editlake import schemas
 from editlake.config import Paths
-from editlake.operators.gold import AGGREGATES, Aggregate, add_up
+from editlake.operators.gold import AGGREGATES, MINUTES, Aggregate, add_up
 from editlake.sources.storage import child, make_folder
 from editlake.sources.tables import BatchTable, KeyedTable
 
 
 def gold_table(spark: SparkSession, aggregate: Aggregate, path: str, snapshot_path: str | None = None) -> KeyedTable:
     """The Gold table at ``path``. Give a ``snapshot_path`` to compact a table that must not be written to."""
-    return KeyedTable(spark, path, aggregate.schema, keys=aggregate.keys, fold=add_up, snapshot_path=snapshot_path)
+    return KeyedTable(
+        spark,
+        path,
+        aggregate.schema,
+        other_names={"minute_start": "minute"} if aggregate is MINUTES else {},
+        keys=aggregate.keys,
+        fold=add_up,
+        snapshot_path=snapshot_path,
+    )
 
 
 @dataclass(frozen=True)

@@ -2,11 +2,13 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_SUCCESS = "_SUCCESS"
+
 
 def child(folder: str, *names: str) -> str:
     """The path of ``names`` below ``folder``."""
@@ -25,15 +27,9 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The length of a file in bytes."""
-    file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).getLen()
-
-
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` ran to its end; the marker is the last thing that it creates."""
-    return exists(spark, child(folder, "_SUCCESS"))
+    return exists(spark, child(folder, _SUCCESS))
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -64,24 +60,43 @@ def working_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str
         file_system.delete(location, True)
 
 
-def numbered_folders(spark: SparkSession, parent: str, name: str) -> list[int]:
-    """The numbers, ascending, of the folders ``parent/<name>=<number>``; none if ``parent`` is missing."""
-    file_system, location = _locate(spark, parent)
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly in ``folder``; none if it is missing."""
+    file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
     # The listing comes over as one text. A call to the JVM for each entry would take seconds for a day of batches.
     entries = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
-    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(entries)
-    return sorted(map(int, re.findall(rf"/{name}=(-?\d+)[,}}]", listing)))
+    if not entries:
+        return []
+    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(entries)[1:-1]
+    return f",{listing}".split(f",{child(entries[0].getParent().toString(), '')}")[1:]
+
+
+def is_data(name: str) -> bool:
+    """Whether Spark reads a file or folder of this name. Markers, checksums and working folders are hidden."""
+    return not name.startswith(("_", "."))
+
+
+def numbers(entries: Iterable[str], name: str) -> list[int]:
+    """The numbers, ascending, of those ``entries`` that read ``<name>=<number>``."""
+    pattern = re.compile(rf"{name}=(-?\d+)")
+    return sorted(int(found[1]) for found in map(pattern.fullmatch, entries) if found)
+
+
+def numbered_folders(spark: SparkSession, parent: str, name: str) -> list[int]:
+    """The numbers, ascending, of the folders ``parent/<name>=<number>``; none if ``parent`` is missing."""
+    return numbers(names(spark, parent), name)
 
 
-def plain_files(spark: SparkSession, path: str) -> str | None:
-    """A pattern for the Parquet files directly in the folder ``path``, or for that one file; None without any."""
-    if is_file(spark, path):
-        return path
-    pattern = child(path, "*.parquet")
-    file_system, location = _locate(spark, pattern)
-    return pattern if file_system.globStatus(location) else None
+def publish_files(spark: SparkSession, finished: str, target: str) -> None:
+    """Move the files of a finished write into the folder ``target``, the success marker last. This can be resumed."""
+    make_folder(spark, target)
+    for name in [*filter(is_data, names(spark, finished)), _SUCCESS]:
+        file_system, source = _locate(spark, child(finished, name))
+        _, destination = _locate(spark, child(target, name))
+        if not file_system.exists(destination) and not file_system.rename(source, destination):
+            raise OSError(f"cannot move {name} from {finished} to {target}")
 
 
 def _locate(spark: SparkSession, path: str):

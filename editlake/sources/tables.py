@@ -6,8 +6,9 @@ unfinished one anew, and readers only look at finished ones. The result is ordin
 """
 
 import json
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+import re
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
@@ -15,16 +16,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from editlake.functions.clock import HOUR, day_sent, slot_number, utc_date
-from editlake.schemas import BATCH_ID, DATE, FOLDED_ROWS, LONG, columns
+from editlake.operators.combine import stack
+from editlake.schemas import BATCH_ID, DATE, FOLDED_ROWS, INT, LONG, columns
 from editlake.sources import storage
 
 # Some clusters turn the success marker off, and these tables depend on it.
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# A keyed table folds its newest batches whenever this many have gathered.
+BATCHES_PER_SNAPSHOT = 12
+# A snapshot is halved by the hash of its first key until its parts have about this many rows, ten times at most.
+ROWS_PER_KEY_RANGE = 250_000
+_KEY_RANGE, _KEY_BITS = "key_range", 10
+# What a snapshot comes after if it covers the table from its beginning.
+_WHOLE = -1
+
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, with the columns of ``schema``."""
-    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+    nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in schema)
     return spark.range(0).selectExpr(*nulls).limit(0)
 
 
@@ -64,7 +74,7 @@ def write_once(rows: DataFrame, path: str) -> DataFrame:
     """
     spark = rows.sparkSession
     if not storage.is_finished(spark, path):
-        if storage.plain_files(spark, path):
+        if any(map(storage.is_data, storage.names(spark, path))):
             raise FileExistsError(f"{path} holds an unfinished table; choose another folder")
         rows.write.mode("append").options(**_MARK_SUCCESS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -74,34 +84,42 @@ def write_once(rows: DataFrame, path: str) -> DataFrame:
 class BatchTable:
     """A table that grows by one folder per micro-batch.
 
-    With ``by_day``, each batch is further divided by ``dt`` so that readers can prune by date. Plain Parquet
-    files that another writer left at ``path`` are part of the table, so a job can take over an existing one.
+    With ``by_day``, each batch is further divided by ``dt`` so that readers can prune by date. Whatever another
+    writer left at ``path``, as plain, partitioned or nested files, is part of the table, so a job can take over an
+    existing one. Such files may call a column by its name in ``other_names``. Files that are not Parquet raise.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     by_day: bool = False
+    other_names: Mapping[str, str] = field(default_factory=dict)
 
     def append(self, rows: DataFrame, batch_id: int) -> bool:
         """Store ``rows`` as the batch, unless it is there already. Returns whether anything was written."""
         if self.holds(batch_id):
             return False
+        if not self._noted("first"):
+            self._note("first", batch_id)
         rows = rows.select(*self.schema.names)
-        writer = with_day(rows).write.partitionBy("dt") if self.by_day else rows.write
-        _finish(writer, self._folder(batch_id))
+        self._store(with_day(rows).write.partitionBy("dt") if self.by_day else rows.write, batch_id)
         return True
 
     def holds(self, batch_id: int) -> bool:
         """Whether the batch was written to its end."""
-        return self._is_finished(batch_id)
+        return storage.is_finished(self.spark, self._folder(batch_id))
 
     def next_batch_id(self) -> int:
         """The lowest batch id above all that were ever begun here."""
-        used = storage.numbered_folders(self.spark, self.path, BATCH_ID)
-        if (inherited := self._inherited_rows()) is not None:
-            used.append(inherited.agg(F.max(BATCH_ID)).first()[0] or 0)
-        return max(used, default=-1) + 1
+        entries = self._entries()
+        inherited = (rows.agg(F.max(BATCH_ID)).first()[0] or 0 for rows in self._inherited(entries))
+        return max([-1, *storage.numbers(entries, BATCH_ID), *inherited]) + 1
+
+    def give_up_unfinished(self) -> None:
+        """Keep a half-written batch out of the table for good, as no replay is going to finish it."""
+        entries = self._entries()
+        for batch_id in set(storage.numbers(entries, BATCH_ID)) - set(self._finished_batches(entries)):
+            self._note("given_up", batch_id)
 
     def current(self) -> DataFrame:
         """The content of the table, without the columns of its layout."""
@@ -109,19 +127,20 @@ class BatchTable:
 
     def read(self) -> DataFrame:
         """The rows, with their ``batch_id``, of all batches finished by now."""
-        inherited, finished = self._inherited_rows(), self._finished_batches()
-        if not finished:
-            return self.read_batches([]) if inherited is None else inherited
-        # Given one pattern rather than a path for each batch, Spark leaves the listing to the executors.
-        begun = _read_folders(self.spark, self.path, [self._folder("*")], self._stored_schema())
-        rows = begun.filter(F.col(BATCH_ID) <= finished[-1])
-        return rows if inherited is None else rows.unionByName(inherited)
+        entries = self._entries()
+        parts = self._inherited(entries)
+        if finished := self._finished_batches(entries):
+            # Given one pattern rather than a path for each batch, Spark leaves the listing to the executors.
+            begun = _read_folders(self.spark, self.path, [self._folder("[0-9-]*")], self._stored_schema())
+            unfinished = set(storage.numbers(entries, BATCH_ID)) - set(finished)
+            parts.append(begun.filter((F.col(BATCH_ID) <= finished[-1]) & ~F.col(BATCH_ID).isin(unfinished)))
+        return stack(parts or [self.read_batches([])])
 
     def read_after(self, batch_id: int) -> DataFrame:
         """The rows of the finished batches above the given one."""
-        rows = self.read_batches(n for n in self._finished_batches() if n > batch_id)
-        inherited = self._inherited_rows()
-        return rows if inherited is None else rows.unionByName(inherited.filter(F.col(BATCH_ID) > batch_id))
+        entries = self._entries()
+        later = self.read_batches(n for n in self._finished_batches(entries) if n > batch_id)
+        return stack([later, *(rows.filter(F.col(BATCH_ID) > batch_id) for rows in self._inherited(entries))])
 
     def read_batches(self, batch_ids: Iterable[int]) -> DataFrame:
         """The rows of the given batches. The rest of the table is not even listed."""
@@ -129,24 +148,44 @@ class BatchTable:
 
     def read_previous(self, batch_id: int) -> DataFrame:
         """The rows of the last finished batch before the given one."""
-        return self.read_batches([n for n in self._finished_batches() if n < batch_id][-1:])
+        if self.holds(batch_id - 1):
+            return self.read_batches([batch_id - 1])
+        return self.read_batches([n for n in self._finished_batches(self._entries()) if n < batch_id][-1:])
 
-    def _finished_batches(self) -> list[int]:
-        """A job begins no batch before the one ahead of it is done, so only the newest needs a look.
+    def _store(self, writer: DataFrameWriter, batch_id: int) -> None:
+        _finish(writer, self._folder(batch_id))
 
-        If a checkpoint is given up after a crash, its last batch counts with whatever it had committed.
-        """
-        begun = storage.numbered_folders(self.spark, self.path, BATCH_ID)
-        return begun if begun and self._is_finished(begun[-1]) else begun[:-1]
+    def _entries(self) -> list[str]:
+        return list(filter(storage.is_data, storage.names(self.spark, self.path)))
 
-    def _inherited_rows(self) -> DataFrame | None:
-        if (files := storage.plain_files(self.spark, self.path)) is None:
-            return None
-        rows = self.spark.read.schema(columns(self.schema, batch_id=LONG)).parquet(files)
-        return with_day(rows) if self.by_day else rows
+    def _finished_batches(self, entries: list[str]) -> list[int]:
+        """A job begins no batch before the one ahead of it is done or given up, so only the newest needs a look.
 
-    def _is_finished(self, batch_id: int) -> bool:
-        return storage.is_finished(self.spark, self._folder(batch_id))
+        Folders from before the first batch that was appended are another writer's, and need no marker.
+        """
+        begun = storage.numbers(entries, BATCH_ID)
+        if not begun:
+            return []
+        if not storage.is_finished(self.spark, self._folder(begun[-1])):
+            begun = begun[:-1] if any(first <= begun[-1] for first in self._noted("first")) else begun
+        return sorted(set(begun) - set(self._noted("given_up")))
+
+    def _inherited(self, entries: list[str]) -> list[DataFrame]:
+        """The rows outside the batch folders."""
+        others = [name for name in entries if not re.fullmatch(rf"{BATCH_ID}=-?\d+", name)]
+        if not others:
+            return []
+        aliases = {other: self.schema[name].dataType for name, other in self.other_names.items()}
+        either = {name: F.coalesce(name, other) for name, other in self.other_names.items()}
+        parts = _read_any_layout(self.spark, self.path, others, columns(self.schema, batch_id=LONG, **aliases))
+        parts = [rows.withColumns(either).select(*self.schema.names, BATCH_ID) for rows in parts]
+        return list(map(with_day, parts)) if self.by_day else parts
+
+    def _note(self, name: str, batch_id: int) -> None:
+        storage.make_folder(self.spark, storage.child(self.path, "_batches", f"{name}={batch_id}"))
+
+    def _noted(self, name: str) -> list[int]:
+        return storage.numbered_folders(self.spark, storage.child(self.path, "_batches"), name)
 
     def _folder(self, batch_id: int | str) -> str:
         return storage.child(self.path, f"{BATCH_ID}={batch_id}")
@@ -156,36 +195,73 @@ class BatchTable:
         return columns(batched, dt=DATE) if self.by_day else batched
 
 
+class StreamedTable(BatchTable):
+    """A table whose files a stream takes up the moment that they appear, marker or not.
+
+    A batch is therefore finished out of sight first. A replay only completes the move, so no file that a consumer
+    may have seen is ever written again.
+    """
+
+    def _store(self, writer: DataFrameWriter, batch_id: int) -> None:
+        staged = storage.child(self._folder(batch_id), "_staged")
+        if not storage.is_finished(self.spark, staged):
+            _finish(writer, staged)
+        storage.publish_files(self.spark, staged, self._folder(batch_id))
+
+
 def latest(name: str) -> Column:
     """The fold of an upserted table: a key's row from a later batch replaces its earlier ones."""
     return F.max_by(name, BATCH_ID)
 
 
+@dataclass(frozen=True)
+class _Snapshot:
+    """The folded rows of the batches above ``after`` and up to ``through``."""
+
+    after: int
+    through: int
+
+
 @dataclass(frozen=True, kw_only=True)
 class KeyedTable(BatchTable):
     """A table whose content is one row per key, folded from the rows that all batches wrote for that key.
 
     A batch writes only the keys that it touches, so its cost does not grow with the table. ``fold`` gives the
-    aggregate for each other column: :func:`latest` for upserts, or a sum for partial totals. Compaction stores
-    the folded rows as a snapshot, which readers then use in place of the batches that it covers.
+    aggregate for each other column: :func:`latest` for upserts, or a sum for partial totals.
+
+    Every few batches are folded into a snapshot, which readers use in their place. It also takes in the snapshots
+    before it that cover no more batches than it does. After ``n`` batches a reader thus opens about ``log n``
+    snapshots, and a row has been rewritten about ``log n`` times.
     """
 
     keys: Sequence[str]
     fold: Callable[[str], Column] = latest
     snapshot_path: str | None = None
 
+    def append(self, rows: DataFrame, batch_id: int) -> bool:
+        written = super().append(rows, batch_id)
+        through = self.compacted_through()
+        if batch_id - (_WHOLE if through is None else through) >= BATCHES_PER_SNAPSHOT:
+            self.compact(whole=False)
+        return written
+
     def current(self) -> DataFrame:
         """One row per key."""
         return self.merge(self.unmerged()).select(*self.schema.names)
 
-    def unmerged(self) -> DataFrame:
-        """The newest snapshot and all later batches. ``folded_rows`` tells how many rows each stands for."""
-        through = self.compacted_through()
-        unfolded = {FOLDED_ROWS: F.lit(1).cast(LONG)}
-        if through is None:
-            return self.read().withColumns(unfolded)
-        recent = self.read_after(through).withColumns(unfolded)
-        return recent.unionByName(self.spark.read.schema(recent.schema).parquet(self._snapshot(through)))
+    def unmerged(self, near: DataFrame | None = None) -> DataFrame:
+        """The snapshots in use and all later batches. ``folded_rows`` tells how many rows each stands for.
+
+        With ``near``, the parts of large snapshots that hold none of its values of the first key are not read.
+        """
+        snapshots = self._snapshots_in_use()
+        recent = self._unfolded(snapshots)
+        return recent.unionByName(self._read_snapshots(snapshots, near)) if snapshots else recent
+
+    def least_folded(self) -> DataFrame:
+        """The rows as they were written. If some that a snapshot covers have expired since, :meth:`unmerged`."""
+        written, unmerged = self.read(), self.unmerged()
+        return written if written.count() >= (unmerged.agg(F.sum(FOLDED_ROWS)).first()[0] or 0) else unmerged
 
     def merge(self, unmerged: DataFrame) -> DataFrame:
         """Fold rows of :meth:`unmerged` into one per key."""
@@ -194,21 +270,33 @@ class KeyedTable(BatchTable):
             *measures, F.max(BATCH_ID).alias(BATCH_ID), F.sum(FOLDED_ROWS).alias(FOLDED_ROWS)
         )
 
-    def compact(self) -> None:
-        """Fold everything stored so far into a new snapshot.
+    def compact(self, *, whole: bool = True) -> None:
+        """Fold everything stored so far, or else just the newest part, into a new snapshot.
 
         Nothing is changed or removed, and the snapshot counts only once it is finished. It is therefore safe
         to compact while the table is written and read, and to repeat a compaction that was stopped.
         """
-        rows = self.unmerged()
-        newest = rows.agg(F.max(BATCH_ID)).first()[0]
-        if newest is not None and not storage.is_finished(self.spark, self._snapshot(newest)):
-            _finish(self.merge(rows).write, self._snapshot(newest))
+        kept = self._snapshots_in_use()
+        recent = self._unfolded(kept)
+        newest = recent.agg(F.max(BATCH_ID)).first()[0]
+        if newest is None and len(kept) < 2:
+            return
+        through, taken = kept[-1].through if newest is None else max(newest, 0), []
+        while kept and (whole or kept[-1].through - kept[-1].after <= through - kept[-1].through):
+            taken.append(kept.pop())
+        folder = self._snapshot(_Snapshot(kept[-1].through if kept else _WHOLE, through))
+        if storage.is_finished(self.spark, folder) or (newest is None and not taken):
+            return
+
+        rows = recent.unionByName(self._read_snapshots(taken))
+        halvings = min((rows.count() // ROWS_PER_KEY_RANGE).bit_length(), _KEY_BITS)
+        ranged = self.merge(rows).withColumn(_KEY_RANGE, F.shiftright(self._finest_range(), _KEY_BITS - halvings))
+        _finish((ranged.hint("rebalance", _KEY_RANGE) if halvings else ranged).write.partitionBy(_KEY_RANGE), folder)
 
     def compacted_through(self) -> int | None:
         """The last batch that the newest finished snapshot covers."""
         begun = storage.numbered_folders(self.spark, self._snapshots(), "through")
-        return next((n for n in reversed(begun) if storage.is_finished(self.spark, self._snapshot(n))), None)
+        return next((n for n in reversed(begun) if self._longest_snapshot(n)), None)
 
     def holds(self, batch_id: int) -> bool:
         through = self.compacted_through()
@@ -218,11 +306,44 @@ class KeyedTable(BatchTable):
         through = self.compacted_through()
         return max(super().next_batch_id(), 0 if through is None else through + 1)
 
+    def _unfolded(self, snapshots: list[_Snapshot]) -> DataFrame:
+        rows = self.read_after(snapshots[-1].through) if snapshots else self.read()
+        return rows.withColumn(FOLDED_ROWS, F.lit(1).cast(LONG))
+
+    def _read_snapshots(self, snapshots: list[_Snapshot], near: DataFrame | None = None) -> DataFrame:
+        schema = columns(self.schema, batch_id=LONG, folded_rows=LONG)
+        folders = map(self._snapshot, snapshots)
+        rows = _read_folders(self.spark, self._snapshots(), folders, columns(schema, key_range=INT))
+        if near is not None:
+            finest = near.agg(F.collect_set(self._finest_range())).first()[0]
+            wanted = {0, *(number >> halvings for number in finest for halvings in range(_KEY_BITS + 1))}
+            rows = rows.filter(f"{_KEY_RANGE} IN ({', '.join(map(str, wanted))})")
+        return rows.select(*schema.names)
+
+    def _finest_range(self) -> Column:
+        """Key range 1 holds all keys, and the halves of range ``n`` are ``2n`` and ``2n + 1``."""
+        return 2**_KEY_BITS + F.pmod(F.hash(self.keys[0]), F.lit(2**_KEY_BITS))
+
+    def _snapshots_in_use(self) -> list[_Snapshot]:
+        """The fewest snapshots that cover the table as far as any does, oldest first."""
+        found, through = [], self.compacted_through()
+        while through not in (None, _WHOLE):
+            if not (snapshot := self._longest_snapshot(through)):
+                raise FileNotFoundError(f"{self._snapshots()} lacks the snapshot through batch {through}")
+            found.insert(0, snapshot)
+            through = snapshot.after
+        return found
+
+    def _longest_snapshot(self, through: int) -> _Snapshot | None:
+        begun = storage.numbered_folders(self.spark, storage.child(self._snapshots(), f"through={through}"), "after")
+        snapshots = (_Snapshot(after, through) for after in begun)
+        return next((one for one in snapshots if storage.is_finished(self.spark, self._snapshot(one))), None)
+
     def _snapshots(self) -> str:
         return self.snapshot_path or storage.child(self.path, "_snapshots")
 
-    def _snapshot(self, through: int) -> str:
-        return storage.child(self._snapshots(), f"through={through}")
+    def _snapshot(self, snapshot: _Snapshot) -> str:
+        return storage.child(self._snapshots(), f"through={snapshot.through}", f"after={snapshot.after}")
 
 
 @dataclass(frozen=True)
@@ -268,3 +389,20 @@ def _read_folders(spark: SparkSession, root: str, folders: Iterable[str], schema
     if not paths:
         return empty_table(spark, schema)
     return spark.read.schema(schema).option("basePath", root).parquet(*paths)
+
+
+def _read_any_layout(spark: SparkSession, root: str, entries: list[str], schema: StructType) -> list[DataFrame]:
+    """The rows below the given entries of the folder ``root``, or of ``root`` itself if it is a file."""
+    if storage.is_file(spark, root):
+        return [spark.read.schema(schema).parquet(root)]
+    partitions = {f"{name.partition('=')[0]}=*" for name in entries if "=" in name and not name.startswith(BATCH_ID)}
+    partitions.update(name for name in entries if name.startswith(f"{BATCH_ID}="))
+    parts = [_read_folders(spark, root, [storage.child(root, pattern)], schema) for pattern in sorted(partitions)]
+
+    if plain := {"*.parquet" if name.endswith(".parquet") else name for name in entries if "=" not in name}:
+        paths = [storage.child(root, pattern) for pattern in sorted(plain)]
+        parts.append(spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths))
+        buried = re.compile(f"/({'|'.join(set(schema.names) - {BATCH_ID})})=")
+        if plain != {"*.parquet"} and any(map(buried.search, parts[-1].inputFiles())):
+            raise ValueError(f"{root} has partition folders below other folders, where their values cannot be read")
+    return parts

@@ -37,7 +37,7 @@ class ArticleTotals(LiveView):
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         with cached(gold.edits_by_article(batch)) as added:
-            known = self.table.merge(narrow_to(self.table.unmerged(), added, self.keys))
+            known = self.table.merge(narrow_to(self.table.unmerged(near=added), added, self.keys))
             same_title = F.col("title").eqNullSafe(F.col("article_title"))
             upserted = added.toDF("title", "edits").join(known, same_title, "left").select(
                 F.col("title").alias("article_title"),
@@ -112,7 +112,8 @@ class HourlyTopArticles(WindowedView):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         # The eager cache runs the whole batch, and with it the update of the state, even if it is a replay.
         with cached(self._rank(batch), eager=True) as challengers:
-            holders = self.table.unmerged().join(challengers, "hour_start", "left_semi").select(*self.schema.names)
+            stored = self.table.unmerged(near=challengers)
+            holders = stored.join(challengers, "hour_start", "left_semi").select(*self.schema.names)
             contenders = holders.unionByName(challengers).groupBy("hour_start", "article_title")
             self.table.append(self._rank(contenders.agg(F.max("total_edits").alias("total_edits"))), batch_id)
 

@@ -69,6 +69,8 @@ class StreamJob(ABC):
         """
         if noted := storage.numbered_folders(self.spark, checkpoint, "first_batch_id"):
             return noted[0]
+        for table in self.tables():
+            table.give_up_unfinished()
         first = max(table.next_batch_id() for table in self.tables())
         storage.make_folder(self.spark, storage.child(checkpoint, f"first_batch_id={first}"))
         return first

@@ -1,5 +1,6 @@
 """Stored tables: replay, compaction, missing and damaged files, and rewrites."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -8,8 +9,8 @@ import pytest
 from editlake import maintenance, schemas
 from editlake.operators import gold, serving
 from editlake.plans import dashboard
-from editlake.schemas import LONG, columns
-from editlake.sources import datasets
+from editlake.schemas import LONG, TIME, columns
+from editlake.sources import datasets, tables
 from editlake.sources.lake import gold_table
 from editlake.sources.tables import write_once
 from tests.builders import at, deliver, silver_rows, table
@@ -60,7 +61,7 @@ def test_readers_see_the_snapshot_in_place_of_the_batches_that_it_covers(article
 
 def test_a_stopped_compaction_is_ignored_and_can_be_repeated(articles):
     add(articles, 0, A=1, B=1)
-    deliver(Path(articles.path) / "_snapshots" / "through=0", counts(A=1), schemas.GOLD_ARTICLES)
+    deliver(Path(articles.path) / "_snapshots" / "through=0" / "after=-1", counts(A=1), schemas.GOLD_ARTICLES)
     assert articles.compacted_through() is None
     assert rows_of(articles.current()) == [("A", 1), ("B", 1)]
     articles.compact()
@@ -78,6 +79,98 @@ def test_a_table_of_plain_files_can_be_taken_over(articles, inherited_batch):
         assert rows_of(articles.current()) == [("A", total)]
 
 
+def nest(rows, path: Path) -> None:
+    rows.filter("batch_id % 3 = 0").write.parquet(str(path / "older" / "exports"))
+    rows.filter("batch_id % 3 = 1").write.parquet(str(path / "newer.parquet"))
+    rows.filter("batch_id % 3 = 2").write.mode("append").parquet(str(path))
+
+
+def partition_without_markers(rows, path: Path) -> None:
+    rows.write.partitionBy("batch_id").parquet(str(path))
+    (path / "_SUCCESS").unlink()
+
+
+LAYOUTS = {
+    "by batch": lambda rows, path: rows.write.partitionBy("batch_id").parquet(str(path)),
+    "by measure and batch": lambda rows, path: rows.write.partitionBy("total_edits", "batch_id").parquet(str(path)),
+    "without markers": partition_without_markers,
+    "nested": nest,
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_another_writers_table_is_read_in_full_and_can_be_added_to(spark, crowded_dir, articles, layout):
+    rows = spark.read.parquet(str(crowded_dir / "article_partials.parquet")).filter("batch_id < 9")
+    LAYOUTS[layout](rows, Path(articles.path))
+    assert_same_rows(articles.read().select(*rows.columns), rows)
+    add(articles, articles.next_batch_id(), Unseen=1)
+    assert_same_rows(articles.current(), [*rows_of(gold.ARTICLES.merge(rows)), ("Unseen", 1)])
+
+
+def test_partition_values_that_cannot_be_read_are_an_error(articles):
+    deliver(Path(articles.path) / "export" / "article_title=A", [{"total_edits": 1}], columns(total_edits=LONG))
+    with pytest.raises(ValueError, match="partition folders"):
+        articles.read()
+
+
+def test_a_file_that_is_no_parquet_is_an_error(articles):
+    add(articles, 0, A=1)
+    (Path(articles.path) / "totals.csv").write_text("A,1")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        articles.read().collect()
+
+
+def test_inherited_minutes_may_be_called_minute(lake):
+    minutes = lake.gold(gold.MINUTES)
+    deliver(minutes.path, [{"minute": at(), "edits_per_minute": 2}], columns(minute=TIME, edits_per_minute=LONG))
+    deliver(minutes.path, [{"minute_start": at(), "edits_per_minute": 1}], schemas.GOLD_MINUTES)
+    assert rows_of(minutes.current()) == [(at(), 3)]
+
+
+def test_a_half_written_batch_that_was_given_up_never_shows(articles):
+    add(articles, 0, A=1)
+    deliver(Path(articles.path) / "batch_id=1", counts(A=100), schemas.GOLD_ARTICLES)
+    articles.give_up_unfinished()
+    add(articles, articles.next_batch_id(), A=2)
+    assert rows_of(articles.current()) == [("A", 3)]
+
+
+def test_the_files_that_a_reader_opens_do_not_grow_with_the_batches(articles, monkeypatch):
+    monkeypatch.setattr(tables, "BATCHES_PER_SNAPSHOT", 2)
+    for batch_id in range(23):
+        articles.append(table(articles.spark, counts(A=1), schemas.GOLD_ARTICLES).coalesce(1), batch_id)
+        assert len(articles.unmerged().inputFiles()) == (batch_id + 1).bit_count()
+    assert rows_of(articles.current()) == [("A", 23)]
+    articles.compact()
+    assert rows_of(articles.unmerged()) == [("A", 23, 22, 23)]
+
+
+def test_a_lookup_reads_only_its_part_of_a_large_snapshot(articles, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_KEY_RANGE", 50)
+    add(articles, 0, **{f"T{n}": n for n in range(400)})
+    articles.compact()
+    nearby = rows_of(articles.unmerged(near=table(articles.spark, counts(T7=1), schemas.GOLD_ARTICLES)))
+    assert ("T7", 7, 0, 1) in nearby and len(nearby) < 50
+    assert articles.current().count() == 400
+
+
+def test_a_repair_keeps_the_edits_of_expired_batches(articles, tmp_path):
+    add(articles, 0, A=100)
+    articles.compact()
+    add(articles, 1, A=1)
+    shutil.rmtree(Path(articles.path) / "batch_id=0")
+    report = maintenance.repair_gold({gold.ARTICLES: articles.least_folded()}, str(tmp_path / "repaired"))
+    assert rows_of(report) == [("gold_articles", 2, 2, 101, 101)]
+
+
+@pytest.mark.parametrize(("batch_id", "edits"), [(None, 3), (5, 1)])
+def test_a_repair_takes_equal_rows_for_copies_only_within_a_known_batch(articles, tmp_path, batch_id, edits):
+    deliver(articles.path, [counts(A=1)[0] | {"batch_id": batch_id}] * 3, columns(schemas.GOLD_ARTICLES, batch_id=LONG))
+    articles.compact()
+    report = maintenance.repair_gold({gold.ARTICLES: articles.least_folded()}, str(tmp_path / "repaired"))
+    assert rows_of(report) == [("gold_articles", 3, edits, 3, edits)]
+
+
 def test_missing_tables_are_empty(spark, tmp_path):
     assert rows_of(dashboard.kpi_overview(spark, str(tmp_path))) == [(0, 0, 0, 0, 0)]
     assert rows_of(dashboard.dashboard_refresh(spark, str(tmp_path))) == []
