@@ -4,6 +4,8 @@ Both give streams with the columns of :data:`editlake.schemas.TOPIC_RECORD`, and
 :func:`editlake.operators.feed.outgoing_records`.
 """
 
+import json
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +14,9 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from editlake.operators.feed import READ_ORDER
-from editlake.operators.ordered import Running, running
-from editlake.operators.skew import even_chunks
 from editlake.schemas import INT, LONG, TOPIC_RECORD, columns
 from editlake.sources import storage
-from editlake.sources.tables import BatchTable
+from editlake.sources.tables import BatchTable, StreamedTable
 
 # A backlog is worked off in batches of at most this size, so that a failure never costs more than one of them.
 MAX_BYTES_PER_BATCH = 64 * 2**30
@@ -51,6 +51,11 @@ class KafkaTopic:
     starting_offsets: str = "latest"
     fail_on_data_loss: bool = False
 
+    @property
+    def starts_at_end(self) -> bool:
+        """Whether a new consumer may miss what was published before its first batch."""
+        return self.starting_offsets != "earliest"
+
     def stream(self) -> DataFrame:
         """The records. By default a new consumer starts at the end, and expired offsets do not stop it."""
         options = {
@@ -95,11 +100,12 @@ class FolderTopic:
     path: str
     name: str = "changes"
     partitions: int = 8
+    starts_at_end = False
 
     @property
     def records(self) -> BatchTable:
         """The published records."""
-        return BatchTable(self.spark, self.path, columns(TOPIC_RECORD, capture_id=LONG, frame_no=INT))
+        return StreamedTable(self.spark, self.path, columns(TOPIC_RECORD, capture_id=LONG, frame_no=INT))
 
     def stream(self) -> DataFrame:
         """The records, from the first on."""
@@ -107,28 +113,41 @@ class FolderTopic:
         return stream_files(self.spark, self.path, TOPIC_RECORD)
 
     def publish(self, records: DataFrame, batch_id: int) -> None:
-        """Store ``records`` under the next free offsets, with the time of their read as broker time."""
-        placed = records.withColumn("kafka_partition", F.pmod(F.hash("key_bytes"), F.lit(self.partitions)))
-        numbered = running(
-            placed,
-            keys=["kafka_partition"],
-            order=READ_ORDER,
-            chunk=even_chunks(placed, ["kafka_partition"], READ_ORDER),
-            number=Running(F.sum, F.lit(1)),
-        )
-        # One row for each of the fixed number of partitions.
-        sizes = self._sizes.read_previous(batch_id).drop("batch_id")
-        addressed = numbered.join(F.broadcast(sizes), "kafka_partition", "left").withColumns(
+        """Store ``records`` under the next free offsets, with the time of their read as broker time.
+
+        The records are numbered in the tasks that hold them, and are never shuffled. Counting them for each task and
+        partition tells where each task's offsets begin. Tasks go by their earliest read, and so do the records of a
+        task. ``records`` are read twice and must lie the same way both times, as those from files or a cache do.
+        """
+        partition = F.pmod(F.hash("key_bytes"), F.lit(self.partitions))
+        placed = records.withColumn("kafka_partition", partition)
+        cell = F.spark_partition_id() * self.partitions + F.col("kafka_partition")
+        # There are few of these: the size of a batch, and with it the number of its tasks, is bounded.
+        cells = placed.withColumn("cell", cell).groupBy("cell").agg(F.min(F.unix_micros("received_at")), F.count("*"))
+        tally = sorted(cells.collect())
+        sizes = Counter(dict(self._sizes.read_previous(batch_id).drop("batch_id").collect()))
+
+        # A record's offset is its index among the sorted rows of its task, plus a shift that is the same for its cell.
+        shifts, in_task = [0] * (tally[-1][0] + 1 if tally else 0), Counter()
+        for number, _, count in tally:
+            shifts[number] = -in_task[number // self.partitions]
+            in_task[number // self.partitions] += count
+        for number, _, count in sorted(tally, key=lambda row: row[1] or 0):
+            shifts[number] += sizes[number % self.partitions]
+            sizes[number % self.partitions] += count
+
+        index = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast(LONG), 33)
+        addressed = placed.sortWithinPartitions("kafka_partition", *READ_ORDER).withColumns(
             {
                 "kafka_topic": F.lit(self.name),
-                "kafka_offset": F.coalesce("size", F.lit(0)) + F.col("number") - 1,
+                "kafka_offset": index + F.from_json(F.lit(json.dumps(shifts)), "array<long>")[cell],
                 "kafka_timestamp": F.col("received_at"),
             }
         )
         self.records.append(addressed, batch_id)
-
-        grown = sizes.unionByName(placed.select("kafka_partition", F.lit(1).alias("size")))
-        self._sizes.append(grown.groupBy("kafka_partition").agg(F.sum("size").alias("size")), batch_id)
+        grown = F.lit([sizes[number] for number in range(self.partitions)]).cast("array<long>")
+        grown = self.spark.range(0, 1, numPartitions=1).select(F.posexplode(grown).alias("kafka_partition", "size"))
+        self._sizes.append(grown, batch_id)
 
     def tables(self) -> list[BatchTable]:
         """The tables that publishing writes to."""

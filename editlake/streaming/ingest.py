@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editlake.operators import feed
+from editlake.operators.combine import side_by_side
 from editlake.sources.lake import Lake
 from editlake.sources.scratch import cached
 from editlake.sources.tables import BatchTable
@@ -35,10 +36,12 @@ class FeedIngest(StreamJob):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as frames:
             sent, rejected = frames.agg(F.count_if(feed.is_accepted()), F.count_if(feed.is_rejected())).first()
+            writes = []
             if rejected:
-                self.lake.feed_quarantine.append(feed.rejected_frames(frames).hint("rebalance"), batch_id)
+                writes.append((self.lake.feed_quarantine.append, feed.rejected_frames(frames).hint("rebalance")))
             if sent:
-                self.topic.publish(feed.outgoing_records(frames), batch_id)
+                writes.append((self.topic.publish, feed.outgoing_records(frames)))
+            side_by_side(self.spark, lambda write: write[0](write[1], batch_id), writes)
         _log.info("Batch %d: %d frames sent, %d rejected", batch_id, sent, rejected)
 
     def tables(self) -> Sequence[BatchTable]:

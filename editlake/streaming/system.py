@@ -16,15 +16,15 @@ from editlake.streaming.medallion import MedallionLoad
 
 def catch_up(lake: Lake, topic: Topic, captures: DataFrame) -> None:
     """Carry all that the stream of ``captures`` holds through the topic into Bronze, Silver and Gold."""
-    lake.create_folders()
+    _prepare(lake, topic)
     FeedIngest(lake, topic).catch_up(captures)
     MedallionLoad(lake).catch_up(topic.stream())
 
 
 @contextmanager
 def running(lake: Lake, topic: Topic, captures: DataFrame, every_seconds: int) -> Iterator[None]:
-    """Keep both jobs running until the block ends. The consumer starts first, so that it misses no record."""
-    lake.create_folders()
+    """Keep both jobs running until the block ends."""
+    _prepare(lake, topic)
     with ExitStack() as jobs:
         jobs.callback(MedallionLoad(lake).start(topic.stream(), every_seconds).stop)
         jobs.callback(FeedIngest(lake, topic).start(captures, every_seconds).stop)
@@ -45,3 +45,10 @@ def headline(lake: Lake, topic: FolderTopic) -> DataFrame:
             leader.toDF("top_article", "top_article_edits"),
         ]
     )
+
+
+def _prepare(lake: Lake, topic: Topic) -> None:
+    """Create the folders, and have a consumer that would start at the end fix its offsets before anything is sent."""
+    lake.create_folders()
+    if topic.starts_at_end:
+        MedallionLoad(lake).catch_up(topic.stream())

@@ -4,14 +4,21 @@ import json
 import logging
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from editlake import schemas
 from editlake.operators import feed
 from editlake.plans.ingest import feed_ingest, feed_to_dashboard
-from editlake.sources.topic import FolderTopic, stream_files
+from editlake.sources import storage
+from editlake.sources.tables import BatchTable, StreamedTable
+from editlake.sources.topic import FolderTopic, KafkaTopic, stream_files
+from editlake.streaming import system
 from editlake.streaming.ingest import FeedIngest
+from editlake.streaming.job import StreamJob
+from editlake.streaming.medallion import BronzeLoad
 from tests import by_hand, odd_json
 from tests.builders import at, capture, deliver, table
 from tests.compare import rows_of
@@ -90,6 +97,52 @@ def test_ingest_resumes_after_a_crash_with_every_frame_once(spark, lake, crowded
     assert lake.feed_quarantine.read().count() == count_rejected(crowded.feed_captures)
 
 
+@pytest.mark.parametrize("files_moved", [0, 1, 99])
+def test_a_load_between_a_crash_in_publishing_and_its_replay_doubles_nothing(spark, lake, crowded, files_moved):
+    def move_some_and_fail(_, finished: str, target: str):
+        for file in sorted(Path(finished).glob("*.parquet"))[:files_moved]:
+            file.rename(Path(target, file.name))
+        raise OSError("staged crash")
+
+    topic = FolderTopic(spark, lake.paths.topic)
+    for part in range(2):
+        deliver(lake.paths.feed, crowded.feed_captures[part::2], schemas.FEED_CAPTURE)
+    captures = stream_files(spark, lake.paths.feed, schemas.FEED_CAPTURE)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="staged crash"):
+        patch.setattr(storage, "publish_files", move_some_and_fail)
+        FeedIngest(lake, topic).catch_up(captures)
+    BronzeLoad(lake).catch_up(topic.stream())
+    FeedIngest(lake, topic).catch_up(captures)
+    BronzeLoad(lake).catch_up(topic.stream())
+
+    loaded = rows_of(lake.bronze.read().select(*schemas.COORDINATES))
+    assert len(loaded) == len(set(loaded)) == topic.records.read().count() == len(by_hand.published(crowded.feed_captures))
+
+
+def test_records_are_numbered_in_read_order_without_a_shuffle(spark, lake, monkeypatch, capsys):
+    def explain_and_append(records, rows, batch_id):
+        rows.explain()
+        return BatchTable.append(records, rows, batch_id)
+
+    monkeypatch.setattr(StreamedTable, "append", explain_and_append)
+    for numbers in ([5, 3, 4], [2, 0, 1]):
+        reads = [capture(n, 'data: {"title":"A"}', at(seconds=n)) for n in numbers]
+        deliver(lake.paths.feed, reads, schemas.FEED_CAPTURE)
+    topic = FolderTopic(spark, lake.paths.topic)
+    FeedIngest(lake, topic).catch_up(stream_files(spark, lake.paths.feed, schemas.FEED_CAPTURE))
+    plan = capsys.readouterr().out
+    assert "value_bytes" in plan and "Exchange" not in plan
+    assert rows_of(topic.records.read().select("capture_id", "kafka_offset")) == [(n, n) for n in range(6)]
+
+
+def test_a_consumer_that_starts_at_the_end_has_its_offsets_before_anything_is_sent(spark, lake, monkeypatch):
+    order = []
+    monkeypatch.setattr(KafkaTopic, "stream", lambda _: None)
+    monkeypatch.setattr(StreamJob, "catch_up", lambda job, _: order.append(job.name))
+    system.catch_up(lake, KafkaTopic(spark, "broker.example:9092", "changes"), captures=None)
+    assert order == ["load", "ingest", "load"]
+
+
 def test_ingest_logs_its_counts_and_takes_heartbeats_for_no_error(spark, lake, caplog):
     body = ':beat\n\ndata:  \n\ndata: {"title":"A"}\n\ndata: {"title":\n\ndata: {}'
     deliver(lake.paths.feed, [capture(1, body)], schemas.FEED_CAPTURE)
