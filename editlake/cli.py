@@ -57,15 +57,15 @@ class Commands:
             time.sleep(self.settings.refresh_seconds)
             self._refresh_dashboard(output)
 
-    def run_all(self, once: bool) -> None:
+    def run_all(self, once: bool, output: str | None) -> None:
         """Run ingest, load and dashboard in one application."""
         if once:
             system.catch_up(self._lake, self._topic, self._captures.stream())
-            self._refresh_dashboard()
+            self._refresh_dashboard(output)
             return
         with system.running(self._lake, self._topic, self._captures.stream(), self.settings.trigger_seconds):
             while not self.spark.streams.awaitAnyTermination(self.settings.refresh_seconds):
-                self._refresh_dashboard()
+                self._refresh_dashboard(output)
 
     def live(self, name: str, once: bool, lateness: str | None, seed: bool) -> None:
         """Keep a live view current from the topic."""
@@ -91,16 +91,23 @@ class Commands:
         tables = [*map(lake.gold, gold.AGGREGATES), *(view(lake).table for view in VIEWS.values())]
         maintenance.compact([table for table in tables if isinstance(table, KeyedTable)])
 
-    def audit(self) -> None:
+    def audit(self, output: str | None) -> None:
         """Show the batches on which the Gold tables disagree, the hours that Silver lacks, and the outages."""
         lake = self._lake
-        _deliver(repair.audit_batches(self._gold_batches()).filter("NOT consistent"))
-        _deliver(repair.reconcile_layers(lake.bronze.read(), lake.silver.read()).filter("missing_from_silver > 0"))
-        _deliver(serving.outages(lake.gold(gold.MINUTES).unmerged()))
+        batches = repair.audit_batches({aggregate: lake.gold(aggregate).read() for aggregate in gold.AGGREGATES})
+        hours = repair.reconcile_layers(lake.bronze.read(), lake.silver.read())
+        findings = {
+            "inconsistent_batches": batches.filter("NOT consistent"),
+            "incomplete_hours": hours.filter("missing_from_silver > 0"),
+            "outages": serving.outages(lake.gold(gold.MINUTES).unmerged()),
+        }
+        for name, rows in findings.items():
+            _deliver(rows, output and child(output, name))
 
     def repair_gold(self, target: str) -> None:
         """Write the Gold tables to a new folder without replayed rows, and show the overcount."""
-        _deliver(maintenance.repair_gold(self._gold_batches(), target))
+        stored = {aggregate: self._lake.gold(aggregate).least_folded() for aggregate in gold.AGGREGATES}
+        _deliver(maintenance.repair_gold(stored, target))
 
     def rebuild_gold(self, target: str) -> None:
         """Compute the Gold tables anew from Silver, in a new folder."""
@@ -150,16 +157,13 @@ class Commands:
     def _captures(self) -> CaptureFolder:
         return CaptureFolder(self.spark, self.settings.paths.feed, as_text=self.settings.feed_format == "text")
 
-    def _gold_batches(self) -> gold.Partials:
-        return {aggregate: self._lake.gold(aggregate).read() for aggregate in gold.AGGREGATES}
-
     def _run(self, job: StreamJob, source: DataFrame, once: bool) -> None:
         if once:
             job.catch_up(source)
         else:
             job.start(source, self.settings.trigger_seconds).awaitTermination()
 
-    def _refresh_dashboard(self, output: str | None = None) -> None:
+    def _refresh_dashboard(self, output: str | None) -> None:
         refresh = serving.refresh(self._lake.gold_partials())
         if not refresh.has_data:
             print("No data yet: all four Gold tables are empty.")
@@ -215,13 +219,13 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--strict", action="store_true", help="quarantine records that do not fit the event schema")
     load.add_argument("--keep-progress", action="store_true", help="store each batch's figures in a table")
     add(Commands.dashboard, once, output)
-    add(Commands.run_all, once)
+    add(Commands.run_all, once, output)
     live = add(Commands.live, once, one_of=VIEWS)
     live.add_argument("--seed", action="store_true", help="start from the lake, if the topic is read from its end")
     live.add_argument("--lateness", help='bound the state by ignoring records later than this, such as "2 days"')
     add(Commands.show, output, one_of=VIEWS)
     add(Commands.compact)
-    add(Commands.audit)
+    add(Commands.audit, output)
     add(Commands.repair_gold, target)
     add(Commands.rebuild_gold, target)
     add(Commands.repair_bronze, target, days)
@@ -247,5 +251,9 @@ def _print_dashboard(refresh: serving.Refresh) -> None:
 def _deliver(rows: DataFrame, output: str | None = None) -> None:
     if output:
         rows.write.parquet(output)
-    else:
+        return
+    with cached(rows):
+        count = rows.count()
         rows.show(_CONSOLE_ROWS, truncate=60)
+    if count > _CONSOLE_ROWS:
+        print(f"{count} rows in all; --output writes them.")

@@ -2,6 +2,7 @@
 
 import shutil
 import time
+from dataclasses import replace
 
 import pytest
 
@@ -67,8 +68,9 @@ def test_the_dashboard_counts_each_edit_once_after_a_rerun_and_a_compaction(run,
     assert all(name in shown for name in ("minute_series", "gold_articles", "gold_metrics", "gold_servers"))
 
 
-def test_a_refresh_can_be_written_for_a_front_end(spark, run, filled, tmp_path):
-    run("dashboard", "--once", "--output", tmp_path)
+@pytest.mark.parametrize("command", ["dashboard", "run-all"])
+def test_a_refresh_can_be_written_for_a_front_end(spark, run, filled, tmp_path, command):
+    run(command, "--once", "--output", tmp_path)
     assert {path.name for path in tmp_path.iterdir()} == {"figures", "gold_articles", "gold_metrics", "gold_servers"}
     figures = spark.read.parquet(str(tmp_path / "figures")).drop("refreshed_at")
     assert_same_rows(figures, serving.figures(filled.gold_partials()))
@@ -80,6 +82,15 @@ def test_the_audit_finds_no_fault_in_tables_that_the_job_wrote(run, filled, caps
     assert (batches.count("\n|"), hours.count("\n|")) == (1, 1)
 
 
+def test_the_audit_counts_and_writes_more_findings_than_it_shows(spark, run, filled, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(cli, "_CONSOLE_ROWS", 2)
+    outages = serving.outages(filled.gold(gold.MINUTES).unmerged())
+    run("audit")
+    assert f"{outages.count()} rows in all" in capsys.readouterr().out
+    run("audit", "--output", tmp_path)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "outages")), outages)
+
+
 def test_a_live_view_can_be_kept_and_shown(run, filled, written):
     run("live", "minute_counts", "--once", "--lateness", "30 days")
     assert rows_of(written("show", "minute_counts").groupBy().sum()) == [(filled.silver.read().count(),)]
@@ -110,6 +121,8 @@ def test_rewriting_a_sound_layer_changes_no_row(spark, run, filled, tmp_path, co
     run(command, tmp_path)
     stored = getattr(filled, layer).current()
     assert_same_rows(spark.read.parquet(str(tmp_path)).select(*stored.columns), stored)
+    moved = Lake(spark, replace(filled.paths, **{layer: str(tmp_path)}))
+    assert_same_rows(getattr(moved, layer).current(), stored)
 
 
 @pytest.mark.parametrize("command", ["daily-metrics", "weekly-editors"])
