@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from editlake.functions.clock import DAY, MINUTE, minute_label, round_down, slot_number
 from editlake.operators.combine import one_row, stack
 from editlake.operators.gold import ARTICLES, METRICS, MINUTES, SERVERS, Aggregate, Partials
-from editlake.operators.ordered import Running, running, with_neighbours
+from editlake.operators.ordered import with_neighbours
 from editlake.operators.ranking import top
 from editlake.schemas import BATCH_ID, FOLDED_ROWS
 
@@ -128,27 +128,25 @@ def contents(partials: Partials) -> DataFrame:
 
 
 def figures(partials: Partials) -> DataFrame:
-    """Every number of the dashboard as ``(section, position, label, figure)``."""
-    named = [F.struct(F.lit(name).alias("label"), F.col(name).alias("figure")) for name in _HEADLINE_FIGURES]
-    headline = (
-        kpi_overview(partials)
-        .select(F.posexplode(F.array(*named)).alias("index", "kpi"))
-        .select((F.col("index") + 1).alias("position"), "kpi.*")
-    )
-    series = running(
-        minute_totals(partials[MINUTES]),
-        keys=[],
-        order=["minute"],
-        chunk=slot_number("minute", DAY),
-        position=Running(F.sum, F.lit(1)),
-    )
+    """Every number of the dashboard as ``(section, position, label, figure)``.
+
+    Each table is merged once: headline figures and rankings read the same totals, so Spark reuses their shuffle.
+    """
+    articles, servers = ARTICLES.merge(partials[ARTICLES]), SERVERS.merge(partials[SERVERS])
+    leaders = top_servers(partials[SERVERS])
+    shown_edits = F.when(F.col("position") <= SHARE_SERVERS, F.col("total_edits"))
+    leaders = leaders.withColumn("share", F.try_divide(100.0 * shown_edits, F.sum(shown_edits).over(Window.partitionBy())))
+    by_section = F.create_map(F.lit("top_servers"), F.col("total_edits").cast("double"), F.lit("server_share"), "share")
+    server_figures = leaders.select("position", "wiki_language", F.explode(by_section).alias("section", "figure"))
+    server_figures = server_figures.filter((F.col("section") == "top_servers") | (F.col("position") <= SHARE_SERVERS))
     return stack(
         [
-            _section("kpi", headline, F.col("label"), "figure"),
+            _headline(articles, total_edits=F.sum("total_edits"), unique_articles=_count_all("total_edits")),
+            _headline(servers, active_languages=_count_all("edit_count")),
+            _headline(partials[MINUTES], time_points=F.sum(FOLDED_ROWS)),
             _section("top_articles", top_articles(partials[ARTICLES]), F.col("article_title"), "total_edits"),
-            _section("top_servers", top_servers(partials[SERVERS]), F.col("wiki_language"), "total_edits"),
-            _section("server_share", server_shares(partials[SERVERS]), F.col("wiki_language"), "share_percent"),
-            _section("minute_series", series, minute_label("minute"), "edits_per_minute"),
+            _section(F.col("section"), server_figures, F.col("wiki_language"), "figure"),
+            _section("minute_series", _numbered_minutes(partials[MINUTES]), minute_label("minute"), "edits_per_minute"),
         ]
     )
 
@@ -175,7 +173,33 @@ def refresh(partials: Partials) -> Refresh:
     )
 
 
-def _section(name: str, rows: DataFrame, label: Column, figure: str) -> DataFrame:
+def _headline(rows: DataFrame, **aggregates: Column) -> DataFrame:
+    entries = [
+        F.struct(
+            F.lit(_HEADLINE_FIGURES.index(name) + 1).alias("position"),
+            F.lit(name).alias("label"),
+            F.zeroifnull(figure).alias("figure"),
+        )
+        for name, figure in aggregates.items()
+    ]
+    return _section("kpi", rows.agg(F.array(*entries).alias("kpis")).select(F.inline("kpis")), F.col("label"), "figure")
+
+
+def _count_all(measure: str) -> Column:
+    """``count(*)`` that keeps ``measure`` from being pruned, which would make the totals below it another shuffle."""
+    return F.count(measure) + F.count_if(F.isnull(measure))
+
+
+def _numbered_minutes(minute_partials: DataFrame) -> DataFrame:
+    """The minute totals with their ``position``. They are put in order as one row for each day."""
+    points = F.sort_array(F.collect_list(F.struct("minute", "edits_per_minute"))).alias("points")
+    days = minute_totals(minute_partials).groupBy(slot_number("minute", DAY).alias("day")).agg(points)
+    earlier = F.sum(F.size("points")).over(Window.orderBy("day")) - F.size("points")
+    minutes = days.withColumn("earlier", earlier).select("earlier", F.posexplode("points").alias("index", "point"))
+    return minutes.select((F.col("earlier") + F.col("index") + 1).alias("position"), "point.*")
+
+
+def _section(name: Column | str, rows: DataFrame, label: Column, figure: str) -> DataFrame:
     return rows.select(
         F.lit(name).alias("section"),
         F.col("position").cast("int"),

@@ -34,6 +34,19 @@ def test_every_plan_is_documented():
     assert set(re.findall(r"\*\*`(\w+)`\*\*", catalogue)) == set(PLANS)
 
 
+@pytest.mark.parametrize(
+    ("name", "order"),
+    [
+        ("minute_series", "minute"),
+        ("merged_articles", "total_edits DESC, article_title NULLS FIRST"),
+        ("merged_servers", "edit_count DESC, wiki_language"),
+    ],
+)
+def test_rows_come_in_the_promised_order(spark, crowded_dir, name, order):
+    expected = run_sql(crowded_dir, f"FROM ${{{name}}} ORDER BY {order}")
+    assert PLANS[name](spark, str(crowded_dir)).toArrow().to_pylist() == expected.to_pylist()
+
+
 class TestSuppliedTables:
     @pytest.fixture(scope="class")
     @classmethod
