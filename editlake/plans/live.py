@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from editlake.operators import gold
-from editlake.plans import REPLAY_STEPS, new_lake
+from editlake.plans import new_lake
 from editlake.sources import datasets
 from editlake.streaming.articles import ArticleBursts, ArticleTotals, HourlyTopArticles, PageState
 from editlake.streaming.dedup import UniqueEdits
@@ -23,10 +23,14 @@ def live_event_time_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _caught_up(EventTimeMinutes, spark, data_dir)
 
 
-def live_closed_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each minute's count as it was closed after ten minutes, and the edits that came too late for it."""
+def live_closed_minutes(spark: SparkSession, data_dir: str, batches: int = 6) -> DataFrame:
+    """Each minute's count as it was closed after ten minutes, and the edits that came too late for it.
+
+    The topic is replayed in so many ``batches``. A watermark moves only between batches, so the more there are, the
+    more of the stragglers come too late; a live job has one for every trigger.
+    """
     view = ClosedMinutes(new_lake(spark, ClosedMinutes.name))
-    for arrived in datasets.topic_replay(spark, data_dir, REPLAY_STEPS):
+    for arrived in datasets.topic_replay(spark, data_dir, batches):
         view.catch_up(arrived)
     return view.result()
 

@@ -1,53 +1,54 @@
 """A Silver table in which every change occurs once, although retried sends put some on the topic twice."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editlake.functions.edits import has
-from editlake.schemas import COORDINATES, EDIT, SILVER
+from editlake.schemas import COORDINATES, EDIT, SEND_ORDER, SILVER
 from editlake.sources.tables import BatchTable
 from editlake.streaming.view import WindowedView
 
+# With a lateness, the copies of a change are thinned out in this many lanes before they meet.
+_LANES = 64
+
 
 class UniqueEdits(WindowedView):
     """Keeps the first copy of each change, which is named by its server and event id.
 
-    Only those names are kept in state. Edits without a server or an id cannot be matched; their coordinates
-    serve as their name, so that all of them stay.
+    Edits without a server or an id cannot be matched; their coordinates serve as their name, so that all stay.
+
+    On a stream, ``dropDuplicates`` merges nothing before its shuffle, and a sender stuck in a retry loop would pour
+    all its copies into one task. Both the state and the batch are aggregated instead: the state counts the copies
+    of each change, and a change is new if all of them are in the batch. Such counts cannot expire, so with a
+    ``lateness`` Spark's own deduplication is used, in two steps.
     """
 
     name = "unique_edits"
-    output_mode = "append"
     reads = EDIT.names
     schema = SILVER
 
+    @property
+    def output_mode(self) -> str:
+        return "append" if self.lateness else "update"
+
     def open_table(self, path: str) -> BatchTable:
         return BatchTable(self.spark, path, self.schema, by_day=True)
 
     def transform(self, edits: DataFrame) -> DataFrame:
-        by_id = F.array("server_name", "event_id")
+        matchable = has("server_name", "event_id")
         by_coordinates = F.array(*(F.col(name).cast("string") for name in COORDINATES))
-        change = F.to_json(F.when(has("server_name", "event_id"), by_id).otherwise(by_coordinates))
-        thinned = _drop_nearby_copies(edits.withColumn("change", change), "change")
+        change = F.to_json(F.when(matchable, F.array("server_name", "event_id")).otherwise(by_coordinates))
         if self.lateness:
-            return thinned.dropDuplicatesWithinWatermark(["change"])
-        return thinned.dropDuplicates(["change"])
+            named = edits.withColumns({"change": change, "lane": F.pmod(F.hash(*COORDINATES), F.lit(_LANES))})
+            return named.dropDuplicatesWithinWatermark(["change", "lane"]).dropDuplicatesWithinWatermark(["change"])
+        so_far = edits.filter(matchable).groupBy(change.alias("change")).agg(F.count("*").alias("copies_so_far"))
+        arrived = edits.select(change.alias("change"), F.struct(*SEND_ORDER, *EDIT.names).alias("edit"))
+        return arrived.unionByName(so_far, allowMissingColumns=True)
 
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        super().write(batch if self.lateness else _new_changes(batch), batch_id)
 
-def _drop_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
-    """Keep one row per ``key`` within each Arrow batch.
-
-    On a stream, ``dropDuplicates`` merges nothing before its shuffle. A sender stuck in a retry loop would
-    otherwise pour all its copies into a single task.
-    """
-
-    def keep_firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes = batch.column(key).dictionary_encode().indices.to_numpy()
-            yield batch.take(np.unique(codes, return_index=True)[1])
 
-    return rows.mapInArrow(keep_firsts, rows.schema)
+def _new_changes(batch: DataFrame) -> DataFrame:
+    is_new = F.count("edit") >= F.zeroifnull(F.max("copies_so_far"))
+    return batch.groupBy("change").agg(F.min("edit").alias("first"), is_new.alias("new")).filter("new").select("first.*")

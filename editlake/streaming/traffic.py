@@ -1,6 +1,6 @@
 """Live views of how much is being edited."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editlake.functions import sketches
@@ -100,38 +100,54 @@ class ClosedMinutes(WindowedView):
 
     Only open minutes are kept in state. Spark's own figure for what a watermark dropped counts pre-aggregated
     rows, not records, so each batch also notes how many edits arrived for each minute. Whatever arrived beyond
-    the final count came too late.
+    the final count came too late. The row of the null minute holds the watermark under which the last batch ran,
+    which also closes the minutes that had no edit in time.
     """
 
     name = "closed_minutes"
     output_mode = "append"
-    schema = columns(minute=TIME, final_edits=LONG, arrived_edits=LONG)
+    schema = columns(minute=TIME, final_edits=LONG, arrived_edits=LONG, last_sent=TIME, watermark=TIME)
     keys = ("minute",)
 
     def __init__(self, lake: Lake, lateness: str = "10 minutes"):
         super().__init__(lake, lateness)
 
     def open_table(self, path: str) -> KeyedTable:
-        return KeyedTable(self.spark, path, self.schema, keys=self.keys, fold=F.sum)
+        return KeyedTable(self.spark, path, self.schema, keys=self.keys, fold=_add_counts)
+
+    def plan(self, source: DataFrame) -> DataFrame:
+        # Only edits move this view's watermark, so that it can be told from the stored rows.
+        return LiveView.plan(self, source)
 
     def transform(self, edits: DataFrame) -> DataFrame:
         closed = (
-            edits.groupBy(F.window("kafka_timestamp", "1 minute"))
+            edits.withWatermark("kafka_timestamp", self.lateness)
+            .groupBy(F.window("kafka_timestamp", "1 minute"))
             .count()
             .select(F.col("window.start").alias("minute"), F.col("count").alias("final_edits"))
         )
-        arrived = edits.select(round_down("kafka_timestamp", MINUTE).alias("minute"), F.lit(1).alias("arrived_edits"))
-        return closed.unionByName(arrived, allowMissingColumns=True)
+        arrived = edits.select(round_down("kafka_timestamp", MINUTE), F.lit(1), "kafka_timestamp")
+        return closed.unionByName(arrived.toDF("minute", "arrived_edits", "last_sent"), allowMissingColumns=True)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        totals = batch.groupBy("minute").sum("final_edits", "arrived_edits").toDF(*self.schema.names)
-        super().write(totals, batch_id)
+        totals = batch.groupBy("minute").agg(*(_add_counts(name).alias(name) for name in batch.columns[1:]))
+        # The lateness is measured at the epoch, so that a day has 24 hours even where the session's clocks change.
+        delay = F.unix_micros(F.timestamp_micros(F.lit(0)) - F.lit(self.lateness).cast("interval"))
+        watermark = F.timestamp_micros(F.unix_micros(F.max("last_sent")) + delay).alias("watermark")
+        super().write(totals.unionByName(self.table.unmerged().agg(watermark), allowMissingColumns=True), batch_id)
 
     def result(self) -> DataFrame:
         """Every minute with an edit: its final count and the edits that missed it, or its count so far."""
-        newest_closed = self.table.unmerged().filter(has("final_edits")).agg(F.max("minute")).scalar()
-        minutes = self.table.current().withColumn("closed", F.coalesce(F.col("minute") <= newest_closed, F.lit(False)))
+        stored = self.table.unmerged()
+        passed = F.col("minute") + F.expr("INTERVAL 1 MINUTE") <= stored.agg(F.max("watermark")).scalar()
+        closed = has("final_edits") | F.coalesce(passed, F.lit(False))
+        minutes = self.table.merge(stored.filter(has("minute"))).withColumn("closed", closed)
         counted = F.when(F.col("closed"), F.coalesce("final_edits", F.lit(0))).otherwise(F.col("arrived_edits"))
         return minutes.select(
             "minute", "closed", counted.alias("edits"), (F.col("arrived_edits") - counted).alias("too_late_edits")
         )
+
+
+def _add_counts(name: str) -> Column:
+    """The fold of the closed minutes: counts add up, and of times the latest holds."""
+    return F.sum(name) if name.endswith("edits") else F.max(name)

@@ -157,6 +157,19 @@ def test_a_closed_minute_is_final_and_stragglers_are_counted_one_by_one(lake):
     assert rows_of(emitted) == [(at(), 3), (at(minutes=5), 1)]
 
 
+def test_a_minute_without_timely_edits_is_closed_by_the_watermark(lake):
+    feed(ClosedMinutes(lake), [record(0, at()), record(1, at(minutes=60))], [record(2, at(minutes=61))])
+    ClosedMinutes(lake).table.compact()
+    restarted = ClosedMinutes(lake)
+    feed(restarted, [record(3, at(minutes=20)), record(4, at(minutes=50)), record(5, at(minutes=51))])
+    assert rows_of(restarted.result())[:4] == [
+        (at(), True, 1, 0),
+        (at(minutes=20), True, 0, 1),
+        (at(minutes=50), True, 0, 1),
+        (at(minutes=51), False, 1, 0),
+    ]
+
+
 def test_a_view_with_a_lateness_ignores_records_beyond_it(lake):
     view = MinuteCounts(lake, lateness="1 hour")
     feed(view, [record(0, at()), record(1, at(hours=3))], [record(2, at()), record(3, at(hours=2.5))])
