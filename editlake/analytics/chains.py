@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from editlake.functions.clock import is_plausible_epoch
 from editlake.functions.edits import has
 from editlake.functions.json_text import may_hold_word
 from editlake.operators import silver
@@ -85,10 +86,11 @@ def edits_by_final_title(bronze: DataFrame) -> DataFrame:
     """The edits of each page under the title that it ended up with, and how many it brought from other titles.
 
     An edit goes with the next rename away from its title, if there is one from that second on. A page that is
-    later created under a title that became free thus keeps its own edits. Edits without a time stay put.
+    later created under a title that became free thus keeps its own edits. Edits without a plausible time stay put.
     """
     edits = silver.edits(bronze, [*PAGE, "event_timestamp"]).filter(has(*PAGE))
-    per_second = edits.groupBy(*PAGE, F.col("event_timestamp").alias("time")).count()
+    time = F.when(is_plausible_epoch("event_timestamp"), F.col("event_timestamp"))
+    per_second = edits.groupBy(*PAGE, time.alias("time")).count()
     departures = page_move_chains(bronze).select(
         "server_name",
         F.col("old_title").alias("article_title"),

@@ -1,9 +1,5 @@
 """Who edits: profiles, retention, active editors, and how editors and wikis hang together."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -139,28 +135,18 @@ def _active_days(edits: DataFrame) -> DataFrame:
     return edits.select("editor_name", day_sent()).distinct()
 
 
-def _shared_editors(server_sets: DataFrame, tile_rows: int = 1024) -> DataFrame:
-    """The non-zero cells above the diagonal of XᵀX, where X has a row per editor and a column per wiki.
+def _shared_editors(server_sets: DataFrame) -> DataFrame:
+    """Add the editors of each sorted set of servers to every two of its servers.
 
-    Tasks multiply tiles of X and pass on sums per cell. An account that is active on a thousand wikis thus
-    costs one matrix row, where listing its pairs of wikis would cost half a million rows.
+    A set first becomes a row for each of its servers, and those rows are spread anew. The pairs of an account that
+    is active on a thousand wikis are so made by many tasks, each of which adds them up before its shuffle.
     """
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, tile_rows):
-                tile = batch.slice(start, tile_rows)
-                servers = tile["servers"].flatten().dictionary_encode()
-                rows = np.repeat(np.arange(tile.num_rows), tile["servers"].value_lengths().to_numpy())
-                x = np.zeros((tile.num_rows, len(servers.dictionary)))
-                x[rows, servers.indices.to_numpy()] = 1
-                product = np.triu((x.T * tile["editors"].to_numpy()) @ x, k=1).astype("int64")
-                one, other = np.nonzero(product)
-                cells = [servers.dictionary.take(one), servers.dictionary.take(other), product[one, other]]
-                yield pa.record_batch(cells, names=["one", "other", "editors"])
-
+    members = server_sets.select("*", F.posexplode("servers").alias("index", "server_a"))
+    later = F.slice("servers", F.col("index") + 2, F.size("servers")).alias("later")
     return (
-        server_sets.mapInArrow(multiply, "one string, other string, editors long")
-        .groupBy(F.least("one", "other").alias("server_a"), F.greatest("one", "other").alias("server_b"))
+        members.select("server_a", later, "editors")
+        .hint("rebalance")
+        .select("server_a", F.explode("later").alias("server_b"), "editors")
+        .groupBy("server_a", "server_b")
         .agg(F.sum("editors").alias("shared_editors"))
     )

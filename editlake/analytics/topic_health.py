@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from editlake.functions.clock import HOUR, MINUTE, is_plausible_epoch, parse_stamp, round_down
 from editlake.functions.edits import has
-from editlake.operators.bronze import events
+from editlake.operators.bronze import events, with_event
 from editlake.operators.ordered import Running, running, with_neighbours
 from editlake.operators.quantiles import exact_percentiles
+from editlake.operators.skew import even_chunks
 from editlake.schemas import COORDINATES, PARTITION
-from editlake.sources.scratch import materialize
+from editlake.sources.scratch import materialize, materialize_measuring
 
 # A partition is sorted in chunks of 2**14 offsets, so that many tasks share even a moderately busy one.
 _CHUNK_BITS = 14
@@ -42,23 +43,59 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     )
 
 
-def missed_events(bronze: DataFrame) -> DataFrame:
-    """For each wiki, how many of its events never arrived and how many came again.
+def missed_events(bronze: DataFrame, max_gap: int = 10_000) -> DataFrame:
+    """For each server name, bounds on how many of its events never reached the topic, and how many came again.
 
-    A wiki numbers its events consecutively. Holes in those numbers also reveal what was lost before it had an
-    offset, such as all that happened while the feed was disconnected.
+    A wiki numbers its events consecutively, so the holes between neighbouring ids also reveal what was lost before it
+    had an offset, such as all that happened while the feed was disconnected. Not every hole is a loss:
+
+    - A name has no ``own_counter`` unless most of its ids directly follow another. It is then a stray spelling with
+      ids from other wikis, or the null name of records without a server, and its figures on holes are null.
+    - A hole of more than ``max_gap`` ids is one of the ``id_jumps`` of a counter that was set anew.
+    - Of the other ``missing_ids``, the ``misfiled_events`` arrived under a stray name. The rest is ``missed_at_most``.
+    - The name's ``unnumbered_records``, and those of all stray names, may each be one of those events as well. What
+      they cannot account for is ``missed_at_least``.
     """
-    numbered = events(bronze, "server_name", "id").filter(has("server_name") & F.col("id").rlike(r"\A\d{1,18}\z"))
-    per_event = numbered.groupBy("server_name", F.col("id").cast("long").alias("id")).count()
-    issued = F.max("id") - F.min("id") + 1
-    return per_event.groupBy("server_name").agg(
-        F.min("id").alias("first_id"),
-        F.max("id").alias("last_id"),
-        F.count("*").alias("received_events"),
-        (F.sum("count") - F.count("*")).alias("resent_events"),
-        (issued - F.count("*")).alias("missed_events"),
-        ((issued - F.count("*")) / issued).alias("missed_share"),
+    parsed = with_event(bronze, "server_name", "id")
+    number = F.when(F.col("id").rlike(r"\A\d{1,18}\z"), F.col("id").cast("long"))
+    per_event = materialize(parsed.groupBy("server_name", number.alias("id")).count(), "event-ids")
+    steps = with_neighbours(
+        per_event, keys=["server_name"], order=["id"], chunk=even_chunks(per_event, ["server_name"], ["id"]), carry=["id"]
+    )
+    steps = materialize(steps.withColumn("gap", F.col("id") - F.col("before.id") - 1).drop("before", "after"), "id-steps")
+
+    gap, own_counter = F.col("gap"), F.col("own_counter")
+    servers = steps.groupBy("server_name").agg(
+        (has("server_name") & (2 * F.count_if(gap == 0) > F.count(gap))).alias("own_counter"),
+        F.count("id").alias("received_events"),
+        F.sum(F.when(has("id"), F.col("count") - 1).otherwise(0)).alias("resent_events"),
+        F.sum(F.when(has("id"), 0).otherwise(F.col("count"))).alias("unnumbered_records"),
+        F.count_if(gap > max_gap).alias("id_jumps"),
+        F.sum(F.when(gap <= max_gap, gap).otherwise(0)).alias("missing_ids"),
     )
+    strays_unnumbered = F.sum(F.when(~own_counter, F.col("unnumbered_records")))
+    servers, unowned = materialize_measuring(servers, "id-counters", records=strays_unnumbered)
+    misfiled = _misfiled_events(steps, servers.filter(own_counter).select("server_name"), max_gap)
+
+    at_most = F.col("missing_ids") - F.zeroifnull("misfiled_events")
+    on_holes = {
+        "id_jumps": F.col("id_jumps"),
+        "missing_ids": F.col("missing_ids"),
+        "misfiled_events": F.zeroifnull("misfiled_events"),
+        "missed_at_least": F.greatest(at_most - F.col("unnumbered_records") - (unowned["records"] or 0), F.lit(0)),
+        "missed_at_most": at_most,
+    }
+    return servers.join(misfiled, "server_name", "left").withColumns(
+        {name: F.when(own_counter, figure) for name, figure in on_holes.items()}
+    )
+
+
+def _misfiled_events(steps: DataFrame, wikis: DataFrame, max_gap: int) -> DataFrame:
+    """For each of ``wikis``, how many of the ids in its holes other, stray names have."""
+    stray_ids = steps.filter(has("id")).join(wikis, "server_name", "left_anti").select("id").distinct()
+    holes = steps.filter(F.col("gap").between(1, max_gap)).join(wikis, "server_name")
+    missing = holes.select("server_name", F.explode(F.sequence(F.col("id") - F.col("gap"), F.col("id") - 1)).alias("id"))
+    return missing.join(stray_ids, "id").groupBy("server_name").agg(F.count("*").alias("misfiled_events"))
 
 
 def partition_skew(bronze: DataFrame) -> DataFrame:

@@ -6,5 +6,6 @@ SELECT edit.server_name, coalesce(move.final_title, article_title) AS final_titl
 FROM ${silver_table} edit
 ASOF LEFT JOIN next_moves move
     ON edit.server_name = move.server_name AND article_title = old_title AND event_timestamp <= moved_at
+    AND (event_timestamp BETWEEN 1 AND 4102444800) = (moved_at IS NOT NULL)
 WHERE edit.server_name IS NOT NULL AND article_title IS NOT NULL
 GROUP BY 1, 2

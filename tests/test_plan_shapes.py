@@ -3,13 +3,13 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from editlake.plans.catalog import PLANS
 from editlake.sources.tables import on_days
 from tests.builders import at, silver_rows
 
-PARSING = ["parsed_events", "silver_articles_only", "bot_share_by_server", "missed_events", "bronze_schema_drift"]
+PARSING = ["parsed_events", "silver_articles_only", "bot_share_by_server", "bronze_schema_drift"]
 JOINING = ["reverted_edits", "patrol_backlog", "server_editor_overlap", "ingestion_latency", "traffic_forecast"]
 
 
@@ -33,6 +33,14 @@ def test_only_one_operator_parses_json(plan_of, name):
     assert sum("from_json" in operator or "JsonToStructs" in operator for operator in operators) == 1
 
 
+def test_missed_events_come_from_one_parse(spark, crowded_dir, explain, monkeypatch):
+    write, plans = DataFrameWriter.parquet, []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda to, path: (plans.append(explain(to._df)), write(to, path)))
+    plans.append(explain(PLANS["missed_events"](spark, str(crowded_dir))))
+    operators = "\n\n".join(plans).split("\n\n")
+    assert sum("from_json" in operator or "JsonToStructs" in operator for operator in operators) == 1
+
+
 @pytest.mark.parametrize("name", [*JOINING, "kpi_overview", "dashboard_refresh"])
 def test_no_join_pairs_all_rows_and_no_python_runs_per_row(plan_of, name):
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(name))
