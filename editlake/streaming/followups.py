@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from editlake.functions.edits import has, is_text_change
 from editlake.operators.narrowing import narrow_to
 from editlake.operators.ordered import Running, running
-from editlake.operators.skew import even_chunks
+from editlake.operators.skew import even_chunks, lookup
 from editlake.schemas import BATCH_ID, COORDINATES, INT, LINEAGE, LONG, PAGE, TEXT, TIME, columns
 from editlake.sources.lake import Lake
 from editlake.sources.scratch import cached
@@ -74,7 +74,7 @@ class NewPageFollowups(LiveView):
             F.min("created_at").alias("opens"), _an_hour_after(F.max("created_at")).alias("closes")
         )
         can_count = F.col("kafka_timestamp").between(F.col("opens"), F.col("closes")) & (F.col("fresh") | in_batch)
-        edits = logged.filter(~is_creation & has("editor_name")).join(spans, list(PAGE)).filter(can_count)
+        edits = lookup(logged.filter(~is_creation & has("editor_name")), spans, PAGE).filter(can_count)
         edits = edits.select(*_TIMELINE, *COORDINATES, "editor_name", F.col("kafka_timestamp").alias("time"))
 
         with cached(spans, eager=True), cached(edits):
