@@ -59,10 +59,9 @@ def missed_events(bronze: DataFrame, max_gap: int = 10_000) -> DataFrame:
     parsed = with_event(bronze, "server_name", "id")
     number = F.when(F.col("id").rlike(r"\A\d{1,18}\z"), F.col("id").cast("long"))
     per_event = materialize(parsed.groupBy("server_name", number.alias("id")).count(), "event-ids")
-    steps = with_neighbours(
-        per_event, keys=["server_name"], order=["id"], chunk=even_chunks(per_event, ["server_name"], ["id"]), carry=["id"]
-    )
-    steps = materialize(steps.withColumn("gap", F.col("id") - F.col("before.id") - 1).drop("before", "after"), "id-steps")
+    keys, order = ["server_name"], ["id"]
+    steps = with_neighbours(per_event, keys=keys, order=order, chunk=even_chunks(per_event, keys, order), carry=order)
+    steps = materialize(steps.select(*per_event.columns, F.expr("id - before.id - 1 AS gap")), "id-steps")
 
     gap, own_counter = F.col("gap"), F.col("own_counter")
     servers = steps.groupBy("server_name").agg(
@@ -94,7 +93,7 @@ def _misfiled_events(steps: DataFrame, wikis: DataFrame, max_gap: int) -> DataFr
     """For each of ``wikis``, how many of the ids in its holes other, stray names have."""
     stray_ids = steps.filter(has("id")).join(wikis, "server_name", "left_anti").select("id").distinct()
     holes = steps.filter(F.col("gap").between(1, max_gap)).join(wikis, "server_name")
-    missing = holes.select("server_name", F.explode(F.sequence(F.col("id") - F.col("gap"), F.col("id") - 1)).alias("id"))
+    missing = holes.select("server_name", F.explode(F.expr("sequence(id - gap, id - 1)")).alias("id"))
     return missing.join(stray_ids, "id").groupBy("server_name").agg(F.count("*").alias("misfiled_events"))
 
 

@@ -133,9 +133,9 @@ def figures(partials: Partials) -> DataFrame:
     Each table is merged once: headline figures and rankings read the same totals, so Spark reuses their shuffle.
     """
     articles, servers = ARTICLES.merge(partials[ARTICLES]), SERVERS.merge(partials[SERVERS])
-    leaders = top_servers(partials[SERVERS])
     shown_edits = F.when(F.col("position") <= SHARE_SERVERS, F.col("total_edits"))
-    leaders = leaders.withColumn("share", F.try_divide(100.0 * shown_edits, F.sum(shown_edits).over(Window.partitionBy())))
+    share = F.try_divide(100.0 * shown_edits, F.sum(shown_edits).over(Window.partitionBy()))
+    leaders = top_servers(partials[SERVERS]).withColumn("share", share)
     by_section = F.create_map(F.lit("top_servers"), F.col("total_edits").cast("double"), F.lit("server_share"), "share")
     server_figures = leaders.select("position", "wiki_language", F.explode(by_section).alias("section", "figure"))
     server_figures = server_figures.filter((F.col("section") == "top_servers") | (F.col("position") <= SHARE_SERVERS))

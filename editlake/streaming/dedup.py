@@ -51,4 +51,5 @@ class UniqueEdits(WindowedView):
 
 def _new_changes(batch: DataFrame) -> DataFrame:
     is_new = F.count("edit") >= F.zeroifnull(F.max("copies_so_far"))
-    return batch.groupBy("change").agg(F.min("edit").alias("first"), is_new.alias("new")).filter("new").select("first.*")
+    changes = batch.groupBy("change").agg(F.min("edit").alias("first"), is_new.alias("is_new"))
+    return changes.filter("is_new").select("first.*")

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,12 +37,10 @@ class FeedIngest(StreamJob):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as frames:
             sent, rejected = frames.agg(F.count_if(feed.is_accepted()), F.count_if(feed.is_rejected())).first()
-            writes = []
-            if rejected:
-                writes.append((self.lake.feed_quarantine.append, feed.rejected_frames(frames).hint("rebalance")))
-            if sent:
-                writes.append((self.topic.publish, feed.outgoing_records(frames)))
-            side_by_side(self.spark, lambda write: write[0](write[1], batch_id), writes)
+            quarantine = partial(self.lake.feed_quarantine.append, feed.rejected_frames(frames).hint("rebalance"))
+            publish = partial(self.topic.publish, feed.outgoing_records(frames))
+            needed = [write for write, rows in ((quarantine, rejected), (publish, sent)) if rows]
+            side_by_side(self.spark, lambda write: write(batch_id), needed)
         _log.info("Batch %d: %d frames sent, %d rejected", batch_id, sent, rejected)
 
     def tables(self) -> Sequence[BatchTable]:

@@ -66,5 +66,6 @@ def test_no_task_joins_all_edits_of_a_hot_page(lake, small_hot_keys, monkeypatch
     monkeypatch.setattr(followups, "lookup", measured_lookup)
     kinds = ["new"] + ["edit"] * 400
     view = followups.NewPageFollowups(lake)
-    feed(view, [record(n, at(seconds=n), type=kind, user=kind, title="A", server_name="s") for n, kind in enumerate(kinds)])
+    page = {"title": "A", "server_name": "s"}
+    feed(view, [record(n, at(seconds=n), type=kind, user=kind, **page) for n, kind in enumerate(kinds)])
     assert sum(loads) == 400 and max(loads) < 200

@@ -116,7 +116,8 @@ def test_a_load_between_a_crash_in_publishing_and_its_replay_doubles_nothing(spa
     BronzeLoad(lake).catch_up(topic.stream())
 
     loaded = rows_of(lake.bronze.read().select(*schemas.COORDINATES))
-    assert len(loaded) == len(set(loaded)) == topic.records.read().count() == len(by_hand.published(crowded.feed_captures))
+    assert len(loaded) == len(set(loaded)) == topic.records.read().count()
+    assert len(loaded) == len(by_hand.published(crowded.feed_captures))
 
 
 def test_records_are_numbered_in_read_order_without_a_shuffle(spark, lake, monkeypatch, capsys):

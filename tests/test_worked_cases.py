@@ -48,7 +48,8 @@ def test_only_holes_that_nothing_explains_are_missed_events(spark):
 def test_a_rename_takes_along_the_earlier_edits_with_a_plausible_time(spark):
     edits = [text for time in (0, None, 50, 200) for text in events(server_name="s", title="A", timestamp=time)]
     move = events(server_name="s", title="A", timestamp=100, bot=True, log_type="move", log_params={"target": "B"})
-    assert rows_of(chains.edits_by_final_title(bronze_rows(spark, edits + move))) == [("s", "A", 3, 0), ("s", "B", 1, 1)]
+    totals = chains.edits_by_final_title(bronze_rows(spark, edits + move))
+    assert rows_of(totals) == [("s", "A", 3, 0), ("s", "B", 1, 1)]
 
 
 def test_the_feed_is_disconnected_only_while_no_connection_is_open(spark):
