@@ -9,8 +9,8 @@ concerns, a ``kind``, and optionally a ``role`` and a ``text``:
 - ``delta`` appends the text, as when an answer is streamed.
 - ``delete`` removes the message, until one of the three kinds that set a text brings it back.
 
-Folding and rendering are built-in DataFrame functions. Long logs are sorted in blocks, and long conversations are
-rendered in parts, so that none has to fit into one task.
+Folding and rendering are built-in DataFrame functions, and together shuffle the text once. A long conversation is
+divided into parts of consecutive turns, so that none has to fit into one task or one row.
 """
 
 import re
@@ -21,53 +21,61 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from editlake.llm.columns import text_or_empty
-from editlake.operators.ordered import Running, running
 
 MESSAGE, EDIT, REGENERATE, DELTA, DELETE = KINDS = ("message", "edit", "regenerate", "delta", "delete")
 
-_EVENTS_PER_BLOCK = 4096
+_EVENT_ORDER = ("seq", "turn", "step", "text")
 
 
-def fold_events(events: DataFrame) -> DataFrame:
-    """Replay each conversation's log in the order of ``seq``, and return its final ``(conv_id, turn, role, text)``.
+def fold_events(events: DataFrame, *, turns_per_part: int = 256) -> DataFrame:
+    """Replay each conversation's log in the order of ``seq``, into its final ``(conv_id, part, turn, role, text)``.
 
-    An event that was delivered twice counts once. Different events with one ``seq`` go by turn, then by kind in the
-    order above, then by text. Events of other kinds, and those without ``seq`` or ``turn``, are ignored. A null text
-    is empty, and the null ``conv_id`` is a conversation like any other. A message has the last role that was given for
-    it, or an empty one. Other columns are dropped.
+    Part ``n`` has the turns from ``n * turns_per_part`` on. An event that was delivered twice counts once. Different
+    events with one ``seq`` go by turn, then by kind in the order above, then by text. Events of other kinds, and those
+    without ``seq`` or ``turn``, are ignored. A null text is empty, and the null ``conv_id`` is a conversation like any
+    other. A message has the last role that was given for it, or an empty one. Other columns are dropped.
     """
     step = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("step")
-    log = events.select("conv_id", "seq", "turn", "kind", step, "role", text_or_empty().alias("text"))
-    log = log.filter(F.col("step") > 0).dropna(subset=["seq", "turn"])
-    order = ["seq", "turn", "step", "text"]
-
-    # Read from its end, the log tells each event the earliest turn to which the conversation was rewound after it.
-    rewinds = Running(F.min, F.when(F.col("kind") == REGENERATE, F.col("turn")))
-    block = F.floor(F.col("seq") / _EVENTS_PER_BLOCK)
-    replayed = running(log, keys=["conv_id"], order=order, chunk=block, descending=True, rewound_to=rewinds)
-    on_branch = replayed.filter(F.col("turn") <= F.coalesce("rewound_to", "turn"))
+    part = F.floor(F.col("turn") / turns_per_part).alias("part")
+    log = events.select("conv_id", part, "seq", "turn", "kind", step, "role", text_or_empty().alias("text"))
+    on_branch = _final_branch(log.filter(F.col("step") > 0).dropna(subset=["seq", "turn"]), turns_per_part)
 
     # Only the last event that sets a message's text, and the deltas after it, are gathered.
-    event = F.struct(*order)
-    last_set = F.max(F.when(F.col("kind") != DELTA, F.col("seq"))).over(Window.partitionBy("conv_id", "turn"))
-    messages = (
+    message = ["conv_id", "part", "turn"]
+    last_set = F.max(F.when(F.col("kind") != DELTA, F.col("seq"))).over(Window.partitionBy(*message))
+    gathered = (
         on_branch.withColumn("current", F.col("seq") >= F.coalesce(last_set, "seq"))
-        .groupBy("conv_id", "turn")
+        .groupBy(*message)
         .agg(
             F.max(F.when(F.col("role").isNotNull(), F.struct("seq", "step", "role")))["role"].alias("role"),
-            F.sort_array(F.collect_set(F.when(F.col("current"), event))).alias("events"),
+            F.sort_array(F.collect_set(F.when(F.col("current"), F.struct(*_EVENT_ORDER)))).alias("events"),
         )
     )
-    return _fold(messages)
-
-
-def _fold(messages: DataFrame) -> DataFrame:
     delta, delete = KINDS.index(DELTA) + 1, KINDS.index(DELETE) + 1
-    setting = F.transform("events", lambda event, index: F.when(event["step"] != delta, index + 1))
-    final = messages.withColumn("events", F.slice("events", F.coalesce(F.array_max(setting), F.lit(1)), F.size("events")))
+    setting = F.array_max(F.transform("events", lambda event, index: F.when(event["step"] != delta, index + 1)))
+    final = gathered.withColumn("events", F.slice("events", F.coalesce(setting, F.lit(1)), F.size("events")))
     return final.filter(F.col("events")[0]["step"] != delete).select(
-        "conv_id", "turn", text_or_empty("role").alias("role"), F.array_join("events.text", "").alias("text")
+        *message, text_or_empty("role").alias("role"), F.array_join("events.text", "").alias("text")
+    )
+
+
+def _final_branch(log: DataFrame, turns_per_part: int) -> DataFrame:
+    """The events that no later regeneration of an earlier turn has discarded.
+
+    Of the parts before it, a part need only know their last regeneration. That is added to its log as one more event.
+    """
+    rewinds = F.col("kind") == REGENERATE
+    last_rewinds = log.groupBy("conv_id", "part").agg(F.max(F.when(rewinds, F.col("seq"))).alias("seq"))
+    earlier_parts = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    handed_on = last_rewinds.withColumns(
+        {"seq": F.max("seq").over(earlier_parts), "turn": F.col("part") * turns_per_part - 1, "kind": F.lit(REGENERATE)}
     )
+    together = log.unionByName(handed_on.dropna(subset="seq"), allowMissingColumns=True)
+
+    # Read from its end, the log tells each event the earliest turn to which the conversation was rewound after it.
+    backwards = Window.partitionBy("conv_id", "part").orderBy(*map(F.desc, _EVENT_ORDER))
+    replayed = together.withColumn("rewound_to", F.min(F.when(rewinds, F.col("turn"))).over(backwards))
+    return replayed.filter(F.col("step").isNotNull() & (F.col("turn") <= F.coalesce("rewound_to", "turn")))
 
 
 @dataclass(frozen=True)
@@ -91,32 +99,33 @@ class ChatTemplate:
     # Whether the loss mask also covers the string that ends an answer, so that a model learns to stop.
     learn_to_stop: bool = False
 
-    def render(self, messages: DataFrame, *, turns_per_part: int = 256) -> DataFrame:
+    def render(self, messages: DataFrame) -> DataFrame:
         """Turn the messages of :func:`fold_events` into ``(conv_id, part, n_turns, formatted, loss_mask)``.
 
-        Part ``n`` has the turns from ``n * turns_per_part`` on, and the parts in order make up the conversation.
-        ``loss_mask`` lists the code points ``[start, end)`` of ``formatted`` that the learned role has said.
+        The parts in order make up the conversation. ``loss_mask`` lists the code points ``[start, end)`` of
+        ``formatted`` that the learned role has said. A null role or text is empty.
         """
-        role, text = text_or_empty("role"), self.escape(text_or_empty())
-        opening = F.concat(F.lit(self.other[0]), self.escape(role), F.lit(self.other[1]))
-        closing = F.lit(self.other[2])
-        for name, (opens, closes) in self.roles.items():
-            opening, closing = F.when(role == name, opens).otherwise(opening), F.when(role == name, closes).otherwise(closing)
-        part = F.floor(F.col("turn") / turns_per_part)
-        turns = messages.select("conv_id", part, "turn", role == self.learned_role, opening, text, closing)
-        turns = turns.toDF("conv_id", "part", "turn", "learned", "opening", "text", "closing")
-
-        so_far = Window.partitionBy("conv_id", "part").orderBy("turn", "opening", "text")
-        written = F.concat("opening", "text", "closing")
-        placed = turns.withColumn("end", F.sum(F.length(written)).over(so_far.rowsBetween(Window.unboundedPreceding, 0)))
-        text_end = F.col("end") - F.length("closing")
-        said = F.struct(
-            (text_end - F.length("text")).alias("start"), (F.col("end") if self.learn_to_stop else text_end).alias("end")
+        role = text_or_empty("role")
+        marks = F.array(F.concat(F.lit(self.other[0]), self.escape(role), F.lit(self.other[1])), F.lit(self.other[2]))
+        for name, pair in self.roles.items():
+            marks = F.when(role == name, F.lit(list(pair))).otherwise(marks)
+        turns = messages.select(
+            "conv_id",
+            "part",
+            "turn",
+            (role == self.learned_role).alias("learned"),
+            F.concat(marks[0], self.escape(text_or_empty()), marks[1]).alias("written"),
+            F.length(marks[0]).alias("lead"),
+            (F.lit(0) if self.learn_to_stop else F.length(marks[1])).alias("trail"),
         )
-        in_order = F.sort_array(F.collect_list(F.struct("end", written.alias("written"))))
+
+        in_order = Window.partitionBy("conv_id", "part").orderBy("turn", "written")
+        length, end = F.length("written"), F.col("end")
+        placed = turns.withColumn("end", F.sum(length).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        said = F.struct((end - length + F.col("lead")).alias("start"), (end - F.col("trail")).alias("end"))
         return placed.groupBy("conv_id", "part").agg(
             F.count("*").alias("n_turns"),
-            F.array_join(in_order["written"], "").alias("formatted"),
+            F.array_join(F.sort_array(F.collect_list(F.struct(end, "written")))["written"], "").alias("formatted"),
             F.sort_array(F.collect_list(F.when(F.col("learned"), said))).alias("loss_mask"),
         )
 

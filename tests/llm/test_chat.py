@@ -7,11 +7,12 @@ import pytest
 
 from editlake.llm import chat
 from editlake.schemas import LONG, TEXT, columns
+from editlake.sources.scratch import materialize
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import rows_table, with_clashing_columns
 
 EVENTS = columns(conv_id=LONG, seq=LONG, turn=LONG, kind=TEXT, role=TEXT, text=TEXT)
-MESSAGES = columns(conv_id=LONG, turn=LONG, role=TEXT, text=TEXT)
+MESSAGES = columns(conv_id=LONG, part=LONG, turn=LONG, role=TEXT, text=TEXT)
 
 
 def replay_by_hand(events: list[tuple]) -> list[tuple]:
@@ -50,7 +51,8 @@ def test_a_regeneration_starts_a_new_branch_and_an_edit_does_not(spark):
     ]
 
 
-def test_shuffled_and_redelivered_logs_fold_as_a_plain_replay_does(spark):
+@pytest.mark.parametrize("turns_per_part", [256, 2, 1])
+def test_shuffled_and_redelivered_logs_fold_as_a_plain_replay_does(spark, turns_per_part):
     random = Random(1)
     kinds = [*chat.KINDS, chat.MESSAGE, *[chat.DELTA] * 5]
     events = [
@@ -59,13 +61,23 @@ def test_shuffled_and_redelivered_logs_fold_as_a_plain_replay_does(spark):
         for seq, text in enumerate(random.choices([None, "", "a", "b", "cd"], k=30), start=-3)
     ]
     delivered = random.sample(events + events[::3], k=len(events) + len(events[::3]))
-    assert_same_rows(chat.fold_events(rows_table(spark, delivered, EVENTS)), replay_by_hand(events))
+    folded = chat.fold_events(rows_table(spark, delivered, EVENTS), turns_per_part=turns_per_part)
+    assert_same_rows(folded.drop("part"), replay_by_hand(events))
+
+
+def test_texts_are_shuffled_once_and_a_long_conversation_is_spread(spark, capsys):
+    events = spark.range(3000).selectExpr("1 conv_id", "id seq", "id turn", "'message' kind", "'user' role", "'a' text")
+    rendered = chat.ChatTemplate().render(chat.fold_events(materialize(events, "events")))
+    rendered.explain()
+    # The other two exchanges carry one number for each part.
+    assert capsys.readouterr().out.count("Exchange") == 3
+    assert rows_of(rendered.select("part", "n_turns")) == [*((part, 256) for part in range(11)), (11, 184)]
 
 
 def test_events_with_one_number_go_by_kind_and_text(spark):
     log = [("delta", "c"), ("edit", "a"), ("delta", "b"), ("message", "z")]
     events = rows_table(spark, [(1, 5, 0, kind, None, text) for kind, text in log], EVENTS)
-    assert rows_of(chat.fold_events(events)) == [(1, 0, "", "abc")]
+    assert rows_of(chat.fold_events(events)) == [(1, 0, 0, "", "abc")]
 
 
 @pytest.mark.parametrize("learn_to_stop", [False, True])
@@ -75,8 +87,8 @@ def test_hostile_texts_and_roles_come_back_exactly(spark, learn_to_stop):
     roles = ["user", "assistant", "assistant", "system", "tool", "", "[SAYS]</s>"]
     turns = [(random.choice(roles), "".join(random.choices(bits, k=random.randrange(7)))) for _ in range(900)]
     turns.append(("assistant", "long " * 100_000))
-    messages = rows_table(spark, [(1, number, *turn) for number, turn in enumerate(turns)], MESSAGES)
-    parts = template.render(messages, turns_per_part=100).orderBy("part").collect()
+    messages = rows_table(spark, [(1, number // 100, number, *turn) for number, turn in enumerate(turns)], MESSAGES)
+    parts = template.render(messages).orderBy("part").collect()
 
     assert [part.n_turns for part in parts] == [100] * 9 + [1]
     assert template.parse("".join(part.formatted for part in parts)) == turns
