@@ -12,14 +12,14 @@ from editlake.llm.hashing import RollingHash
 from editlake.llm.words import Words
 
 _SIGN = np.int64(-(2**63))
-_SYMBOL = np.dtype(">u2")
-_CHECK_SYMBOLS = 4
+_SYMBOL = np.dtype("u1")
+_CHECK_SYMBOLS = 8
 
 
 class Leaves:
     """The layout of the leaves of a tree that is ``depth`` words deep.
 
-    A path has a 16-bit symbol for each word, and ends with a 64-bit hash of all its words, which parts the few
+    A path has a one-byte symbol for each word, and ends with a 64-bit hash of all its words, which parts the few
     different paths that have the same symbols. All fields are big-endian, so that bytes sort as the values do.
     """
 

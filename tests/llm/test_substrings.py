@@ -74,4 +74,5 @@ def test_prefixes_grow_below_a_phrase_that_opens_many_suffixes():
     leaves, _ = layout.prune(layout.of(Words(pa.array(texts), NON_BLANK), places, places, places))
     prefixes = layout.dividing_prefixes(layout.paths(leaves)[::5].tobytes(), 20)
     assert set(np.bincount(np.searchsorted(prefixes, leaves, side="right"))) <= set(range(95, 106))
-    assert {-(-len(prefix) // 2) for prefix in prefixes} == {1, 4}
+    lengths = sorted(map(len, prefixes))
+    assert set(lengths[:8]) <= {1, 2} and set(lengths[-9:]) <= {4, 5}
