@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from editlake.functions import sketches
 from editlake.llm.columns import all_columns, attach, other_columns, row_key, unused_name
-from editlake.sources.scratch import materialize
+from editlake.sources.scratch import materialize, materialized
 
 _BLANKS = " \t\r\v\f"
 # An estimate decides by itself only if it is this many standard errors from the threshold.
@@ -25,13 +25,13 @@ def remove_boilerplate(docs: DataFrame, *, site: str = "source", min_sites: int
     """Remove from each ``text`` the lines that occur on at least ``min_sites`` sites.
 
     Adds ``n_lines`` and ``n_removed_lines``. A text without boilerplate is returned as it came, null included; a
-    null text has no lines. Only line hashes are counted and matched; the texts are moved at most once, to meet the
-    numbers of the lines that they lose.
+    null text has no lines. Only line hashes are counted and matched; the texts are read twice and moved at most
+    once, to meet the numbers of the lines that they lose.
     """
-    common = boilerplate_lines(docs, site=site, min_sites=min_sites, precision=precision)
-    # Both sides are plain scans, so adaptive execution splits the partition of a line that is everywhere.
-    occurrences = _lines(docs, site).join(common, "line", "left_semi")
-    by_document = materialize(occurrences.groupBy("key").agg(F.sort_array(F.collect_set("number"))), "lost-lines")
+    with materialized(_lines(docs, site), "lines") as hashed:
+        # Both sides are stored tables, so adaptive execution splits the partition of a line that is everywhere.
+        occurrences = hashed.join(_widespread(hashed, min_sites, precision), "line", "left_semi")
+        by_document = materialize(occurrences.groupBy("key").agg(F.sort_array(F.collect_set("number"))), "lost-lines")
 
     name = unused_name(docs, "lost")
     lost, lines = F.col(name), F.split("text", "\n")
@@ -58,7 +58,10 @@ def boilerplate_lines(docs: DataFrame, *, site: str = "source", min_sites: int =
     aggregation merges them. Only lines whose estimate is too near the threshold to be trusted are counted again
     exactly, and those have few sites.
     """
-    lines = _lines(docs, site)
+    return _widespread(_lines(docs, site), min_sites, precision)
+
+
+def _widespread(lines: DataFrame, min_sites: int, precision: int) -> DataFrame:
     margin = max(1.0, _SURE_ERRORS * 1.04 / math.sqrt(2**precision) * min_sites)
     merged = lines.groupBy("line").agg(F.hll_sketch_agg("site", precision).alias("sketch"))
     estimates = merged.select("line", sketches.estimate("sketch").alias("n_sites"))
