@@ -1,13 +1,25 @@
-"""What the small classifiers of this package share: sparse rows, a training loop's parts, and calibration."""
+"""What the small classifiers of this package share: samples, sparse rows, a training loop's parts, and calibration."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from editlake.llm.hashing import ranges, sums_by_owner
 
 
+def draw(rows: DataFrame, count: int) -> DataFrame:
+    """A random sample: at most ``count`` distinct rows, those whose 64-bit hash ``lot`` is least.
+
+    The rows are first thinned out where they lie. A plain limit would send ``count`` rows of every task to one.
+    """
+    share = 2 * count / max(rows.count(), 1)
+    thinned = rows.filter(F.col("lot") < int((2 * share - 1) * 2**63)) if share < 1 else rows
+    return thinned.distinct().orderBy("lot").limit(count).drop("lot")
+
+
 @dataclass(frozen=True)
 class SparseRows:
     """``count`` rows of features: entry ``i`` says that row ``owners[i]`` has ``features[i]``. Owners ascend."""

@@ -25,7 +25,7 @@ from editlake.llm import licence_texts
 from editlake.llm.batches import per_text, structs
 from editlake.llm.columns import text_or_empty, with_fields
 from editlake.llm.hashing import HashIndex, RollingHash, distinct_pairs
-from editlake.llm.learning import Adagrad, SparseRows, fit_temperature, minibatches, softmax
+from editlake.llm.learning import Adagrad, SparseRows, draw, fit_temperature, minibatches, softmax
 from editlake.llm.licence_texts import Family
 from editlake.llm.words import plain_words
 
@@ -142,9 +142,10 @@ def train_licence_scanner(
 
 def _sample_prose(docs: DataFrame, max_prose: int, seed: int) -> list[str]:
     text = text_or_empty()
-    start = F.pmod(F.hash(F.lit(seed), text), F.greatest(F.length(text) - _PROSE_CHARS, F.lit(1))) + 1
-    stretches = docs.select(F.substring(text, start, F.lit(_PROSE_CHARS)).alias("text"))
-    drawn = stretches.orderBy(F.xxhash64(F.lit(seed), "text")).limit(max_prose).toArrow()["text"].to_pylist()
+    lot = F.xxhash64(F.lit(seed), "text")
+    start = F.pmod(lot, F.greatest(F.length(text) - _PROSE_CHARS, F.lit(1))).cast("int") + 1
+    stretches = docs.select(lot.alias("lot"), F.substring(text, start, F.lit(_PROSE_CHARS)).alias("text"))
+    drawn = draw(stretches, max_prose).toArrow()["text"].to_pylist()
     return [stretch for stretch in dict.fromkeys(drawn) if not re.search(licence_texts.CUES, stretch)]
 
 
