@@ -170,14 +170,19 @@ def _notices(families: Mapping[str, Family], prose: list[str], random: Random) -
     for _ in range(_EXAMPLES_PER_CLASS):
         for label, family in families.items():
             by_name = family.names and (not family.passages or random.random() < 0.7)
-            yield placed(naming(random.choice(family.names)) if by_name else worn(random.choice(family.passages))), label
+            notice = naming(random.choice(family.names)) if by_name else worn(random.choice(family.passages))
+            yield placed(notice), label
         invented = "".join(random.choices(string.ascii_lowercase, k=8))
         yield placed(naming(invented + random.choice([" License", " Public License", " Software License"]))), UNKNOWN
 
 
 def _ordinary(prose: list[str], random: Random) -> Iterator[tuple[str, str]]:
+    """Text that is no notice. A single word of a notice, such as "license", does not make one."""
+    notice_words = _plain(" ".join(licence_texts.NOTICES))
     for _ in range(_EXAMPLES_PER_CLASS):
         yield random.choice(licence_texts.LOOKALIKES), NONE
+        yield random.choice(notice_words), NONE
+        yield f"{random.choice(prose)} {random.choice(notice_words)}", NONE
         yield " ".join(random.choice(licence_texts.LOOKALIKES).split()[random.randrange(8) :][:2]), NONE
         for length in (1, 10):
             yield " ".join(random.choice(prose).split()[:length]), NONE

@@ -50,7 +50,8 @@ def test_each_notice_of_a_long_text_is_found_at_its_place(spark, scanner):
 
 
 def test_a_prediction_that_no_template_backs_is_not_confirmed(spark, scanner):
-    [row] = scanner.scan(documents(spark, ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software"])).collect()
+    fragment = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
+    [row] = scanner.scan(documents(spark, [fragment])).collect()
     assert [(finding.family, finding.confirmed) for finding in row.findings] == [("MIT", False)]
     assert (row.licence, row.families) == ("unknown", [])
 
