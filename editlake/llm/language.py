@@ -31,6 +31,8 @@ _MULTIPLIER = np.uint32(2654435761)
 _SNIPPET_CHARS = (24, 64, 200)
 _BATCH_ROWS, _EPOCHS, _MIN_STEPS, _RATE = 32, 4, 500, 1.0
 _HELD_OUT_ONE_IN = 6
+# Where every held-out snippet is wholly familiar and beyond doubt, one foreign word must not get a text rejected.
+_SLACK = 0.9
 
 
 @dataclass(frozen=True)
@@ -78,7 +80,7 @@ def train_language_model(
 
     Texts are cut into snippets, of which a random sample of at most ``max_snippets`` is used, from about as many
     documents for each language. The snippets of one document in six are held out for calibration: of those that are
-    accepted at most ``error_rate`` are wrong, and at most that share is rejected as unfamiliar. Without anything to
+    accepted at most ``error_rate`` are wrong, and at most that share is rejected as unusual. Without anything to
     learn from, the model answers ``und``.
     """
     sample = _sample_snippets(docs, max_snippets, seed)
@@ -143,12 +145,10 @@ def _calibrate(model: LanguageModel, texts: pa.Array, classes: np.ndarray, error
     surest_first = np.argsort(-scores, kind="stable")
     mistakes = np.cumsum((logits.argmax(axis=1) != classes)[surest_first])
     acceptable = mistakes <= error_rate * np.arange(1, len(classes) + 1)
-    # Familiarity gets some slack: where every held-out snippet is wholly known, one new word must not reject a text.
+    precise_from = scores[surest_first][acceptable].min(initial=1.0)
+    usual_score, usual_familiarity = (_SLACK * np.quantile(values, error_rate) for values in (scores, familiarity))
     return replace(
-        model,
-        temperature=temperature,
-        min_score=float(scores[surest_first][acceptable].min(initial=1.0)),
-        min_familiarity=0.9 * float(np.quantile(familiarity, error_rate)),
+        model, temperature=temperature, min_score=max(precise_from, usual_score), min_familiarity=usual_familiarity
     )
 
 

@@ -19,7 +19,8 @@ def model(spark, request):
 
 
 def identify(spark, model, texts: list[str | None]) -> list[tuple]:
-    return [row[1:] for row in rows_of(model.identify(documents(spark, texts)).select("doc_id", "lang_pred", "rejected"))]
+    identified = model.identify(documents(spark, texts))
+    return [row[1:] for row in rows_of(identified.select("doc_id", "lang_pred", "rejected"))]
 
 
 def test_new_texts_are_identified_in_any_case(spark, model):
@@ -31,7 +32,7 @@ def test_new_texts_are_identified_in_any_case(spark, model):
 
 def test_the_whole_text_decides_and_not_its_beginning(spark, model):
     random = Random(3)
-    [(name, _)] = identify(spark, model, [f"{prose(random, 5000, LETTERS['aa'])} {prose(random, 50_000, LETTERS['bb'])}"])
+    [(name, _)] = identify(spark, model, [prose(random, 5000, LETTERS["aa"]) + prose(random, 50_000, LETTERS["bb"])])
     assert name == "bb"
 
 
