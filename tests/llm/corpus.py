@@ -62,7 +62,8 @@ def odd_rows() -> list[tuple]:
 
 
 def with_clashing_columns(docs: DataFrame) -> DataFrame:
-    return docs.select("*", *(F.lit(name).alias(name) for name in CLASHING_NAMES), F.create_map(F.lit(1), F.lit(2)).alias("m"))
+    """Add columns with those names, and a map, which Spark can neither sort nor hash."""
+    return docs.select("*", *(F.lit(name).alias(name) for name in CLASHING_NAMES), F.expr("map(1, 2) AS tags"))
 
 
 def by_id(result: DataFrame) -> dict:

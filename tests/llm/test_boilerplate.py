@@ -23,7 +23,7 @@ def test_spread_over_sites_counts_and_frequency_does_not(spark):
 @pytest.mark.parametrize("precision", [7, 12])
 def test_rough_sketches_still_put_the_threshold_exactly(spark, precision):
     spreads = [*range(280, 321), 5, 900]
-    rows = [(site, "\n".join(f"on {n} sites" for n in spreads if site < n), None, f"site {site}") for site in range(900)]
+    rows = [(site, "\n".join(f"on {n} sites" for n in spreads if site < n), None, f"s{site}") for site in range(900)]
     docs = rows_table(spark, rows)
     lines = rows_of(boilerplate.boilerplate_lines(docs, min_sites=300, precision=precision).select("exact", "n_sites"))
     assert lines == [(False, pytest.approx(900, rel=0.3)), *((True, n) for n in range(300, 321))]
@@ -40,6 +40,7 @@ def test_any_pattern_of_lost_lines_leaves_the_others_in_order(spark):
 
 
 def test_stripping_drops_only_documents_that_were_all_boilerplate(spark):
-    rows = [(0, "Menu\nnews", "aa", "a", 9), (1, "Menu\n", "aa", "b", 5), (2, "", None, "b", 0), (3, None, None, "b", 0)]
+    rows = [(0, "Menu\nnews", "aa", "a", 9), (1, "Menu\n", "aa", "b", 5)]
+    rows += [(2, "", None, "b", 0), (3, None, None, "b", 0)]
     stripped = boilerplate.strip_boilerplate(rows_table(spark, rows), min_sites=2)
     assert rows_of(stripped) == [(0, "news", "aa", "a", 9), *rows[2:]]

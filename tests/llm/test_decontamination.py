@@ -29,7 +29,7 @@ def test_hits_and_items_are_those_of_a_plain_search(spark, shard_chars):
     random = Random(1)
 
     def text(count: int) -> str:
-        return "".join(random.choice(["a", "A", "b", "é", "É", "7"]) + random.choice([" ", "-", "_,\n"]) for _ in range(count))
+        return "".join(random.choice("aAbéÉ7") + random.choice([" ", "-", "_,\n"]) for _ in range(count))
 
     items, texts = [text(random.choice([0, 2, 3, 5, 14])) for _ in range(25)], [text(n % 40) for n in range(120)]
     benchmark = rows_table(spark, enumerate(items), BENCHMARK)

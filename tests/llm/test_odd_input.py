@@ -5,7 +5,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import DataFrame
 
-from editlake.llm import boilerplate, decontamination, language, licences, near_duplicates, substrings, toxicity, winnowing
+from editlake.llm import boilerplate, decontamination, language, licences, near_duplicates, substrings, toxicity
+from editlake.llm.winnowing import fingerprint
 from tests.llm.corpus import BENCHMARK, CLASHING_NAMES, LABELS, odd_rows, rows_table, with_clashing_columns
 
 
@@ -23,7 +24,7 @@ def find_contamination(docs: DataFrame) -> DataFrame:
 OPERATORS = {
     "toxicity": (score_toxicity, {"in_range": True}),
     "fingerprints": (
-        lambda docs: docs.withColumn("marks", winnowing.fingerprint("text")),
+        lambda docs: docs.withColumn("marks", fingerprint("text")),
         {"marks": {"hashes": [], "positions": []}},
     ),
     "licences": (

@@ -60,7 +60,7 @@ def test_each_stage_removes_its_own_faults_and_nothing_else(stage_results):
 
 def test_a_run_that_keeps_losing_its_shuffles_gives_the_same_mix(spark, planted, stage_results, monkeypatch):
     write = DataFrameWriter.parquet
-    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: (lose_executor_data(spark), write(writer, path)))
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda to, path: (lose_executor_data(spark), write(to, path)))
     assert rows_of(corpus_pipeline.run(spark, planted)) == stage_results[-1]
 
 

@@ -40,7 +40,8 @@ def test_an_insult_at_the_very_end_of_a_long_text_counts(spark):
     labels = rows_table(spark, [(n, int(n % 8 == 0)) for n in range(400)], LABELS)
     model = toxicity.train_toxicity(documents(spark, texts), labels)
     long = " ".join(random.choices(filler, k=50_000))
-    assert rows_of(model.keep_clean(documents(spark, [long, f"{long} GROBBY snarvel!", None])).select("doc_id")) == [(0,), (2,)]
+    kept = model.keep_clean(documents(spark, [long, f"{long} GROBBY snarvel!", None]))
+    assert rows_of(kept.select("doc_id")) == [(0,), (2,)]
 
 
 def test_without_labels_every_document_is_kept(spark):
@@ -59,7 +60,8 @@ def test_held_out_documents_are_judged_well(spark, data_root):
 def test_held_out_labels_and_the_layout_of_files_change_no_score(spark, data_root, tmp_path):
     data_dir = str(data_root / "sf0.01")
     flipped = F.when(queries.held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
-    queries.table(spark, data_dir, "labels").withColumn("toxic", flipped).write.parquet(str(tmp_path / "labels.parquet"))
+    labels = queries.table(spark, data_dir, "labels").withColumn("toxic", flipped)
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
     queries.table(spark, data_dir, "documents").repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
     before, after = (rows_of(queries.toxicity_scores(spark, folder)) for folder in (data_dir, str(tmp_path)))
     assert [row[2] for row in after] == pytest.approx([row[2] for row in before], abs=1e-6)
