@@ -97,6 +97,13 @@ def _misfiled_events(steps: DataFrame, wikis: DataFrame, max_gap: int) -> DataFr
     return missing.join(stray_ids, "id").groupBy("server_name").agg(F.count("*").alias("misfiled_events"))
 
 
+def key_positions(records: DataFrame) -> DataFrame:
+    """Add each record's ``key_position``: its place by offset, from 1, among those with its ``record_key``."""
+    keys, order = ["record_key"], ["kafka_offset"]
+    chunk = even_chunks(records, keys, order)
+    return running(records, keys=keys, order=order, chunk=chunk, key_position=Running(F.sum, F.lit(1)))
+
+
 def partition_skew(bronze: DataFrame) -> DataFrame:
     """The load of each partition relative to the mean of its topic, and the key that dominates it."""
     per_key = bronze.groupBy(*PARTITION, "kafka_key").agg(

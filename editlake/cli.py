@@ -26,10 +26,11 @@ from editlake.streaming import system
 from editlake.streaming.articles import ArticleTotals
 from editlake.streaming.catalog import VIEWS
 from editlake.streaming.editors import FirstTimeEditors
-from editlake.streaming.ingest import FeedIngest
+from editlake.streaming.ingest import FeedIngest, replay_in_order
 from editlake.streaming.job import StreamJob
 from editlake.streaming.medallion import MedallionLoad
 from editlake.streaming.view import WindowedView
+from editlake.streaming.widening import WideSilver
 
 # The console shows this many rows of a result. All of it is written with --output.
 _CONSOLE_ROWS = 60
@@ -46,6 +47,11 @@ class Commands:
         """Publish the captured feed to the topic."""
         self._run(FeedIngest(self._lake, self._topic), self._captures.stream(), once)
 
+    def replay(self, target: str, days: list[date]) -> None:
+        """Publish the captured feed to a new topic folder, with each title's events in the order of reading."""
+        captures = on_days(self._captures.read(), days, "received_at")
+        replay_in_order(captures, FolderTopic(self.spark, target, self.settings.topic))
+
     def load(self, once: bool, strict: bool, keep_progress: bool) -> None:
         """Fill Bronze, Silver and the four Gold tables from the topic."""
         self._run(MedallionLoad(self._lake, strict=strict, keep_progress=keep_progress), self._topic.stream(), once)
@@ -77,6 +83,8 @@ class Commands:
             view.seed(lake.gold(gold.ARTICLES).unmerged())
         elif seed and kind is FirstTimeEditors:
             view.seed(lake.silver.read())
+        elif seed and kind is WideSilver:
+            view.seed(lake.silver.read(), lake.bronze.read())
         elif seed:
             raise SystemExit(f"{name} takes no --seed")
         self._run(view, self._topic.stream(), once)
@@ -113,6 +121,10 @@ class Commands:
         """Compute the Gold tables anew from Silver, in a new folder."""
         maintenance.rebuild_gold(self._lake.silver.read(), target)
 
+    def purge_bots(self, target: str) -> None:
+        """Write Silver and Gold to a new folder without the edits of accounts that are mostly flagged as bots."""
+        maintenance.purge_bots(self._lake.bronze.read(), self._lake.silver.read(), target)
+
     def repair_bronze(self, target: str, days: list[date]) -> None:
         """Write Bronze to another folder, by day and with each record once."""
         maintenance.repair_bronze(on_days(self._lake.bronze.read(), days), target)
@@ -215,6 +227,7 @@ def _parser() -> argparse.ArgumentParser:
     days.add_argument("--days", nargs="+", default=[], type=date.fromisoformat, help="UTC dates; all by default")
 
     add(Commands.ingest, once)
+    add(Commands.replay, target, days)
     load = add(Commands.load, once)
     load.add_argument("--strict", action="store_true", help="quarantine records that do not fit the event schema")
     load.add_argument("--keep-progress", action="store_true", help="store each batch's figures in a table")
@@ -228,6 +241,7 @@ def _parser() -> argparse.ArgumentParser:
     add(Commands.audit, output)
     add(Commands.repair_gold, target)
     add(Commands.rebuild_gold, target)
+    add(Commands.purge_bots, target)
     add(Commands.repair_bronze, target, days)
     add(Commands.backfill_silver, target, days)
     add(Commands.daily_metrics, target, days)

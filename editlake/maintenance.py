@@ -11,7 +11,7 @@ from editlake.operators import repair
 from editlake.operators.combine import side_by_side, stack
 from editlake.operators.copies import once_per_record
 from editlake.operators.gold import AGGREGATES, Aggregate, Partials
-from editlake.schemas import COORDINATES
+from editlake.schemas import COORDINATES, SILVER
 from editlake.sources.lake import gold_table
 from editlake.sources.scratch import materialize
 from editlake.sources.storage import child
@@ -56,6 +56,17 @@ def rebuild_gold(stored_silver: DataFrame, target: str) -> Partials:
     return dict(zip(AGGREGATES, side_by_side(spark, rebuild, AGGREGATES)))
 
 
+def purge_bots(stored_bronze: DataFrame, stored_silver: DataFrame, target: str) -> Partials:
+    """Write Silver without the edits of bot accounts below ``target``, and the Gold tables that follow from it.
+
+    Gold is computed anew rather than reduced: a sum cannot tell whether any of the remaining edits had a value, and
+    nothing can be taken out twice. Tables that an earlier attempt finished there are kept.
+    """
+    bots = materialize(repair.bot_accounts(stored_bronze), "bot-accounts")
+    by_people = stored_silver.join(bots, "editor_name", "left_anti").select(*SILVER.names)
+    return rebuild_gold(write_once(by_people, child(target, "silver")), target)
+
+
 def repair_bronze(stored_bronze: DataFrame, target: str) -> DataFrame:
     """Write Bronze to ``target`` with each record once and one folder per day, and return that table."""
     return replace_days(with_day(repair.bronze_without_replays(stored_bronze)), target, "kafka_timestamp")

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editlake.functions.clock import HOUR, round_down
-from editlake.operators import bronze, silver
+from editlake.functions.edits import has
+from editlake.operators import bronze, serving, silver
 from editlake.operators.combine import stack
 from editlake.operators.copies import BLOCK, offset_bits, with_block
 from editlake.operators.gold import ARTICLES, METRICS, MINUTES, SERVERS, Aggregate, Partials
@@ -84,6 +85,39 @@ def backfill_silver(stored_bronze: DataFrame, stored_silver: DataFrame) -> DataF
     return chosen.select(*COORDINATES, "content.*").select(*candidates.columns)
 
 
+def bot_accounts(stored_bronze: DataFrame) -> DataFrame:
+    """The ``editor_name`` of every user who was flagged as a bot in more than half of their records."""
+    named = bronze.events(stored_bronze, "user", "bot").filter(has("user")).withColumnRenamed("user", "editor_name")
+    blocks = with_block(named).groupBy("editor_name", *BLOCK)
+    bits = blocks.agg(offset_bits().alias("records"), offset_bits(bronze.is_bot()).alias("flagged"))
+    lead = F.sum(2 * F.bit_count("flagged") - F.bit_count("records")).alias("lead")
+    return bits.groupBy("editor_name").agg(lead).filter(F.col("lead") > 0).drop("lead")
+
+
+def gold_corrections(before: Partials, after: Partials) -> DataFrame:
+    """For each key of the Gold tables ``before``: the edits that it lost, and its measures ``after``, if it is left."""
+    others = [name for name in METRICS.schema.names if name not in (*METRICS.keys, "event_count", "namespace_label")]
+    earlier = serving.contents(before).withColumnRenamed("edits", "edits_before")
+    both = earlier.unionByName(serving.contents(after, others), allowMissingColumns=True)
+    return both.groupBy(*serving.CONTENT_KEY).agg(
+        (F.sum("edits_before") - F.zeroifnull(F.sum("edits"))).alias("removed_edits"),
+        *(F.try_sum(name).alias(name) for name in ("edits", *others)),
+    )
+
+
+def gold_origins(written: Partials, served: Partials) -> DataFrame:
+    """For each key of the Gold tables: its edits in rows without and with a batch id, and the total that is served."""
+    parts = {
+        "inherited_edits": {table: rows.filter(~has(BATCH_ID)) for table, rows in written.items()},
+        "added_edits": {table: rows.filter(has(BATCH_ID)) for table, rows in written.items()},
+        "edits": served,
+    }
+    every = stack(serving.contents(partials).withColumn("part", F.lit(name)) for name, partials in parts.items())
+    return every.groupBy(*serving.CONTENT_KEY).agg(
+        *(F.sum(F.when(F.col("part") == name, F.col("edits")).otherwise(0)).alias(name) for name in parts)
+    )
+
+
 def reconcile_layers(stored_bronze: DataFrame, stored_silver: DataFrame) -> DataFrame:
     """Account, hour by hour, for every Bronze record: blank, a bot's, in Silver, or missing from it.
 

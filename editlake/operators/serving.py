@@ -5,7 +5,7 @@ them. Rankings break ties by name, so that two refreshes of the same data show t
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +26,9 @@ TOP_SERVERS = 20
 SHARE_SERVERS = 10
 PREVIEW_ROWS = 30
 
+# The columns that name a key in the common shape of the four tables.
+CONTENT_KEY = ("table_name", "label", "change_type")
+
 _HEADLINE_FIGURES = ("total_edits", "unique_articles", "active_languages", "time_points")
 _PREVIEW_LABELS = {ARTICLES: "article_title", METRICS: "namespace_label", SERVERS: "wiki_language"}
 
@@ -108,8 +111,8 @@ def previews(partials: Partials) -> DataFrame:
     )
 
 
-def contents(partials: Partials) -> DataFrame:
-    """All stored rows of the four tables in one common shape, with the number of partials folded into each."""
+def contents(partials: Partials, measures: Sequence[str] = ()) -> DataFrame:
+    """The rows of the four tables in one common shape. Further ``measures`` are null where a table lacks them."""
 
     def label(aggregate: Aggregate) -> Column:
         key = aggregate.keys[0]
@@ -121,7 +124,7 @@ def contents(partials: Partials) -> DataFrame:
             label(aggregate).alias("label"),
             _change_type(aggregate),
             F.col(aggregate.edit_count).alias("edits"),
-            FOLDED_ROWS,
+            *(name if name in rows.columns else F.lit(None).cast("long").alias(name) for name in measures),
         )
         for aggregate, rows in partials.items()
     )

@@ -1,6 +1,6 @@
 """Silver: one flat row for every event that was not made by a bot."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,13 +41,13 @@ def edits(bronze: DataFrame, names: Sequence[str] = _ALL_COLUMNS) -> DataFrame:
     return flatten(with_event(bronze, *members), names)
 
 
-def flatten(parsed: DataFrame, names: Sequence[str] = _ALL_COLUMNS) -> DataFrame:
-    """Like :func:`edits`, for rows that are parsed already.
+def flatten(parsed: DataFrame, names: Sequence[str] = _ALL_COLUMNS, undeclared: Iterable[str] = ()) -> DataFrame:
+    """Like :func:`edits`, for rows that are parsed already. ``undeclared`` members are kept under their own names.
 
     Blank records and bots are left out. A malformed record stays as a row of nulls, so that it is counted.
     """
     kept = parsed.filter(~is_blank_record() & ~is_bot())
-    return kept.select(*(_column(name).alias(name) for name in names), *LINEAGE.names)
+    return kept.select(*(_column(name).alias(name) for name in names), *LINEAGE.names, *undeclared)
 
 
 def split_strictly(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from editlake.analytics.topic_health import key_positions
 from editlake.functions.clock import format_stamp
 from editlake.operators import feed
 from editlake.plans import new_lake
 from editlake.sources import datasets
 from editlake.sources.topic import FolderTopic
 from editlake.streaming import system
-from editlake.streaming.ingest import FeedIngest
+from editlake.streaming.ingest import FeedIngest, replay_in_order
 
 
 def feed_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +32,14 @@ def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feed_ordered_replay(spark: SparkSession, data_dir: str, partitions: int = 8) -> DataFrame:
+    """Publish the stored feed in the order of reading, and return where each record is among those of its title."""
+    topic = FolderTopic(spark, new_lake(spark, "ordered-replay").paths.topic, partitions=partitions)
+    replay_in_order(datasets.feed_captures(spark, data_dir), topic)
+    key = F.col("key_bytes").cast("string").alias("record_key")
+    return key_positions(topic.records.read().select("capture_id", "frame_no", key, "kafka_partition", "kafka_offset"))
+
+
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the frames that cannot be published to the quarantine table, and return that table."""
     quarantine = new_lake(spark, "feed-quarantine").feed_quarantine

@@ -11,6 +11,7 @@ from editlake.streaming.editors import EditorSessions, FirstTimeEditors
 from editlake.streaming.followups import NewPageFollowups
 from editlake.streaming.traffic import ClosedMinutes, EventTimeMinutes, MinuteCounts, SlidingServerCounts, UniqueCounts
 from editlake.streaming.view import LiveView
+from editlake.streaming.widening import WideSilver
 
 
 def stream_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +92,14 @@ def gold_article_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return view.result()
 
 
+def silver_schema_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver with three more members: from Bronze for the stored edits, and from their records for those after."""
+    view = WideSilver(new_lake(spark, WideSilver.name))
+    view.seed(datasets.silver_history(spark, data_dir), datasets.bronze_history(spark, data_dir))
+    view.catch_up(datasets.topic_stream(spark, data_dir))
+    return view.result()
+
+
 def _caught_up(kind: type[LiveView], spark: SparkSession, data_dir: str) -> DataFrame:
     view = kind(new_lake(spark, kind.name))
     view.catch_up(datasets.topic_stream(spark, data_dir))

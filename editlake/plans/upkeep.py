@@ -22,7 +22,7 @@ def gold_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
         for aggregate in gold.AGGREGATES
     }
     maintenance.compact(list(tables.values()))
-    return serving.contents({aggregate: table.unmerged() for aggregate, table in tables.items()})
+    return serving.contents({aggregate: table.unmerged() for aggregate, table in tables.items()}, [FOLDED_ROWS])
 
 
 def gold_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,14 @@ def gold_replay_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the four Gold tables anew from stored Silver, and return their rows."""
     rebuilt = maintenance.rebuild_gold(datasets.silver_history(spark, data_dir), output_folder(spark, "rebuilt-gold"))
-    return serving.contents(rebuilt).drop(FOLDED_ROWS)
+    return serving.contents(rebuilt)
+
+
+def leaked_bot_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the edits of known bot accounts out of Silver and Gold, and return what became of each Gold row."""
+    raw, stored = datasets.bronze_history(spark, data_dir), datasets.silver_history(spark, data_dir)
+    before = maintenance.rebuild_gold(stored, output_folder(spark, "unpurged-gold"))
+    return repair.gold_corrections(before, maintenance.purge_bots(raw, stored, output_folder(spark, "purged")))
 
 
 def bronze_replay_repair(spark: SparkSession, data_dir: str) -> DataFrame:

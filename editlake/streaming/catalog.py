@@ -6,6 +6,7 @@ from editlake.streaming.editors import EditorSessions, FirstTimeEditors
 from editlake.streaming.followups import NewPageFollowups
 from editlake.streaming.traffic import ClosedMinutes, EventTimeMinutes, MinuteCounts, SlidingServerCounts, UniqueCounts
 from editlake.streaming.view import LiveView
+from editlake.streaming.widening import WideSilver
 
 VIEWS: dict[str, type[LiveView]] = {
     view.name: view
@@ -16,6 +17,7 @@ VIEWS: dict[str, type[LiveView]] = {
         SlidingServerCounts,
         UniqueCounts,
         UniqueEdits,
+        WideSilver,
         ArticleTotals,
         PageState,
         HourlyTopArticles,

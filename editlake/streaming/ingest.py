@@ -12,7 +12,7 @@ from editlake.operators.combine import side_by_side
 from editlake.sources.lake import Lake
 from editlake.sources.scratch import cached
 from editlake.sources.tables import BatchTable
-from editlake.sources.topic import Topic
+from editlake.sources.topic import FolderTopic, Topic
 from editlake.streaming.job import StreamJob
 
 _log = logging.getLogger(__name__)
@@ -45,3 +45,15 @@ class FeedIngest(StreamJob):
 
     def tables(self) -> Sequence[BatchTable]:
         return [self.lake.feed_quarantine, *self.topic.tables()]
+
+
+def replay_in_order(captures: DataFrame, topic: FolderTopic) -> None:
+    """Publish stored ``captures`` to an empty topic, with the offsets of each partition rising in the order of reading.
+
+    Each task gets a range of that order, so the records of the busiest title are still shared among all of them. Bad
+    frames are left out. Running this again completes a replay that was stopped, and adds nothing to a finished one.
+    """
+    # The ranges are chosen in a pass of their own, for which the frames should not be parsed again.
+    with cached(feed.outgoing_records(feed.classify(feed.frames(captures)))) as records:
+        with cached(records.repartitionByRange(*feed.READ_ORDER), eager=True) as in_order:
+            topic.publish(in_order, batch_id=0)

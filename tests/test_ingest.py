@@ -11,7 +11,8 @@ from pyspark.errors import StreamingQueryException
 
 from editlake import schemas
 from editlake.operators import feed
-from editlake.plans.ingest import feed_ingest, feed_to_dashboard
+from editlake.plans.ingest import feed_ingest, feed_ordered_replay, feed_to_dashboard
+from editlake.session import unless_set
 from editlake.sources import storage
 from editlake.sources.tables import BatchTable, StreamedTable
 from editlake.sources.topic import FolderTopic, KafkaTopic, stream_files
@@ -136,6 +137,20 @@ def test_records_are_numbered_in_read_order_without_a_shuffle(spark, lake, monke
     assert rows_of(topic.records.read().select("capture_id", "kafka_offset")) == [(n, n) for n in range(6)]
 
 
+def test_a_replay_keeps_the_order_of_reading_for_every_title(spark, crowded, crowded_dir, small_hot_keys):
+    with unless_set(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        records = feed_ordered_replay(spark, str(crowded_dir), partitions=3).collect()
+    received = {read["capture_id"]: read["received_at"] for read in crowded.feed_captures}
+    events, of_key, in_partition = by_hand.published(crowded.feed_captures), Counter(), Counter()
+    for record in sorted(records, key=lambda record: (received[record.capture_id], *record[:2])):
+        assert record.record_key == events.pop(record[:2]).get("title", "")
+        of_key[record.record_key] += 1
+        assert record[-2:] == (in_partition[record.kafka_partition], of_key[record.record_key])
+        in_partition[record.kafka_partition] += 1
+    assert not events and set(in_partition) == {0, 1, 2}
+    assert len({(record.record_key, record.kafka_partition) for record in records}) == len(of_key)
+
+
 def test_a_consumer_that_starts_at_the_end_has_its_offsets_before_anything_is_sent(spark, lake, monkeypatch):
     order = []
     monkeypatch.setattr(KafkaTopic, "stream", lambda _: None)

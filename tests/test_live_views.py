@@ -1,5 +1,6 @@
 """Live views give the batch answer although records come in no order and the job is interrupted."""
 
+import json
 from collections import Counter
 
 import pytest
@@ -17,6 +18,7 @@ from editlake.streaming.editors import EditorSessions, FirstTimeEditors
 from editlake.streaming.followups import NewPageFollowups
 from editlake.streaming.traffic import ClosedMinutes, EventTimeMinutes, MinuteCounts, SlidingServerCounts, UniqueCounts
 from editlake.streaming.view import LiveView, WindowedView
+from editlake.streaming.widening import WideSilver
 from tests.builders import at, deliver, record
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.crashes import crash_after_batch, crash_at_table
@@ -75,6 +77,25 @@ def test_first_time_editors_are_those_that_the_history_lacks(spark, lake, crowde
     assert_same_rows(view.result(), run_sql(crowded_dir, statement("live_first_time_editors")))
 
 
+def test_widened_silver_has_each_stored_and_new_edit_once(spark, lake, crowded, crowded_dir):
+    view, data_dir = WideSilver(lake), str(crowded_dir)
+    stored = datasets.silver_history(spark, data_dir), datasets.bronze_history(spark, data_dir)
+    view.seed(*stored)
+    feed_roughly(view, crowded.topic_records)
+    view.seed(*stored)
+    assert_same_rows(view.result(), run_sql(crowded_dir, statement("silver_schema_upgrade")))
+
+
+def test_tags_keep_their_order_and_only_an_array_has_any(lake):
+    sent = [["b", "a", "b", None], [], [1, True, {"k": 2}], "one", {"k": "v"}, None]
+    view = WideSilver(lake)
+    feed(view, [record(n, tags=tags, log_type=7, title="A") for n, tags in enumerate(sent)])
+    rows = view.result().orderBy("kafka_offset").collect()
+    assert [row.tags and row.tags[:2] for row in rows] == [["b", "a"], [], ["1", "true"], None, None, None]
+    assert rows[0].tags == sent[0] and json.loads(rows[2].tags[2]) == {"k": 2}
+    assert {(row.log_type, row.article_title) for row in rows} == {("7", "A")}
+
+
 @pytest.mark.parametrize(
     "name", ["gold_article_upsert", "live_first_time_editors", "live_article_bursts", "live_new_page_followups"]
 )

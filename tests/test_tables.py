@@ -251,6 +251,15 @@ def test_rebuilt_gold_has_every_measure_and_can_be_loaded_into(spark, crowded_di
     assert articles.current().count() == rebuilt[gold.ARTICLES].count() + 1
 
 
+def test_purging_again_removes_nothing(spark, crowded_dir, tmp_path):
+    raw, stored = datasets.bronze_history(spark, str(crowded_dir)), datasets.silver_history(spark, str(crowded_dir))
+    first = rows_of(serving.contents(maintenance.purge_bots(raw, stored, str(tmp_path / "one"))))
+    purged = spark.read.parquet(str(tmp_path / "one" / "silver"))
+    assert 0 < purged.count() < stored.count()
+    for silver, target in ((stored, "one"), (purged, "two")):
+        assert rows_of(serving.contents(maintenance.purge_bots(raw, silver, str(tmp_path / target)))) == first
+
+
 def test_a_new_table_is_not_written_over_foreign_files(spark, tmp_path):
     deliver(tmp_path, counts(A=1), schemas.GOLD_ARTICLES)
     with pytest.raises(FileExistsError):
