@@ -221,6 +221,10 @@ class _Snapshot:
     after: int
     through: int
 
+    @property
+    def batches(self) -> int:
+        return self.through - self.after
+
 
 @dataclass(frozen=True, kw_only=True)
 class KeyedTable(BatchTable):
@@ -242,7 +246,12 @@ class KeyedTable(BatchTable):
         written = super().append(rows, batch_id)
         through = self.compacted_through()
         if batch_id - (_WHOLE if through is None else through) >= BATCHES_PER_SNAPSHOT:
-            self.compact(whole=False)
+            snapshots = self._snapshots_in_use()
+            kept = len(snapshots)
+            while kept and snapshots[kept - 1].batches <= batch_id - snapshots[kept - 1].through:
+                kept -= 1
+            after = snapshots[kept - 1].through if kept else _WHOLE
+            self._write_snapshot(_Snapshot(after, batch_id), self._unfolded(snapshots), snapshots[kept:])
         return written
 
     def current(self) -> DataFrame:
@@ -270,28 +279,18 @@ class KeyedTable(BatchTable):
             *measures, F.max(BATCH_ID).alias(BATCH_ID), F.sum(FOLDED_ROWS).alias(FOLDED_ROWS)
         )
 
-    def compact(self, *, whole: bool = True) -> None:
-        """Fold everything stored so far, or else just the newest part, into a new snapshot.
+    def compact(self) -> None:
+        """Fold everything stored so far into a single snapshot.
 
         Nothing is changed or removed, and the snapshot counts only once it is finished. It is therefore safe
         to compact while the table is written and read, and to repeat a compaction that was stopped.
         """
-        kept = self._snapshots_in_use()
-        recent = self._unfolded(kept)
+        snapshots = self._snapshots_in_use()
+        recent = self._unfolded(snapshots)
         newest = recent.agg(F.max(BATCH_ID)).first()[0]
-        if newest is None and len(kept) < 2:
-            return
-        through, taken = kept[-1].through if newest is None else max(newest, 0), []
-        while kept and (whole or kept[-1].through - kept[-1].after <= through - kept[-1].through):
-            taken.append(kept.pop())
-        folder = self._snapshot(_Snapshot(kept[-1].through if kept else _WHOLE, through))
-        if storage.is_finished(self.spark, folder) or (newest is None and not taken):
-            return
-
-        rows = recent.unionByName(self._read_snapshots(taken))
-        halvings = min((rows.count() // ROWS_PER_KEY_RANGE).bit_length(), _KEY_BITS)
-        ranged = self.merge(rows).withColumn(_KEY_RANGE, F.shiftright(self._finest_range(), _KEY_BITS - halvings))
-        _finish((ranged.hint("rebalance", _KEY_RANGE) if halvings else ranged).write.partitionBy(_KEY_RANGE), folder)
+        if newest is not None or snapshots:
+            through = snapshots[-1].through if newest is None else max(newest, 0)
+            self._write_snapshot(_Snapshot(_WHOLE, through), recent, snapshots)
 
     def compacted_through(self) -> int | None:
         """The last batch that the newest finished snapshot covers."""
@@ -310,6 +309,15 @@ class KeyedTable(BatchTable):
         rows = self.read_after(snapshots[-1].through) if snapshots else self.read()
         return rows.withColumn(FOLDED_ROWS, F.lit(1).cast(LONG))
 
+    def _write_snapshot(self, new: _Snapshot, recent: DataFrame, earlier: list[_Snapshot]) -> None:
+        folder = self._snapshot(new)
+        if storage.is_finished(self.spark, folder):
+            return
+        rows = recent.unionByName(self._read_snapshots(earlier))
+        halvings = min((rows.count() // ROWS_PER_KEY_RANGE).bit_length(), _KEY_BITS)
+        ranged = self.merge(rows).withColumn(_KEY_RANGE, F.shiftright(self._finest_range(), _KEY_BITS - halvings))
+        _finish((ranged.hint("rebalance", _KEY_RANGE) if halvings else ranged).write.partitionBy(_KEY_RANGE), folder)
+
     def _read_snapshots(self, snapshots: list[_Snapshot], near: DataFrame | None = None) -> DataFrame:
         schema = columns(self.schema, batch_id=LONG, folded_rows=LONG)
         folders = map(self._snapshot, snapshots)

@@ -145,6 +145,14 @@ def test_the_files_that_a_reader_opens_do_not_grow_with_the_batches(articles, mo
     assert rows_of(articles.unmerged()) == [("A", 23, 22, 23)]
 
 
+def test_batches_without_rows_are_folded_too(articles, monkeypatch):
+    monkeypatch.setattr(tables, "BATCHES_PER_SNAPSHOT", 2)
+    for batch_id in range(6):
+        add(articles, batch_id, **({"A": 1} if batch_id == 2 else {}))
+    assert articles.compacted_through() == 5
+    assert rows_of(articles.current()) == [("A", 1)]
+
+
 def test_a_lookup_reads_only_its_part_of_a_large_snapshot(articles, monkeypatch):
     monkeypatch.setattr(tables, "ROWS_PER_KEY_RANGE", 50)
     add(articles, 0, **{f"T{n}": n for n in range(400)})
