@@ -55,10 +55,11 @@ def test_every_odd_row_comes_back_with_its_own_columns(spark, name):
     assert [{column: row[column] for column in for_null} for row in rows if row["text"] is None] == [for_null] * 2
 
 
+@pytest.mark.parametrize("count", [0, 1])
 @pytest.mark.parametrize("name", OPERATORS)
-def test_no_rows_give_no_rows_and_results_replace_their_namesakes(spark, name):
+def test_a_table_without_text_is_no_problem_and_results_replace_their_namesakes(spark, name, count):
     operator, results = OPERATORS[name]
-    docs = rows_table(spark, []).selectExpr("*", *(f"'old' AS {column}" for column in results))
+    docs = rows_table(spark, [(1, None)] * count).selectExpr("*", *(f"'old' AS {column}" for column in results))
     result = operator(docs)
-    assert result.collect() == []
+    assert len(result.collect()) == count
     assert all(result.columns.count(column) == 1 for column in results)
