@@ -5,8 +5,9 @@ the threshold. A class is a connected component of those links. It is found with
 
 1. Copies of a text are reduced to one.
 2. Each member of a bucket is compared with one of them, its pivot. That settles a group of near copies of any size.
-3. Buckets whose members still belong to different classes are cut into blocks, and each two blocks meet in a task
-   that compares texts of different classes only, and emits just the links that join two classes.
+3. Where the members of a bucket still belong to different classes, those leave it whose own shingles, which no other
+   such text has, weigh so much that no member could be similar enough.
+4. What is left is cut into blocks. Each two blocks meet in a task, which emits just the links that join two classes.
 
 No bucket is capped, so the classes are those that comparing every pair of every bucket would give.
 """
@@ -20,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from editlake.llm.batches import lists, per_text, pieces
-from editlake.llm.columns import attach, id_order, text_or_empty, unused_name
+from editlake.llm.batches import lists, map_pieces, per_text, pieces, structs
+from editlake.llm.columns import attach, id_order, text_or_empty, unused_name, with_fields
 from editlake.llm.hashing import RollingHash, ranges
 from editlake.llm.weighted_shingles import ConsistentSampler, TfIdf, WeightedSet, fit_tf_idf
 from editlake.operators.graph import connected_components
@@ -79,14 +80,18 @@ def find_near_duplicates(
     plain = texts.select("node", "copies", "first.text")
     weighting = fit_tf_idf(plain, count, shingle_words, rare_share)
     sign = partial(_band, weighting=weighting, sampler=ConsistentSampler(bands * band_samples, seed), bands=bands)
-    signed = plain.select("node", "copies", F.octet_length("text"), per_text(sign, "array<long>", "text"))
-    members = _bucket_members(materialize(signed.toDF("node", "copies", "bytes", "buckets"), "signatures"))
+    signature = per_text(sign, "struct<buckets:array<long>,weight:double>", "text")
+    signed = with_fields(plain.withColumn("bytes", F.octet_length("text")), signature).drop("text")
+    members = _bucket_members(materialize(signed, "signatures"))
 
     suspects = materialize(plain.drop("copies").join(members.select("node").distinct(), "node"), "suspects")
     least = threshold - _ROUNDING
     links = materialize(_links_to_pivots(members, suspects, weighting, least), "links")
     labels = materialize(connected_components(links), "labels")
-    more = _links_within_tiles(members, labels, suspects, weighting, least)
+    # Pivots have met all members of their buckets, and a member that is then alone has no one left to meet.
+    others = members.filter((F.col("size") > 2) & (F.col("node") != F.col("pivot")))
+    hopeful = _hopeful(_in_open_buckets(_with_labels(others, labels)), suspects, weighting, least)
+    more = _links_within_tiles(_in_open_buckets(hopeful), suspects, weighting, least)
     more, found = materialize_measuring(more, "links", links=F.count("*"))
     labelled = _with_labels(texts.drop("first"), labels)
     if found["links"]:
@@ -110,18 +115,21 @@ def _distinct_texts(docs: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _band(texts: pa.Array, weighting: TfIdf, sampler: ConsistentSampler, bands: int) -> pa.Array:
-    """The bucket of each band of each text that has words."""
+    """The total weight of each text, and the bucket of each of its bands unless it has no words."""
     sets = weighting.weigh(texts)
     worded = np.flatnonzero([len(weighted.shingles) for weighted in sets])
     samples = np.concatenate([np.empty(0, np.uint64), *(sampler.sample(sets[number]) for number in worded)])
     bounds = np.linspace(0, len(samples), len(worded) * bands + 1, dtype=np.int64)
     buckets = RollingHash(samples).between(bounds[:-1], bounds[1:]).view(np.int64)
-    return lists(buckets ^ np.tile(np.arange(bands), len(worded)), np.repeat(worded, bands), len(texts))
+    return structs(
+        buckets=lists(buckets ^ np.tile(np.arange(bands), len(worded)), np.repeat(worded, bands), len(texts)),
+        weight=np.array([weighted.weights.sum() for weighted in sets]),
+    )
 
 
 def _bucket_members(signed: DataFrame) -> DataFrame:
     """The texts of each bucket that has several. The ``pivot`` is that with most copies, the likeliest original."""
-    entries = signed.select("node", "copies", "bytes", F.explode("buckets").alias("bucket"))
+    entries = signed.select("node", "copies", "bytes", "weight", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.max_by("node", "copies").alias("pivot"))
     shared = materialize(buckets.filter(F.col("size") > 1), "buckets")
     return materialize(entries.drop("copies").join(shared, "bucket"), "members")
@@ -140,30 +148,54 @@ def _links_to_pivots(members: DataFrame, suspects: DataFrame, weighting: TfIdf,
     return with_texts.filter(similar).select("node", "pivot").toDF("a", "b")
 
 
-def _links_within_tiles(
-    members: DataFrame, labels: DataFrame, suspects: DataFrame, weighting: TfIdf, least: float
-) -> DataFrame:
-    """Links between the ``labels`` of texts that share a bucket, for all pairs that the pivots have left open.
-
-    The members of a bucket's largest class need not meet one another. They get blocks of their own, which are only
-    paired with the blocks of the others, the strays. Pivots have met everyone already.
-    """
-    rest = members.filter((F.col("size") > 2) & (F.col("node") != F.col("pivot")))
-    load = F.greatest(F.col("bytes") / BLOCK_BYTES, F.lit(1 / BLOCK_TEXTS)).alias("load")
-    rest = materialize(_with_labels(rest, labels).select("bucket", "node", "label", load), "open-members")
-    by_class = rest.groupBy("bucket", "label").agg(F.sum("load").alias("load"))
+def _in_open_buckets(members: DataFrame) -> DataFrame:
+    """The labelled ``members`` of the buckets that have several classes, each with a summary of its bucket."""
+    members = materialize(members.select("bucket", "node", "label", "bytes", "weight"), "members")
+    by_class = members.groupBy("bucket", "label").agg(
+        F.sum(F.greatest(F.col("bytes") / BLOCK_BYTES, F.lit(1 / BLOCK_TEXTS))).alias("blocks"),
+        F.min("weight").alias("lightest"),
+        F.bit_xor(F.xxhash64("node")).alias("roster"),
+    )
     buckets = by_class.groupBy("bucket").agg(
         F.count("*").alias("classes"),
-        F.max_by("label", "load").alias("largest"),
-        F.ceil(F.sum("load") - F.max("load")).alias("stray_blocks"),
-        F.ceil(F.max("load")).alias("largest_blocks"),
+        F.min("lightest").alias("lightest"),
+        F.bit_xor("roster").alias("roster"),
+        F.max_by("label", "blocks").alias("largest"),
+        F.ceil(F.max("blocks")).alias("largest_blocks"),
+        F.ceil(F.sum("blocks") - F.max("blocks")).alias("stray_blocks"),
     )
-    unsettled = rest.join(materialize(buckets.filter(F.col("classes") > 1), "open-buckets"), "bucket")
+    # The same texts often share a bucket in many bands. One of those stands for all.
+    open_buckets = materialize(buckets.filter(F.col("classes") > 1).dropDuplicates(["roster"]), "buckets")
+    return members.join(open_buckets, "bucket")
+
+
+def _hopeful(members: DataFrame, suspects: DataFrame, weighting: TfIdf, least: float) -> DataFrame:
+    """The ``members`` that would be similar enough to the lightest in their bucket, if it had all they can share."""
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owners, shingles, weights = _flattened(weighting.weigh(batch["text"]))
+            yield pa.record_batch({"node": batch["node"].take(owners), "shingle": shingles.view("i8"), "own": weights})
 
-    strays, stray, draw = F.col("stray_blocks"), F.col("label") != F.col("largest"), F.xxhash64("node")
-    block = F.when(stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, "largest_blocks"))
-    partners = F.when(stray, strays + F.col("largest_blocks")).otherwise(strays)
-    paired = unsettled.withColumns({"block": block}).withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+    texts = suspects.join(members.select("node").distinct(), "node")
+    shingles = map_pieces(texts, list_shingles, "node long, shingle long, own double").groupBy("shingle")
+    unique = shingles.agg(F.count("*").alias("texts"), F.max("node").alias("node"), F.max("own").alias("own"))
+    own = materialize(unique.filter(F.col("texts") == 1).groupBy("node").agg(F.sum("own").alias("own")), "own-weights")
+    shared = F.col("weight") - F.zeroifnull("own")
+    union = F.col("weight") + F.greatest(F.col("lightest") - shared, F.lit(0))
+    return members.join(own, "node", "left").filter(shared >= least * union)
+
+
+def _links_within_tiles(members: DataFrame, suspects: DataFrame, weighting: TfIdf, least: float) -> DataFrame:
+    """Links between the labels of similar ``members`` of a bucket.
+
+    The members of a bucket's largest class need not meet one another. They get blocks of their own, which are only
+    paired with the blocks of the others, the strays.
+    """
+    strays, stray, lot = F.col("stray_blocks"), F.col("label") != F.col("largest"), F.xxhash64("node")
+    block = F.when(stray, F.pmod(lot, strays)).otherwise(strays + F.pmod(lot, "largest_blocks"))
+    partners = F.sequence(F.lit(0), F.when(stray, strays + F.col("largest_blocks")).otherwise(strays) - 1)
+    paired = members.withColumn("block", block).withColumn("partner", F.explode(partners))
     tile = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
     tiles = paired.withColumns(tile).select("bucket", *tile, "block", "node", "label").join(suspects, "node")
 
@@ -180,10 +212,9 @@ def _joining_links(
     sets: list[WeightedSet], labels: np.ndarray, asking: np.ndarray, least: float
 ) -> Iterator[tuple[int, int]]:
     """Compare each of the ``asking`` sets with all, through an inverted index, and merge the labels of similar ones."""
-    sizes = np.array([len(weighted.shingles) for weighted in sets])
-    shingles, weights = (np.concatenate(arrays) for arrays in zip(*sets))
+    owners, shingles, weights = _flattened(sets)
     order = np.argsort(shingles)
-    shingles, weights, owners = shingles[order], weights[order], np.repeat(np.arange(len(sets)), sizes)[order]
+    owners, shingles, weights = owners[order], shingles[order], weights[order]
     totals, labels = np.bincount(owners, weights), labels.copy()
     for asker in asking:
         if (labels == labels[asker]).all():
@@ -199,6 +230,12 @@ def _joining_links(
             labels[labels == label] = labels[asker]
 
 
+def _flattened(sets: list[WeightedSet]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every shingle of every set: the number of the set, the shingle and its weight."""
+    owners = np.repeat(np.arange(len(sets)), [len(weighted.shingles) for weighted in sets])
+    return owners, *(np.concatenate(arrays) for arrays in zip(*sets))
+
+
 def _weigh_all(texts: pa.Array, weighting: TfIdf) -> list[WeightedSet]:
     return [weighted for piece in pieces(texts) for weighted in weighting.weigh(texts[piece])]
 

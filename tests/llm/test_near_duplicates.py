@@ -17,10 +17,8 @@ def classes_by_hand(texts: list[str]) -> list[int]:
     """The least index in each text's class, from exact weights and a comparison of all pairs."""
     counts = {text: Counter(zip(*(text.split()[start:] for start in range(5)))) for text in texts}
     spread = Counter(shingle for shingles in counts.values() for shingle in shingles)
-    weights = [
-        {shingle: (1 + math.log(tf)) * (1 + math.log(len(counts) / spread[shingle])) for shingle, tf in counts[text].items()}
-        for text in texts
-    ]
+    idf = {shingle: 1 + math.log(len(counts) / df) for shingle, df in spread.items()}
+    weights = [{shingle: (1 + math.log(tf)) * idf[shingle] for shingle, tf in counts[text].items()} for text in texts]
     classes = list(range(len(texts)))
     for (a, one), (b, other) in combinations(enumerate(weights), 2):
         shared = sum(min(one[shingle], other[shingle]) for shingle in one.keys() & other.keys())
@@ -55,6 +53,20 @@ def test_classes_are_those_of_comparing_all_pairs(spark, monkeypatch, block_text
     assert classes_of(spark, texts) == expected
 
 
+def test_a_large_group_of_near_copies_and_near_misses_is_settled_without_tiles(spark, monkeypatch):
+    def count_and_link(members, *arguments):
+        tiled.append(members.count())
+        return link(members, *arguments)
+
+    tiled, link = [], near_duplicates._links_within_tiles
+    monkeypatch.setattr(near_duplicates, "_links_within_tiles", count_and_link)
+    random = Random(3)
+    original = prose(random, 300)
+    variants = [f"{original} {prose(random, count)}" for count in [2] * 600 + [15] * 600]
+    assert classes_of(spark, [original, original, *variants]) == [0] * 602 + list(range(602, 1202))
+    assert tiled == [0]
+
+
 @pytest.mark.parametrize("size", [3, 3000])
 def test_samples_agree_as_often_as_the_weighted_similarity_says(size):
     random, sampler = np.random.default_rng(size), ConsistentSampler(2000, seed=0)
