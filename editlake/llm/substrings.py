@@ -1,6 +1,6 @@
 """Substring deduplication with prefix-partitioned suffix trees: a long passage stays only where it first occurs.
 
-1. A suffix costs some seventy bytes in a tree, so those that cannot reach a deep node are ruled out first. Equal
+1. A suffix costs some fifty bytes in a tree, so those that cannot reach a deep node are ruled out first. Equal
    windows have the same least short gram, their anchor. A window whose anchor occurs once in the corpus is unique.
 2. Prefixes of varying length divide the remaining suffixes into groups that fit in memory.
 3. Each group's subtrees are built. Below an internal node that is a whole window deep, all leaves but the earliest
@@ -30,9 +30,10 @@ from editlake.operators.skew import shuffle_partitions
 from editlake.sources.scratch import materialize, materialize_measuring, materialized
 
 # The sample only places the borders between groups; no result depends on it.
-_DRAWS_PER_GROUP = 16
-_MAX_PREFIXES = 2**16
-_GROUPS_PER_PARTITION = 8
+_DRAWS_PER_GROUP = 64
+_MAX_PREFIXES = 2**14
+# A longer passage is cut into overlapping ones, so that no text is too long for the memory of a task.
+_PASSAGE_WINDOWS = 2**15
 # The text whose suffixes make one tree before the shuffle.
 _LOCAL_TREE_BYTES = 2**20
 _PLACE = "id long, digest long, start int"
@@ -116,7 +117,7 @@ def _passages(batches: Batches, min_words: int) -> Batches:
         windows = words.windows(min_words)
         windows = windows[np.isin(windows, wanted, kind="table")]
 
-        cuts = run_starts(windows - np.arange(len(windows)), words.owners[windows])
+        cuts = run_starts(windows - np.arange(len(windows)), words.owners[windows], windows // _PASSAGE_WINDOWS)
         firsts, counts = windows[cuts], np.diff(cuts, append=len(windows))
         hashes = RollingHash(words.hashes()).between(windows, windows + min_words)
         bounds = zip(words.starts[firsts], words.ends[firsts + counts + min_words - 2])
@@ -135,7 +136,8 @@ def _passages(batches: Batches, min_words: int) -> Batches:
 
 def _later_leaves(passages: DataFrame, suffixes: int, layout: Leaves, group_leaves: int) -> DataFrame:
     """The place of every window of ``passages`` that also starts earlier."""
-    groups = max(-(-suffixes // group_leaves), _GROUPS_PER_PARTITION * shuffle_partitions(passages))
+    tasks = shuffle_partitions(passages)
+    groups = tasks * (1 + suffixes // (tasks * group_leaves))
     # Where the prefixes that can be sent to every task are too few, the whole path divides their subtrees further.
     fanout = -(-groups // _MAX_PREFIXES)
     draws = _DRAWS_PER_GROUP * (groups // fanout)
@@ -148,9 +150,9 @@ def _later_leaves(passages: DataFrame, suffixes: int, layout: Leaves, group_leav
 
     alike_together = passages.repartitionByRange("theme", "id").sortWithinPartitions("theme")
     deal = partial(_deal, layout=layout, prefixes=prefixes, fanout=fanout)
-    schema = f"group long, leaves binary, repeats array<struct<{_PLACE}>>"
+    schema = f"group int, leaves binary, repeats array<struct<{_PLACE}>>"
     dealt = map_pieces(alike_together, deal, schema, _LOCAL_TREE_BYTES)
-    return dealt.groupBy("group").applyInArrow(build_subtrees, _PLACE)
+    return dealt.repartitionById(tasks, "group").groupBy("group").applyInArrow(build_subtrees, _PLACE)
 
 
 def _leaves(passages: pa.RecordBatch, layout: Leaves) -> np.ndarray:
@@ -175,7 +177,7 @@ def _deal(batches: Batches, layout: Leaves, prefixes: np.ndarray, fanout: int) -
         carriers = np.arange(len(repeats)) * len(cuts) // max(len(repeats), 1)
         yield pa.record_batch(
             {
-                "group": groups[order[cuts]],
+                "group": groups[order[cuts]].astype(np.int32),
                 "leaves": pa.array([part.tobytes() for part in np.split(leaves[order], cuts[1:])], pa.binary()),
                 "repeats": lists(structs(**layout.places(repeats)), carriers, len(cuts)),
             }

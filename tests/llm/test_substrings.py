@@ -45,11 +45,11 @@ def patchwork(random: Random) -> list[str]:
 def test_exactly_the_words_of_later_windows_go(spark, monkeypatch, length, group_leaves, prefixes):
     monkeypatch.setattr(substrings, "_MAX_PREFIXES", prefixes)
     monkeypatch.setattr(substrings, "_LOCAL_TREE_BYTES", 2000)
+    monkeypatch.setattr(substrings, "_PASSAGE_WINDOWS", group_leaves)
     texts = patchwork(Random(length))
     result = substrings.remove_repeats(documents(spark, texts), min_words=length, group_leaves=group_leaves)
-    for (_, text, n_words, n_removed), original, kept in zip(
-        rows_of(result.select("doc_id", "text", "n_words", "n_removed")), texts, kept_by_hand(texts, length), strict=True
-    ):
+    rows = rows_of(result.select("doc_id", "text", "n_words", "n_removed"))
+    for (_, text, n_words, n_removed), original, kept in zip(rows, texts, kept_by_hand(texts, length), strict=True):
         assert (split(text), n_words, n_removed) == (kept, len(split(original)), len(split(original)) - len(kept))
 
 
