@@ -55,7 +55,7 @@ def remove_repeats(docs: DataFrame, *, min_words: int = 20, group_leaves: int =
         raise ValueError("min_words must be at least 1")
     passages, suffixes = _shared_passages(docs, min_words)
     repeats = _later_leaves(passages, suffixes, Leaves(min_words), group_leaves)
-    starts = repeats.groupBy("id", "digest").agg(F.collect_list("start").alias("starts"))
+    starts = repeats.groupBy("id", "digest").agg(F.collect_set("start").alias("starts"))
     starts = materialize(starts.select(F.struct("id", "digest").alias("key"), "starts"), "repeats")
 
     name = unused_name(docs, "repeats")
@@ -148,7 +148,9 @@ def _later_leaves(passages: DataFrame, suffixes: int, layout: Leaves, group_leav
     def build_subtrees(parts: Batches) -> Batches:
         return _build_subtrees(parts, layout, group_leaves)
 
-    alike_together = passages.repartitionByRange("theme", "id").sortWithinPartitions("theme")
+    # The order is total, so that a task which is run again packs the same rows as the one that was lost.
+    order = ["theme", "id", "digest", "offset", "windows"]
+    alike_together = passages.repartitionByRange(*order).sortWithinPartitions(*order)
     deal = partial(_deal, layout=layout, prefixes=prefixes, fanout=fanout)
     schema = f"group int, leaves binary, repeats array<struct<{_PLACE}>>"
     dealt = map_pieces(alike_together, deal, schema, _LOCAL_TREE_BYTES)
