@@ -20,7 +20,7 @@ from editlake.llm.batches import lists, per_text
 from editlake.llm.columns import text_or_empty
 from editlake.llm.factorization import FactorizationMachine
 from editlake.llm.hashing import HashIndex, distinct_pairs
-from editlake.llm.learning import SparseRows
+from editlake.llm.learning import SparseRows, draw
 from editlake.llm.words import plain_words
 from editlake.sources.scratch import materialize_measuring
 
@@ -59,7 +59,7 @@ def train_toxicity(
     text count once, and as toxic if any label says so. Without labels, every text gets the same low score.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int")).dropna().groupBy("doc_id").max("toxic")
-    chosen = known.toDF("doc_id", "toxic").orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(max_rows)
+    chosen = draw(known.toDF("doc_id", "toxic").withColumn("lot", F.xxhash64(F.lit(seed), "doc_id")), max_rows)
     texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
     sample, size = materialize_measuring(
         texts.groupBy("text").agg(F.max("toxic").alias("toxic")), "toxicity", rows=F.count("*"), toxic=F.sum("toxic")
