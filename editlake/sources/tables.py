@@ -313,7 +313,7 @@ class KeyedTable(BatchTable):
         folder = self._snapshot(new)
         if storage.is_finished(self.spark, folder):
             return
-        rows = recent.unionByName(self._read_snapshots(earlier))
+        rows = recent.filter(F.zeroifnull(BATCH_ID) <= new.through).unionByName(self._read_snapshots(earlier))
         halvings = min((rows.count() // ROWS_PER_KEY_RANGE).bit_length(), _KEY_BITS)
         ranged = self.merge(rows).withColumn(_KEY_RANGE, F.shiftright(self._finest_range(), _KEY_BITS - halvings))
         _finish((ranged.hint("rebalance", _KEY_RANGE) if halvings else ranged).write.partitionBy(_KEY_RANGE), folder)
@@ -333,14 +333,23 @@ class KeyedTable(BatchTable):
         return 2**_KEY_BITS + F.pmod(F.hash(self.keys[0]), F.lit(2**_KEY_BITS))
 
     def _snapshots_in_use(self) -> list[_Snapshot]:
-        """The fewest snapshots that cover the table as far as any does, oldest first."""
-        found, through = [], self.compacted_through()
-        while through not in (None, _WHOLE):
-            if not (snapshot := self._longest_snapshot(through)):
-                raise FileNotFoundError(f"{self._snapshots()} lacks the snapshot through batch {through}")
-            found.insert(0, snapshot)
-            through = snapshot.after
-        return found
+        """The fewest snapshots that cover the table as far as any do, oldest first.
+
+        One that was written during a compaction may build on others that have expired since. It is passed over.
+        """
+        broken_at = None
+        for through in reversed(storage.numbered_folders(self.spark, self._snapshots(), "through")):
+            chain = []
+            while through != _WHOLE and (snapshot := self._longest_snapshot(through)):
+                chain.insert(0, snapshot)
+                through = snapshot.after
+            if through == _WHOLE and (broken_at is None or chain[0].through >= broken_at):
+                return chain
+            if chain and broken_at is None:
+                broken_at = through
+        if broken_at is not None:
+            raise FileNotFoundError(f"{self._snapshots()} lacks the snapshot through batch {broken_at}")
+        return []
 
     def _longest_snapshot(self, through: int) -> _Snapshot | None:
         begun = storage.numbered_folders(self.spark, storage.child(self._snapshots(), f"through={through}"), "after")

@@ -153,6 +153,23 @@ def test_batches_without_rows_are_folded_too(articles, monkeypatch):
     assert rows_of(articles.current()) == [("A", 1)]
 
 
+def test_a_snapshot_whose_base_has_expired_gives_way_to_a_whole_one_or_is_an_error(articles, monkeypatch):
+    monkeypatch.setattr(tables, "BATCHES_PER_SNAPSHOT", 2)
+    snapshots = Path(articles.path) / "_snapshots"
+    for batch_id in range(5):
+        add(articles, batch_id, A=1)
+    articles.compact()
+    # The compaction is made to look unfinished while the job folds its next batch.
+    marker = snapshots / "through=4" / "after=-1" / "_SUCCESS"
+    marker.unlink()
+    add(articles, 5, A=1)
+    shutil.rmtree(snapshots / "through=3")
+    with pytest.raises(FileNotFoundError, match="through batch 3"):
+        articles.current()
+    marker.touch()
+    assert rows_of(articles.current()) == [("A", 6)]
+
+
 def test_a_lookup_reads_only_its_part_of_a_large_snapshot(articles, monkeypatch):
     monkeypatch.setattr(tables, "ROWS_PER_KEY_RANGE", 50)
     add(articles, 0, **{f"T{n}": n for n in range(400)})
