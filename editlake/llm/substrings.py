@@ -151,7 +151,7 @@ def _later_leaves(passages: DataFrame, suffixes: int, layout: Leaves, group_leav
     # The order is total, so that a task which is run again packs the same rows as the one that was lost.
     order = ["theme", "id", "digest", "offset", "windows"]
     alike_together = passages.repartitionByRange(*order).sortWithinPartitions(*order)
-    deal = partial(_deal, layout=layout, prefixes=prefixes, fanout=fanout)
+    deal = partial(_deal, layout=layout, prefixes=prefixes, fanout=fanout, groups=groups)
     schema = f"group int, leaves binary, repeats array<struct<{_PLACE}>>"
     dealt = map_pieces(alike_together, deal, schema, _LOCAL_TREE_BYTES)
     return dealt.repartitionById(tasks, "group").groupBy("group").applyInArrow(build_subtrees, _PLACE)
@@ -169,19 +169,27 @@ def _draw(batches: Batches, layout: Leaves, stride: int) -> Batches:
         yield pa.record_batch({"path": pa.array(paths, pa.binary())})
 
 
-def _deal(batches: Batches, layout: Leaves, prefixes: np.ndarray, fanout: int) -> Batches:
-    """Pack the leaves by group. The repeats that a batch shows by itself ride along, spread evenly over the rows."""
+def _deal(batches: Batches, layout: Leaves, prefixes: np.ndarray, fanout: int, groups: int) -> Batches:
+    """Pack the leaves by the group of their prefix.
+
+    The repeats that a batch shows by itself need no tree any more. They pass through the group that their document
+    hashes to, since those of a passage with very many copies would swamp the few groups of its paths.
+    """
     for batch in batches:
         leaves, repeats = layout.prune(_leaves(batch, layout))
-        groups = np.searchsorted(prefixes, leaves, side="right") * fanout + (layout.checks(leaves) % fanout).astype(int)
-        order = np.argsort(groups, kind="stable")
-        cuts = run_starts(groups[order])
-        carriers = np.arange(len(repeats)) * len(cuts) // max(len(repeats), 1)
+        places = layout.places(repeats)
+        by_prefix = np.searchsorted(prefixes, leaves, "right") * fanout + (layout.checks(leaves) % fanout).astype(int)
+        by_document = (places["id"] ^ places["digest"]) % groups
+        used = np.union1d(by_prefix, by_document)
+
+        leaf_order, repeat_order = np.argsort(by_prefix, kind="stable"), np.argsort(by_document, kind="stable")
+        packed = np.split(leaves[leaf_order], np.searchsorted(by_prefix[leaf_order], used[1:]))
+        carriers = np.searchsorted(used, by_document[repeat_order])
         yield pa.record_batch(
             {
-                "group": groups[order[cuts]].astype(np.int32),
-                "leaves": pa.array([part.tobytes() for part in np.split(leaves[order], cuts[1:])], pa.binary()),
-                "repeats": lists(structs(**layout.places(repeats)), carriers, len(cuts)),
+                "group": used.astype(np.int32),
+                "leaves": pa.array([part.tobytes() for part in packed], pa.binary()),
+                "repeats": lists(structs(**places).take(repeat_order), carriers, len(used)),
             }
         )
 

@@ -67,6 +67,14 @@ def test_negative_ids_come_first_null_ids_last_and_equal_rows_together(spark):
     assert removed == [(None, 25), (-4, 0), (-4, 0), (3, 25)]
 
 
+def test_the_copies_of_a_hot_passage_send_one_leaf_and_are_spread_over_all_groups():
+    ids = np.arange(1000)
+    copies = pa.record_batch({"id": ids, "digest": ids * 0, "offset": ids * 0, "text": [prose(Random(4), 20)] * 1000})
+    [dealt] = substrings._deal([copies], Leaves(20), prefixes=np.array([], "S1"), fanout=1, groups=50)
+    assert len(b"".join(dealt["leaves"].to_pylist())) == Leaves(20).record.itemsize
+    assert sorted(map(len, dealt["repeats"])) == [19] + [20] * 49
+
+
 def test_prefixes_grow_below_a_phrase_that_opens_many_suffixes():
     random, layout = Random(3), Leaves(6)
     texts = [f"one and the {prose(random, 3)}" for _ in range(1000)] + [prose(random, 6) for _ in range(1000)]
