@@ -47,7 +47,7 @@ def unused_name(rows: DataFrame, stem: str) -> str:
 def attach(rows: DataFrame, key: Column, found: DataFrame, name: str) -> DataFrame:
     """Add as column ``name`` the value that ``found``, a table of unique keys and their values, has for ``key``."""
     key_name = unused_name(rows, f"{name}_key")
-    return rows.join(found.toDF(key_name, name), key == F.col(key_name), "left").drop(key_name)
+    return rows.withColumn(key_name, key).join(found.toDF(key_name, name), key_name, "left").drop(key_name)
 
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
