@@ -5,9 +5,9 @@ the threshold. A class is a connected component of those links. It is found with
 
 1. Copies of a text are reduced to one.
 2. Each member of a bucket is compared with one of them, its pivot. That settles a group of near copies of any size.
-3. Where the members of a bucket still belong to different classes, those leave it whose own shingles, which no other
-   such text has, weigh so much that no member could be similar enough.
-4. What is left is cut into blocks. Each two blocks meet in a task, which emits just the links that join two classes.
+3. A bucket whose members still belong to different classes is open. A text leaves it if the shingles that it alone
+   has, among all texts of open buckets, weigh so much that no member can be similar enough.
+4. The rest is cut into blocks. Each two blocks meet in a task, which emits just the links that join two classes.
 
 No bucket is capped, so the classes are those that comparing every pair of every bucket would give.
 """
@@ -26,7 +26,7 @@ from editlake.llm.columns import attach, id_order, text_or_empty, unused_name, w
 from editlake.llm.hashing import RollingHash, ranges
 from editlake.llm.weighted_shingles import ConsistentSampler, TfIdf, WeightedSet, fit_tf_idf
 from editlake.operators.graph import connected_components
-from editlake.sources.scratch import materialize, materialize_measuring
+from editlake.sources.scratch import materialize, materialized
 
 # A block holds about this many bytes of text, and about this many texts at most.
 BLOCK_BYTES, BLOCK_TEXTS = 2**21, 512
@@ -39,9 +39,7 @@ class NearDuplicates:
     """The classes of near duplicates among ``docs``, made by :func:`find_near_duplicates`."""
 
     docs: DataFrame
-    # A row for each distinct text: its number ``node``, its ``digest``, and the ``first`` row that has it.
-    texts: DataFrame
-    # A row for each distinct text: ``node``, ``digest``, ``class_id``, ``class_size``, and whether it ``leads``.
+    # For each distinct text: its ``digest``, ``first_id``, ``class_id``, ``class_size``, and whether it ``leads``.
     classes: DataFrame
 
     def labelled(self) -> DataFrame:
@@ -54,7 +52,10 @@ class NearDuplicates:
 
     def deduplicated(self) -> DataFrame:
         """One row of ``docs``, unchanged, for each class: that with the least ``doc_id``."""
-        return self.texts.join(self.classes.filter(~F.col("leads")), "node", "left_anti").select("first.*")
+        key = unused_name(self.docs, "key")
+        leaders = self.classes.filter("leads").select(_row_name(F.col("digest"), F.col("first_id")).alias(key))
+        named = self.docs.withColumn(key, _row_name(_digest(), id_order()))
+        return named.dropDuplicates([key]).join(leaders, key).drop(key)
 
 
 def find_near_duplicates(
@@ -76,42 +77,47 @@ def find_near_duplicates(
     Equal texts are always in one class, and null equals empty. A text without words is like no other. Where the least
     id of a class is not unique, the texts' digests decide which row leads it.
     """
-    texts, count = _distinct_texts(docs)
-    plain = texts.select("node", "copies", "first.text")
-    weighting = fit_tf_idf(plain, count, shingle_words, rare_share)
-    sign = partial(_band, weighting=weighting, sampler=ConsistentSampler(bands * band_samples, seed), bands=bands)
-    signature = per_text(sign, "struct<buckets:array<long>,weight:double>", "text")
-    signed = with_fields(plain.withColumn("bytes", F.octet_length("text")), signature).drop("text")
-    members = _bucket_members(materialize(signed, "signatures"))
-
-    suspects = materialize(plain.drop("copies").join(members.select("node").distinct(), "node"), "suspects")
-    least = threshold - _ROUNDING
-    links = materialize(_links_to_pivots(members, suspects, weighting, least), "links")
-    labels = materialize(connected_components(links), "labels")
-    # Pivots have met all members of their buckets, and a member that is then alone has no one left to meet.
-    others = members.filter((F.col("size") > 2) & (F.col("node") != F.col("pivot")))
-    hopeful = _hopeful(_in_open_buckets(_with_labels(others, labels)), suspects, weighting, least)
-    more = _links_within_tiles(_in_open_buckets(hopeful), suspects, weighting, least)
-    more, found = materialize_measuring(more, "links", links=F.count("*"))
-    labelled = _with_labels(texts.drop("first"), labels)
-    if found["links"]:
-        merged = labelled.join(connected_components(more).toDF("label", "merged"), "label", "left")
-        labelled = merged.withColumn("label", F.coalesce("merged", "label")).drop("merged")
-    return NearDuplicates(docs, texts, _classes(materialize(labelled, "labelled")))
+    with materialized(_distinct_texts(docs), "texts") as texts:
+        weighting = fit_tf_idf(texts, texts.count(), shingle_words, rare_share)
+        sign = partial(_band, weighting=weighting, sampler=ConsistentSampler(bands * band_samples, seed), bands=bands)
+        sized = texts.select("node", "copies", "text", F.octet_length("text").alias("bytes"))
+        signed = with_fields(sized, per_text(sign, "struct<buckets:array<long>,weight:double>", "text"))
+        with materialized(signed.drop("text"), "signatures") as signatures:
+            members = _bucket_members(signatures)
+        in_buckets = texts.select("node", "text").join(members.select("node").distinct(), "node")
+        with materialized(in_buckets, "suspects") as suspects:
+            labelled = _label(texts.drop("text"), members, suspects, weighting, threshold - _ROUNDING)
+        return NearDuplicates(docs, _classes(labelled))
 
 
 def _digest() -> Column:
-    return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
+    return F.unhex(F.sha2(text_or_empty(), 256))
+
 
+def _row_name(digest: Column, doc_id: Column) -> Column:
+    return F.concat(digest, doc_id.cast("string").cast("binary"))
 
-def _distinct_texts(docs: DataFrame) -> tuple[DataFrame, int]:
-    rows = docs.select(_digest().alias("digest"), id_order().alias("order"), F.struct("*").alias("row"))
-    texts = rows.groupBy("digest").agg(
-        F.count("*").alias("copies"), F.min("order").alias("order"), F.min_by("row", "order").alias("first")
+
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    texts = docs.groupBy(_digest().alias("digest")).agg(
+        F.count("*").alias("copies"),
+        F.min(id_order()).alias("first_id"),
+        F.min("doc_id").alias("doc_id"),
+        F.first(text_or_empty()).alias("text"),
     )
-    numbered = texts.withColumns({"node": F.monotonically_increasing_id(), "doc_id": F.col("first.doc_id")})
-    stored, size = materialize_measuring(numbered, "texts", rows=F.count("*"))
-    return stored, size["rows"]
+    return texts.withColumn("node", F.monotonically_increasing_id())
+
+
+def _label(nodes: DataFrame, members: DataFrame, suspects: DataFrame, weighting: TfIdf, least: float) -> DataFrame:
+    """``nodes`` with a ``label`` that those of one class share."""
+    links = materialize(_links_to_pivots(members, suspects, weighting, least), "links")
+    labels = materialize(connected_components(links), "labels")
+    # Pivots have met all members of their buckets, and a member that is then alone has no one left to meet.
+    others = members.filter((F.col("size") > 2) & (F.col("node") != F.col("pivot")))
+    hopeful = _hopeful(_in_open_buckets(_with_labels(others, labels)), suspects, weighting, least)
+    joined = connected_components(_links_within_tiles(_in_open_buckets(hopeful), suspects, weighting, least))
+    merged = _with_labels(nodes, labels).join(materialize(joined, "labels").toDF("label", "joined"), "label", "left")
+    return materialize(merged.withColumn("label", F.coalesce("joined", "label")).drop("joined"), "labelled")
 
 
 def _band(texts: pa.Array, weighting: TfIdf, sampler: ConsistentSampler, bands: int) -> pa.Array:
@@ -144,7 +150,7 @@ def _links_to_pivots(members: DataFrame, suspects: DataFrame, weighting: TfIdf,
 
     pairs = members.filter(F.col("node") != F.col("pivot")).select("node", "pivot").distinct()
     with_texts = pairs.join(suspects, "node").join(suspects.toDF("pivot", "pivot_text"), "pivot")
-    similar = per_text(similarities, "double", "text", text_or_empty("pivot_text")) >= least
+    similar = per_text(similarities, "double", "text", "pivot_text") >= least
     return with_texts.filter(similar).select("node", "pivot").toDF("a", "b")
 
 
@@ -205,7 +211,7 @@ def _links_within_tiles(members: DataFrame, suspects: DataFrame, weighting: TfId
         links = np.array(list(_joining_links(sets, tile["label"].to_numpy(), asking, least)), np.int64).reshape(-1, 2)
         return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
-    return tiles.withColumn("text", text_or_empty()).groupBy("bucket", *tile).applyInArrow(link, "a long, b long")
+    return tiles.groupBy("bucket", *tile).applyInArrow(link, "a long, b long")
 
 
 def _joining_links(
@@ -245,10 +251,8 @@ def _with_labels(nodes: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _classes(labelled: DataFrame) -> DataFrame:
-    leader = F.min(F.struct("order", "digest", "node", "doc_id")).alias("leader")
+    leader = F.min(F.struct("first_id", "digest", "node", "doc_id")).alias("leader")
     summaries = materialize(labelled.groupBy("label").agg(leader, F.sum("copies").alias("class_size")), "leaders")
     leads = (F.col("node") == F.col("leader.node")).alias("leads")
-    classes = labelled.join(summaries, "label")
-    return materialize(
-        classes.select("node", "digest", F.col("leader.doc_id").alias("class_id"), "class_size", leads), "classes"
-    )
+    classes = labelled.join(summaries, "label").withColumn("class_id", F.col("leader.doc_id"))
+    return materialize(classes.select("digest", "first_id", "class_id", "class_size", leads), "classes")
