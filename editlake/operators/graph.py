@@ -42,24 +42,25 @@ def follow_links(links: DataFrame) -> DataFrame:
         travelling = jumped.filter(~F.col("arrived"))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, about: int | None = None) -> DataFrame:
     """Label the nodes of undirected ``(a, b)`` edges so that connected nodes, and only they, share a label.
 
     Returns ``(node, label)`` for the nodes with an edge to another; the label is some node of the component.
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): each node takes the name of its
     lowest-ranked neighbour and the edges are renamed to match, which shrinks the graph by a constant factor.
     A ranking is kept while it halves the edges, since a large component then absorbs all its neighbours at once.
+    Saying ``about`` how many edges there are saves a small graph from being stored as many tiny files.
     """
-    edges, size = materialize_measuring(_proper_edges(edges), "edges", rows=F.count("*"))
+    edges, size = materialize_measuring(_proper_edges(edges), "edges", about, rows=F.count("*"))
     levels: list[DataFrame] = []
     seed = 0
     while size["rows"] or not levels:
-        labels = materialize(_lowest_neighbours(edges, seed), "labels")
+        labels = materialize(_lowest_neighbours(edges, seed), "labels", size["rows"])
         levels.append(labels)
         renamed = edges.join(labels.toDF("a", "label_a"), "a").join(labels.toDF("b", "label_b"), "b")
         contracted = _proper_edges(renamed.select("label_a", "label_b").toDF("a", "b"))
         edges_before = size["rows"]
-        edges, size = materialize_measuring(contracted, "edges", rows=F.count("*"))
+        edges, size = materialize_measuring(contracted, "edges", edges_before, rows=F.count("*"))
         if size["rows"] > edges_before / 2:
             seed += 1
 

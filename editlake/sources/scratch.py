@@ -11,6 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from editlake.operators.skew import shuffle_partitions
 from editlake.session import is_local, unless_set
 from editlake.sources import storage
 
@@ -19,6 +20,7 @@ _log = logging.getLogger(__name__)
 _SETTING = "spark.checkpoint.dir"
 # Once a table is written, the shuffles behind it are not read again. Spark would keep them until a garbage collection.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_ROWS_PER_FILE = 50_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,15 +47,20 @@ def temporary_path(spark: SparkSession, label: str) -> str:
     return storage.child(storage.make_unique_folder(spark, shared_folder(spark), label, temporary=True), "rows")
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once, into a table that lasts until the application ends."""
-    return _store(rows, temporary_path(rows.sparkSession, label))
+def materialize(rows: DataFrame, label: str, about: int | None = None) -> DataFrame:
+    """Compute ``rows`` once, into a table that lasts until the application ends.
+
+    For narrow rows, say ``about`` how many there are. If every task would write only a few, they are gathered first.
+    """
+    return _store(_gathered(rows, about), temporary_path(rows.sparkSession, label))
 
 
-def materialize_measuring(rows: DataFrame, label: str, /, **aggregates: Column) -> tuple[DataFrame, dict]:
+def materialize_measuring(
+    rows: DataFrame, label: str, about: int | None = None, /, **aggregates: Column
+) -> tuple[DataFrame, dict]:
     """Like :func:`materialize`, and also return the named aggregates, computed in the same pass."""
     observation = Observation()
-    measured = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
+    measured = _gathered(rows, about).observe(observation, *(value.alias(name) for name, value in aggregates.items()))
     return materialize(measured, label), observation.get
 
 
@@ -88,6 +95,12 @@ def evaluate(rows: DataFrame) -> None:
     rows.write.format("noop").mode("append").save()
 
 
+def _gathered(rows: DataFrame, about: int | None) -> DataFrame:
+    if about is None or (files := 1 + about // _ROWS_PER_FILE) >= shuffle_partitions(rows):
+        return rows
+    return rows.repartition(files)
+
+
 def _store(rows: DataFrame, path: str) -> DataFrame:
     with unless_set(rows.sparkSession, _FREE_SHUFFLES):
         rows.write.parquet(path)
