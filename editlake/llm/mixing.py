@@ -15,9 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from editlake.llm.columns import all_columns, row_key, unused_name
+from editlake.llm.columns import all_columns, id_order, row_key, unused_name
 from editlake.operators.ordered import Running, running
-from editlake.operators.skew import even_chunks
+from editlake.operators.skew import even_chunks, shuffle_partitions
 from editlake.sources.scratch import materialize, materialize_measuring
 
 # The weight of a source, from its name and its rank from 0 by code point, with the null source last.
@@ -41,7 +41,8 @@ class Mixture:
     """A planned mix of ``docs``, made by :func:`plan_mixture`."""
 
     docs: DataFrame
-    # A row for each document: its number ``row``, ``key``, ``doc_id``, ``source`` and ``size``.
+    budget: float
+    # A row for each document: its number ``row``, ``key``, a random ``lot``, ``doc_id``, ``source`` and ``size``.
     sizes: DataFrame
     # A row for each source: ``source``, ``source_size``, ``weight`` and ``target``.
     targets: DataFrame
@@ -61,7 +62,10 @@ class Mixture:
         uses = self.schedule.select(F.col("key").alias(key), F.struct("epoch", "word_offset").alias(use))
         used = self.docs.withColumn(key, _whole_row_key(self.docs)).dropDuplicates([key]).join(uses, key)
         placed = used.withColumns({field: F.col(use)[field] for field in ("epoch", "word_offset")})
-        return placed.drop(key, use).orderBy("word_offset")
+        # The offsets are spread evenly, so ranges of equally many words need no sampling pass over the texts.
+        tasks = shuffle_partitions(self.docs)
+        share = (F.col("word_offset") * (tasks / max(self.budget, 1))).cast("int")
+        return placed.drop(key, use).repartitionById(tasks, share).sortWithinPartitions("word_offset")
 
 
 def plan_mixture(
@@ -83,8 +87,8 @@ def plan_mixture(
     never taken. Each of several equal rows is a document of its own. Ties in time go by the shuffle's random draw.
     """
     size = F.zeroifnull(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))).cast("long")
-    sizes = docs.select(F.monotonically_increasing_id(), _whole_row_key(docs), "doc_id", source, size)
-    sizes = sizes.toDF("row", "key", "doc_id", "source", "size")
+    names = F.monotonically_increasing_id(), _whole_row_key(docs), F.xxhash64(row_key())
+    sizes = docs.select(*names, "doc_id", source, size).toDF("row", "key", "lot", "doc_id", "source", "size")
     sizes, total = materialize_measuring(sizes, "sizes", words=F.sum("size"))
     budget = budget_share * (total["words"] or 0)
     targets = _targets(sizes, weights, budget, max_epochs)
@@ -92,7 +96,7 @@ def plan_mixture(
     wanted = _with_targets(sizes, targets).filter((F.col("size") > 0) & (F.col("target") > 0))
     epochs = F.sequence(F.lit(0), F.ceil(F.col("target") / F.col("source_size")).cast("int") - 1)
     shuffled = wanted.withColumn("epoch", F.explode(epochs))
-    shuffled = shuffled.withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "key.document"))
+    shuffled = shuffled.withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "lot"))
     queues = _running_sums(materialize(shuffled, "queues"), ["source"], ["epoch", "draw", "row"], given=F.col("size"))
 
     # A queue ends with the document that reaches its target, so no source can run ahead of its share.
@@ -101,7 +105,7 @@ def plan_mixture(
     timed = materialize(due.select("row", "key", "size", "epoch", "draw", finish_time), "finish-times")
     merged = _running_sums(timed, [], ["finish_time", "draw", "row"], mixed=F.col("size"))
     schedule = merged.withColumn("word_offset", F.col("mixed") - F.col("size")).filter(F.col("word_offset") < budget)
-    return Mixture(docs, sizes, targets, schedule.drop("draw", "mixed"))
+    return Mixture(docs, budget, sizes, targets, schedule.drop("draw", "mixed"))
 
 
 def _targets(sizes: DataFrame, weights: Weights, budget: float, max_epochs: int) -> DataFrame:
@@ -138,4 +142,4 @@ def _with_targets(rows: DataFrame, targets: DataFrame) -> DataFrame:
 def _whole_row_key(docs: DataFrame) -> Column:
     """Equal only for rows that agree in all columns, and can therefore stand in for one another."""
     others = F.to_json(F.struct(*all_columns(docs.drop("text"))))
-    return F.struct(row_key().alias("document"), F.xxhash64(others).alias("others"))
+    return F.concat_ws(" ", id_order(), F.xxhash64("text", others))

@@ -1,4 +1,5 @@
 from collections import Counter, defaultdict
+from fractions import Fraction
 from itertools import accumulate, cycle
 from random import Random
 
@@ -61,7 +62,7 @@ def test_every_stretch_of_the_mix_has_the_target_shares(spark, lopsided, small_h
     assert {row.source for row in mix} == {"hot", None}
     assert [row.word_offset for row in mix] == [0, *accumulate(sizes)][:-1]
     assert mix[-1].word_offset < sum(len((row[1] or "").split()) for row in lopsided) / 2 <= sum(sizes)
-    lead = accumulate(size / 3 if row.source == "hot" else -size for row, size in zip(mix, sizes))
+    lead = accumulate(Fraction(size, 3) if row.source == "hot" else -size for row, size in zip(mix, sizes))
     assert max(map(abs, lead)) <= max(sizes)
     first_pass = [row.doc_id for row in mix if row.source is None and row.epoch == 0]
     assert first_pass != sorted(first_pass)
