@@ -29,9 +29,11 @@ def remove_boilerplate(docs: DataFrame, *, site: str = "source", min_sites: int
     once, to meet the numbers of the lines that they lose.
     """
     with materialized(_lines(docs, site), "lines") as hashed:
+        count = hashed.count()
         # Both sides are stored tables, so adaptive execution splits the partition of a line that is everywhere.
-        occurrences = hashed.join(_widespread(hashed, min_sites, precision), "line", "left_semi")
-        by_document = materialize(occurrences.groupBy("key").agg(F.sort_array(F.collect_set("number"))), "lost-lines")
+        occurrences = hashed.join(_widespread(hashed, min_sites, precision, count), "line", "left_semi")
+        numbers = F.sort_array(F.collect_set("number"))
+        by_document = materialize(occurrences.groupBy("key").agg(numbers.alias("numbers")), "lost-lines", count)
 
     name = unused_name(docs, "lost")
     lost, lines = F.col(name), F.split("text", "\n")
@@ -61,17 +63,17 @@ def boilerplate_lines(docs: DataFrame, *, site: str = "source", min_sites: int =
     return _widespread(_lines(docs, site), min_sites, precision)
 
 
-def _widespread(lines: DataFrame, min_sites: int, precision: int) -> DataFrame:
+def _widespread(lines: DataFrame, min_sites: int, precision: int, count: int | None = None) -> DataFrame:
     margin = max(1.0, _SURE_ERRORS * 1.04 / math.sqrt(2**precision) * min_sites)
     merged = lines.groupBy("line").agg(F.hll_sketch_agg("site", precision).alias("sketch"))
     estimates = merged.select("line", sketches.estimate("sketch").alias("n_sites"))
-    spread = materialize(estimates.filter(F.col("n_sites") >= min_sites - margin), "line-spread")
+    spread = materialize(estimates.filter(F.col("n_sites") >= min_sites - margin), "line-spread", count)
 
     sure = F.col("n_sites") > min_sites + margin
     doubtful = lines.join(spread.filter(~sure), "line", "left_semi")
     counted = doubtful.groupBy("line").agg(F.count_distinct("site").alias("n_sites"), F.lit(True).alias("exact"))
     decided = spread.filter(sure).withColumn("exact", F.lit(False)).unionByName(counted)
-    return materialize(decided.filter(F.col("n_sites") >= min_sites), "boilerplate")
+    return materialize(decided.filter(F.col("n_sites") >= min_sites), "boilerplate", count)
 
 
 def _lines(docs: DataFrame, site: str) -> DataFrame:

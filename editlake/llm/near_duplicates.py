@@ -1,18 +1,10 @@
 """Near-duplicate detection by weighted MinHash: consistent samples of TF-IDF shingles, banded and verified.
 
 Two texts are linked if they share a bucket, that is a band of samples, and their weighted Jaccard similarity reaches
-the threshold. A class is a connected component of those links. It is found without listing the pairs of a bucket:
-
-1. Copies of a text are reduced to one.
-2. Each member of a bucket is compared with one of them, its pivot. That settles a group of near copies of any size.
-3. A bucket whose members still belong to different classes is open. A text leaves it if the shingles that it alone
-   has, among all texts of open buckets, weigh so much that no member can be similar enough.
-4. The rest is cut into blocks. Each two blocks meet in a task, which emits just the links that join two classes.
-
-No bucket is capped, so the classes are those that comparing every pair of every bucket would give.
+the threshold. A class is a connected component of those links. Copies of a text are reduced to one beforehand, and
+:mod:`editlake.llm.linking` finds the classes without listing the pairs of a bucket.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,15 +13,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from editlake.llm.batches import lists, map_pieces, per_text, pieces, structs
+from editlake.llm.batches import lists, per_text, structs
 from editlake.llm.columns import attach, id_order, text_or_empty, unused_name, with_fields
-from editlake.llm.hashing import RollingHash, ranges
-from editlake.llm.weighted_shingles import ConsistentSampler, TfIdf, WeightedSet, fit_tf_idf
-from editlake.operators.graph import connected_components
+from editlake.llm.hashing import RollingHash
+from editlake.llm.linking import Linker
+from editlake.llm.weighted_shingles import ConsistentSampler, TfIdf, fit_tf_idf
 from editlake.sources.scratch import materialize, materialized
 
-# A block holds about this many bytes of text, and about this many texts at most.
-BLOCK_BYTES, BLOCK_TEXTS = 2**21, 512
 # A similarity that equals the threshold must not miss it by rounding.
 _ROUNDING = 1e-9
 
@@ -78,16 +68,18 @@ def find_near_duplicates(
     id of a class is not unique, the texts' digests decide which row leads it.
     """
     with materialized(_distinct_texts(docs), "texts") as texts:
-        weighting = fit_tf_idf(texts, texts.count(), shingle_words, rare_share)
+        count = texts.count()
+        weighting = fit_tf_idf(texts, count, shingle_words, rare_share)
         sign = partial(_band, weighting=weighting, sampler=ConsistentSampler(bands * band_samples, seed), bands=bands)
         sized = texts.select("node", "copies", "text", F.octet_length("text").alias("bytes"))
         signed = with_fields(sized, per_text(sign, "struct<buckets:array<long>,weight:double>", "text"))
         with materialized(signed.drop("text"), "signatures") as signatures:
-            members = _bucket_members(signatures)
+            members = _bucket_members(signatures, count)
         in_buckets = texts.select("node", "text").join(members.select("node").distinct(), "node")
         with materialized(in_buckets, "suspects") as suspects:
-            labelled = _label(texts.drop("text"), members, suspects, weighting, threshold - _ROUNDING)
-        return NearDuplicates(docs, _classes(labelled))
+            linker = Linker(suspects, members, members.count(), weighting, threshold - _ROUNDING)
+            labelled = linker.label(texts.drop("text"))
+        return NearDuplicates(docs, _classes(labelled, count))
 
 
 def _digest() -> Column:
@@ -108,18 +100,6 @@ def _distinct_texts(docs: DataFrame) -> DataFrame:
     return texts.withColumn("node", F.monotonically_increasing_id())
 
 
-def _label(nodes: DataFrame, members: DataFrame, suspects: DataFrame, weighting: TfIdf, least: float) -> DataFrame:
-    """``nodes`` with a ``label`` that those of one class share."""
-    links = materialize(_links_to_pivots(members, suspects, weighting, least), "links")
-    labels = materialize(connected_components(links), "labels")
-    # Pivots have met all members of their buckets, and a member that is then alone has no one left to meet.
-    others = members.filter((F.col("size") > 2) & (F.col("node") != F.col("pivot")))
-    hopeful = _hopeful(_in_open_buckets(_with_labels(others, labels)), suspects, weighting, least)
-    joined = connected_components(_links_within_tiles(_in_open_buckets(hopeful), suspects, weighting, least))
-    merged = _with_labels(nodes, labels).join(materialize(joined, "labels").toDF("label", "joined"), "label", "left")
-    return materialize(merged.withColumn("label", F.coalesce("joined", "label")).drop("joined"), "labelled")
-
-
 def _band(texts: pa.Array, weighting: TfIdf, sampler: ConsistentSampler, bands: int) -> pa.Array:
     """The total weight of each text, and the bucket of each of its bands unless it has no words."""
     sets = weighting.weigh(texts)
@@ -133,126 +113,18 @@ def _band(texts: pa.Array, weighting: TfIdf, sampler: ConsistentSampler, bands:
     )
 
 
-def _bucket_members(signed: DataFrame) -> DataFrame:
+def _bucket_members(signed: DataFrame, count: int) -> DataFrame:
     """The texts of each bucket that has several. The ``pivot`` is that with most copies, the likeliest original."""
     entries = signed.select("node", "copies", "bytes", "weight", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.max_by("node", "copies").alias("pivot"))
-    shared = materialize(buckets.filter(F.col("size") > 1), "buckets")
-    return materialize(entries.drop("copies").join(shared, "bucket"), "members")
-
-
-def _links_to_pivots(members: DataFrame, suspects: DataFrame, weighting: TfIdf, least: float) -> DataFrame:
-    def similarities(texts: pa.Array, others: pa.Array) -> pa.Array:
-        others = others.dictionary_encode()
-        pivots = _weigh_all(others.dictionary, weighting)
-        pairs = zip(weighting.weigh(texts), others.indices.to_pylist())
-        return pa.array([one.similarity(pivots[number]) for one, number in pairs], pa.float64())
-
-    pairs = members.filter(F.col("node") != F.col("pivot")).select("node", "pivot").distinct()
-    with_texts = pairs.join(suspects, "node").join(suspects.toDF("pivot", "pivot_text"), "pivot")
-    similar = per_text(similarities, "double", "text", "pivot_text") >= least
-    return with_texts.filter(similar).select("node", "pivot").toDF("a", "b")
-
-
-def _in_open_buckets(members: DataFrame) -> DataFrame:
-    """The labelled ``members`` of the buckets that have several classes, each with a summary of its bucket."""
-    members = materialize(members.select("bucket", "node", "label", "bytes", "weight"), "members")
-    by_class = members.groupBy("bucket", "label").agg(
-        F.sum(F.greatest(F.col("bytes") / BLOCK_BYTES, F.lit(1 / BLOCK_TEXTS))).alias("blocks"),
-        F.min("weight").alias("lightest"),
-        F.bit_xor(F.xxhash64("node")).alias("roster"),
-    )
-    buckets = by_class.groupBy("bucket").agg(
-        F.count("*").alias("classes"),
-        F.min("lightest").alias("lightest"),
-        F.bit_xor("roster").alias("roster"),
-        F.max_by("label", "blocks").alias("largest"),
-        F.ceil(F.max("blocks")).alias("largest_blocks"),
-        F.ceil(F.sum("blocks") - F.max("blocks")).alias("stray_blocks"),
-    )
-    # The same texts often share a bucket in many bands. One of those stands for all.
-    open_buckets = materialize(buckets.filter(F.col("classes") > 1).dropDuplicates(["roster"]), "buckets")
-    return members.join(open_buckets, "bucket")
-
-
-def _hopeful(members: DataFrame, suspects: DataFrame, weighting: TfIdf, least: float) -> DataFrame:
-    """The ``members`` that would be similar enough to the lightest in their bucket, if it had all they can share."""
-
-    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            owners, shingles, weights = _flattened(weighting.weigh(batch["text"]))
-            yield pa.record_batch({"node": batch["node"].take(owners), "shingle": shingles.view("i8"), "own": weights})
-
-    texts = suspects.join(members.select("node").distinct(), "node")
-    shingles = map_pieces(texts, list_shingles, "node long, shingle long, own double").groupBy("shingle")
-    unique = shingles.agg(F.count("*").alias("texts"), F.max("node").alias("node"), F.max("own").alias("own"))
-    own = materialize(unique.filter(F.col("texts") == 1).groupBy("node").agg(F.sum("own").alias("own")), "own-weights")
-    shared = F.col("weight") - F.zeroifnull("own")
-    union = F.col("weight") + F.greatest(F.col("lightest") - shared, F.lit(0))
-    return members.join(own, "node", "left").filter(shared >= least * union)
-
-
-def _links_within_tiles(members: DataFrame, suspects: DataFrame, weighting: TfIdf, least: float) -> DataFrame:
-    """Links between the labels of similar ``members`` of a bucket.
-
-    The members of a bucket's largest class need not meet one another. They get blocks of their own, which are only
-    paired with the blocks of the others, the strays.
-    """
-    strays, stray, lot = F.col("stray_blocks"), F.col("label") != F.col("largest"), F.xxhash64("node")
-    block = F.when(stray, F.pmod(lot, strays)).otherwise(strays + F.pmod(lot, "largest_blocks"))
-    partners = F.sequence(F.lit(0), F.when(stray, strays + F.col("largest_blocks")).otherwise(strays) - 1)
-    paired = members.withColumn("block", block).withColumn("partner", F.explode(partners))
-    tile = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
-    tiles = paired.withColumns(tile).select("bucket", *tile, "block", "node", "label").join(suspects, "node")
-
-    def link(tile: pa.Table) -> pa.Table:
-        sets = _weigh_all(tile["text"].combine_chunks(), weighting)
-        asking = np.flatnonzero(tile["block"].to_numpy() == tile["low"].to_numpy())
-        links = np.array(list(_joining_links(sets, tile["label"].to_numpy(), asking, least)), np.int64).reshape(-1, 2)
-        return pa.table({"a": links[:, 0], "b": links[:, 1]})
-
-    return tiles.groupBy("bucket", *tile).applyInArrow(link, "a long, b long")
-
-
-def _joining_links(
-    sets: list[WeightedSet], labels: np.ndarray, asking: np.ndarray, least: float
-) -> Iterator[tuple[int, int]]:
-    """Compare each of the ``asking`` sets with all, through an inverted index, and merge the labels of similar ones."""
-    owners, shingles, weights = _flattened(sets)
-    order = np.argsort(shingles)
-    owners, shingles, weights = owners[order], shingles[order], weights[order]
-    totals, labels = np.bincount(owners, weights), labels.copy()
-    for asker in asking:
-        if (labels == labels[asker]).all():
-            return
-        starts = np.searchsorted(shingles, sets[asker].shingles)
-        lengths = np.searchsorted(shingles, sets[asker].shingles, side="right") - starts
-        postings = ranges(starts, lengths)
-        lesser = np.minimum(weights[postings], np.repeat(sets[asker].weights, lengths))
-        shared = np.bincount(owners[postings], lesser, len(sets))
-        similar = shared >= least * (totals + totals[asker] - shared)
-        for label in set(labels[similar]) - {labels[asker]}:
-            yield labels[asker], label
-            labels[labels == label] = labels[asker]
-
-
-def _flattened(sets: list[WeightedSet]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every shingle of every set: the number of the set, the shingle and its weight."""
-    owners = np.repeat(np.arange(len(sets)), [len(weighted.shingles) for weighted in sets])
-    return owners, *(np.concatenate(arrays) for arrays in zip(*sets))
-
-
-def _weigh_all(texts: pa.Array, weighting: TfIdf) -> list[WeightedSet]:
-    return [weighted for piece in pieces(texts) for weighted in weighting.weigh(texts[piece])]
-
-
-def _with_labels(nodes: DataFrame, labels: DataFrame) -> DataFrame:
-    return nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    shared = materialize(buckets.filter(F.col("size") > 1), "buckets", count)
+    return materialize(entries.drop("copies").join(shared, "bucket"), "members", count)
 
 
-def _classes(labelled: DataFrame) -> DataFrame:
+def _classes(labelled: DataFrame, count: int) -> DataFrame:
+    labelled = materialize(labelled, "labelled", count)
     leader = F.min(F.struct("first_id", "digest", "node", "doc_id")).alias("leader")
-    summaries = materialize(labelled.groupBy("label").agg(leader, F.sum("copies").alias("class_size")), "leaders")
+    summaries = materialize(labelled.groupBy("label").agg(leader, F.sum("copies").alias("class_size")), "leaders", count)
     leads = (F.col("node") == F.col("leader.node")).alias("leads")
     classes = labelled.join(summaries, "label").withColumn("class_id", F.col("leader.doc_id"))
-    return materialize(classes.select("digest", "first_id", "class_id", "class_size", leads), "classes")
+    return materialize(classes.select("digest", "first_id", "class_id", "class_size", leads), "classes", count)

@@ -6,7 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from editlake.llm import near_duplicates
+from editlake.llm import linking, near_duplicates
 from editlake.llm.hashing import scramble
 from editlake.llm.weighted_shingles import ConsistentSampler, WeightedSet
 from tests.compare import rows_of
@@ -46,7 +46,7 @@ def family_trees(random: Random) -> list[str]:
 
 @pytest.mark.parametrize("block_texts", [512, 12])
 def test_classes_are_those_of_comparing_all_pairs(spark, monkeypatch, block_texts):
-    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block_texts)
+    monkeypatch.setattr(linking, "BLOCK_TEXTS", block_texts)
     texts = family_trees(Random(block_texts))
     expected = classes_by_hand(texts)
     assert 20 < len(set(expected)) < len(set(texts)) - 20
@@ -54,12 +54,12 @@ def test_classes_are_those_of_comparing_all_pairs(spark, monkeypatch, block_text
 
 
 def test_a_large_group_of_near_copies_and_near_misses_is_settled_without_tiles(spark, monkeypatch):
-    def count_and_link(members, *arguments):
+    def count_and_link(linker, members):
         tiled.append(members.count())
-        return link(members, *arguments)
+        return link(linker, members)
 
-    tiled, link = [], near_duplicates._links_within_tiles
-    monkeypatch.setattr(near_duplicates, "_links_within_tiles", count_and_link)
+    tiled, link = [], linking.Linker._links_within_tiles
+    monkeypatch.setattr(linking.Linker, "_links_within_tiles", count_and_link)
     random = Random(3)
     original = prose(random, 300)
     variants = [f"{original} {prose(random, count)}" for count in [2] * 600 + [15] * 600]
