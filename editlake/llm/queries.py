@@ -25,7 +25,7 @@ def held_out() -> Column:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, how likely it is to be toxic, and the verdict."""
+    """For each document, how likely it is to be toxic, and whether it counts as such."""
     docs = table(spark, data_dir, "documents")
     model = toxicity.train_toxicity(docs, table(spark, data_dir, "labels").filter(~held_out()))
     scored = docs.select("doc_id", held_out(), model.score().alias("score"))

@@ -56,7 +56,7 @@ def remove_repeats(docs: DataFrame, *, min_words: int = 20, group_leaves: int =
     passages, suffixes = _shared_passages(docs, min_words)
     repeats = _later_leaves(passages, suffixes, Leaves(min_words), group_leaves)
     starts = repeats.groupBy("id", "digest").agg(F.collect_set("start").alias("starts"))
-    starts = materialize(starts.select(F.struct("id", "digest").alias("key"), "starts"), "repeats")
+    starts = materialize(starts.select(F.struct("id", "digest").alias("key"), "starts"), "repeats", suffixes)
 
     name = unused_name(docs, "repeats")
     found = F.col(name)
@@ -79,10 +79,11 @@ def _shared_passages(docs: DataFrame, min_words: int) -> tuple[DataFrame, int]:
     schema = "anchor long, row long, first int, windows int"
     found = map_pieces(keyed.drop("key"), partial(_anchors, min_words=min_words), schema)
     with materialized(found, "anchors") as anchors:
-        shared = materialize(anchors.groupBy("anchor").count().filter("count > 1").drop("count"), "shared-anchors")
+        count = anchors.count()
+        shared = materialize(anchors.groupBy("anchor").count().filter("count > 1").drop("count"), "anchors", count)
         # Both sides are stored tables, so adaptive execution splits the partition of an anchor that is everywhere.
         runs = anchors.join(shared, "anchor", "left_semi").groupBy("row")
-        runs = materialize(runs.agg(F.collect_set(F.struct("first", "windows")).alias("runs")), "shared-runs")
+        runs = materialize(runs.agg(F.collect_set(F.struct("first", "windows")).alias("runs")), "shared-runs", count)
     schema = "id long, digest long, offset int, windows int, theme long, text string"
     passages = map_pieces(keyed.join(runs, "row"), partial(_passages, min_words=min_words), schema)
     passages, total = materialize_measuring(passages, "passages", windows=F.sum("windows"))
