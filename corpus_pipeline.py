@@ -7,13 +7,14 @@ tables. All but the last return the columns that they were given.
 """
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editlake.llm import boilerplate, decontamination, mixing, near_duplicates, toxicity
 from editlake.llm.queries import SOURCE_WEIGHTS, held_out, table
-from editlake.sources.scratch import materialize
+from editlake.sources.scratch import materialize, materialized
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources by weight: a row for each use of a document with words, with ``epoch`` and ``word_offset``."""
+    """Interleave the sources by weight, with a row for each use of a document. Those without words are not used."""
     return mixing.plan_mixture(docs, SOURCE_WEIGHTS).documents()
 
 
@@ -55,12 +56,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet and read again."""
-    docs = table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, and return the mix. With ``output``, that new folder keeps it.
+
+    Each result is written to the shared folder as Parquet and read again. It is removed once the next one is written.
+    """
+    *cleaning, (last_name, last_stage) = STAGES
+    docs, stored = table(spark, sf_dir, "documents"), ExitStack()
+    for name, stage in cleaning:
+        with stored.pop_all():
+            docs = stored.enter_context(materialized(stage(spark, docs, sf_dir), name))
+    with stored:
+        mix = last_stage(spark, docs, sf_dir)
+        if output is None:
+            return materialize(mix, last_name)
+        mix.write.parquet(output)
+        return spark.read.parquet(output)
 
 
 def main() -> None:
@@ -69,7 +80,7 @@ def main() -> None:
     parser.add_argument("output", help="a new folder for the mix")
     arguments = parser.parse_args()
     spark = SparkSession.builder.appName("corpus-pipeline").config("spark.ui.enabled", "false").getOrCreate()
-    run(spark, arguments.data_dir).orderBy("word_offset").write.parquet(arguments.output)
+    run(spark, arguments.data_dir, arguments.output)
 
 
 if __name__ == "__main__":
