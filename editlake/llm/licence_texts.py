@@ -11,8 +11,11 @@ class Family:
     passages: tuple[str, ...]
 
 
-def _creative_commons(code: str, title: str) -> Family:
-    return Family((f"CC {code}", f"Creative Commons {title}"), (f"creativecommons.org/licenses/{code}",))
+def _creative_commons(*codes: str) -> Family:
+    terms = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+    titles = ["-".join(terms[term] for term in code.split("-")) for code in codes]
+    names = (*(f"CC {code}" for code in codes), *(f"Creative Commons {title}" for title in titles))
+    return Family(names, tuple(f"creativecommons.org/licenses/{code}" for code in codes))
 
 
 FAMILIES = {
@@ -72,10 +75,10 @@ FAMILIES = {
             "MPL was not distributed with this file, You can obtain one",
         ),
     ),
-    "CC-BY": _creative_commons("BY", "Attribution"),
-    "CC-BY-SA": _creative_commons("BY-SA", "Attribution-ShareAlike"),
-    "CC-BY-NC": _creative_commons("BY-NC", "Attribution-NonCommercial"),
-    "CC-BY-ND": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    "CC-BY": _creative_commons("BY"),
+    "CC-BY-SA": _creative_commons("BY-SA"),
+    "CC-BY-NC": _creative_commons("BY-NC", "BY-NC-SA", "BY-NC-ND"),
+    "CC-BY-ND": _creative_commons("BY-ND"),
     "public-domain": Family(
         ("CC0", "Unlicense", "Public Domain Dedication"),
         (

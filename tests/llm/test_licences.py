@@ -18,6 +18,7 @@ HELD_OUT = {
     "Our server is published under the GNU Affero General Public License.": "AGPL",
     "// SPDX-License-Identifier: BSD-3-Clause": "BSD",
     "Photos: CC BY-SA 3.0": "CC-BY-SA",
+    "All recipes are offered under CC BY-NC-SA 2.5.": "CC-BY-NC",
     "Shared under a Creative Commons Attribution-NonCommercial 4.0 licence.": "CC-BY-NC",
     "This article is distributed under the Creative Commons Attribution 4.0 License.": "CC-BY",
     "© 2024 Example Ltd. ALL RIGHTS RESERVED": "proprietary",
