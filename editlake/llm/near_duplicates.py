@@ -18,6 +18,7 @@ from editlake.llm.columns import attach, id_order, text_or_empty, unused_name, w
 from editlake.llm.hashing import RollingHash
 from editlake.llm.linking import Linker
 from editlake.llm.weighted_shingles import ConsistentSampler, TfIdf, fit_tf_idf
+from editlake.operators.narrowing import narrow_to
 from editlake.sources.scratch import materialize, materialized
 
 # A similarity that equals the threshold must not miss it by rounding.
@@ -75,7 +76,8 @@ def find_near_duplicates(
         signed = with_fields(sized, per_text(sign, "struct<buckets:array<long>,weight:double>", "text"))
         with materialized(signed.drop("text"), "signatures") as signatures:
             members = _bucket_members(signatures, count)
-        in_buckets = texts.select("node", "text").join(members.select("node").distinct(), "node")
+        wanted = members.select("node").distinct()
+        in_buckets = narrow_to(texts.select("node", "text"), wanted, ["node"]).join(wanted, "node")
         with materialized(in_buckets, "suspects") as suspects:
             linker = Linker(suspects, members, members.count(), weighting, threshold - _ROUNDING)
             labelled = linker.label(texts.drop("text"))
