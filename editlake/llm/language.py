@@ -74,14 +74,14 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, *, max_snippets: int = 30_000, dimensions: int = 16, error_rate: float = 0.01, seed: int = 0
+    docs: DataFrame, *, max_snippets: int = 30_000, dimensions: int = 16, reject_rate: float = 0.02, seed: int = 0
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of ``docs``; rows with a null or ``und`` language are ignored.
 
     Texts are cut into snippets, of which a random sample of at most ``max_snippets`` is used, from about as many
-    documents for each language. The snippets of one document in six are held out for calibration: of those that are
-    accepted at most ``error_rate`` are wrong, and at most that share is rejected as unusual. Without anything to
-    learn from, the model answers ``und``.
+    documents for each language. The snippets of one document in six are held out for calibration. They
+    set the temperature of the scores, and limits that reject at most ``reject_rate`` of the rightly identified ones.
+    Without anything to learn from, the model answers ``und``.
     """
     sample = _sample_snippets(docs, max_snippets, seed)
     languages = sorted(set(sample["lang"].to_pylist())) or [UNDETERMINED]
@@ -95,7 +95,7 @@ def train_language_model(
         # The mean and the product commute, and fewer numbers per subword are quicker to add up.
         embeddings, output = embeddings @ output, np.eye(len(languages))
     model = LanguageModel(languages, np.asfortranarray(embeddings), output)
-    return _calibrate(model, texts.filter(held_out), classes[held_out], error_rate) if held_out.any() else model
+    return _calibrate(model, texts.filter(held_out), classes[held_out], reject_rate) if held_out.any() else model
 
 
 def _sample_snippets(docs: DataFrame, max_snippets: int, seed: int) -> pa.Table:
@@ -138,18 +138,17 @@ def _descend(
     return embeddings, output
 
 
-def _calibrate(model: LanguageModel, texts: pa.Array, classes: np.ndarray, error_rate: float) -> LanguageModel:
+def _calibrate(model: LanguageModel, texts: pa.Array, classes: np.ndarray, reject_rate: float) -> LanguageModel:
     logits, familiarity = map(np.concatenate, zip(*(model._read(texts[piece]) for piece in pieces(texts))))
     temperature = fit_temperature(logits, classes)
+    right = logits.argmax(axis=1) == classes
+    if not right.any():
+        return replace(model, temperature=temperature, min_score=1.0)
+    # The limits come from the snippets that were identified. The others are often quotations in another language,
+    # about which the model is rightly sure, so no limit on the score would bring their share down.
     scores = softmax(logits / temperature).max(axis=1)
-    surest_first = np.argsort(-scores, kind="stable")
-    mistakes = np.cumsum((logits.argmax(axis=1) != classes)[surest_first])
-    acceptable = mistakes <= error_rate * np.arange(1, len(classes) + 1)
-    precise_from = scores[surest_first][acceptable].min(initial=1.0)
-    usual_score, usual_familiarity = (_SLACK * np.quantile(values, error_rate) for values in (scores, familiarity))
-    return replace(
-        model, temperature=temperature, min_score=max(precise_from, usual_score), min_familiarity=usual_familiarity
-    )
+    min_score, min_familiarity = (_SLACK * np.quantile(values[right], reject_rate) for values in (scores, familiarity))
+    return replace(model, temperature=temperature, min_score=min_score, min_familiarity=min_familiarity)
 
 
 def _subwords(texts: pa.Array) -> SparseRows:

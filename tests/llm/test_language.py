@@ -42,6 +42,19 @@ def test_an_unknown_language_gets_a_guess_but_is_rejected(spark, model):
     assert [(name in LETTERS, rejected) for name, rejected in guesses] == [(True, True), (True, True), (False, True)]
 
 
+def test_quotations_in_the_training_texts_get_only_mixed_texts_rejected(spark):
+    random, names = Random(5), list(LETTERS)
+    rows = [
+        (n, f"{prose(random, 180, LETTERS[name])} {prose(random, 40, LETTERS[random.choice(names)])}", name)
+        for n, name in enumerate(names * 60)
+    ]
+    model = language.train_language_model(rows_table(spark, rows))
+    pure = [prose(random, 100, LETTERS[name]) for name in names * 20]
+    assert identify(spark, model, pure) == [(name, False) for name in names * 20]
+    [(_, rejected)] = identify(spark, model, [f"{pure[0]} {pure[1][:480]}"])
+    assert rejected
+
+
 def test_without_labels_no_language_is_named(spark):
     untaught = language.train_language_model(documents(spark, ["some words"]))
     assert identify(spark, untaught, ["some words"]) == [("und", True)]
