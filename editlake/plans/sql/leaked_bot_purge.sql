@@ -1,5 +1,6 @@
 WITH bots AS (
-    SELECT "user" AS editor_name, true AS by_bot FROM ${bronze_events} GROUP BY "user" HAVING avg((bot IS TRUE)::INT) > 0.5
+    SELECT "user" AS editor_name, true AS by_bot FROM ${bronze_events}
+    GROUP BY "user" HAVING avg((bot IS TRUE)::INT) > 0.5
 ), keyed AS (
     SELECT *, by_bot IS NULL AS kept,
            unnest(['gold_articles', 'gold_metrics', 'gold_servers', 'gold_minutes']) AS table_name,
