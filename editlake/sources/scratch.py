@@ -67,8 +67,11 @@ def materialize_measuring(
 @contextmanager
 def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like :func:`materialize`, for a large table that is needed only within a block and is removed after it."""
-    with storage.working_folder(rows.sparkSession, shared_folder(rows.sparkSession), label) as folder:
-        yield _store(rows, storage.child(folder, "rows"))
+    spark = rows.sparkSession
+    with storage.working_folder(spark, shared_folder(spark), label) as folder:
+        with unless_set(spark, {"spark.sql.parquet.compression.codec": "zstd"}):
+            stored = _store(rows, storage.child(folder, "rows"))
+        yield stored
 
 
 @contextmanager

@@ -115,6 +115,18 @@ def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
     assert files and all(file.startswith(f"file://{folder}/numbers-") for file in files)
 
 
+def test_a_short_lived_table_is_removed_after_its_block(spark):
+    with scratch.materialized(spark.range(3), "numbers") as numbers:
+        folder = Path(numbers.inputFiles()[0].removeprefix("file://")).parents[1]
+        assert numbers.count() == 3
+    assert not folder.exists() and folder.parent.exists()
+
+
+@pytest.mark.parametrize(("about", "files"), [(None, 8), (100, 1), (10**9, 8)])
+def test_only_a_table_that_is_said_to_be_small_is_gathered(spark, about, files):
+    assert len(scratch.materialize(spark.range(0, 100, 1, 8), "numbers", about).inputFiles()) == files
+
+
 def test_a_local_session_without_a_shared_folder_gets_a_temporary_one(spark, monkeypatch):
     chosen = [None]
     monkeypatch.setattr(scratch, "_SETTING", "spark.never.set")
