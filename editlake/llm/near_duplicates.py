@@ -120,7 +120,7 @@ def _bucket_members(signed: DataFrame, count: int) -> DataFrame:
     entries = signed.select("node", "copies", "bytes", "weight", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.max_by("node", "copies").alias("pivot"))
     shared = materialize(buckets.filter(F.col("size") > 1), "buckets", count)
-    return materialize(entries.drop("copies").join(shared, "bucket"), "members", count)
+    return materialize(narrow_to(entries.drop("copies"), shared, ["bucket"]).join(shared, "bucket"), "members", count)
 
 
 def _classes(labelled: DataFrame, count: int) -> DataFrame:
