@@ -126,7 +126,8 @@ def _bucket_members(signed: DataFrame, count: int) -> DataFrame:
 def _classes(labelled: DataFrame, count: int) -> DataFrame:
     labelled = materialize(labelled, "labelled", count)
     leader = F.min(F.struct("first_id", "digest", "node", "doc_id")).alias("leader")
-    summaries = materialize(labelled.groupBy("label").agg(leader, F.sum("copies").alias("class_size")), "leaders", count)
+    class_size = F.sum("copies").alias("class_size")
+    summaries = materialize(labelled.groupBy("label").agg(leader, class_size), "leaders", count)
     leads = (F.col("node") == F.col("leader.node")).alias("leads")
     classes = labelled.join(summaries, "label").withColumn("class_id", F.col("leader.doc_id"))
     return materialize(classes.select("digest", "first_id", "class_id", "class_size", leads), "classes", count)
