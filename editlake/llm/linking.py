@@ -31,7 +31,7 @@ BLOCK_BYTES, BLOCK_TEXTS = 2**21, 512
 class Linker:
     """Links the texts that share a bucket and have a weighted Jaccard similarity of ``least`` or more."""
 
-    # The ``node`` and ``text`` of every text that is in a bucket.
+    # The ``node``, ``text`` and ``frequencies`` of every text that is in a bucket.
     suspects: DataFrame
     # For each text in a bucket: ``bucket``, its ``size`` and ``pivot``, and the text's ``node``, ``bytes``, ``weight``.
     members: DataFrame
@@ -54,8 +54,10 @@ class Linker:
 
     def _links_to_pivots(self) -> DataFrame:
         pairs = self.members.filter(F.col("node") != F.col("pivot")).select("node", "pivot").distinct()
-        with_texts = pairs.join(self.suspects, "node").join(self.suspects.toDF("pivot", "pivot_text"), "pivot")
-        similarity = per_text(partial(_similarities, weighting=self.weighting), "double", "text", "pivot_text")
+        pivots = self.suspects.toDF("pivot", "pivot_text", "pivot_frequencies")
+        with_texts = pairs.join(self.suspects, "node").join(pivots, "pivot")
+        compare = partial(_similarities, weighting=self.weighting)
+        similarity = per_text(compare, "double", "text", "frequencies", *pivots.columns)
         return with_texts.filter(similarity >= self.least).select("node", "pivot").toDF("a", "b")
 
     def _in_open_buckets(self, members: DataFrame) -> DataFrame:
@@ -113,16 +115,23 @@ def _with_labels(nodes: DataFrame, labels: DataFrame) -> DataFrame:
     return nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
 
 
-def _similarities(texts: pa.Array, pivots: pa.Array, weighting: TfIdf) -> pa.Array:
-    pivots = pivots.dictionary_encode()
-    weighed = _weigh_all(pivots.dictionary, weighting)
-    pairs = zip(weighting.weigh(texts), pivots.indices.to_pylist())
+def _similarities(
+    texts: pa.Array,
+    frequencies: pa.Array,
+    pivots: pa.Array,
+    pivot_texts: pa.Array,
+    pivot_frequencies: pa.Array,
+    weighting: TfIdf,
+) -> pa.Array:
+    _, firsts, numbers = np.unique(pivots.to_numpy(), return_index=True, return_inverse=True)
+    weighed = _weigh_all(pivot_texts.take(firsts), pivot_frequencies.take(firsts), weighting)
+    pairs = zip(weighting.weigh(texts, frequencies), numbers)
     return pa.array([one.similarity(weighed[number]) for one, number in pairs], pa.float64())
 
 
 def _list_shingles(batches: Iterator[pa.RecordBatch], weighting: TfIdf) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        owners, shingles, weights = _flattened(weighting.weigh(batch["text"]))
+        owners, shingles, weights = _flattened(weighting.weigh(batch["text"], batch["frequencies"]))
         yield pa.record_batch({"node": batch["node"].take(owners), "shingle": shingles.view(np.int64), "own": weights})
 
 
@@ -130,7 +139,8 @@ def _link_tile(tile: pa.Table, weighting: TfIdf, least: float) -> pa.Table:
     """Compare each text of a tile's lower block with all, through an inverted index, and merge the similar ones."""
     # Which links are emitted depends on the order of the rows, and a task that is run again must emit the same.
     tile = tile.sort_by("node")
-    sets, labels = _weigh_all(tile["text"].combine_chunks(), weighting), tile["label"].to_numpy().copy()
+    sets = _weigh_all(tile["text"].combine_chunks(), tile["frequencies"].combine_chunks(), weighting)
+    labels = tile["label"].to_numpy().copy()
     owners, shingles, weights = _flattened(sets)
     order = np.argsort(shingles)
     owners, shingles, weights = owners[order], shingles[order], weights[order]
@@ -156,5 +166,5 @@ def _flattened(sets: list[WeightedSet]) -> tuple[np.ndarray, np.ndarray, np.ndar
     return owners, *(np.concatenate(arrays) for arrays in zip(*sets))
 
 
-def _weigh_all(texts: pa.Array, weighting: TfIdf) -> list[WeightedSet]:
-    return [weighted for piece in pieces(texts) for weighted in weighting.weigh(texts[piece])]
+def _weigh_all(texts: pa.Array, frequencies: pa.Array, weighting: TfIdf) -> list[WeightedSet]:
+    return [weighted for piece in pieces(texts) for weighted in weighting.weigh(texts[piece], frequencies[piece])]

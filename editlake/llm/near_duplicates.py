@@ -5,24 +5,25 @@ the threshold. A class is a connected component of those links. Copies of a text
 :mod:`editlake.llm.linking` finds the classes without listing the pairs of a bucket.
 """
 
+from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from editlake.llm.batches import lists, per_text, structs
-from editlake.llm.columns import attach, id_order, text_or_empty, unused_name, with_fields
+from editlake.llm.batches import lists
+from editlake.llm.columns import attach, id_order, text_or_empty, unused_name
 from editlake.llm.hashing import RollingHash
 from editlake.llm.linking import Linker
-from editlake.llm.weighted_shingles import ConsistentSampler, TfIdf, fit_tf_idf
+from editlake.llm.weighted_shingles import ConsistentSampler, TfIdf, WeightedSet, in_packs, shared_shingles
 from editlake.operators.narrowing import narrow_to
 from editlake.sources.scratch import materialize, materialized
 
 # A similarity that equals the threshold must not miss it by rounding.
 _ROUNDING = 1e-9
+_SIGNATURES = "node long, copies long, bytes int, frequencies binary, weight double, buckets array<long>"
 
 
 @dataclass(frozen=True)
@@ -56,12 +57,11 @@ def find_near_duplicates(
     shingle_words: int = 5,
     bands: int = 24,
     band_samples: int = 5,
-    rare_share: float = 0.001,
     seed: int = 0,
 ) -> NearDuplicates:
     """Find the classes of texts that are linked by a weighted Jaccard similarity of ``threshold`` or more.
 
-    Shingles are ``shingle_words`` words without case and punctuation, weighted as :func:`fit_tf_idf` describes. A pair
+    Shingles are ``shingle_words`` words without case and punctuation, weighted as :class:`TfIdf` describes. A pair
     of similarity ``s`` shares no bucket with probability ``(1 - s**band_samples)**bands``: by default one in 14,000 at
     the threshold, and one in two billion at 0.9.
 
@@ -69,18 +69,16 @@ def find_near_duplicates(
     id of a class is not unique, the texts' digests decide which row leads it.
     """
     with materialized(_distinct_texts(docs), "texts") as texts:
-        count = texts.count()
-        weighting = fit_tf_idf(texts, count, shingle_words, rare_share)
-        sign = partial(_band, weighting=weighting, sampler=ConsistentSampler(bands * band_samples, seed), bands=bands)
-        sized = texts.select("node", "copies", "text", F.octet_length("text").alias("bytes"))
-        signed = with_fields(sized, per_text(sign, "struct<buckets:array<long>,weight:double>", "text"))
-        with materialized(signed.drop("text"), "signatures") as signatures:
+        count, size = texts.agg(F.count("*"), F.zeroifnull(F.sum("bytes"))).first()
+        weighting, packed = TfIdf(shingle_words, count), in_packs(texts, count, size)
+        with ExitStack() as stored:
+            with materialized(shared_shingles(packed, size, shingle_words), "shingles") as shared:
+                signed = _sign(packed, shared, weighting, ConsistentSampler(bands * band_samples, seed), bands)
+                signatures = stored.enter_context(materialized(signed, "signatures"))
             members = _bucket_members(signatures, count)
-        wanted = members.select("node").distinct()
-        in_buckets = narrow_to(texts.select("node", "text"), wanted, ["node"]).join(wanted, "node")
-        with materialized(in_buckets, "suspects") as suspects:
+            suspects = stored.enter_context(materialized(_suspects(texts, signatures, members), "suspects"))
             linker = Linker(suspects, members, members.count(), weighting, threshold - _ROUNDING)
-            labelled = linker.label(texts.drop("text"))
+            labelled = linker.label(texts.drop("text", "bytes"))
         return NearDuplicates(docs, _classes(labelled, count))
 
 
@@ -99,20 +97,31 @@ def _distinct_texts(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("doc_id"),
         F.first(text_or_empty()).alias("text"),
     )
-    return texts.withColumn("node", F.monotonically_increasing_id())
+    return texts.withColumns({"node": F.monotonically_increasing_id(), "bytes": F.octet_length("text")})
 
 
-def _band(texts: pa.Array, weighting: TfIdf, sampler: ConsistentSampler, bands: int) -> pa.Array:
-    """The total weight of each text, and the bucket of each of its bands unless it has no words."""
-    sets = weighting.weigh(texts)
+def _sign(texts: DataFrame, shared: DataFrame, weighting: TfIdf, sampler: ConsistentSampler, bands: int) -> DataFrame:
+    """The ``frequencies``, total ``weight`` and ``buckets`` of each text, from the ``shared`` shingles of its pack."""
+
+    def sign_pack(pack: pa.Table, counts: pa.Table) -> pa.Table:
+        parts = []
+        for sets, frequencies in weighting.weigh_pack(pack["text"].combine_chunks(), counts):
+            weights, buckets = [weighted.weights.sum() for weighted in sets], _band(sets, sampler, bands)
+            parts.append(pa.table({"frequencies": frequencies, "weight": weights, "buckets": buckets}))
+        kept, added = pack.select(["node", "copies", "bytes"]), pa.concat_tables(parts)
+        return pa.table(kept.columns + added.columns, kept.column_names + added.column_names).combine_chunks()
+
+    packs = texts.select("pack", "node", "copies", "bytes", "text").groupBy("pack")
+    return packs.cogroup(shared.groupBy("pack")).applyInArrow(sign_pack, _SIGNATURES)
+
+
+def _band(sets: list[WeightedSet], sampler: ConsistentSampler, bands: int) -> pa.Array:
+    """For each text, the bucket of each of its bands unless it has no words."""
     worded = np.flatnonzero([len(weighted.shingles) for weighted in sets])
     samples = np.concatenate([np.empty(0, np.uint64), *(sampler.sample(sets[number]) for number in worded)])
     bounds = np.linspace(0, len(samples), len(worded) * bands + 1, dtype=np.int64)
     buckets = RollingHash(samples).between(bounds[:-1], bounds[1:]).view(np.int64)
-    return structs(
-        buckets=lists(buckets ^ np.tile(np.arange(bands), len(worded)), np.repeat(worded, bands), len(texts)),
-        weight=np.array([weighted.weights.sum() for weighted in sets]),
-    )
+    return lists(buckets ^ np.tile(np.arange(bands), len(worded)), np.repeat(worded, bands), len(sets))
 
 
 def _bucket_members(signed: DataFrame, count: int) -> DataFrame:
@@ -123,6 +132,12 @@ def _bucket_members(signed: DataFrame, count: int) -> DataFrame:
     return materialize(narrow_to(entries.drop("copies"), shared, ["bucket"]).join(shared, "bucket"), "members", count)
 
 
+def _suspects(texts: DataFrame, signed: DataFrame, members: DataFrame) -> DataFrame:
+    wanted = members.select("node").distinct()
+    frequencies = narrow_to(signed.select("node", "frequencies"), wanted, ["node"]).join(wanted, "node")
+    return narrow_to(texts.select("node", "text"), wanted, ["node"]).join(frequencies, "node")
+
+
 def _classes(labelled: DataFrame, count: int) -> DataFrame:
     labelled = materialize(labelled, "labelled", count)
     leader = F.min(F.struct("first_id", "digest", "node", "doc_id")).alias("leader")

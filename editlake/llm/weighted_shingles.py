@@ -2,20 +2,24 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from editlake.llm.batches import map_pieces
+from editlake.llm.batches import lists, map_pieces, pieces
 from editlake.llm.hashing import HashIndex, RollingHash, ranges, run_starts
 from editlake.llm.words import plain_words
 
-# Texts are counted for each of 2**22 hash buckets of shingles, and the counts are added up in 2**8 slices.
-_BUCKET_BITS, _SLICE_BITS = 22, 8
-_SLICE_LENGTH = 2 ** (_BUCKET_BITS - _SLICE_BITS)
+# A pack holds about this many bytes of text. Its shingles are counted together before any is shuffled.
+PACK_BYTES = 2**22
+# Counts are added up in slices of the hashes, each with the shingles of about this many bytes of text at most.
+_SLICE_BYTES, _MIN_SLICES = 2**23, 256
+_COUNTS = "pack long, shingles array<long>, texts array<long>"
 # Random numbers are looked up by three parts of a shingle's hash, of this many bits each.
 _TABLE_BITS = 11
 _SHINGLES_AT_ONCE = 512
@@ -36,54 +40,83 @@ class WeightedSet(NamedTuple):
 
 @dataclass(frozen=True)
 class TfIdf:
-    """A shingle that a text has ``tf`` times weighs ``(1 + ln tf) * (1 + ln(texts / df))``. See :func:`fit_tf_idf`."""
+    """A shingle that a text has ``tf`` times, and ``df`` texts have, weighs ``(1 + ln tf) * (1 + ln(texts / df))``.
+
+    No task holds the ``df`` of all shingles. Each text carries its own ``frequencies``: the ``df`` of its distinct
+    shingles in the order of their hashes, as the bytes of the narrowest unsigned integers that fit.
+    """
 
     shingle_words: int
-    rare_idf: float
-    common_buckets: HashIndex
-    common_idf: np.ndarray
+    texts: int
 
-    def weigh(self, texts: pa.Array) -> list[WeightedSet]:
+    def weigh(self, texts: pa.Array, frequencies: pa.Array) -> list[WeightedSet]:
         """The weighted shingles of each text."""
         bounds, shingles, repeats = _shingles(texts, self.shingle_words)
-        weights = np.full(len(shingles), self.rare_idf)
-        places, numbers = self.common_buckets.find(_buckets(shingles))
-        weights[places] = self.common_idf[numbers]
-        weights *= 1 + np.log(repeats)
+        sized = zip(frequencies.to_pylist(), np.diff(bounds).tolist())
+        df = [np.frombuffer(data, f"<u{len(data) // size}") for data, size in sized if size]
+        return self._sets(bounds, shingles, repeats, np.concatenate([np.empty(0), *df]))
+
+    def weigh_pack(self, texts: pa.Array, shared: pa.Table) -> Iterator[tuple[list[WeightedSet], pa.Array]]:
+        """The weighted shingles and the ``frequencies`` of a pack's texts, piece by piece.
+
+        ``shared`` holds the rows that :func:`shared_shingles` has for the pack.
+        """
+        hashes, firsts = np.unique(_values(shared["shingles"]).view(np.uint64), return_index=True)
+        index, totals = HashIndex(hashes), _values(shared["texts"])[firsts]
+        for piece in pieces(texts):
+            bounds, shingles, repeats = _shingles(texts[piece], self.shingle_words)
+            df = np.ones(len(shingles), np.int64)
+            places, numbers = index.find(shingles)
+            df[places] = totals[numbers]
+            frequencies = [_narrowest_bytes(df[start:end]) for start, end in pairwise(bounds)]
+            yield self._sets(bounds, shingles, repeats, df), pa.array(frequencies, pa.binary())
+
+    def _sets(self, bounds: np.ndarray, shingles: np.ndarray, tf: np.ndarray, df: np.ndarray) -> list[WeightedSet]:
+        weights = (1 + np.log(tf)) * (1 + np.log(self.texts / df))
         return [WeightedSet(shingles[start:end], weights[start:end]) for start, end in pairwise(bounds)]
 
 
-def fit_tf_idf(texts: DataFrame, count: int, shingle_words: int, rare_share: float) -> TfIdf:
-    """Count, over all ``count`` rows of ``texts``, how many have each shingle.
+def in_packs(texts: DataFrame, count: int, size: int) -> DataFrame:
+    """The ``count`` texts of ``size`` bytes in all, each with a ``pack`` that it shares with neighbouring nodes."""
+    return texts.withColumn("pack", F.expr(f"node div {max(1, PACK_BYTES * count // max(size, 1))}"))
+
 
-    As in Spark's own hashed TF-IDF, ``df`` is counted for buckets of shingles, so the weights have a fixed greatest
-    size and no shingle is ever shuffled. All shingles in fewer than ``rare_share`` of the texts count as equally rare.
-    That keeps the weights clear of the noise of shared buckets, and it keeps a group of near copies from making its
-    own shingles look common, which would push its members apart the more of them there are.
+def shared_shingles(texts: DataFrame, size: int, shingle_words: int) -> DataFrame:
+    """For each ``pack``, in several rows: its ``shingles`` that two or more of all ``texts`` have, and how many do.
+
+    The count is exact for each 64-bit hash. A pack sends each of its shingles once, so one that is in every text adds
+    just one entry for each pack to its slice. ``size``, the bytes of all texts, only decides the number of slices.
     """
-    floor = max(1.0, rare_share * count)
+    slices = max(_MIN_SLICES, size // _SLICE_BYTES)
 
-    def count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(2**_BUCKET_BITS, np.uint32)
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
         for batch in batches:
-            np.add.at(counts, _buckets(_shingles(batch["text"], shingle_words)[1]).view(np.int64), np.uint32(1))
-        slices = counts.reshape(-1, _SLICE_LENGTH)
-        used = np.flatnonzero(slices.any(axis=1))
-        packed = [pa.compress(slices[number], "zstd", asbytes=True) for number in used]
-        yield pa.record_batch({"slice": used, "counts": pa.array(packed, pa.binary())})
-
-    def add_up(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(_SLICE_LENGTH, np.int64)
-        for part in parts:
-            for packed in part["counts"].to_pylist():
-                totals += np.frombuffer(pa.decompress(packed, 4 * _SLICE_LENGTH, "zstd"), np.uint32)
-        common = np.flatnonzero(totals > floor)
-        yield pa.record_batch({"bucket": key[0].as_py() * _SLICE_LENGTH + common, "texts": totals[common]})
-
-    partial_counts = map_pieces(texts.select("text"), count_buckets, "slice long, counts binary")
-    common = partial_counts.groupBy("slice").applyInArrow(add_up, "bucket long, texts long").toArrow().sort_by("bucket")
-    common_idf = 1 + np.log(np.maximum(count / common["texts"].to_numpy(), 1))
-    return TfIdf(shingle_words, 1 + np.log(max(count / floor, 1)), HashIndex(common["bucket"].to_numpy()), common_idf)
+            packs = batch["pack"].to_numpy()
+            bounds, shingles, _ = _shingles(batch["text"], shingle_words)
+            for start, end in pairwise([*run_starts(packs), len(packs)]):
+                yield packs[start], shingles[bounds[start] : bounds[end]]
+
+    def count_packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pack, parts in groupby(list_shingles(batches), lambda part: part[0]):
+            shingles, counts = np.unique(np.concatenate([listed for _, listed in parts]), return_counts=True)
+            numbers = ((shingles >> 32) * slices >> 32).view(np.int64)
+            starts = run_starts(numbers)
+            offsets = np.append(starts, len(shingles)).astype(np.int32)
+            arrays = [pa.ListArray.from_arrays(offsets, values) for values in (shingles.view(np.int64), counts)]
+            names = ["slice", "pack", "shingles", "texts"]
+            yield pa.record_batch([numbers[starts], np.full(len(starts), pack), *arrays], names)
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        shingles = _values(parts["shingles"])
+        numbers = np.unique(shingles, return_inverse=True)[1]
+        df = np.bincount(numbers, _values(parts["texts"])).astype(np.int64)[numbers]
+        shared = np.flatnonzero(df > 1)
+        owners = pc.list_parent_indices(parts["shingles"].combine_chunks()).to_numpy()[shared]
+        arrays = [lists(values[shared], owners, len(parts)) for values in (shingles, df)]
+        return pa.table([parts["pack"], *arrays], ["pack", "shingles", "texts"]).take(owners[run_starts(owners)])
+
+    partial_counts = map_pieces(texts.select("pack", "text"), count_packs, f"slice long, {_COUNTS}")
+    return partial_counts.groupBy("slice").applyInArrow(add_up, _COUNTS)
 
 
 class ConsistentSampler:
@@ -136,5 +169,9 @@ def _shingles(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.
     return np.searchsorted(distinct, bounds), shingles[distinct], np.diff(distinct, append=len(shingles))
 
 
-def _buckets(shingles: np.ndarray) -> np.ndarray:
-    return shingles >> (64 - _BUCKET_BITS)
+def _values(column: pa.ChunkedArray) -> np.ndarray:
+    return column.combine_chunks().flatten().to_numpy()
+
+
+def _narrowest_bytes(counts: np.ndarray) -> bytes:
+    return counts.astype(f"<u{np.min_scalar_type(counts.max(initial=0)).itemsize}").tobytes()

@@ -6,7 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from editlake.llm import linking, near_duplicates
+from editlake.llm import linking, near_duplicates, weighted_shingles
 from editlake.llm.hashing import scramble
 from editlake.llm.weighted_shingles import ConsistentSampler, WeightedSet
 from tests.compare import rows_of
@@ -53,6 +53,12 @@ def test_classes_are_those_of_comparing_all_pairs(spark, monkeypatch, block_text
     assert classes_of(spark, texts) == expected
 
 
+def test_frequencies_add_up_over_many_packs(spark, monkeypatch):
+    monkeypatch.setattr(weighted_shingles, "PACK_BYTES", 3000)
+    texts = family_trees(Random(4))
+    assert classes_of(spark, texts) == classes_by_hand(texts)
+
+
 def test_a_large_group_of_near_copies_and_near_misses_is_settled_without_tiles(spark, monkeypatch):
     def count_and_link(linker, members):
         tiled.append(members.count())
@@ -82,6 +88,19 @@ def test_a_template_that_all_texts_share_does_not_make_them_duplicates(spark):
     assert classes_of(spark, [f"{template} {prose(random, 20)}" for _ in range(40)]) == list(range(40))
 
 
+def test_among_many_texts_a_template_still_counts_for_less_and_near_copies_are_found(spark):
+    random = Random(1)
+    template, originals = prose(random, 200), [prose(random, 200) for _ in range(101)]
+    pages = [f"{template} {prose(random, 20)}" for _ in range(40)]
+    # The pages have a weighted similarity of 0.77, the pairs of 0.82, and the members of the group of 0.91.
+    pairs = [f"{original} {prose(random, 20)}" for original in originals[1:] for _ in range(2)]
+    group = [f"{originals[0]} {prose(random, 5)}" for _ in range(300)]
+    classes = classes_of(spark, [*pages, *pairs, *group, *(prose(random, 6) for _ in range(49_460))])
+    assert classes[:40] == list(range(40))
+    assert classes[40:540] == [n - n % 2 for n in range(40, 240)] + [240] * 300
+    assert classes[540:] == list(range(540, 50_000))
+
+
 def test_short_texts_match_by_their_words_and_wordless_ones_only_if_equal(spark):
     texts = ["Hello, World!", "hello world", "world hello", "?!", "?!", "…", None, ""]
     assert classes_of(spark, texts) == [0, 0, 2, 3, 3, 5, 6, 6]
