@@ -21,19 +21,27 @@ _BLANKS = " \t\r\v\f"
 _SURE_ERRORS = 6
 
 
-def remove_boilerplate(docs: DataFrame, *, site: str = "source", min_sites: int = 5, precision: int = 12) -> DataFrame:
+def remove_boilerplate(
+    docs: DataFrame, *, site: str = "source", min_sites: int = 5, precision: int = 12, keep_originals: bool = False
+) -> DataFrame:
     """Remove from each ``text`` the lines that occur on at least ``min_sites`` sites.
 
     Adds ``n_lines`` and ``n_removed_lines``. A text without boilerplate is returned as it came, null included; a
     null text has no lines. Only line hashes are counted and matched; the texts are read twice and moved at most
     once, to meet the numbers of the lines that they lose.
+
+    A text that is copied whole onto ``min_sites`` sites has no other lines. With ``keep_originals``, its copy with the
+    least ``doc_id`` loses none. Finding those takes one more scan.
     """
     with materialized(_lines(docs, site), "lines") as hashed:
         count = hashed.count()
         # Both sides are stored tables, so adaptive execution splits the partition of a line that is everywhere.
         occurrences = hashed.join(_widespread(hashed, min_sites, precision, count), "line", "left_semi")
         numbers = F.sort_array(F.collect_set("number"))
-        by_document = materialize(occurrences.groupBy("key").agg(numbers.alias("numbers")), "lost-lines", count)
+        losses = occurrences.groupBy("key").agg(numbers.alias("numbers"))
+        if keep_originals:
+            losses = losses.join(_originals(docs, site, min_sites), "key", "left_anti")
+        by_document = materialize(losses, "lost-lines", count)
 
     name = unused_name(docs, "lost")
     lost, lines = F.col(name), F.split("text", "\n")
@@ -46,9 +54,12 @@ def remove_boilerplate(docs: DataFrame, *, site: str = "source", min_sites: int
 
 
 def strip_boilerplate(docs: DataFrame, *, site: str = "source", **settings: int) -> DataFrame:
-    """Like :func:`remove_boilerplate`, but add no columns, and drop the documents that were all boilerplate."""
+    """Like :func:`remove_boilerplate`, but add no columns, and drop the documents that were all boilerplate.
+
+    Of a text that is copied whole onto ``min_sites`` sites, the copy with the least ``doc_id`` stays as it came.
+    """
     rows = docs.select("doc_id", "text", F.col(site).alias("source"), other_columns())
-    cleaned = remove_boilerplate(rows, **settings)
+    cleaned = remove_boilerplate(rows, keep_originals=True, **settings)
     kept = cleaned.filter((F.col("n_removed_lines") == 0) | (F.btrim("text", F.lit(_BLANKS + "\n")) != ""))
     return kept.select("others.*", "text").select(*all_columns(docs))
 
@@ -83,6 +94,15 @@ def _lines(docs: DataFrame, site: str) -> DataFrame:
     return lines.filter(content != "").select("key", "site", "number", F.xxhash64(content).alias("line"))
 
 
+def _originals(docs: DataFrame, site: str, min_sites: int) -> DataFrame:
+    """The least row ``key`` of each text that at least ``min_sites`` sites have, line for line."""
+    lines = F.array_remove(F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_BLANKS))), "")
+    copies = docs.select(row_key().alias("key"), F.xxhash64(site).alias("site"), F.xxhash64(lines).alias("whole"))
+    by_site = copies.groupBy("whole", "site").agg(F.min("key").alias("key"))
+    spread = by_site.groupBy("whole").agg(F.min("key").alias("key"), F.count("*").alias("n_sites"))
+    return spread.filter(F.col("n_sites") >= min_sites).select("key")
+
+
 def _join_without(lines: Column, lost: Column) -> Column:
     """Join ``lines`` but for the ascending numbers ``lost``, in time that is linear in both."""
     gaps = F.transform(lost, lambda number, index: number - F.coalesce(F.get(lost, index - 1), F.lit(-1)) - 1)

@@ -44,3 +44,12 @@ def test_stripping_drops_only_documents_that_were_all_boilerplate(spark):
     rows += [(2, "", None, "b", 0), (3, None, None, "b", 0)]
     stripped = boilerplate.strip_boilerplate(rows_table(spark, rows), min_sites=2)
     assert rows_of(stripped) == [(0, "news", "aa", "a", 9), *rows[2:]]
+
+
+def test_stripping_keeps_the_first_copy_of_a_text_that_many_sites_have_whole(spark):
+    story = "headline\n\nfirst paragraph\nsecond paragraph"
+    rows = [(n, story + "\r\n" * (n % 2), "aa", f"site {n}", 1) for n in range(4, 8)]
+    rows += [(None, story, "aa", None, 1), (1, "headline\nown words", "aa", "a", 1)]
+    rows += [(n, "headline", "aa", "a", 1) for n in range(10, 20)]
+    stripped = boilerplate.strip_boilerplate(rows_table(spark, rows))
+    assert rows_of(stripped) == [(1, "own words", "aa", "a", 1), rows[0]]
