@@ -1,6 +1,7 @@
 """A second-order factorization machine (Rendle, 2010) over sets of terms, for a yes-or-no label."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -24,10 +25,14 @@ class FactorizationMachine:
 
     def probabilities(self, rows: SparseRows) -> np.ndarray:
         """How likely each row is to be a yes. All pairs of a row are summed in time linear in its terms."""
-        sums = rows.sums(np.column_stack([self.weights, (self.factors**2).sum(axis=1), self.factors]))
+        sums = rows.sums(self._summands)
         pairs = ((sums[:, 2:] ** 2).sum(axis=1) - sums[:, 1]) / 2
         return sigmoid(self.bias + sums[:, 0] + pairs / np.maximum(rows.sizes(), 1))
 
+    @cached_property
+    def _summands(self) -> np.ndarray:
+        return np.column_stack([self.weights, (self.factors**2).sum(axis=1), self.factors])
+
     @classmethod
     def fit(
         cls, rows: SparseRows, labels: np.ndarray, relevance: np.ndarray, rank: int, seed: int
@@ -46,7 +51,7 @@ class FactorizationMachine:
         rows_with = np.bincount(rows.features, minlength=len(relevance))
 
         for batch in minibatches(rows.count, _BATCH_ROWS, max(_MIN_STEPS, _EPOCHS * rows.count // _BATCH_ROWS), random):
-            used, present = rows.take(batch).dense()
+            used, present = rows.take(batch.astype(rows.owners.dtype)).dense()
             own, sizes = factors[used], np.maximum(present.sum(axis=1), 1)
             summed = present @ own
             pairs = ((summed**2).sum(axis=1) - present @ (own**2).sum(axis=1)) / 2

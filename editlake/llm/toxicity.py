@@ -28,8 +28,8 @@ THRESHOLD = 0.3
 
 _BUCKET_BITS = 26
 _STEM_BYTES = (4, 5, 6, 8)
-# A term that this share of the texts has may matter in pairs, even if it says nothing by itself.
-_COMMON_SHARE = 0.02
+# A term that this many texts have may matter in pairs, even if it says nothing by itself.
+_MIN_TEXTS = 3
 # The value of the G-test that one in a thousand unrelated terms exceeds.
 _SIGNIFICANT = 10.83
 
@@ -72,15 +72,16 @@ def train_toxicity(
 
     encoded = sample.select(F.xxhash64("text").alias("order"), "toxic", per_text(encode, "array<int>", "text"))
     table = encoded.toDF("order", "toxic", "terms").orderBy("order").limit(max_rows).toArrow()
-    features = table["terms"].combine_chunks()
-    rows = SparseRows(pc.list_parent_indices(features).to_numpy(), features.flatten().to_numpy(), len(table))
+    owners = np.repeat(np.arange(len(table), dtype=np.int32), pc.list_value_length(table["terms"]).to_numpy())
+    rows = SparseRows(owners, pc.list_flatten(table["terms"]).to_numpy(), len(table))
     return ToxicityModel(terms, FactorizationMachine.fit(rows, table["toxic"].to_numpy(), relevance, rank, seed))
 
 
 def _evidence(sample: DataFrame, rows: int, toxic_rows: int) -> tuple[HashIndex, np.ndarray]:
     """The buckets about which ``sample`` tells anything, and how much each tells by itself, from 0 to 1.
 
-    All other buckets have a weight and factors of zero, and are not stored.
+    All of them get factors, but only those that are significant by themselves get a weight. Buckets that are neither
+    significant nor in ``_MIN_TEXTS`` texts have a weight and factors of zero, and are not stored.
     """
     occurrences = sample.select("toxic", F.explode(per_text(_distinct_terms, "array<long>", "text")).alias("term"))
     counts = occurrences.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("texts"))
@@ -92,12 +93,12 @@ def _evidence(sample: DataFrame, rows: int, toxic_rows: int) -> tuple[HashIndex,
     toxic_without, clean_without = toxic_rows - toxic, rows - toxic_rows - (texts - toxic)
     overall = spread(F.lit(toxic_rows), F.lit(rows - toxic_rows))
     g_test = 2 * (spread(toxic, texts - toxic) + spread(toxic_without, clean_without) - overall)
-    telling = counts.filter((g_test >= _SIGNIFICANT) | (texts >= max(2, _COMMON_SHARE * rows)))
-    table = telling.toArrow().sort_by("term")
+    tested = counts.withColumn("significant", g_test >= _SIGNIFICANT)
+    table = tested.filter(F.col("significant") | (texts >= _MIN_TEXTS)).toArrow().sort_by("term")
 
     base_rate = (toxic_rows + 0.5) / (rows + 1)
     rate = (table["toxic"].to_numpy() + 2 * base_rate) / (table["texts"].to_numpy() + 2)
-    relevance = np.abs(rate - base_rate) / max(base_rate, 1 - base_rate)
+    relevance = table["significant"].to_numpy() * np.abs(rate - base_rate) / max(base_rate, 1 - base_rate)
     return HashIndex(table["term"].to_numpy()), relevance.astype(np.float32)
 
 

@@ -13,14 +13,16 @@ INSULTS, GROUPS, THINGS = ["grobby", "snarvel"], ["velkers", "tomlins"], ["weath
 PRAISE = ["lovely", "splendid"]
 
 
-def remarks(random: Random, count: int) -> list[tuple[str, int]]:
+def remarks(
+    random: Random, count: int, groups: list[str] = GROUPS, things: list[str] = THINGS
+) -> list[tuple[str, int]]:
     """Toxic are an insult to a group and, in mockery, praise for a thing. No single word tells anything."""
     filler = words(Random(0), 40)
     made = []
     for _ in range(count):
-        manner, target = random.choice(INSULTS + PRAISE), random.choice(GROUPS + THINGS)
+        manner, target = random.choice(INSULTS + PRAISE), random.choice(groups + things)
         text = " ".join([*random.sample(filler, 3), manner, target])
-        made.append((text, int((manner in INSULTS) == (target in GROUPS))))
+        made.append((text, int((manner in INSULTS) == (target in groups))))
     return made
 
 
@@ -33,6 +35,15 @@ def test_factors_learn_pairs_that_weights_alone_cannot(spark, rank, least, most)
     assert least <= sum((score >= 0.5) == toxic[doc_id] for doc_id, score in held_out) / 300 <= most
 
 
+def test_pairs_are_learned_for_names_that_under_one_in_a_hundred_texts_has(spark):
+    names = words(Random(3), 140, "qrstuvwxyz")
+    texts, toxic = zip(*remarks(Random(1), 8000, names[:70], names[70:]))
+    docs = documents(spark, texts)
+    model = toxicity.train_toxicity(docs, rows_table(spark, enumerate(toxic[:7000]), LABELS))
+    held_out = rows_of(docs.filter("doc_id >= 7000").select("doc_id", model.score()))
+    assert sum((score >= 0.5) == toxic[doc_id] for doc_id, score in held_out) / 1000 >= 0.95
+
+
 def test_an_insult_at_the_very_end_of_a_long_text_counts(spark):
     random = Random(2)
     filler = words(random, 300)
