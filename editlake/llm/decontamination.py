@@ -4,15 +4,18 @@ The items are compiled into a generalised suffix automaton, through which each t
 documents. Words are runs of ASCII letters and digits and of anything beyond ASCII, with A-Z in lower case.
 
 An automaton is sent to every executor, so its size is bounded: a larger benchmark is cut into shards, each of which
-costs one scan of the documents. With a single shard nothing is shuffled.
+is built in a task and costs one scan of the documents. With a single shard no document is shuffled.
 """
 
-from collections.abc import Iterator
+import math
+import zlib
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editlake.functions.binding import bind
@@ -31,9 +34,11 @@ from editlake.llm.columns import (
 from editlake.llm.hashing import HashIndex, merge_ranges, run_starts
 from editlake.llm.words import ALPHANUMERIC, Words
 from editlake.operators.combine import stack
-from editlake.sources.scratch import materialize
+from editlake.sources.scratch import materialize, materialized
 
 _MATCHES = f"struct<n_words:long,spans:{SPANS},items:array<string>>"
+# A task builds about this many shards, of which only the last is not full.
+_SHARDS_PER_TASK = 8
 
 
 def find_contamination(
@@ -49,7 +54,7 @@ def find_contamination(
     ``shard_chars`` characters, or one longer item; it takes about a hundred bytes of memory for each.
     """
     name, earlier = unused_name(docs, "matches"), []
-    shards = (per_text(_Shard(items, window).match, _MATCHES, "text") for items in _shards(benchmark, shard_chars))
+    shards = (per_text(shard.match, _MATCHES, "text") for shard in _shards(benchmark, window, shard_chars))
     matches = next(shards)
     for more in shards:
         hits = docs.select(row_key().alias("key"), F.inline(F.array(more))).filter(F.size("spans") > 0)
@@ -84,9 +89,9 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, **limits: float) -> Dat
 class _Shard:
     """Some benchmark items, ready to be matched."""
 
-    def __init__(self, items: list[Row], window: int):
-        words = _normalised(pa.array([item.text for item in items], pa.string()))
-        self._ids = [item.item_id for item in items]
+    def __init__(self, items: list[dict], window: int):
+        words = _normalised(pa.array([item["text"] for item in items], pa.string()))
+        self._ids = [item["item_id"] for item in items]
         self._vocabulary = HashIndex(words.hashes())
         _, tokens = self._vocabulary.find(words.hashes())
         self._finder = WindowFinder([part.tolist() for part in np.split(tokens, words.first[1:])], window)
@@ -115,20 +120,51 @@ class _Shard:
             yield int(places[start]), tokens[start : start + length].tolist()
 
 
+class _PackedShard:
+    """A built :class:`_Shard` as compressed bytes, which only the tasks that match with it unpack."""
+
+    def __init__(self, packed: bytes):
+        self._packed, self._shard = packed, None
+
+    def match(self, texts: pa.Array) -> pa.Array:
+        if self._shard is None:
+            self._shard = cloudpickle.loads(zlib.decompress(self._packed))
+        return self._shard.match(texts)
+
+
 def _normalised(texts: pa.Array) -> Words:
     return Words(pc.ascii_lower(texts), ALPHANUMERIC)
 
 
-def _shards(benchmark: DataFrame, shard_chars: int) -> Iterator[list[Row]]:
-    """The items in lists of bounded size, fetched one partition at a time. There is always at least one list."""
+def _shards(benchmark: DataFrame, window: int, shard_chars: int) -> Iterator[_Shard | _PackedShard]:
+    """The shards, built side by side in tasks, stored, and fetched one at a time. There is always at least one."""
+
+    def build(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, part in enumerate(_cut((item for batch in batches for item in batch.to_pylist()), shard_chars)):
+            packed = zlib.compress(cloudpickle.dumps(_Shard(part, window)), 1)
+            yield pa.record_batch({"shard": [number * groups + key[0].as_py()], "packed": [packed]})
+
     items = benchmark.select(F.col("item_id").cast("string"), F.make_valid_utf8("text").alias("text"))
+    items = items.filter(F.col("text") != "")
+    chars = items.agg(F.zeroifnull(F.sum(F.length("text")))).first()[0]
+    if not chars:
+        yield _Shard([], window)
+        return
+    groups = math.ceil(chars / (_SHARDS_PER_TASK * shard_chars))
+    grouped = items.withColumn("group", F.pmod(F.xxhash64("item_id", "text"), F.lit(groups))).groupBy("group")
+    with materialized(grouped.applyInArrow(build, "shard long, packed binary"), "automata") as built:
+        for (number,) in built.select("shard").collect():
+            yield _PackedShard(built.filter(F.col("shard") == number).first().packed)
+
+
+def _cut(items: Iterable[dict], shard_chars: int) -> Iterator[list[dict]]:
     shard, chars = [], 0
-    for item in items.filter(F.col("text") != "").toLocalIterator():
-        if shard and chars + len(item.text) > shard_chars:
+    for item in items:
+        if shard and chars + len(item["text"]) > shard_chars:
             yield shard
             shard, chars = [], 0
         shard.append(item)
-        chars += len(item.text)
+        chars += len(item["text"])
     yield shard
 
 

@@ -2,6 +2,7 @@ import re
 from random import Random
 
 import pytest
+from pyspark import TaskContext
 
 from editlake.llm import decontamination
 from tests.compare import rows_of
@@ -51,6 +52,20 @@ def test_a_twentieth_drops_the_document_and_less_is_cut_out(spark, capsys):
     assert capsys.readouterr().out.split("== Initial Plan ==")[0].count("ArrowEvalPython") == 1
 
 
+def test_automata_are_built_in_tasks(spark, monkeypatch):
+    def build_in_task(sequences, width):
+        if TaskContext.get() is None:
+            raise RuntimeError("an automaton was built outside a task")
+        return build(sequences, width)
+
+    build = decontamination.WindowFinder
+    monkeypatch.setattr(decontamination, "WindowFinder", build_in_task)
+    items = [prose(Random(n), 20) for n in range(3)]
+    benchmark = rows_table(spark, enumerate(items), BENCHMARK)
+    found = decontamination.find_contamination(documents(spark, items), benchmark, shard_chars=150)
+    assert rows_of(found.select("doc_id", "n_hit", "items")) == [(n, 20, [str(n)]) for n in range(3)]
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     found = decontamination.find_contamination(documents(spark, ["two words"]), rows_table(spark, [], BENCHMARK))
     assert rows_of(found.select("n_words", "n_hit", "contaminated")) == [(2, 0, False)]
