@@ -1,5 +1,6 @@
 """Texts as TF-IDF weighted sets of word shingles: their weights, their samples and their similarity."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby, pairwise
@@ -8,6 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,10 @@ _COUNTS = "pack long, shingles array<long>, texts array<long>"
 # Random numbers are looked up by three parts of a shingle's hash, of this many bits each.
 _TABLE_BITS = 11
 _SHINGLES_AT_ONCE = 512
+# A changed word makes a run of rare shingles. A run this many times as long is no longer an edit, but a passage.
+_PASSAGE_RUNS = 3
+# The IDF of a passage is at most this many times the median IDF of its text.
+_PASSAGE_WEIGHT = 1.5
 
 
 class WeightedSet(NamedTuple):
@@ -42,6 +48,11 @@ class WeightedSet(NamedTuple):
 class TfIdf:
     """A shingle that a text has ``tf`` times, and ``df`` texts have, weighs ``(1 + ln tf) * (1 + ln(texts / df))``.
 
+    Near copies make the shingles that they share frequent, while those of each one's edits stay rare. Weighed like
+    that, they would be the less alike the more of them there are. The shingles of an edit therefore take the ``df`` of
+    the text around them. A passage of a text's own still weighs more than the shared rest, which keeps the pages of a
+    template apart, but by a factor that is bounded however many texts share that rest.
+
     No task holds the ``df`` of all shingles. Each text carries its own ``frequencies``: the ``df`` of its distinct
     shingles in the order of their hashes, as the bytes of the narrowest unsigned integers that fit.
     """
@@ -64,15 +75,38 @@ class TfIdf:
         hashes, firsts = np.unique(_values(shared["shingles"]).view(np.uint64), return_index=True)
         index, totals = HashIndex(hashes), _values(shared["texts"])[firsts]
         for piece in pieces(texts):
-            bounds, shingles, repeats = _shingles(texts[piece], self.shingle_words)
+            origins, in_order = _shingles_in_order(texts[piece], self.shingle_words)
+            bounds, shingles, repeats = _distinct(origins, in_order)
             df = np.ones(len(shingles), np.int64)
             places, numbers = index.find(shingles)
             df[places] = totals[numbers]
+            for (start, end), sequence in zip(pairwise(bounds), np.split(in_order, origins[1:-1])):
+                df[start:end] = self._levelled(df[start:end], shingles[start:end], sequence)
             frequencies = [_narrowest_bytes(df[start:end]) for start, end in pairwise(bounds)]
             yield self._sets(bounds, shingles, repeats, df), pa.array(frequencies, pa.binary())
 
+    def _levelled(self, df: np.ndarray, shingles: np.ndarray, sequence: np.ndarray) -> np.ndarray:
+        """The ``df`` of one text's ``shingles``, with the dips along its ``sequence`` filled: long ones only in part.
+
+        None is raised beyond the text's median, so a text that is mostly its own keeps all its counts.
+        """
+        if 2 * np.count_nonzero(df > 1) <= len(df):
+            return df
+        numbers = np.searchsorted(shingles, sequence)
+        width = min(_PASSAGE_RUNS * self.shingle_words, len(sequence))
+        highest = sliding_window_view(df[numbers], width).max(axis=1)
+        around = sliding_window_view(np.pad(highest, width - 1, "edge"), width).min(axis=1)
+        median = int(np.median(df))
+        greatest_idf = _PASSAGE_WEIGHT * self._idf(median)
+        levelled = df.clip(min=math.ceil(self.texts * math.exp(1 - greatest_idf)))
+        np.maximum.at(levelled, numbers, around.clip(max=median))
+        return levelled
+
+    def _idf(self, df: np.ndarray | int) -> np.ndarray | float:
+        return 1 + np.log(self.texts / df)
+
     def _sets(self, bounds: np.ndarray, shingles: np.ndarray, tf: np.ndarray, df: np.ndarray) -> list[WeightedSet]:
-        weights = (1 + np.log(tf)) * (1 + np.log(self.texts / df))
+        weights = (1 + np.log(tf)) * self._idf(df)
         return [WeightedSet(shingles[start:end], weights[start:end]) for start, end in pairwise(bounds)]
 
 
@@ -154,7 +188,12 @@ class ConsistentSampler:
 
 
 def _shingles(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where each text's distinct shingles begin, their hashes, and how often the text has each.
+    """Where each text's distinct shingles begin, their hashes, and how often the text has each."""
+    return _distinct(*_shingles_in_order(texts, length))
+
+
+def _shingles_in_order(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each text's shingles begin, and their hashes in the order of its words.
 
     A text of fewer words than a shingle, but not none, is one shingle.
     """
@@ -162,10 +201,14 @@ def _shingles(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.
     counts = np.maximum(words.counts - length + 1, words.counts > 0)
     starts = ranges(words.first, counts)
     shingles = RollingHash(words.hashes()).between(starts, starts + np.repeat(np.minimum(words.counts, length), counts))
-    bounds = np.concatenate([[0], np.cumsum(counts)])
+    return np.concatenate([[0], np.cumsum(counts)]), shingles
+
+
+def _distinct(bounds: np.ndarray, in_order: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    shingles = in_order.copy()
     for start, end in pairwise(bounds):
         shingles[start:end].sort()
-    distinct = run_starts(shingles, words.owners[starts])
+    distinct = run_starts(shingles, np.repeat(bounds[:-1], np.diff(bounds)))
     return np.searchsorted(distinct, bounds), shingles[distinct], np.diff(distinct, append=len(shingles))
 
 

@@ -2,6 +2,7 @@ import math
 from collections import Counter
 from itertools import combinations
 from random import Random
+from statistics import median
 
 import numpy as np
 import pytest
@@ -13,12 +14,23 @@ from tests.compare import rows_of
 from tests.llm.corpus import documents, prose, rows_table, words
 
 
+def weights_by_hand(shingles: list[tuple], spread: Counter, texts: int) -> dict[tuple, float]:
+    """The TF-IDF of a text's shingles, where edits weigh like their surroundings and passages at most 1.5 medians."""
+    counts = Counter(shingles)
+    df = {shingle: spread[shingle] for shingle in counts}
+    typical = int(median(df.values()))
+    floor = next(n for n in range(1, texts + 1) if 1 + math.log(texts / n) <= 1.5 * (1 + math.log(texts / typical)))
+    peaks = [max(spread[shingle] for shingle in shingles[start : start + 15]) for start in range(len(shingles) - 14)]
+    for place, shingle in enumerate(shingles):
+        df[shingle] = max(df[shingle], floor, min(typical, *peaks[max(0, place - 14) : place + 1]))
+    return {shingle: (1 + math.log(tf)) * (1 + math.log(texts / df[shingle])) for shingle, tf in counts.items()}
+
+
 def classes_by_hand(texts: list[str]) -> list[int]:
     """The least index in each text's class, from exact weights and a comparison of all pairs."""
-    counts = {text: Counter(zip(*(text.split()[start:] for start in range(5)))) for text in texts}
-    spread = Counter(shingle for shingles in counts.values() for shingle in shingles)
-    idf = {shingle: 1 + math.log(len(counts) / df) for shingle, df in spread.items()}
-    weights = [{shingle: (1 + math.log(tf)) * idf[shingle] for shingle, tf in counts[text].items()} for text in texts]
+    shingled = {text: list(zip(*(text.split()[start:] for start in range(5)))) for text in texts}
+    spread = Counter(shingle for shingles in shingled.values() for shingle in set(shingles))
+    weights = [weights_by_hand(shingled[text], spread, len(shingled)) for text in texts]
     classes = list(range(len(texts)))
     for (a, one), (b, other) in combinations(enumerate(weights), 2):
         shared = sum(min(one[shingle], other[shingle]) for shingle in one.keys() & other.keys())
@@ -44,6 +56,12 @@ def family_trees(random: Random) -> list[str]:
     return [" ".join(text) for text in random.sample(texts, len(texts))]
 
 
+def edited(random: Random, original: list[str], count: int) -> str:
+    """The text with ``count`` scattered words replaced."""
+    places = set(random.sample(range(5, len(original) - 5, 6), count))
+    return " ".join(prose(random, 1) if place in places else word for place, word in enumerate(original))
+
+
 @pytest.mark.parametrize("block_texts", [512, 12])
 def test_classes_are_those_of_comparing_all_pairs(spark, monkeypatch, block_texts):
     monkeypatch.setattr(linking, "BLOCK_TEXTS", block_texts)
@@ -68,11 +86,27 @@ def test_a_large_group_of_near_copies_and_near_misses_is_settled_without_tiles(s
     monkeypatch.setattr(linking.Linker, "_links_within_tiles", count_and_link)
     random = Random(3)
     original = prose(random, 300)
-    variants = [f"{original} {prose(random, count)}" for count in [2] * 600 + [15] * 600]
-    assert classes_of(spark, [original, original, *variants]) == [0] * 602 + list(range(602, 1202))
+    variants = [f"{original} {prose(random, count)}" for count in [2] * 600 + [15] * 600 + [80] * 600]
+    assert classes_of(spark, [original, original, *variants]) == [0] * 1202 + list(range(1202, 1802))
     assert tiled == [0]
 
 
+@pytest.mark.parametrize("size", [1, 30, 1000])
+def test_the_same_edits_make_a_near_copy_in_a_group_of_any_size(spark, size):
+    random = Random(size)
+    original = words(random, 400)
+    # Their unweighted similarities to the original are 0.82 and 0.74.
+    near, far = ([edited(random, original, count) for _ in range(size)] for count in (8, 12))
+    texts = [" ".join(original), *near, *far, *(prose(random, 6) for _ in range(2000))]
+    assert classes_of(spark, texts) == [0] * (1 + size) + list(range(1 + size, len(texts)))
+
+
+def test_a_large_group_of_near_copies_is_found_without_its_original(spark):
+    random = Random(6)
+    original = words(random, 400)
+    assert classes_of(spark, [edited(random, original, 4) for _ in range(1000)]) == [0] * 1000
+
+
 @pytest.mark.parametrize("size", [3, 3000])
 def test_samples_agree_as_often_as_the_weighted_similarity_says(size):
     random, sampler = np.random.default_rng(size), ConsistentSampler(2000, seed=0)
